@@ -32,7 +32,7 @@ def integer_headers(headers: str, **names: str) -> Column:
         f"'{column}', {strict_json.lenient_integer(strict_json.last_value('_headers', _is_named(name)))}"
         for column, name in names.items()
     )
-    parsed = strict_json.members(headers)
+    parsed = strict_json.members(headers, "string")
     return F.expr(f"inline(transform(array({parsed}), _headers -> named_struct({columns})))")
 
 
@@ -79,5 +79,10 @@ def without_credential(headers: str) -> Column:
             THEN to_json({_public("_headers")})
         ELSE {headers} END"""
     parsed = strict_json.let("_headers", strict_json.members(headers), cleaned)
-    # Only text that spells the name out, or could hide it behind escapes, is worth parsing.
-    return F.expr(rf"IF({mentions} OR contains({headers}, r'\u00'), {parsed}, {headers})")
+    # Most headers are the credential alone, or neither spell its name out nor could hide it behind escapes.
+    return F.expr(
+        rf"""CASE
+        WHEN {headers} RLIKE r'^\{{"{AUTHORIZATION}": ?"[\w ]*"\}}\z' THEN '{{}}'
+        WHEN {mentions} OR contains({headers}, r'\u00') THEN {parsed}
+        ELSE {headers} END"""
+    )

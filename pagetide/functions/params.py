@@ -1,4 +1,8 @@
-"""The query parameters of a request, which are stored as a JSON object. Functions take column names."""
+"""The query parameters of a request, which are stored as a JSON object. Functions take column names.
+
+Most params are a *bare cursor*: the page size and the page, as the planner writes them, and nothing else.
+A pattern reads those several times faster than the JSON parser, which handles all others.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,25 +15,33 @@ DEFAULT_PER_PAGE = 100
 
 MAX_PAGE = 2**31 - 1
 
+_BARE_CURSOR = r"""r'^\{"per_page": ?([1-9][0-9]{0,8}), ?"page": ?([1-9][0-9]{0,8})\}\z'"""
+
+
+def _bare_or(params: str, bare: str, other: str) -> str:
+    return f"IF({params} RLIKE {_BARE_CURSOR}, {bare}, {other})"
+
 
 def _positive(name: str, default: int) -> str:
     number = strict_json.lenient_integer(strict_json.last_value("_params", f"= '{name}'"))
-    return strict_json.let("_n", number, f"IF(_n >= 1 AND _n <= {MAX_PAGE}, CAST(_n AS int), {default})")
+    return strict_json.let("_n", number, f"IF(_n >= 1 AND _n <= {MAX_PAGE}, int(_n), {default})")
 
 
 def paging(params: str) -> Column:
-    """Select this to get the two columns ``page`` and ``per_page`` from one parse of ``params``."""
-    page, per_page = _positive("page", FIRST_PAGE), _positive("per_page", DEFAULT_PER_PAGE)
-    both = f"named_struct('page', {page}, 'per_page', {per_page})"
-    return F.expr(f"inline(transform(array({strict_json.members(params)}), _params -> {both}))")
+    """Select this to get the two columns ``page`` and ``per_page`` from one reading of ``params``."""
+    both = "named_struct('page', {1}, 'per_page', {0})".format
+    bare = both(*(f"int(regexp_extract({params}, {_BARE_CURSOR}, {group}))" for group in (1, 2)))
+    parsed = both(_positive("per_page", DEFAULT_PER_PAGE), _positive("page", FIRST_PAGE))
+    cursor = _bare_or(params, bare, strict_json.let("_params", strict_json.members(params, "string"), parsed))
+    return F.expr(f"inline(array({cursor}))")
 
 
 def with_paging(params: str, page: str, per_page: str) -> Column:
     """``params`` with its page and page size replaced by two columns and every other member kept."""
     entries = strict_json.effective_entries(strict_json.members(params))
-    others = f"filter({entries}, _other -> _other.key NOT IN ('page', 'per_page'))"
-    cursor = f"map('per_page', CAST({per_page} AS variant), 'page', CAST({page} AS variant))"
-    return F.expr(f"to_json(map_concat({cursor}, coalesce(map_from_entries({others}), map())))")
+    others = f"to_json(map_from_entries(filter({entries}, _other -> _other.key NOT IN ('page', 'per_page'))))"
+    rest = strict_json.let("_rest", others, "IF(_rest != '{}', concat(', ', substring(_rest, 2)), '}')")
+    return F.expr(f"""concat('{{"per_page": ', {per_page}, ', "page": ', {page}, {_bare_or(params, "'}'", rest)})""")
 
 
 def following_page(page: str) -> Column:
@@ -45,10 +57,10 @@ def query_string(params: str) -> Column:
     entries = strict_json.effective_entries(strict_json.members(params))
     scalars = f"filter({entries}, _e -> schema_of_variant(_e.value) IN ('STRING', 'BIGINT', 'BOOLEAN'))"
     pairs = f"sort_array(transform({scalars}, _e -> struct(_e.key AS name, CAST(_e.value AS string) AS text)))"
-    encoded = f"transform({pairs}, _p -> concat(url_encode(_p.name), '=', url_encode(_p.text)))"
-    return F.expr(f"array_join({encoded}, '&')")
+    encoded = f"array_join(transform({pairs}, _p -> concat(url_encode(_p.name), '=', url_encode(_p.text))), '&')"
+    return F.expr(_bare_or(params, f"regexp_replace({params}, {_BARE_CURSOR}, 'page=$2&per_page=$1')", encoded))
 
 
 def is_object(text: str) -> Column:
     """Whether stored params or headers are a JSON object. Never null."""
-    return F.expr(strict_json.is_object(text))
+    return F.expr(_bare_or(text, "true", strict_json.is_object(text)))

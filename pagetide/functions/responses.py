@@ -29,7 +29,7 @@ _OUTCOME = f"""CASE
     WHEN resp_status < 400 THEN '{OK}'
     WHEN resp_status IN {THROTTLING_STATUSES} THEN '{THROTTLED}'
     ELSE '{HTTP_ERROR}' END"""
-_RECORDS = f"IF({_OK}, {strict_json.elements('resp_text')}, NULL)"
+_RECORDS = f"IF({_OK}, IF(resp_text = '[]', array(), {strict_json.elements('resp_text')}), NULL)"
 
 
 def is_finished() -> Column:

@@ -8,7 +8,7 @@ place only if the text was exactly one JSON value.
 """
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_MARKER = "end-of-text-5f0c19d7"
+_MARKER = "end_of_text_5f0c19d7"
 
 # What schema_of_variant must say about a JSON value for it to be read as each Spark type.
 _ACCEPTED_KINDS = {
@@ -18,7 +18,8 @@ _ACCEPTED_KINDS = {
     "boolean": "= 'BOOLEAN'",
     "double": "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
 }
-_UTC_SECONDS = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+# The zone letter is left out of the match: the session is in UTC, and resolving a zone per row is slow.
+_UTC_SECONDS = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?=Z\z)"
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -26,26 +27,28 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _whole_value(text: str, data_type: str, marker: str, is_marker: str) -> str:
+    pair = f"from_json(concat('[', {text}, ',{marker}]'), 'array<{data_type}>', {_OPTIONS})"
+    return let("_pair", pair, f"IF(size(_pair) = 2 AND {is_marker.format('get(_pair, 1)')}, _pair[0], NULL)")
+
+
 def elements(text: str) -> str:
     """The elements of a JSON array as ``array<variant>``; null if ``text`` is anything else."""
-    pair = f"""from_json(concat('[', {text}, ',["{_MARKER}"]]'), 'array<array<variant>>', {_OPTIONS})"""
-    whole = f"size(_pair) = 2 AND CAST(get(get(_pair, 1), 0) AS string) = '{_MARKER}'"
-    return let("_pair", pair, f"IF({whole}, _pair[0], NULL)")
+    return _whole_value(text, "array<variant>", f'["{_MARKER}"]', f"CAST(get({{}}, 0) AS string) = '{_MARKER}'")
 
 
-def members(text: str) -> str:
-    """The members of a JSON object as ``map<string, variant>``; null if ``text`` is anything else.
+def members(text: str, value_type: str = "variant") -> str:
+    """The members of a JSON object as a map; null if ``text`` is anything else.
 
-    The map keeps the members in their written order, repeated names included.
+    The map keeps the members in their written order, repeated names included. As ``string`` values, JSON
+    strings are decoded and all else stays JSON text.
     """
-    pair = f"""from_json(concat('[', {text}, ',{{"{_MARKER}":0}}]'), 'array<map<string,variant>>', {_OPTIONS})"""
-    whole = f"size(_pair) = 2 AND get(_pair, 1)['{_MARKER}'] IS NOT NULL"
-    return let("_pair", pair, f"IF({whole}, _pair[0], NULL)")
+    return _whole_value(text, f"map<string, {value_type}>", f'{{"{_MARKER}":0}}', f"{{}}['{_MARKER}'] IS NOT NULL")
 
 
 def is_object(text: str) -> str:
     """Whether ``text`` is a JSON object. Never null."""
-    return f"({members(text)} IS NOT NULL)"
+    return f"({text} <=> '{{}}' OR {members(text)} IS NOT NULL)"
 
 
 def effective_entries(member_map: str) -> str:
@@ -60,10 +63,8 @@ def last_value(member_map: str, name_test: str) -> str:
 
 
 def lenient_integer(value: str) -> str:
-    """A 64-bit integer written as a JSON number or as a string of digits; otherwise null."""
-    digits = "CAST(_number AS string)"
-    readable = rf"schema_of_variant(_number) IN ('BIGINT', 'STRING') AND {digits} RLIKE r'^-?[0-9]+\z'"
-    return let("_number", value, f"IF({readable}, try_cast({digits} AS bigint), NULL)")
+    """The 64-bit integer in a ``string`` member, be it a JSON number or a string of digits; otherwise null."""
+    return rf"try_cast(get(regexp_extract_all({value}, r'^-?[0-9]+\z', 0), 0) AS bigint)"
 
 
 def typed_member(value: str, path: str, data_type: str) -> str:

@@ -29,4 +29,4 @@ def repository(url: str) -> Column:
 def full_url(url: str, params: str) -> Column:
     """``url`` with ``params`` appended as a query; null if they are no JSON object."""
     separator = F.expr(f"IF(contains({url}, '?'), '&', '?')")
-    return F.concat(url, F.regexp_replace(query_string(params), F.lit("^(?=.)"), separator))
+    return F.concat(F.expr(url), F.regexp_replace(query_string(params), F.lit("^(?=.)"), separator))

@@ -6,6 +6,7 @@ import math
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -30,6 +31,8 @@ _RECENT_SECONDS = 60
 # The variance below which a term counts as constant, or as explained by the other terms.
 _DEGENERATE = 1e-12
 
+_FIT_SCHEMA = pa.schema({"term": pa.string(), "coefficient": pa.float64(), "attempts": pa.int64(), "rmse": pa.float64()})
+
 
 def failure_features(log: DataFrame) -> DataFrame:
     """Per finished call: whether it ``failed``, and what was known of its request, token and repository.
@@ -117,9 +120,9 @@ def latency_fit(log: DataFrame) -> DataFrame:
     if count >= len(names) and np.linalg.eigvalsh(matrix[:-1, :-1]).min() > _DEGENERATE:
         slopes = np.linalg.solve(matrix[:-1, :-1], matrix[:-1, -1])
         coefficients = {"intercept": means[-1] - slopes @ means[:-1], **dict(zip(names, slopes))}
-        rmse = math.sqrt(max(matrix[-1, -1] - slopes @ matrix[:-1, -1], 0.0))
-        rows = [(term, float(value), count, rmse) for term, value in coefficients.items()]
-    return log.sparkSession.createDataFrame(rows, "term string, coefficient double, attempts bigint, rmse double")
+        fit = {"attempts": count, "rmse": math.sqrt(max(matrix[-1, -1] - slopes @ matrix[:-1, -1], 0.0))}
+        rows = [{"term": term, "coefficient": value, **fit} for term, value in coefficients.items()]
+    return log.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _FIT_SCHEMA))
 
 
 def thread_sizes(log: DataFrame) -> DataFrame:

@@ -101,14 +101,17 @@ class Spans:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None):
-        self._window_keys, self._order = [*keys, "_span"], order
-        self._position = _position(rows, keys, order)
-        placed = rows.withColumn("_position", self._position)
-        cuts = _sample_cuts(placed, rows.count() if size is None else size)
-        cut_type = ArrayType(placed.schema["_position"].dataType)
-        self._is_cut = bool(cuts)
-        self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type))
-        self.rows = placed.withColumn("_cuts", self._cuts).selectExpr(*rows.columns, _span_number(len(cuts)))
+        self._keys, self._order, self._cuts = keys, order, None
+        position = _position(rows, [*keys, *order])
+        if cuts := _sample_cuts(rows, keys, position, rows.count() if size is None else size):
+            cut_type = rows.select(position).schema[0].dataType.toNullable()
+            self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(cut_type)))
+            comparable = rows.withColumns({"_cuts": self._cuts, "_position": position.cast(cut_type)})
+            placed = _find_span(comparable, keys, len(cuts))
+        else:
+            placed = rows.withColumn("_found", F.lit(0))
+        # The generator keeps the optimizer from copying the search into every filter on its result.
+        self.rows = placed.selectExpr(*rows.columns, "explode(array(_found)) AS _span")
 
     def accumulate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure to :attr:`rows`, or to rows that were filtered or widened from them."""
@@ -127,28 +130,28 @@ class Spans:
     def _within_spans(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         columns = {}
         for name, measure in measures.items():
-            own = measure.over(measure.value, self._window_keys, self._order, measure.includes_own_row)
+            own = measure.over(measure.value, [*self._keys, "_span"], self._order, measure.includes_own_row)
             columns[name] = measure.combine(own, F.col(_carry(name)))
         return rows.withColumns(columns)
 
     def _with_carries(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """Add, per measure, what the other spans of each row's group carry into its span."""
-        if not self._is_cut:
+        if self._cuts is None:
             return rows.selectExpr("*", *(f"NULL AS {_carry(name)}" for name in measures))
-        rows = rows.withColumns({"_position": self._position, "_group": self._position["group"]})
         summaries, carries = [], []
         for name, measure in measures.items():
-            summaries.append(measure.summarise(measure.value, F.col("_position")).alias(name))
+            summaries.append(measure.summarise(measure.value, F.struct(*self._order)).alias(name))
             carries.append(measure.over(F.col(name), ["_group"], ["_span"], own_row=False).alias(_carry(name)))
-        # Only groups that own a cut have several spans, so this table has at most two rows per cut.
+        # This table has at most two rows per cut.
         carried = (
-            rows.withColumn("_cuts", self._cuts)
-            .where("_group = get(_cuts, _span).group OR _group = get(_cuts, _span - 1).group")
-            .groupBy("_group", "_span")
+            rows.where("_span > 0")
+            .groupBy("_span")
             .agg(*summaries)
-            .select("_group", "_span", *carries)
+            .withColumn("_cut", F.get(self._cuts, F.expr("int((_span - 1) DIV 2)")))
+            .withColumn("_group", F.struct(F.isnotnull("_cut"), *(f"_cut.{key}" for key in self._keys)))
+            .select("_span", *carries)
         )
-        return rows.join(F.broadcast(carried), ["_group", "_span"], "left")
+        return rows.join(F.broadcast(carried), "_span", "left")
 
 
 def accumulate(
@@ -163,33 +166,43 @@ def _carry(name: str) -> str:
     return f"_carried_{name}"
 
 
-def _position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+def _position(rows: DataFrame, columns: Sequence[str]) -> Column:
     """One comparable value per row. Timestamps become integers, which pass through JSON unchanged."""
+    is_time = {field.name for field in rows.schema if isinstance(field.dataType, TimestampType)}
+    fields = (f"unix_micros({name}) AS {name}" if name in is_time else name for name in columns)
+    return F.expr(f"struct({', '.join(fields)})")
 
-    def field(name: str) -> str:
-        is_time = isinstance(rows.schema[name].dataType, TimestampType)
-        return f"unix_micros({name}) AS {name}" if is_time else name
 
-    group = ", ".join(map(field, keys)) or "true AS everything"
-    return F.expr(f"struct(struct({group}) AS group, struct({', '.join(map(field, order))}) AS place)")
-
-
-def _sample_cuts(positions: DataFrame, size: int) -> list[str]:
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], position: Column, size: int) -> list[str]:
     """Positions, as JSON, that cut each large group into even spans. Small groups get none."""
-    conf = positions.sparkSession.conf
+    conf = rows.sparkSession.conf
     even_share = min(size / (2 * int(conf.get("spark.sql.shuffle.partitions"))), _MAX_SPAN_ROWS)
     span_rows = max(even_share, size / _MAX_SPANS, int(conf.get(MIN_SPAN_ROWS_SETTING, str(_MIN_SPAN_ROWS))))
     if size <= span_rows:
         return []
     stride = min(_SAMPLES_PER_SPAN, math.floor(span_rows))
-    every_nth = f"filter(sort_array(collect_list(_position)), (_cut, _n) -> (_n + 1) % {stride} = 0)"
-    sample = positions.sample(stride / span_rows, seed=0)
-    cuts = sample.groupBy("_position.group").agg(F.expr(every_nth).alias("cuts"))
-    return [row[0] for row in cuts.select(F.explode("cuts").alias("cut")).select(F.to_json("cut")).collect()]
+    every_nth = f"filter(sort_array(collect_list(_position)), (_cut, _n) -> (_n + 1) % {stride} = 0) AS cuts"
+    sample = rows.select(*keys, position.alias("_position")).sample(stride / span_rows, seed=0)
+    cuts = sample.groupBy(*keys).agg(F.expr(every_nth)).selectExpr("explode(cuts) AS cut")
+    return [cut for (cut,) in cuts.selectExpr("to_json(cut)").collect()]
+
 
+def _find_span(rows: DataFrame, keys: Sequence[str], cut_count: int) -> DataFrame:
+    """Add the span number ``_found``, by a binary search for ``_position`` among ``_cuts``.
+
+    The rows of a group up to its cut i are span 2i + 1, and those after its last cut i are span 2i + 2.
+    Groups without a cut all have span 0. Each halving is a projection, which keeps it in generated code.
+    """
 
-def _span_number(cut_count: int) -> str:
-    """How many of ``_cuts`` lie before ``_position``, found by halving."""
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(max(cut_count, 1).bit_length())))
-    step = "IF(get(_cuts, _below + _stride - 1) < _position, _below + _stride, _below)"
-    return f"aggregate(array({strides}), 0, (_below, _stride) -> {step}) AS _span"
+    def owns(cut: str) -> str:
+        return " AND ".join([f"{cut} IS NOT NULL", *(f"{cut}.{key} <=> _position.{key}" for key in keys)])
+
+    rows = rows.withColumn("_below", F.lit(0))
+    for stride in (1 << bit for bit in reversed(range(cut_count.bit_length()))):
+        is_beyond = f"get(_cuts, _below + {stride - 1}) < _position"
+        rows = rows.withColumn("_below", F.expr(f"_below + IF({is_beyond}, {stride}, 0)"))
+    span = f"""CASE
+        WHEN {owns("get(_cuts, _below)")} THEN 2 * _below + 1
+        WHEN {owns("get(_cuts, _below - 1)")} THEN 2 * _below
+        ELSE 0 END"""
+    return rows.withColumn("_found", F.expr(span))

@@ -20,13 +20,16 @@ def ok_attempts(log: DataFrame) -> DataFrame:
 
 def good_pages(log: DataFrame) -> DataFrame:
     """The ok attempts whose body is a JSON array, with ``record_count``, ``page`` and ``per_page``."""
-    counted = ok_attempts(log).select("*", responses.record_count())
-    return counted.where("record_count IS NOT NULL").select("*", paging("req_params"))
+    return _counted(log).where("record_count IS NOT NULL").select("*", paging("req_params"))
 
 
 def unreadable_pages(log: DataFrame) -> DataFrame:
     """The ok attempts whose body is no JSON array."""
-    return ok_attempts(log).where(responses.records().isNull())
+    return _counted(log).where("record_count IS NULL").drop("record_count")
+
+
+def _counted(log: DataFrame) -> DataFrame:
+    return ok_attempts(log).select("*", responses.record_count())
 
 
 def advance_cursors(log: DataFrame) -> DataFrame:
@@ -59,7 +62,10 @@ def typed_records(log: DataFrame, schema: Sequence[RecordField], mark_pages: boo
 
 
 def profile_fields(log: DataFrame) -> DataFrame:
-    """Count the members of all records by path and JSON type, down to the members of their members."""
+    """Count the members of all records by path and JSON type, down to the members of their members.
+
+    Records come in few shapes, so they are counted by shape first and only one of each is taken apart.
+    """
 
     def members(value: str) -> str:
         return f"try_variant_get({value}, '$', 'map<string, variant>')"
@@ -71,12 +77,19 @@ def profile_fields(log: DataFrame) -> DataFrame:
     inner = f"coalesce(transform(map_entries({members('member')}), _inner -> {nested}), array())"
     return (
         raw_records(log)
-        .selectExpr("begin_timestamp", f"explode({members('record')}) AS (name, member)")
-        .selectExpr("begin_timestamp", f"inline(concat(array({finding('name', 'member')}), {inner}))")
-        .groupBy("field_path", "json_type")
+        .groupBy(F.schema_of_variant("record").alias("shape"))
         .agg(
-            F.expr("count(*) AS occurrences"),
+            F.expr("any_value(record) AS specimen"),
+            F.expr("count(*) AS records"),
             F.expr("min(begin_timestamp) AS first_seen"),
             F.expr("max(begin_timestamp) AS last_seen"),
         )
+        .selectExpr("*", f"explode({members('specimen')}) AS (name, member)")
+        .selectExpr("*", f"inline(concat(array({finding('name', 'member')}), {inner}))")
+        .groupBy("field_path", "json_type")
+        .agg(
+            F.expr("sum(records) AS occurrences"),
+            F.expr("min(first_seen) AS first_seen"),
+            F.expr("max(last_seen) AS last_seen"),
+        )
     )

@@ -15,15 +15,18 @@ from pagetide.operators.comments import sightings
 from pagetide.operators.ordered import Measure, accumulate
 from pagetide.session import Sized
 
-# 2**15 registers give distinct counts a standard error of about 0.6% in at most 32 kB.
-_HLL_BITS = 15
+# 2**14 registers give distinct counts a standard error of about 0.8% in at most 16 kB.
+_HLL_BITS = 14
 
 # A quantile is off by at most one part in this many of its group's rows.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 1_000
 
 # A frequent-items sketch with this many counters is off by less than 0.1% of all rows.
 _TRACKED_ITEMS = 4_096
 
+# The sketches of all tasks are merged in this many branches first, so that no task has to read them all.
+_MERGE_FAN_IN = 512
+
 # Four keys per 64-bit word and six bits per key give a filter about 0.4% false positives.
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 6
@@ -87,9 +90,12 @@ def heavy_repositories(log: DataFrame, share: float) -> DataFrame:
     reported = math.ceil(2 / share)
     tracked = max(_TRACKED_ITEMS, math.ceil(16 / share))
     return (
-        log.select(repository("url").alias("repository"))
-        .selectExpr("count(*) AS total_attempts", f"approx_top_k(repository, {reported}, {tracked}) AS top")
-        .selectExpr("inline(top) AS (repository, attempts)", "total_attempts")
+        log.select(repository("url").alias("repository"), (F.spark_partition_id() % _MERGE_FAN_IN).alias("branch"))
+        .groupBy("branch")
+        .agg(F.expr("count(*) AS calls"), F.expr(f"approx_top_k_accumulate(repository, {tracked}) AS sketch"))
+        .selectExpr("sum(calls) AS total_attempts", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+        .where("total_attempts > 0")
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) AS (repository, attempts)", "total_attempts")
         .where(F.col("attempts") >= F.col("total_attempts") * (0.75 * share))
     )
 

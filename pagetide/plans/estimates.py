@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.functions import responses
 from pagetide.functions.urls import request_url
 from pagetide.operators import sketches
-from pagetide.operators.pages import ok_attempts
+from pagetide.operators.pages import good_pages
 from pagetide.schemas import ARRIVALS
 from pagetide.sources.store import Store
 from pagetide.sources.tables import Tables
@@ -37,8 +36,7 @@ def fetched_parent_filter(spark: SparkSession, source: str, output: str | None =
     """Store a Bloom filter of the parents that have a good page in the log, and screen the arrivals with it."""
     store = Store(spark, source, output)
     with store.step("loaded-filter") as step:
-        loaded = ok_attempts(step.tables.log).where(responses.records().isNotNull())
-        step.replace(LOADED_FILTER, sketches.build_filter(loaded, "url"))
+        step.replace(LOADED_FILTER, sketches.build_filter(good_pages(step.tables.log), "url"))
     return screen_arrivals(spark, store.folder.path)
 
 

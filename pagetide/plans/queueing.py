@@ -20,6 +20,8 @@ from pagetide.settings import DEFAULTS, SNAPSHOT_TIME, Settings
 from pagetide.sources.store import Step, Store
 from pagetide.sources.tables import Tables
 
+THROTTLED_CALLS = "throttled_calls"
+
 _HAS_CREDENTIAL = "secret IS NOT NULL AS has_credential"
 
 
@@ -78,15 +80,16 @@ def shift_throttled(
 ) -> DataFrame:
     """Delay all requests of a token by ``settings.backoff_ms`` for each of its throttled fetch results.
 
-    A call that was reported twice counts once. Stores and returns the whole queue.
+    A call counts once, however often it is reported and this job is run. Stores and returns the whole queue.
     """
-    store = Store(spark, source, output)
-    queue = store.tables.queue
-    calls = store.tables.results.where(responses.is_throttled()).select("log_id", "request_id").distinct()
-    throttled = calls.join(queue.selectExpr("id AS request_id", "token_id"), "request_id")
-    shifted = back_off(queue, throttled, settings)
-    with store.step("back-off") as step:
-        step.replace(QUEUE, shifted)
+    with Store(spark, source, output).step("back-off") as step:
+        queue = step.tables.queue
+        calls = step.tables.results.where(responses.is_throttled()).select("log_id", "request_id").distinct()
+        if (counted := step.tables.get(THROTTLED_CALLS)) is not None:
+            calls = calls.join(counted, "log_id", "left_anti")
+        throttled = calls.join(queue.selectExpr("id AS request_id", "token_id"), "request_id")
+        shifted = back_off(queue, throttled, settings)
+        step.write(replace={QUEUE: shifted}, append={THROTTLED_CALLS: calls.select("log_id")})
     return shifted.select("id", "token_id", "throttles", "execute_at")
 
 

@@ -29,6 +29,8 @@ _LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Beyond 2,000 partitions Spark reports only average block sizes, which would hide a hot key from its planner.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of each column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

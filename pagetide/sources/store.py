@@ -4,7 +4,7 @@ A job writes each changed table into a new folder and then publishes one small f
 of every table::
 
     <state folder>/<table>/<step number>-<random>/part-*.parquet
-    <state folder>/_steps/<step number>-<label>.json
+    <state folder>/_steps/<step number>.json
 
 Readers go by the last of these files. Nothing is overwritten: source folders stay untouched, and
 whatever a stopped job left behind is never listed.
@@ -13,6 +13,7 @@ whatever a stopped job left behind is never listed.
 from __future__ import annotations
 
 import copy
+import dataclasses
 import logging
 import uuid
 from collections.abc import Iterator, Mapping
@@ -29,7 +30,7 @@ from pagetide.functions.headers import without_credential
 from pagetide.functions.times import to_micros
 from pagetide.session import in_parallel, new_run_folder
 from pagetide.sources.files import Folder
-from pagetide.sources.tables import STEPS_FOLDER, Tables, Version, read_parts, step_files
+from pagetide.sources.tables import Tables, Version, read_parts, step_file
 
 logger = logging.getLogger(__name__)
 
@@ -41,7 +42,7 @@ _HEADER_COLUMNS = ("headers", "req_headers")
 
 
 class Store:
-    """A state folder, open for one writer.
+    """A state folder, open for writing. Of two writers at a time, the second to commit fails.
 
     Args:
         source: The folder to read from. It supplies every table that the state folder has not written.
@@ -53,79 +54,73 @@ class Store:
         self.spark = spark
         self.source = Tables.open(spark, source)
         self.folder = Folder(spark, output or new_run_folder(spark))
-        steps = step_files(self.folder)
-        self._step_count = len(steps)
-        self._files_by_label = {_label_of(name): name for name in steps}
-        self._own_steps: list[tuple[str, Version]] = []
+        version = Version.latest(self.folder)
+        if version.number == 0:
+            version = dataclasses.replace(self.source.version, number=0, steps={})
+        self.tables = Tables(spark, version.reading(self.source.version.sources))
+        self._own_versions: list[Version] = []
         self._own_parts: set[str] = set()
-        self.last_label = _label_of(steps[-1]) if steps else ""
-        self.tables = self.source
-        if steps:
-            version = Version.load(self.folder, steps[-1]).reading(self.source.version.sources)
-            self.tables = Tables(spark, version)
-
-    def after(self, label: str) -> Tables | None:
-        """The tables as the last step with this label left them, or ``None`` if there was no such step."""
-        name = self._files_by_label.get(label)
-        return Tables(self.spark, Version.load(self.folder, name)) if name else None
-
-    def has_run(self, label: str) -> bool:
-        """Whether a step with this label was committed. Jobs ask this to make a replay harmless."""
-        return label in self._files_by_label
-
-    def last_instant(self, kind: str) -> int:
-        """The greatest n among the labels ``<kind>-<n>``, or 0 if there is none."""
-        numbers = (label.removeprefix(f"{kind}-") for label in self._files_by_label)
-        return max((int(number) for number in numbers if number.isdigit()), default=0)
-
-    def mark(self, label: str) -> None:
-        """Commit a step that changes nothing, so that :meth:`after` can find the current tables again."""
-        with self.step(label):
-            pass
 
     @contextmanager
-    def step(self, label: str) -> Iterator[Step]:
-        """Commit the changes made in the block together, or none of them if it raises."""
-        number = f"{self._step_count + 1:010d}"
+    def step(self, kind: str, key: int = 0) -> Iterator[Step]:
+        """Commit the changes made in the block together, or none of them if it raises.
+
+        ``key`` tells steps of one kind apart, by an instant or a batch number, so that a replay can be noticed.
+        """
+        current = self.tables.version
+        number = current.number + 1
         step = Step(self.tables, self.folder.path, number)
         yield step
-        name = f"{number}-{label}.json"
-        self.folder.publish_text(f"{STEPS_FOLDER}/{name}", step.version.to_json())
-        self._step_count += 1
-        self._files_by_label[label] = name
-        self._own_steps.append((name, step.version))
-        self._own_parts.update(step.version.written.values())
-        self.last_label = label
-        self.tables = Tables(self.spark, step.version)
-        logger.info("committed %s to %s", label, self.folder.path)
+        version = dataclasses.replace(step.version, number=number, steps={**current.steps, kind: [number, key]})
+        version.publish(self.folder)
+        self.tables = Tables(self.spark, version)
+        self._own_versions.append(version)
+        self._own_parts.update(version.written.values())
+        logger.info("committed step %d (%s) to %s", number, kind, self.folder.path)
+
+    def mark(self, kind: str, key: int = 0) -> None:
+        """Commit a step that changes nothing, so that :meth:`after` can find the current tables again."""
+        with self.step(kind, key):
+            pass
+
+    def last_key(self, kind: str) -> int | None:
+        """The key of the last step of this kind, or ``None`` if there was none."""
+        steps = self.tables.version.steps
+        return steps[kind][1] if kind in steps else None
+
+    def last_kind(self) -> str | None:
+        """The kind of the very last step, or ``None`` in a new state folder."""
+        steps = self.tables.version.steps
+        return max(steps, key=steps.get, default=None)
+
+    def after(self, kind: str) -> Tables:
+        """The tables as the last step of this kind left them."""
+        number, _ = self.tables.version.steps[kind]
+        if number == self.tables.version.number:
+            return self.tables
+        return Tables(self.spark, Version.load(self.folder, number))
 
     def discard_superseded(self, keep_steps: int) -> None:
         """Delete what this very object wrote, except what its last ``keep_steps`` steps still list.
 
         A job that runs without end calls this to keep the folder from growing with every snapshot.
         """
-        old, self._own_steps = self._own_steps[:-keep_steps], self._own_steps[-keep_steps:]
-        for name, _ in old:
-            self.folder.delete(f"{STEPS_FOLDER}/{name}")
-            if self._files_by_label.get(_label_of(name)) == name:
-                del self._files_by_label[_label_of(name)]
-        listed = {part for _, version in self._own_steps for parts in version.parts.values() for part in parts}
+        old, self._own_versions = self._own_versions[:-keep_steps], self._own_versions[-keep_steps:]
+        for version in old:
+            self.folder.delete(step_file(version.number))
+        listed = {part for version in self._own_versions for parts in version.parts.values() for part in parts}
         for part in self._own_parts - listed:
             self.folder.delete(part.removeprefix(f"{self.folder.path}/"))
         self._own_parts &= listed
 
 
-def _label_of(step_file: str) -> str:
-    return step_file.removesuffix(".json").partition("-")[2]
-
-
 class Step:
     """Changes that will be committed together. ``tables`` stays as it was before the step.
 
     No credential header is ever stored: it is removed from every ``headers`` or ``req_headers`` column.
     """
 
-    def __init__(self, tables: Tables, folder: str, number: str):
+    def __init__(self, tables: Tables, folder: str, number: int):
         self._folder = folder
         self._number = number
         self.start_from(tables)
@@ -139,7 +134,7 @@ class Step:
 
     def new_path(self, name: str) -> str:
         """An unused path for a part of a table, or for something that is no table, such as a model."""
-        return f"{self._folder}/{name}/{self._number}-{uuid.uuid4().hex[:12]}"
+        return f"{self._folder}/{name}/{self._number:010d}-{uuid.uuid4().hex[:12]}"
 
     def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as read back from storage."""

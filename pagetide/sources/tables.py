@@ -18,9 +18,10 @@ from pagetide import schemas
 from pagetide.session import prepare_session
 from pagetide.sources.files import Folder
 
-STEPS_FOLDER = "_steps"
 TOKEN_FLAGS = "token_flags"
 
+_STEPS_FOLDER = "_steps"
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
@@ -31,6 +32,8 @@ class Version:
     """Which folders make up each table at one moment.
 
     Attributes:
+        number: How many steps have been committed to the state folder.
+        steps: For each kind of step, the number and the key of the last one.
         sources: Source folders, newest first. A table that no job has written is read from the first
             that has it.
         parts: For each written table, the folders that hold its rows.
@@ -40,6 +43,8 @@ class Version:
         written: The folder that the latest step wrote for each table.
     """
 
+    number: int = 0
+    steps: dict[str, list[int]] = field(default_factory=dict)
     sources: list[str] = field(default_factory=list)
     parts: dict[str, list[str]] = field(default_factory=dict)
     extends: dict[str, str] = field(default_factory=dict)
@@ -48,28 +53,28 @@ class Version:
     written: dict[str, str] = field(default_factory=dict)
 
     @classmethod
-    def load(cls, folder: Folder, step_file: str) -> Version:
+    def load(cls, folder: Folder, number: int) -> Version:
         """The version that a committed step left."""
-        return cls(**json.loads(folder.read_text(f"{STEPS_FOLDER}/{step_file}")))
+        return cls(**json.loads(folder.read_text(step_file(number))))
 
     @classmethod
     def latest(cls, folder: Folder) -> Version:
         """The current version of a state folder, or the only version of a source folder."""
-        steps = step_files(folder)
-        return cls.load(folder, steps[-1]) if steps else cls(sources=[folder.path])
+        numbers = [int(name.removesuffix(".json")) for name in folder.names(_STEPS_FOLDER) if name.endswith(".json")]
+        return cls.load(folder, max(numbers)) if numbers else cls(sources=[folder.path])
 
     def reading(self, sources: list[str]) -> Version:
         """This version with further source folders, which take precedence over the known ones."""
         return replace(self, sources=list(dict.fromkeys([*sources, *self.sources])))
 
-    def to_json(self) -> str:
-        """The text of a step file."""
-        return json.dumps(asdict(self), indent=1)
+    def publish(self, folder: Folder) -> None:
+        """Make this the current version of a state folder."""
+        folder.publish_text(step_file(self.number), json.dumps(asdict(self), indent=1))
 
 
-def step_files(folder: Folder) -> list[str]:
-    """The committed steps of a state folder, oldest first."""
-    return [name for name in folder.names(STEPS_FOLDER) if name.endswith(".json")]
+def step_file(number: int) -> str:
+    """Where in a state folder the version with this number is kept."""
+    return f"{_STEPS_FOLDER}/{number:010d}.json"
 
 
 class Tables:

@@ -8,6 +8,7 @@
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,19 +24,24 @@ class Specification(NamedTuple):
 
 def load_all() -> dict[str, Specification]:
     """The specification of every job that has one, by the job's name."""
+    return {job: Specification(with_terms(sql), _open_columns(sql)) for job, sql in _read("*/sql/*.sql").items()}
+
+
+def with_terms(statement: str) -> str:
+    """``statement`` behind the definitions of the terms that it uses."""
     terms = _read("plans/sql/terms/*.sql")
-    return {job: _assemble(statement, terms) for job, statement in _read("*/sql/*.sql").items()}
+    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{terms[name]})" for name in _terms_used(statement, terms))
+    return f"WITH {definitions}\nSELECT * FROM (\n{statement})" if definitions else statement
 
 
+@cache
 def _read(pattern: str) -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in sorted(_PACKAGE.glob(pattern))}
 
 
-def _assemble(statement: str, terms: dict[str, str]) -> Specification:
-    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{terms[name]})" for name in _terms_used(statement, terms))
-    sql = f"WITH {definitions}\nSELECT * FROM (\n{statement})" if definitions else statement
-    left_open = re.search(r"^-- open: (.*)$", statement, re.MULTILINE)
-    return Specification(sql, left_open[1].split(", ") if left_open else [])
+def _open_columns(statement: str) -> list[str]:
+    line = re.search(r"^-- open: (.*)$", statement, re.MULTILINE)
+    return line[1].split(", ") if line else []
 
 
 def _terms_used(statement: str, terms: dict[str, str]) -> list[str]:

@@ -103,7 +103,7 @@ def stream_apply_responses(
     """
     store = Store(spark, source, output)
     opening = f"{STREAMED_RESULTS}-opening"
-    if not store.last_label.startswith(STREAMED_RESULTS):
+    if store.last_kind() not in (opening, STREAMED_RESULTS):
         with store.step(opening) as step:
             step.forget(STREAMED_RESULTS)
     found = store.after(opening)

@@ -52,19 +52,20 @@ def _escape_pattern(path: str) -> str:
 def run_stream(store: Store, name: str, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
     """Hand each micro-batch of ``rows`` to ``handle`` inside a step of its own, until the input is used up.
 
-    Spark repeats a batch if it stops between our commit and its own. The step's label tells such a batch,
+    Spark repeats a batch if it stops between our commit and its own. The step's key tells such a batch,
     which is then only read through, for the sake of the stream's own state. A stream without any input gets
     one empty batch, so that its tables exist.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        label = f"{name}-{batch_id}"
-        if store.has_run(label):
+        if store.last_key(name) == batch_id:
             batch.write.format("noop").mode("append").save()
             return
-        with store.step(label) as step:
+        with store.step(name, batch_id) as step:
             handle(step, batch)
 
+    if store.tables.has(name) and store.last_key(name) is None:
+        raise ValueError(f"{name} was begun in another state folder; a stream can only go on where its checkpoint is")
     writer = rows.writeStream.outputMode(mode).foreachBatch(commit).trigger(availableNow=True)
     with _default_settings(store.spark):
         query = writer.start(checkpointLocation=f"{store.folder.path}/_streams/{name}")
@@ -72,8 +73,8 @@ def run_stream(store: Store, name: str, rows: DataFrame, handle: BatchHandler, m
         query.awaitTermination()
     finally:
         query.stop()
-    if not (store.has_run(f"{name}-0") or store.has_run(f"{name}-idle")):
-        with store.step(f"{name}-idle") as step:
+    if store.last_key(name) is None:
+        with store.step(name, -1) as step:
             handle(step, empty(store.spark, rows.schema))
 
 

@@ -1,10 +1,13 @@
+import itertools
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from pagetide import build_session, prepare_session
 from pagetide.operators.ordered import MIN_SPAN_ROWS_SETTING
+from pagetide.sources.files import Folder
 from tests.rows import write_tables
 
 
@@ -44,3 +47,27 @@ def source(tmp_path):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "state")
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@pytest.fixture
+def stopping_at(monkeypatch):
+    """``with stopping_at(n):`` expects the job in the block to be stopped just before its n-th commit."""
+
+    @contextmanager
+    def stopping(commit_no):
+        commits, publish = itertools.count(1), Folder.publish_text
+
+        def publish_or_stop(*arguments):
+            if next(commits) == commit_no:
+                raise Stopped("stopped for the test")
+            publish(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Folder, "publish_text", publish_or_stop)
+            yield
+
+    return stopping

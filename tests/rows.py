@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pagetide.schemas import OPTIONAL_COLUMNS, SCHEMAS
 from pagetide.settings import SNAPSHOT_TIME as NOW
@@ -122,21 +123,28 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
-def records(frame):
+def frame(spark, schema, rows):
+    """A DataFrame of tuples, with its schema given as DDL."""
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct)
+
+
+def records(rows):
     """The rows of a DataFrame as dicts, with timestamps in UTC."""
-    return frame.toArrow().to_pylist()
+    return rows.toArrow().to_pylist()
 
 
-def values(frame, *columns):
+def values(table, *columns):
     """Some columns as tuples, or a single column's values, sorted with nulls first."""
-    rows = [tuple(row.values()) for row in records(frame.selectExpr(*columns))]
+    rows = [tuple(row.values()) for row in records(table.selectExpr(*columns))]
     rows.sort(key=lambda row: [(value is not None, value) for value in row])
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
-def bag(frame):
+def bag(table):
     """The rows of a DataFrame, for comparisons that ignore order but not repeats."""
-    return Counter(tuple(row.values()) for row in records(frame))
+    return Counter(tuple(row.values()) for row in records(table))
 
 
 def stored(spark, folder, table):
