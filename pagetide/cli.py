@@ -12,6 +12,7 @@ from datetime import UTC, datetime
 from pagetide.catalog import Job, all_jobs
 from pagetide.session import build_session
 from pagetide.settings import Settings
+from pagetide.sources.live import LiveTransport
 
 _PLAIN_TYPES = {"int": int, "float": float, "str": str}
 
@@ -52,6 +53,9 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument("--now", type=datetime.fromisoformat, help="an ISO time; by default the current one")
     if "settings" in parameters:
         command.add_argument("--settings", type=Settings.from_file, help="a TOML file of settings")
+    if "transport" in parameters:
+        live = {"dest": "transport", "action": "store_const", "const": LiveTransport()}
+        command.add_argument("--live", **live, help="call the real API")
     for name, parameter in parameters.items():
         flag, kind = f"--{name.replace('_', '-')}", parameter.annotation.removesuffix(" | None")
         if parameter.kind is parameter.KEYWORD_ONLY and kind == "bool":

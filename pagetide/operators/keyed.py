@@ -36,17 +36,23 @@ def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
-def attach_changes(wide: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Left-join a table of wide rows to ``changes`` by a number that is unique on both sides.
+def key_set(rows: DataFrame, key: str) -> DataFrame:
+    """The numeric ``key`` of ``rows``, for picking rows out of a wide table: broadcast if a count allows it."""
+    keys = rows.select(key)
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
 
-    While the changed keys are few enough to broadcast, only the rows they name enter the join; the bulk of
-    the table passes by without a shuffle, however large the changes themselves are.
+
+def update(table: DataFrame, changes: DataFrame, key: str, flag: str = "updated") -> DataFrame:
+    """``table`` with the other columns of ``changes`` overwritten, by null too, and those rows flagged.
+
+    ``key`` is a number that is unique on both sides. While the changed keys are few enough to broadcast, only
+    the rows they name enter the join: the bulk of the table passes by without a shuffle, however wide it and
+    the changes are.
     """
-    if changes.count() > MAX_BROADCAST_ROWS:
-        return wide.join(changes, key, "left")
-    keys = F.broadcast(changes.select(key))
-    changed = wide.join(keys, key, "left_semi").join(changes, key)
-    return changed.unionByName(wide.join(keys, key, "left_anti"), allowMissingColumns=True)
+    keys = key_set(changes, key)
+    changed = table.drop(*(name for name in changes.columns if name != key)).join(keys, key, "left_semi")
+    kept = table.join(keys, key, "left_anti").selectExpr(*table.columns, f"false AS {flag}")
+    return kept.unionByName(changed.join(changes, key).selectExpr("*", f"true AS {flag}"))
 
 
 def upsert(stored: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

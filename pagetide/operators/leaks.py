@@ -14,7 +14,8 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.operators.keyed import lookup
+from pagetide.functions.headers import SECRET_MASK
+from pagetide.operators.keyed import key_set, lookup, present_in
 from pagetide.session import checkpoint
 
 SEARCHED_COLUMNS = ("req_params", "req_headers", "resp_headers", "resp_text", "error")
@@ -50,6 +51,33 @@ def find_leaks(log: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
+def masked_rows(log: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The searched columns of the log rows that hold any token's secret, with every such secret masked.
+
+    Longer secrets go first, so that none is left half readable by the masking of one that it contains.
+    """
+    secrets = tokens.where("value != ''").selectExpr("value AS secret", "sha2(value, 256) AS digest")
+    shapes = _shapes(secrets)
+    per_column = F.array(*(_candidates(name, shapes) for name in SEARCHED_COLUMNS))
+    candidates = F.array_distinct(F.flatten(F.array_compact(per_column)))
+    found = log.select("id", F.explode(candidates).alias("secret")).selectExpr("id", "sha2(secret, 256) AS digest")
+    # A group here is one log row, so it holds no more digests than there are secrets in that row's text.
+    leaking = checkpoint(
+        present_in(found, secrets, ["digest"]).groupBy("id").agg(F.collect_list("digest").alias("digests"))
+    )
+
+    confirmed = "filter(candidates, _c -> array_contains(digests, sha2(_c, 256)))"
+    longest_first = f"sort_array(transform({confirmed}, _c -> struct(-length(_c), _c AS secret))).secret"
+    mask = f"(_text, _secret) -> replace(_text, _secret, '{SECRET_MASK}')"
+    return (
+        log.join(key_set(leaking, "id"), "id", "left_semi")
+        .join(leaking, "id")
+        .withColumn("candidates", candidates)
+        .withColumn("secrets", F.expr(longest_first))
+        .selectExpr("id", *(f"aggregate(secrets, {name}, {mask}) AS {name}" for name in SEARCHED_COLUMNS))
+    )
+
+
 def _shapes(secrets: DataFrame) -> list[str]:
     """One regular expression per length of secret."""
     character_sets = (

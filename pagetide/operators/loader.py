@@ -17,6 +17,7 @@ from pagetide.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 Row = Mapping[str, Any]
+ErrorHook = Callable[[Row, Exception], Iterable[Row]]
 
 # Output is handed on after this many requests, so a task never holds the rows of more than that.
 _REQUESTS_PER_CHUNK = 500
@@ -30,11 +31,6 @@ def _all_rows(context: Any, rows: Iterable[Any]) -> Iterable[Row]:
     return rows
 
 
-def _no_rows(request: Row, failure: Exception) -> Iterable[Row]:
-    logging.getLogger(__name__).warning("a request gives no rows because its loader failed: %r", failure)
-    return ()
-
-
 @dataclass(frozen=True)
 class Loader:
     """Hooks that turn one request into any number of rows. They run in the order in which they are listed.
@@ -47,7 +43,7 @@ class Loader:
         load: Gives the context's results.
         after: Turns the context and these results into output rows.
         on_error: Gives the rows that replace all of a request's if a hook raises, or if its rows do not fit
-            the schema. Should it fail as well, the request gives no rows.
+            the schema. Without it, or if it fails too, the failure is logged and the request gives no rows.
     """
 
     schema: StructType | str
@@ -55,7 +51,7 @@ class Loader:
     context: Callable[[Row], Any] = _unchanged
     before: Callable[[Any], Any] = _unchanged
     after: Callable[[Any, Iterable[Any]], Iterable[Row]] = _all_rows
-    on_error: Callable[[Row, Exception], Iterable[Row]] = _no_rows
+    on_error: ErrorHook | None = None
 
 
 def run_loader(requests: DataFrame, loader: Loader) -> DataFrame:
@@ -90,16 +86,19 @@ def _load(request: Row, loader: Loader) -> list[Row]:
         return _recover(request, failure, loader.on_error)
 
 
-def _convert(request: Row, rows: list[Row], on_error: Callable, schema: pa.Schema) -> pa.RecordBatch:
+def _convert(request: Row, rows: list[Row], on_error: ErrorHook | None, schema: pa.Schema) -> pa.RecordBatch:
     """One request's rows on their own, so that rows which do not fit spoil no other request's."""
     try:
         return pa.RecordBatch.from_pylist(rows, schema)
     except Exception as misfit:
-        return _convert(request, _recover(request, misfit, on_error), _no_rows, schema)
+        return _convert(request, _recover(request, misfit, on_error), None, schema)
 
 
-def _recover(request: Row, failure: Exception, on_error: Callable) -> list[Row]:
+def _recover(request: Row, failure: Exception, on_error: ErrorHook | None) -> list[Row]:
+    if on_error is None:
+        logging.getLogger(__name__).warning("a request gives no rows because its loader failed: %r", failure)
+        return []
     try:
         return list(on_error(request, failure))
     except Exception as second_failure:
-        return list(_no_rows(request, second_failure))
+        return _recover(request, second_failure, None)

@@ -31,7 +31,9 @@ _RECENT_SECONDS = 60
 # The variance below which a term counts as constant, or as explained by the other terms.
 _DEGENERATE = 1e-12
 
-_FIT_SCHEMA = pa.schema({"term": pa.string(), "coefficient": pa.float64(), "attempts": pa.int64(), "rmse": pa.float64()})
+_FIT_SCHEMA = pa.schema(
+    {"term": pa.string(), "coefficient": pa.float64(), "attempts": pa.int64(), "rmse": pa.float64()}
+)
 
 
 def failure_features(log: DataFrame) -> DataFrame:

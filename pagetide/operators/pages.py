@@ -53,7 +53,9 @@ def raw_records(log: DataFrame, mark_pages: bool = False) -> DataFrame:
     if mark_pages:
         records = F.concat(records, F.expr("array(CAST(NULL AS variant))"))
     pages = ok_attempts(log).withColumns({"parent_url": parent_url("url"), "log_id": F.col("id")})
-    return pages.select("parent_url", "begin_timestamp", "log_id", F.posexplode(records).alias("record_index", "record"))
+    return pages.select(
+        "parent_url", "begin_timestamp", "log_id", F.posexplode(records).alias("record_index", "record")
+    )
 
 
 def typed_records(log: DataFrame, schema: Sequence[RecordField], mark_pages: bool = False) -> DataFrame:

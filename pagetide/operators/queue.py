@@ -80,18 +80,15 @@ def with_new_ids(requests: Sized, order: Sequence[str], last_id: int) -> DataFra
     return numbered.withColumn("id", F.col("serial") + last_id).drop("serial")
 
 
+def as_waiting(requests: DataFrame) -> DataFrame:
+    """Make requests claimable: waiting, and without a batch label."""
+    return requests.withColumns({"state": F.lit(UNPROCESSED), "uuid": F.expr("CAST(NULL AS string)")})
+
+
 def as_new(requests: DataFrame, now: datetime) -> DataFrame:
     """Set the columns that every request starts its life with."""
-    return requests.withColumns(
-        {
-            "created_at": instant(now),
-            "updated_at": instant(now),
-            "closed_at": F.expr("CAST(NULL AS timestamp)"),
-            "retry_count": F.lit(0),
-            "state": F.lit(UNPROCESSED),
-            "uuid": F.expr("CAST(NULL AS string)"),
-        }
-    )
+    times = {"created_at": instant(now), "updated_at": instant(now), "closed_at": F.expr("CAST(NULL AS timestamp)")}
+    return as_waiting(requests).withColumns({**times, "retry_count": F.lit(0)})
 
 
 def merge_requests(queue: DataFrame, added: DataFrame) -> DataFrame:

@@ -11,14 +11,14 @@ from pagetide.functions import responses
 from pagetide.functions.headers import inherited_headers
 from pagetide.functions.params import following_page, paging, with_paging
 from pagetide.functions.times import instant, plus_ms, to_micros
-from pagetide.functions.urls import parent_url
-from pagetide.operators.keyed import absent_from, last_per_key, lookup
+from pagetide.functions.urls import full_url, parent_url
+from pagetide.operators.keyed import absent_from, first_per_key, last_per_key, lookup
 from pagetide.operators.ordered import Spans, accumulate, row_number, running_max
 from pagetide.operators.pages import good_pages
 from pagetide.operators.planning import deal_in_turn
-from pagetide.operators.queue import is_waiting
+from pagetide.operators.queue import is_claimable, is_waiting
 from pagetide.operators.tokens import enabled_tokens, free_slot, quota_readings, rank_tokens, with_load
-from pagetide.schemas import OBJECT_TYPE, PROCESSED, UNPROCESSED
+from pagetide.schemas import OBJECT_TYPE, PROCESSED, TO_PROCESS, UNPROCESSED
 from pagetide.session import Sized, in_parallel
 from pagetide.settings import Settings
 
@@ -71,6 +71,34 @@ def reassign_stranded(queue: DataFrame, tokens: DataFrame, now: datetime, settin
     )
 
 
+def stale_claims(queue: DataFrame, results: DataFrame | None, now: datetime, lease_ms: int) -> DataFrame:
+    """The requests that were claimed or labelled more than ``lease_ms`` ago, and that no result answers."""
+    is_held = F.expr(f"state = '{TO_PROCESS}' OR (state = '{UNPROCESSED}' AND uuid IS NOT NULL)")
+    stale = queue.where(is_held & (F.col("updated_at") < instant(now, -lease_ms)))
+    return stale if results is None else absent_from(stale, results.selectExpr("request_id AS id"), ["id"])
+
+
+def duplicate_requests(queue: DataFrame) -> DataFrame:
+    """The claimable requests that would make the very same call as another one, ``kept_id``.
+
+    Of the requests for one call, one that has been taken is kept, or else the one with the earliest slot.
+    """
+    calls = queue.select(
+        "id",
+        "token_id",
+        "execute_at",
+        F.isnull("execute_at").alias("unplaced"),
+        is_claimable().alias("claimable"),
+        full_url("url", "params").alias("full_url"),
+    ).where("full_url IS NOT NULL")
+    kept = first_per_key(calls, ["full_url"], ["claimable", "unplaced", "execute_at", "id"], copies=F.count("*"))
+    return (
+        lookup(calls.where("claimable"), kept.where("copies > 1").selectExpr("full_url", "id AS kept_id"), ["full_url"])
+        .where("id != kept_id")
+        .select("id", "token_id", "full_url", "kept_id")
+    )
+
+
 def over_quota(queue: DataFrame, log: DataFrame, now: datetime) -> DataFrame:
     """The waiting requests that their token's last known quota cannot cover before it resets."""
     now_seconds = to_micros(now) // 1_000_000

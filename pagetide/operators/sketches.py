@@ -78,7 +78,9 @@ def _running_union(sketch: str) -> Measure:
         accumulate=lambda value: F.hll_union_agg(value, True),
         summarise=lambda value, _: F.hll_union_agg(value, True),
         # The union of no sketches is a coarse empty one, which would coarsen whatever it is merged with.
-        combine=lambda own, carried: F.when(F.hll_sketch_estimate(carried) > 0, F.hll_union(own, carried)).otherwise(own),
+        combine=lambda own, carried: F.when(
+            F.hll_sketch_estimate(carried) > 0, F.hll_union(own, carried)
+        ).otherwise(own),
     )
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,7 +106,7 @@ def _count_records(request: Row) -> Iterator[Row]:
     yield {"request_id": request["id"], "resp_status": status, "record_count": len(records)}
 
 
-def failure_row(request: Row, failure: Exception) -> Iterator[Row]:
+def _failure_row(request: Row, failure: Exception) -> Iterator[Row]:
     """An error hook that turns any exception into one row with status 0."""
     yield {
         "request_id": request["id"],
@@ -120,7 +121,6 @@ STRICT_LOADER = Loader(
     schema="request_id bigint, failed_stage string, resp_status int, record_count int, error string",
     before=_check_request,
     load=_count_records,
-    on_error=failure_row,
 )
 
 
@@ -134,10 +134,12 @@ def capture_load_errors(
 ) -> DataFrame:
     """Run a loader once over every queued request, and store its failures apart from its other rows.
 
-    Rows with an ``error`` go to ``failed_requests``, the others to ``loaded_requests``. Returns both.
+    The loader's schema needs a column ``error``, which any exception fills unless the loader has an error hook
+    of its own. Such rows go to ``failed_requests``, the others to ``loaded_requests``. Returns both.
     """
     with Store(spark, source, output).step("run-loader") as step:
-        rows = run_loader(_requests_with_replies(step.tables), loader)
+        guarded = replace(loader, on_error=loader.on_error or _failure_row)
+        rows = run_loader(_requests_with_replies(step.tables), guarded)
         return step.split(rows, "error IS NOT NULL", accepted=LOADED_REQUESTS, rejected=FAILED_REQUESTS)
 
 

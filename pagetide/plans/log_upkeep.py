@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.operators import request_log
-from pagetide.schemas import AMENDMENTS, LOG
+from pagetide.functions.headers import without_credential
+from pagetide.functions.times import plus_ms
+from pagetide.operators import leaks, request_log
+from pagetide.operators.keyed import update
+from pagetide.schemas import AMENDMENTS, LOG, RESULTS
+from pagetide.session import checkpoint
+from pagetide.settings import DEFAULTS, SNAPSHOT_TIME, Settings
 from pagetide.sources.store import BY_DAY, Store
 from pagetide.sources.tables import Tables
 
@@ -14,6 +21,8 @@ UNKNOWN_CALLS = "unknown_calls"
 ARCHIVED_CALLS = "archived_calls"
 ARCHIVED_BODIES = "archived_bodies"
 
+ABANDONED = "abandoned"
+
 
 class IncompleteArchive(RuntimeError):
     """The archive that was written does not hold the rows of the log. It is not committed."""
@@ -52,6 +61,45 @@ def redact_request_log(spark: SparkSession, source: str, output: str | None = No
     return redacted.select("id", "req_headers", "header_names", "had_authorization", "resp_text", "error")
 
 
+def scrub_leaked_secrets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Mask the secret of every token, not just a call's own, wherever it stands in the log.
+
+    Stores the log and returns the rows that held a secret anywhere but in their credential header.
+    """
+    with Store(spark, source, output).step("scrub-log") as step:
+        log = step.tables.log
+        bare = log.withColumn("req_headers", without_credential("req_headers"))
+        masked = checkpoint(leaks.masked_rows(bare, step.tables.tokens))
+        step.replace(LOG, update(log, masked, "id"))
+    return masked.drop("req_headers")
+
+
+def close_abandoned_calls(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    now: datetime = SNAPSHOT_TIME,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """End the logged calls whose worker never reported, as exceptions, so that failure rates include them.
+
+    A call is given up ``settings.ttl_ms`` after it began. Stores the log and returns the closed calls.
+    """
+    with Store(spark, source, output).step("close-calls") as step:
+        log = step.tables.log
+        closed = request_log.abandoned_calls(log, step.tables.get(RESULTS), now, settings).withColumns(
+            {
+                "end_timestamp": plus_ms("begin_timestamp", settings.ttl_ms),
+                "resp_status": F.lit(0),
+                "error": F.lit(ABANDONED),
+            }
+        )
+        closed = checkpoint(closed.select("id", "token_id", "url", "end_timestamp", "resp_status", "error"))
+        step.replace(LOG, update(log, closed, "id"))
+    return closed
+
+
 def compact_request_log(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Archive the log by day with each distinct response body stored once; :func:`read_archive` undoes it.
 

@@ -1,6 +1,7 @@
 -- Each row of the walk is a call about to be made, beside the page and body that the call before it loaded.
 WITH RECURSIVE walk AS (
-    SELECT DISTINCT url AS parent_url, 1 AS page, 1 AS attempt, true AS goes_on, 0 AS loaded_page, NULL::VARCHAR AS loaded
+    SELECT DISTINCT url AS parent_url, 1 AS page, 1 AS attempt, true AS goes_on, 0 AS loaded_page, NULL::VARCHAR
+        AS loaded
     FROM issue_loading WHERE comment_state = 'TO_DO' AND EXISTS (SELECT 1 FROM api_tokens WHERE is_enable)
     UNION ALL
     SELECT parent_url, if(record_count IS NULL, w.page, w.page + 1), if(record_count IS NULL, attempt + 1, 1),

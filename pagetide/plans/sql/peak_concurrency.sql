@@ -7,7 +7,8 @@ instants AS (
     SELECT began AS instant FROM flights
     UNION SELECT unnest(range(began - began % 3600000000, ended, 3600000000)) FROM flights
 )
-SELECT make_timestamptz(instant - instant % 3600000000) AS hour_start, count(*) AS peak, make_timestamptz(instant) AS peak_at
+SELECT make_timestamptz(instant - instant % 3600000000) AS hour_start, count(*) AS peak, make_timestamptz(instant)
+    AS peak_at
 FROM instants JOIN flights ON began <= instant AND instant < ended
 GROUP BY instant
 QUALIFY row_number() OVER (PARTITION BY hour_start ORDER BY peak DESC, instant) = 1

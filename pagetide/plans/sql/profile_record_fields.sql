@@ -11,7 +11,8 @@ members AS (
     QUALIFY m.id = max(m.id) OVER (PARTITION BY log_id, record_index, name, m.key)
 )
 SELECT field_path,
-    CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END
+    CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        THEN 'number' ELSE lower(kind) END
         AS json_type,
     count(*) AS occurrences, min(begin_timestamp) AS first_seen, max(begin_timestamp) AS last_seen
 FROM members GROUP BY 1, 2

@@ -1,5 +1,6 @@
 WITH enabled AS (
-    SELECT token_id, greatest(tail, now) AS tail, row_number() OVER (ORDER BY token_id) - 1 AS place, count(*) OVER () AS tokens
+    SELECT token_id, greatest(tail, now) AS tail, row_number() OVER (ORDER BY token_id) - 1
+        AS place, count(*) OVER () AS tokens
     FROM token_loads JOIN clock ON is_enable
 ),
 stranded AS (

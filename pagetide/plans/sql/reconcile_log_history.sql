@@ -1,5 +1,6 @@
 WITH logged AS (
-    SELECT token_id, url, page, count(*) AS made, count(record_count) AS good FROM calls WHERE outcome <> 'open' GROUP BY ALL
+    SELECT token_id, url, page, count(*) AS made, count(record_count)
+        AS good FROM calls WHERE outcome <> 'open' GROUP BY ALL
 ),
 settled AS (
     SELECT token_id, object_url AS url, coalesce(p.page, 1) AS page, count(*) AS entered,

@@ -1,6 +1,7 @@
 -- open: req_headers
 WITH names AS (
-    SELECT text, coalesce(string_agg(name, ',' ORDER BY name) FILTER (lower(name) <> 'authorization'), '') AS header_names,
+    SELECT text, coalesce(string_agg(name, ',' ORDER BY name) FILTER (lower(name) <> 'authorization'), '')
+        AS header_names,
         bool_or(lower(name) = 'authorization') AS removed
     FROM json_objects LEFT JOIN json_members USING (text)
     GROUP BY text

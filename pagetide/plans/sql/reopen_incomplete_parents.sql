@@ -1,5 +1,6 @@
 WITH pages AS (
-    SELECT DISTINCT url AS listing, per_page, page, record_count < per_page AS short FROM calls WHERE record_count IS NOT NULL
+    SELECT DISTINCT url AS listing, per_page, page, record_count < per_page
+        AS short FROM calls WHERE record_count IS NOT NULL
 ),
 judged AS (
     SELECT *, page = (SELECT count(DISTINCT page) FROM pages o

@@ -4,7 +4,8 @@ pending AS (
     FROM issue_loading WHERE comment_state = 'TO_DO'
 )
 SELECT token_id,
-    now + to_milliseconds(3000 + 720 * row_number() OVER (PARTITION BY token_id ORDER BY parent || '/comments')) AS execute_at,
+    now + to_milliseconds(3000 + 720 * row_number() OVER (PARTITION BY token_id ORDER BY parent || '/comments'))
+        AS execute_at,
     parent AS base_object_url, parent || '/comments' AS url, 1 AS page, 0 AS retry_count,
     (SELECT count(*) FROM object_queue q WHERE q.base_object_url = parent) AS discarded
 FROM pending JOIN tokens USING (block_no) JOIN clock ON true

@@ -6,7 +6,8 @@ WITH elements AS (
 )
 SELECT *,
     CASE WHEN json_type(record, '$.id') LIKE '%BIGINT' THEN TRY_CAST(record ->> '$.id' AS BIGINT) END AS comment_id,
-    CASE WHEN json_type(record, '$.user.id') LIKE '%BIGINT' THEN TRY_CAST(record ->> '$.user.id' AS BIGINT) END AS user_id,
+    CASE WHEN json_type(record, '$.user.id') LIKE '%BIGINT'
+        THEN TRY_CAST(record ->> '$.user.id' AS BIGINT) END AS user_id,
     CASE WHEN json_type(record, '$.user.login') = 'VARCHAR' THEN record ->> '$.user.login' END AS login,
     try_strptime(regexp_extract(record ->> '$.created_at', '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z'), '%Y-%m-%dT%H:%M:%SZ')
         AT TIME ZONE 'UTC' AS created_at,

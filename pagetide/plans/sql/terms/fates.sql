@@ -2,7 +2,8 @@
 WITH earliest AS (
     SELECT *,
         CASE WHEN coalesce(error, '') = '' AND resp_status BETWEEN 1 AND 399
-            AND json_type(TRY_CAST(resp_text AS JSON)) = 'ARRAY' THEN json_array_length(resp_text)::INTEGER END AS record_count
+            AND json_type(TRY_CAST(resp_text AS JSON)) = 'ARRAY'
+                THEN json_array_length(resp_text)::INTEGER END AS record_count
     FROM fetch_results
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY end_timestamp, log_id) = 1
 )

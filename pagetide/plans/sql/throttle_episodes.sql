@@ -5,7 +5,8 @@ WITH numbered AS (
     FROM calls WHERE outcome <> 'open'
 ),
 episodes AS (
-    SELECT token_id, arg_min(id, turn) AS first_log_id, min(begin_timestamp) AS started_at, max(begin_timestamp) AS last_at,
+    SELECT token_id, arg_min(id, turn) AS first_log_id, min(begin_timestamp) AS started_at, max(begin_timestamp)
+        AS last_at,
         count(*) AS attempts, 7 * count(*) AS backoff_seconds, max(turn) AS last_turn
     FROM numbered WHERE outcome = 'throttled' GROUP BY token_id, island
 )

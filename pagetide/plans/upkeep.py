@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators import parents, repair
-from pagetide.operators.queue import enqueue
+from pagetide.operators.keyed import update
+from pagetide.operators.queue import as_waiting, behind_tails, enqueue
 from pagetide.operators.tokens import trailing_refusals
-from pagetide.schemas import ARRIVALS, PARENTS, QUEUE, TO_DO, TOKENS
+from pagetide.schemas import ARRIVALS, PARENTS, QUEUE, RESULTS, TO_DO, TOKENS
 from pagetide.session import Sized, checkpoint
 from pagetide.settings import DEFAULTS, SNAPSHOT_TIME, Settings
 from pagetide.sources.store import Step, Store
@@ -35,8 +36,7 @@ def repace_queue(
     with Store(spark, source, output).step("repace") as step:
         queue = step.tables.queue
         slots = checkpoint(repair.repace(queue, now, settings))
-        mended = queue.join(slots.select("id", "new_execute_at"), "id", "left")
-        step.replace(QUEUE, mended.withColumn("execute_at", F.coalesce("new_execute_at", "execute_at")))
+        step.replace(QUEUE, update(queue, slots.selectExpr("id", "new_execute_at AS execute_at"), "id"))
     return slots.selectExpr("*", "old_execute_at IS DISTINCT FROM new_execute_at AS moved")
 
 
@@ -55,12 +55,47 @@ def reassign_stranded_requests(
     with Store(spark, source, output).step("reassign") as step:
         queue = step.tables.queue
         moves = checkpoint(repair.reassign_stranded(queue, step.tables.tokens, now, settings))
-        moved = queue.join(moves.selectExpr("id", "new_token_id", "execute_at AS new_slot"), "id", "left")
-        changes = {"token_id": F.coalesce("new_token_id", "token_id"), "execute_at": F.coalesce("new_slot", "execute_at")}
-        step.replace(QUEUE, moved.withColumns(changes))
+        placed = moves.where("new_token_id IS NOT NULL").selectExpr("id", "new_token_id AS token_id", "execute_at")
+        step.replace(QUEUE, update(queue, placed, "id"))
     return moves
 
 
+def release_stale_claims(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    now: datetime = SNAPSHOT_TIME,
+    settings: Settings = DEFAULTS,
+    lease_ms: int = 30_000,
+) -> DataFrame:
+    """Take back the requests of workers that died, and queue them again behind their token's tail.
+
+    Left alone they would expire, and their threads would start over at page 1. They keep their page and
+    retry count. Stores the queue and returns the released requests.
+    """
+    with Store(spark, source, output).step("release-claims") as step:
+        queue = step.tables.queue
+        stale = repair.stale_claims(queue, step.tables.get(RESULTS), now, lease_ms)
+        held = Sized.of(stale.selectExpr("id", "token_id", "uuid AS batch", "updated_at AS claimed_at"))
+        released = behind_tails(held, queue, ["claimed_at", "id"], now, settings)
+        step.replace(QUEUE, update(queue, as_waiting(released.select("id", "execute_at")), "id"))
+        step.report(released=held.size)
+    return released.select("id", "token_id", "batch", "claimed_at", "execute_at")
+
+
+def drop_duplicate_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Remove the waiting requests that repeat another one's call, as repeated parent rows produce them.
+
+    Stores the queue and returns the removed requests, each with the one that stays in its place.
+    """
+    with Store(spark, source, output).step("drop-duplicates") as step:
+        queue = step.tables.queue
+        duplicates = checkpoint(repair.duplicate_requests(queue))
+        step.replace(QUEUE, queue.join(duplicates.select("id"), "id", "left_anti"))
+    return duplicates
+
+
 def defer_over_quota_requests(spark: SparkSession, source: str, *, now: datetime = SNAPSHOT_TIME) -> DataFrame:
     """List the waiting requests that their token's remaining quota cannot cover, and when it resets."""
     tables = Tables.open(spark, source)

@@ -159,9 +159,9 @@ class Step:
 
     def split(self, rows: DataFrame, is_rejected: str, accepted: str, rejected: str) -> DataFrame:
         """Replace two tables in a single pass over ``rows``, by an SQL condition. Returns all the rows."""
-        layout = {"rejected": is_rejected, **(BY_DAY if accepted == schemas.LOG else {})}
+        layout = {"rejected": is_rejected, **layout_of(accepted)}
         path = self.new_path(accepted)
-        _write_part(rows, path, layout)
+        write_part(rows, path, layout)
         folder = Folder(self.tables.spark, path)
         for name, side in ((accepted, "rejected=false"), (rejected, "rejected=true")):
             self.version.parts[name] = [f"{path}/{side}"] if folder.has(side) else []
@@ -224,11 +224,17 @@ class Step:
             schema = StructType([column for column in rows.schema if column.name not in (layout or {})])
             self.version.schemas[name] = schema.json()
         path = self.version.written[name] = self.new_path(name)
-        _write_part(rows, path, layout or (BY_DAY if name == schemas.LOG else {}))
+        write_part(rows, path, layout or layout_of(name))
         return read_parts(self.tables.spark, schema, [path])
 
 
-def _write_part(rows: DataFrame, path: str, layout: Layout) -> None:
+def layout_of(table: str) -> Layout:
+    """How a table is laid out unless its writer says otherwise."""
+    return BY_DAY if table == schemas.LOG else {}
+
+
+def write_part(rows: DataFrame, path: str, layout: Layout) -> None:
+    """Write rows, without credential headers, to a folder that must not exist yet."""
     columns = {name: without_credential(name) for name in _HEADER_COLUMNS if name in rows.columns}
     columns |= {name: F.expr(expression) for name, expression in layout.items()}
     rows.withColumns(columns).write.partitionBy(*layout).parquet(path)

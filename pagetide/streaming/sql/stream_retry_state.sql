@@ -1,5 +1,6 @@
 WITH RECURSIVE numbered AS (
-    SELECT id, request_id, outcome = 'ok' AS ok, row_number() OVER (PARTITION BY request_id ORDER BY begin_timestamp, id) AS turn
+    SELECT id, request_id, outcome = 'ok'
+        AS ok, row_number() OVER (PARTITION BY request_id ORDER BY begin_timestamp, id) AS turn
     FROM calls WHERE outcome <> 'open'
 ),
 walk AS (

@@ -90,7 +90,9 @@ def awkward_tables(seed):
     def record():
         if rng.random() < 0.2:
             return rng.choice(_ODD_RECORDS)
-        times = {name: f"2024-01-0{rng.randint(1, 3)}T00:00:0{rng.randint(0, 2)}Z" for name in ("created_at", "updated_at")}
+        times = {
+            name: f"2024-01-0{rng.randint(1, 3)}T00:00:0{rng.randint(0, 2)}Z" for name in ("created_at", "updated_at")
+        }
         user = rng.choice([None, *({"id": number, "login": f"é{number}"} for number in range(14))])
         return json.dumps({"id": hot(range(1, 12)), "user": user, "body": rng.choice(_TEXTS), **times})
 
@@ -128,7 +130,11 @@ def awkward_tables(seed):
         | {"id": number, "guid": f"g{number}", "request_id": hot(range(140, 200)), "token_id": hot(range(1, 11))}
         | {"url": f"{hot(rng.choice([_URLS, wide_urls]))}/comments", "begin_timestamp": (began := past())}
         | {"req_params": hot(_PARAMS), "req_headers": rng.choice(_HEADERS)}
-        | {"end_timestamp": rng.choice([None, *(began + timedelta(seconds=s) for s in (-1, 0, 0.52, 0.52, 3, 3600, 9000))])}
+        | {
+            "end_timestamp": rng.choice(
+                [None, *(began + timedelta(seconds=s) for s in (-1, 0, 0.52, 0.52, 3, 3600, 9000))]
+            )
+        }
         | rng.choice([*[{}] * 30, {"resp_status": None}])
         for number in rng.sample(range(1, 900), 700)
     ]
@@ -137,11 +143,20 @@ def awkward_tables(seed):
         refusal = {"id": number, "token_id": 2, "request_id": 7, "resp_status": 401, "error": None}
         log.append(log[0] | refusal | {"begin_timestamp": at(0), "end_timestamp": at(1)})
     results = [
-        response() | {"log_id": number, "request_id": hot(range(1, 180)), "end_timestamp": at(rng.choice([-5, 0, 120_000, 120_001]))}
+        response() | {
+            "log_id": number,
+            "request_id": hot(range(1, 180)),
+            "end_timestamp": at(rng.choice([-5, 0, 120_000, 120_001])),
+        }
         for number in rng.sample(range(1, 1000), 260)
     ]
     amendments = [
-        {"seq": seq, "log_id": hot(range(1, 60)), "req_params": rng.choice(_PARAMS), "req_headers": rng.choice(_HEADERS)}
+        {
+            "seq": seq,
+            "log_id": hot(range(1, 60)),
+            "req_params": rng.choice(_PARAMS),
+            "req_headers": rng.choice(_HEADERS),
+        }
         for seq in range(60)
     ]
     replies = [
@@ -162,7 +177,11 @@ def awkward_tables(seed):
             *({"url": issue(hot(range(100, 700))), "comment_state": "TO_DO"} for _ in range(1500)),
         ],
         "issue_arrivals": [
-            {"url": hot([*wide_urls, issue(9000), None]), "comment_state": rng.choice(states), "sent_at": at(rng.randint(0, 2))}
+            {
+                "url": hot([*wide_urls, issue(9000), None]),
+                "comment_state": rng.choice(states),
+                "sent_at": at(rng.randint(0, 2)),
+            }
             for _ in range(200)
         ],
         "object_queue": queue,

@@ -17,8 +17,20 @@ def test_a_job_runs_with_a_settings_file_and_a_time(spark, source, output, tmp_p
 
 
 def test_keyword_arguments_become_options_and_now_is_the_current_time(spark, source, output):
-    cli.main(["claim_due_requests", source(object_queue=[request(1)]), "--output", output, "--include-overdue", "--show", "0"])
-    assert values(stored(spark, output, QUEUE), "state", "updated_at > now() - INTERVAL 5 MINUTES") == [("to_process", True)]
+    cli.main(
+        [
+            "claim_due_requests",
+            source(object_queue=[request(1)]),
+            "--output",
+            output,
+            "--include-overdue",
+            "--show",
+            "0",
+        ]
+    )
+    assert values(
+        stored(spark, output, QUEUE), "state", "updated_at > now() - INTERVAL 5 MINUTES"
+    ) == [("to_process", True)]
 
 
 def test_a_job_that_writes_needs_an_output(capsys):

@@ -12,7 +12,21 @@ from pagetide.schemas import HISTORY, LOG, PARENTS, QUEUE, REPLIES
 from pagetide.sources.recorded import RecordedTransport
 from pagetide.sources.store import Store
 from pagetide.sources.transport import Transport
-from tests.rows import at, bag, comment, issue, page_of, params, parent, reply, request, stored, text_on_disk, token, values
+from tests.rows import (
+    at,
+    bag,
+    comment,
+    issue,
+    page_of,
+    params,
+    parent,
+    reply,
+    request,
+    stored,
+    text_on_disk,
+    token,
+    values,
+)
 
 SMALL = Settings(per_page=2, max_failures=2)
 
@@ -36,18 +50,29 @@ def folder(source):
     return source(
         api_tokens=[token(1), token(2), token(3, is_enable=False)],
         issue_loading=[parent(1), parent(1), parent(2), parent(3), parent(4, "DONE")],
-        object_queue=[request(1, params=params(1, 2)), request(2, params=params(1, 2)), request(9, execute_at=at(-200_000))],
+        object_queue=[
+            request(1, params=params(1, 2)),
+            request(2, params=params(1, 2)),
+            request(9, execute_at=at(-200_000)),
+        ],
         api_replies=replies,
     )
 
 
 def attempts(spark, output):
-    return values(stored(spark, output, HISTORY), "base_object_url", "get_json_object(params, '$.page')", "retry_count", "state")
+    return values(
+        stored(spark, output, HISTORY), "base_object_url", "get_json_object(params, '$.page')", "retry_count", "state"
+    )
 
 
 def test_ingest_paces_logs_and_records_every_call(spark, folder, output):
     loaded = crawling.ingest_comments(spark, folder, output, settings=SMALL)
-    assert values(loaded, "comment_id", "page", "body") == [(1, 1, "text"), (2, 2, "moved"), (3, 1, "text"), (4, 1, "text")]
+    assert values(loaded, "comment_id", "page", "body") == [
+        (1, 1, "text"),
+        (2, 2, "moved"),
+        (3, 1, "text"),
+        (4, 1, "text"),
+    ]
     assert attempts(spark, output) == [
         (issue(1), "1", 1, "processed"),
         (issue(1), "2", 1, "unprocessed"),
@@ -76,9 +101,14 @@ def test_without_an_enabled_token_nothing_is_ingested(spark, source, output):
 
 @pytest.mark.parametrize(
     ("job", "make_transport"),
-    [(crawling.ingest_comments, lambda replies: RecordedTransport(replies, pages_ahead=1)), (crawling.drain_queue, OneCallAtATime)],
+    [
+        (crawling.ingest_comments, lambda replies: RecordedTransport(replies, pages_ahead=1)),
+        (crawling.drain_queue, OneCallAtATime),
+    ],
 )
-def test_a_crawl_in_small_waves_with_stops_makes_the_same_calls(spark, folder, output, tmp_path, stopping_at, job, make_transport):
+def test_a_crawl_in_small_waves_with_stops_makes_the_same_calls(
+    spark, folder, output, tmp_path, stopping_at, job, make_transport
+):
     expected = bag(job(spark, folder, str(tmp_path / "at_once"), settings=SMALL))
     transport = make_transport(stored(spark, folder, REPLIES))
     for _ in range(3):

@@ -37,7 +37,9 @@ def test_percentiles_lie_within_half_a_percent_of_their_rank(spark, folder):
     ):
         durations[day, outcome].append(duration)
     report = records(estimates.approx_latency_percentiles(spark, folder))
-    assert {(row["log_day"], row["outcome"]): row["attempts"] for row in report} == {k: len(v) for k, v in durations.items()}
+    assert {(row["log_day"], row["outcome"]): row["attempts"] for row in report} == {
+        k: len(v) for k, v in durations.items()
+    }
     for row in report:
         group, n = durations[row["log_day"], row["outcome"]], row["attempts"]
         for column, q in (("p50_us", 0.5), ("p95_us", 0.95), ("p99_us", 0.99)):
@@ -75,7 +77,9 @@ def test_the_filter_misses_no_loaded_parent_and_takes_few_bytes_for_each(spark,
     folder = str(data_dir / "sf0.1")
     loaded = {url for (url,) in exactly(folder, "SELECT url FROM calls WHERE record_count IS NOT NULL")}
     answers = values(estimates.fetched_parent_filter(spark, folder, output), "url", "maybe_loaded")
-    assert [url for url, _ in answers] == sorted(url for (url,) in exactly(folder, "SELECT DISTINCT url FROM issue_arrivals WHERE url <> ''"))
+    assert [url for url, _ in answers] == sorted(
+        url for (url,) in exactly(folder, "SELECT DISTINCT url FROM issue_arrivals WHERE url <> ''")
+    )
     assert all(maybe for url, maybe in answers if f"{url}/comments" in loaded)
     others = [maybe for url, maybe in answers if f"{url}/comments" not in loaded]
     assert sum(others) <= 0.02 * len(others)
@@ -90,7 +94,12 @@ def test_the_latency_fit_is_the_least_squares_one(spark, folder):
     )
     chars, begin, end = np.array(sample).T
     angle = 2 * np.pi * (begin % 86_400_000_000) / 86_400_000_000
-    terms = {"intercept": np.ones(len(sample)), "log_chars": np.log1p(chars), "day_sin": np.sin(angle), "day_cos": np.cos(angle)}
+    terms = {
+        "intercept": np.ones(len(sample)),
+        "log_chars": np.log1p(chars),
+        "day_sin": np.sin(angle),
+        "day_cos": np.cos(angle),
+    }
     solution, [squares], _, _ = np.linalg.lstsq(np.column_stack(list(terms.values())), np.log((end - begin) / 1000))
     fit = predictions.fit_latency_model(spark, folder)
     assert dict(values(fit, "term", "coefficient")) == pytest.approx(dict(zip(terms, solution)), abs=1e-10)
@@ -103,7 +112,10 @@ def test_there_is_no_latency_fit_when_a_term_never_varies(spark, source):
 
 
 def test_failure_predictions_beat_a_constant_on_held_out_days(spark, folder, output):
-    truth = exactly(folder, "SELECT id, outcome <> 'ok' AS failed, begin_timestamp >= '2024-01-30' FROM calls WHERE outcome <> 'open'")
+    truth = exactly(
+        folder,
+        "SELECT id, outcome <> 'ok' AS failed, begin_timestamp >= '2024-01-30' FROM calls WHERE outcome <> 'open'",
+    )
     scored = values(predictions.predict_attempt_failure(spark, folder, output), "id", "failed", "probability")
     assert [row[:2] for row in scored] == sorted((number, failed) for number, failed, later in truth if later)
     share = np.mean([failed for _, failed, later in truth if not later])
@@ -143,7 +155,9 @@ def test_size_predictions_beat_a_constant_and_cover_the_backlog(spark, folder, o
     error = np.mean([(predicted - math.log1p(size)) ** 2 for _, size, predicted in scored])
     assert error <= 0.95 * np.mean([(mean - math.log1p(size)) ** 2 for _, size, _ in scored])
     pending = exactly(folder, "SELECT DISTINCT url FROM issue_loading WHERE comment_state = 'TO_DO'")
-    assert bag(stored(spark, output, predictions.PENDING_SIZES).where("predicted >= 0").select("url")) == Counter(pending)
+    assert bag(
+        stored(spark, output, predictions.PENDING_SIZES).where("predicted >= 0").select("url")
+    ) == Counter(pending)
 
 
 def test_models_predict_even_without_anything_to_learn_from(spark, source):
@@ -179,7 +193,16 @@ def test_planted_incidents_are_found_with_their_scope_and_nothing_else(spark, so
         latency_ms = rng.lognormvariate(5, 0.4) * (8 if hour == 30 and repository == "own/r2" else 1)
         began = at(hour * HOUR_MS + rng.randrange(HOUR_MS))
         end = began + timedelta(milliseconds=latency_ms)
-        log.append(call(number, 503 if fails else 200, began=began, end_timestamp=end, token_id=token_id, url=listing(1, repository)))
+        log.append(
+            call(
+                number,
+                503 if fails else 200,
+                began=began,
+                end_timestamp=end,
+                token_id=token_id,
+                url=listing(1, repository),
+            )
+        )
 
     found = predictions.detect_api_incidents(spark, source(request_log=log))
     assert values(found, "started_at", "ended_at", "scope", "subject", "symptom") == [

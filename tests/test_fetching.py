@@ -20,7 +20,23 @@ from pagetide.sources import http_calls
 from pagetide.sources.http_calls import Response
 from pagetide.sources.live import LiveTransport
 from pagetide.sources.paged_api import PagedApi
-from tests.rows import NOW, at, call, frame, issue, listing, page_of, params, parent, reply, request, stored, text_on_disk, token, values
+from tests.rows import (
+    NOW,
+    at,
+    call,
+    frame,
+    issue,
+    listing,
+    page_of,
+    params,
+    parent,
+    reply,
+    request,
+    stored,
+    text_on_disk,
+    token,
+    values,
+)
 
 ship_with_tasks(__name__)
 
@@ -38,7 +54,10 @@ def test_the_call_carries_query_and_credential_but_the_log_no_secret(spark, sour
     queue = [request(1, params=params(2, q="a b"), headers='{"authorization": "token stale", "Accept": "*/*"}')]
     folder = source(api_tokens=[token(1)], object_queue=queue)
     [body] = values(fetching.fetch_and_log_requests(spark, folder, output, transport=offline(echo)), "resp_text")
-    assert json.loads(body) == [f"{listing(1)}?page=2&per_page=100&q=a+b", {"Accept": "*/*", "Authorization": "token ***"}]
+    assert json.loads(body) == [
+        f"{listing(1)}?page=2&per_page=100&q=a+b",
+        {"Accept": "*/*", "Authorization": "token ***"},
+    ]
     assert "made-up-secret" not in text_on_disk(output) and "stale" not in text_on_disk(output)
 
 
@@ -50,7 +69,9 @@ def test_each_token_keeps_slot_order_spacing_back_off_and_quota(spark, source):
             raise ConnectionError("no route")
         if "/issues/3/" in url:
             return Response(429, {}, "slow down")
-        return Response(200, {"x-ratelimit-remaining": "0" if "/issues/4/" in url else "9", "x-ratelimit-reset": reset}, "[]")
+        return Response(
+            200, {"x-ratelimit-remaining": "0" if "/issues/4/" in url else "9", "x-ratelimit-reset": reset}, "[]"
+        )
 
     queue = [request(number, execute_at=at(number)) for number in range(1, 6)]
     queue += [request(6, token_id=2, execute_at=at(5_000)), request(7, token_id=2, execute_at=at(-5_000))]
@@ -73,7 +94,9 @@ def test_each_token_keeps_slot_order_spacing_back_off_and_quota(spark, source):
 def test_the_real_clock_waits(spark, source):
     folder = source(api_tokens=[token(1)], object_queue=[request(number) for number in range(4)])
     transport = LiveTransport(client=lambda url, headers: Response(200, {}, f"[{time.monotonic()}]"), tasks=1)
-    calls = fetching.fetch_live_api(spark, folder, settings=Settings(spacing_ms=200, hourly_quota=10**6), transport=transport)
+    calls = fetching.fetch_live_api(
+        spark, folder, settings=Settings(spacing_ms=200, hourly_quota=10**6), transport=transport
+    )
     moments = sorted(json.loads(body)[0] for body in values(stored_calls(spark, calls), "resp_text"))
     assert len(moments) == 4 and all(later - earlier > 0.15 for earlier, later in pairwise(moments))
     assert abs(values(calls, "begin_timestamp")[0] - datetime.now(UTC)) < timedelta(minutes=5)
@@ -126,13 +149,21 @@ def test_the_http_client_returns_refusals_as_responses(monkeypatch):
         raise urllib.error.HTTPError(sent.full_url, 429, "", headers, io.BytesIO("später".encode()))
 
     monkeypatch.setattr(urllib.request.OpenerDirector, "open", refuse)
-    assert http_calls.http_get("https://api.example/ü x?q=a+b%26", {"Accept": "*/*"}) == (429, {"Retry-After": "7"}, "später")
+    assert http_calls.http_get("https://api.example/ü x?q=a+b%26", {"Accept": "*/*"}) == (
+        429,
+        {"Retry-After": "7"},
+        "später",
+    )
     with pytest.raises(ValueError, match="not a web address"):
         http_calls.http_get("file:///somewhere", {})
 
 
 @pytest.mark.parametrize(
-    ("target", "keeps"), [("https://api.example/b", True), ("https://other.example/b", False), ("http://api.example/b", False)]
+    ("target", "keeps"), [
+        ("https://api.example/b", True),
+        ("https://other.example/b", False),
+        ("http://api.example/b", False),
+    ]
 )
 def test_a_redirect_takes_the_credential_only_to_the_same_origin(target, keeps):
     # The credential is made up for the test.
@@ -155,7 +186,9 @@ def test_loader_hooks_run_in_order_and_failures_stay_with_their_request(spark):
         context=lambda row: f"{row['id']} context" if row["id"] else None,
         before=lambda trace: f"{trace} before",
         load=load,
-        after=lambda trace, rows: [{"trace": f"{row} after", "size": 1 if trace < "3" else "no number"} for row in rows],
+        after=lambda trace, rows: [
+            {"trace": f"{row} after", "size": 1 if trace < "3" else "no number"} for row in rows
+        ],
         on_error=on_error,
     )
     traces = values(run_loader(spark.range(5, numPartitions=1), loader), "trace")
@@ -164,7 +197,9 @@ def test_loader_hooks_run_in_order_and_failures_stay_with_their_request(spark):
 
 def test_failed_loads_are_stored_apart(spark, source, output):
     replies = [reply(1), reply(2, body="{}"), reply(3, error="e" * 5_000)]
-    loaders.capture_load_errors(spark, source(object_queue=[request(n) for n in (1, 2, 3)], api_replies=replies), output)
+    loaders.capture_load_errors(
+        spark, source(object_queue=[request(n) for n in (1, 2, 3)], api_replies=replies), output
+    )
     assert values(stored(spark, output, loaders.LOADED_REQUESTS), "request_id", "error") == [(1, None)]
     failed = stored(spark, output, loaders.FAILED_REQUESTS)
     assert values(failed, "failed_stage", "length(error) BETWEEN 1 AND 4096") == [("body", True), ("transport", True)]

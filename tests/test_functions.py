@@ -15,7 +15,9 @@ from tests.rows import frame, records
 FEW_LARGE_EXAMPLES = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
 SCALARS = st.none() | st.booleans() | st.integers() | st.text(st.characters(codec="utf-8"), max_size=4)
-VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner) | st.dictionaries(st.text("ab", max_size=1), inner), max_leaves=4)
+VALUES = st.recursive(
+    SCALARS, lambda inner: st.lists(inner) | st.dictionaries(st.text("ab", max_size=1), inner), max_leaves=4
+)
 
 
 @st.composite
@@ -23,7 +25,9 @@ def nearly_json(draw):
     """JSON text with perhaps one stretch replaced by something that JSON is made of."""
     text = json.dumps(draw(VALUES), ensure_ascii=draw(st.booleans()))
     cut = draw(st.integers(0, len(text)))
-    patch = draw(st.sampled_from(["", "", "]", "[", "}", "{", ",", '"', "'", " ", "\n", "\\", "0", "NaN", ",[]", ",{}"]))
+    patch = draw(
+        st.sampled_from(["", "", "]", "[", "}", "{", ",", '"', "'", " ", "\n", "\\", "0", "NaN", ",[]", ",{}"])
+    )
     return text[:cut] + patch + text[cut + draw(st.integers(0, 1)) :]
 
 
@@ -45,19 +49,36 @@ def evaluate(spark, texts, *columns):
 @FEW_LARGE_EXAMPLES
 @given(st.lists(nearly_json(), min_size=60, max_size=60))
 def test_only_strict_json_counts_as_an_array_or_object(spark, texts):
-    found = evaluate(spark, texts, F.array_size(F.expr(strict_json.elements("text"))).alias("n"), is_object("text").alias("o"))
+    found = evaluate(
+        spark, texts, F.array_size(F.expr(strict_json.elements("text"))).alias("n"), is_object("text").alias("o")
+    )
     parsed = map(strictly_parsed, texts)
     assert found == [(len(value) if isinstance(value, list) else None, isinstance(value, dict)) for value in parsed]
 
 
 def test_lenient_spellings_are_no_json(spark):
-    texts = ["[NaN]", "[Infinity]", "[1,]", "[01]", "['a']", '["a\nb"]', "[1] [2]", "[1]//", '{"a":1,}', '{"a":"x\n,"b":1}']
+    texts = [
+        "[NaN]",
+        "[Infinity]",
+        "[1,]",
+        "[01]",
+        "['a']",
+        '["a\nb"]',
+        "[1] [2]",
+        "[1]//",
+        '{"a":1,}',
+        '{"a":"x\n,"b":1}',
+    ]
     is_array = F.expr(strict_json.elements("text")).isNotNull()
     assert not any(evaluate(spark, texts, is_array | is_object("text")))
 
 
 @FEW_LARGE_EXAMPLES
-@given(st.lists(st.dictionaries(st.text(st.characters(codec="utf-8"), max_size=3), VALUES, max_size=4), min_size=20, max_size=20))
+@given(
+    st.lists(
+        st.dictionaries(st.text(st.characters(codec="utf-8"), max_size=3), VALUES, max_size=4), min_size=20, max_size=20
+    )
+)
 def test_queries_are_sorted_and_form_encoded(spark, many_params):
     def encode(value):
         return quote_plus(value if isinstance(value, str) else json.dumps(value), safe="*").replace("~", "%7E")

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 from pagetide import prepare_session
 from pagetide.operators import keyed
 from pagetide.operators.components import connected_components
-from pagetide.operators.ordered import Spans, accumulate, following, previous, row_number, rows_left, running_max, running_sum
+from pagetide.operators.ordered import (
+    Spans,
+    accumulate,
+    following,
+    previous,
+    row_number,
+    rows_left,
+    running_max,
+    running_sum,
+)
 from pagetide.operators.planning import pin_backlog
 from tests.rows import bag, frame, records, values
 
@@ -64,7 +73,9 @@ def test_a_wrong_size_changes_no_result(splitting_spark, size):
 
 def test_first_rows_of_each_group(splitting_spark):
     rows = skewed(splitting_spark, 900)
-    expected = rows.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("at", "id"))).where("n <= 130")
+    expected = rows.withColumn(
+        "n", F.row_number().over(Window.partitionBy("key").orderBy("at", "id"))
+    ).where("n <= 130")
     assert bag(Spans(rows, ["key"], ["at", "id"]).first(130, "n")) == bag(expected)
 
 
@@ -96,12 +107,13 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark):
         keyed.top_per_key(skewed(spark, 9), ["key"], [F.desc("id")], 10**6, "rank")
 
 
-def test_changes_attach_alike_with_and_without_a_broadcast(spark, monkeypatch):
-    wide, changes = spark.range(5), frame(spark, "id bigint, change string", [(1, "a"), (9, "unknown")])
-    expected = [(0, None), (1, "a"), (2, None), (3, None), (4, None)]
-    assert values(keyed.attach_changes(wide, changes, "id"), "id", "change") == expected
+def test_an_update_is_the_same_with_and_without_a_broadcast(spark, monkeypatch):
+    table = spark.range(3).withColumn("text", F.lit("old"))
+    changes = frame(spark, "id bigint, text string", [(1, "new"), (2, None), (9, "unknown")])
+    expected = [(0, "old", False), (1, "new", True), (2, None, True)]
+    assert values(keyed.update(table, changes, "id"), "id", "text", "updated") == expected
     monkeypatch.setattr(keyed, "MAX_BROADCAST_ROWS", 1)
-    assert values(keyed.attach_changes(wide, changes, "id"), "id", "change") == expected
+    assert values(keyed.update(table, changes, "id"), "id", "text", "updated") == expected
 
 
 def test_components_of_a_long_chain_a_star_and_random_edges(spark):

@@ -61,7 +61,11 @@ def test_one_tokens_backfill_can_be_read_alone(spark, source, output):
     folder = source(api_tokens=[token(1), token(2)], issue_loading=[parent(number) for number in range(7)])
     planning.plan_whole_backlog(spark, folder, output, settings=Settings(block_size=2))
     share = planning.read_token_plan(spark, output, 2)
-    assert values(share, "execute_at", "base_object_url") == [(at(3720), issue(2)), (at(4440), issue(3)), (at(5160), issue(6))]
+    assert values(share, "execute_at", "base_object_url") == [
+        (at(3720), issue(2)),
+        (at(4440), issue(3)),
+        (at(5160), issue(6)),
+    ]
     assert all("token_bucket=2" in path for path in share.inputFiles())
     assert planning.read_token_plan(spark, output, 3).isEmpty()
 
@@ -94,4 +98,8 @@ def test_back_off_adds_up_per_call_and_not_per_delivery(spark, source, output):
     folder = source(object_queue=[request(1), request(2), request(3, token_id=2)], fetch_results=results)
     for _ in range(2):
         queueing.shift_throttled(spark, folder, output, settings=Settings(backoff_ms=60_000))
-        assert values(stored(spark, output, QUEUE), "id", "execute_at") == [(1, at(120_000)), (2, at(120_000)), (3, NOW)]
+        assert values(stored(spark, output, QUEUE), "id", "execute_at") == [
+            (1, at(120_000)),
+            (2, at(120_000)),
+            (3, NOW),
+        ]

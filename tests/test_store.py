@@ -18,7 +18,10 @@ def test_a_stop_leaves_all_tables_old_and_a_commit_all_new(spark, source, output
     def change():
         with Store(spark, folder, output).step("change") as step:
             tables = step.tables
-            step.write(replace={QUEUE: tables.queue.limit(0), PARENTS: tables.parents.limit(0)}, append={HISTORY: tables.history})
+            step.write(
+                replace={QUEUE: tables.queue.limit(0), PARENTS: tables.parents.limit(0)},
+                append={HISTORY: tables.history},
+            )
 
     def sizes():
         return [Store(spark, folder, output).tables.read(name).count() for name in (QUEUE, PARENTS, HISTORY)]
@@ -32,7 +35,9 @@ def test_a_stop_leaves_all_tables_old_and_a_commit_all_new(spark, source, output
 
 
 def test_a_state_folder_serves_as_a_source(spark, source, output, tmp_path):
-    with Store(spark, source(object_queue=[request(1), request(2)], issue_loading=[parent(1)]), output).step("a") as step:
+    with Store(
+        spark, source(object_queue=[request(1), request(2)], issue_loading=[parent(1)]), output
+    ).step("a") as step:
         step.replace(QUEUE, step.tables.queue.where("id = 2"))
     tables = Store(spark, output, str(tmp_path / "next")).tables
     assert (values(tables.queue, "id"), tables.parents.count()) == ([2], 1)

@@ -49,7 +49,9 @@ def test_late_rows_and_a_repeated_batch_change_no_result(spark, source, output,
 
     for third in (1, 2):
         source(**{table: rows[third::3] for table, rows in streamed.items()})
-    assert_as_specified(job(spark, folder, output, files_per_batch=1).toArrow(), folder, specifications.load_all()[name])
+    assert_as_specified(
+        job(spark, folder, output, files_per_batch=1).toArrow(), folder, specifications.load_all()[name]
+    )
 
 
 def test_parents_over_budget_wait_and_slots_go_on_without_gaps(spark, source, output, stopping_at):
@@ -62,10 +64,14 @@ def test_parents_over_budget_wait_and_slots_go_on_without_gaps(spark, source, ou
 
     source(issue_loading=[parent(n) for n in (0, 6, 7, 8, 9, 99)])
     slots = defaultdict(list)
-    for token_id, slot in values(requests.stream_plan_requests(spark, folder, output, settings=settings), "token_id", "execute_at"):
+    for token_id, slot in values(
+        requests.stream_plan_requests(spark, folder, output, settings=settings), "token_id", "execute_at"
+    ):
         slots[token_id].append(slot)
     assert (slots[1][0], slots[2][0], len(slots[1] + slots[2])) == (at(3_720), at(10_720), 10)
-    assert {later - earlier for own in slots.values() for earlier, later in pairwise(own)} == {timedelta(milliseconds=720)}
+    assert {later - earlier for own in slots.values() for earlier, later in pairwise(own)} == {
+        timedelta(milliseconds=720)
+    }
     assert len(set(values(stored(spark, output, QUEUE), "id"))) == 11
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from pagetide.functions.records import RecordField
 from pagetide.operators import request_log
-from pagetide.plans import attempts, comments, log_upkeep, planning, transfer, upkeep
+from pagetide.plans import attempts, comments, log_upkeep, planning, reports, transfer, upkeep
 from pagetide.schemas import LOG, PARENTS, QUEUE, STATE_TABLES
 from pagetide.sources.tables import SchemaMismatch, Tables
 from tests.rows import (
@@ -56,11 +56,33 @@ def test_without_an_enabled_token_stranded_requests_stay(spark, source, output):
     assert values(stored(spark, output, QUEUE), "token_id", "execute_at") == [(1, NOW)]
 
 
+def test_a_released_claim_can_be_claimed_again_and_keeps_its_progress(spark, source, output):
+    held = {"state": "to_process", "uuid": "batch", "retry_count": 2, "params": params(7)}
+    queue = [request(1, **held), request(2, **held), request(3, **held, updated_at=at(-1_000))]
+    upkeep.release_stale_claims(spark, source(object_queue=queue, fetch_results=[result(2)]), output)
+    waiting = stored(spark, output, QUEUE).where("state = 'unprocessed'")
+    assert values(waiting, "id", "uuid", "execute_at", "retry_count", "params") == [(1, None, at(720), 2, params(7))]
+
+
+def test_of_requests_for_one_call_a_taken_one_stays(spark, source, output):
+    same = {"url": listing(1), "params": '{"page": "1", "per_page": 100}'}
+    queue = [request(1), request(2, **same, state="to_process"), request(3, url=listing(1), params=params(2))]
+    upkeep.drop_duplicate_requests(spark, source(object_queue=queue), output)
+    assert values(stored(spark, output, QUEUE), "id") == [2, 3]
+
+
 def test_a_lost_page_is_queued_once_behind_the_tail(spark, source, output):
     log = [call(1, body=page_of(1, 2), req_params=params(2, 2, sort="asc"), req_headers=CREDENTIAL)]
     upkeep.recover_lost_pages(spark, source(request_log=log, object_queue=[request(5, execute_at=at(1_000))]), output)
-    [(url, slot, asked, headers)] = values(stored(spark, output, QUEUE).where("id > 5"), "url", "execute_at", "params", "headers")
-    assert (url, slot, json.loads(asked), headers) == (listing(1), at(1_720), {"page": 3, "per_page": 2, "sort": "asc"}, "{}")
+    [(url, slot, asked, headers)] = values(
+        stored(spark, output, QUEUE).where("id > 5"), "url", "execute_at", "params", "headers"
+    )
+    assert (url, slot, json.loads(asked), headers) == (
+        listing(1),
+        at(1_720),
+        {"page": 3, "per_page": 2, "sort": "asc"},
+        "{}",
+    )
     assert upkeep.recover_lost_pages(spark, output).isEmpty()
 
 
@@ -90,7 +112,9 @@ def test_unusable_arrivals_are_set_aside_and_a_second_merge_changes_nothing(spar
 
 def test_a_revoked_token_gets_no_more_work(spark, source, output):
     log = [call(number, 401) for number in range(10)]
-    upkeep.disable_revoked_tokens(spark, source(api_tokens=[token(1), token(2)], request_log=log, issue_loading=[parent(1)]), output)
+    upkeep.disable_revoked_tokens(
+        spark, source(api_tokens=[token(1), token(2)], request_log=log, issue_loading=[parent(1)]), output
+    )
     assert values(planning.fill_queue(spark, output), "token_id") == [2]
     assert token(1)["value"] not in text_on_disk(output)
 
@@ -112,7 +136,9 @@ def test_a_table_of_another_shape_is_refused(spark, tmp_path, output, columns):
         transfer.load_state_tables(spark, str(tmp_path), output)
 
 
-@pytest.mark.parametrize("job", [log_upkeep.complete_request_log, log_upkeep.amend_request_log, log_upkeep.redact_request_log])
+@pytest.mark.parametrize(
+    "job", [log_upkeep.complete_request_log, log_upkeep.amend_request_log, log_upkeep.redact_request_log]
+)
 def test_rewriting_the_log_keeps_its_rows_drops_credentials_and_is_repeatable(spark, source, output, job):
     folder = source(
         api_tokens=[token(1)],
@@ -127,8 +153,35 @@ def test_rewriting_the_log_keeps_its_rows_drops_credentials_and_is_repeatable(sp
     assert token(1)["value"] not in text_on_disk(output)
 
 
+def test_a_scrubbed_log_passes_the_leak_audit(spark, data_dir, output):
+    folder = str(data_dir / "sf0.001")
+    assert not reports.audit_credential_leaks(spark, folder).isEmpty()
+    log_upkeep.scrub_leaked_secrets(spark, folder, output)
+    assert reports.audit_credential_leaks(spark, output).isEmpty()
+    assert stored(spark, output, LOG).count() == stored(spark, folder, LOG).count()
+
+
+def test_abandoned_calls_count_as_exceptions(spark, source, output):
+    log = [call(1, end_timestamp=None), call(2, end_timestamp=None), call(3, began=NOW, end_timestamp=None), call(4)]
+    log_upkeep.close_abandoned_calls(spark, source(request_log=log, fetch_results=[result(2)]), output)
+    outcomes = values(attempts.classify_responses(spark, output), "id", "outcome")
+    assert outcomes == [(1, "exception"), (2, "open"), (3, "open"), (4, "ok")]
+
+
+def test_an_export_is_a_source_folder_without_secrets(spark, source, output, tmp_path):
+    folder = source(api_tokens=[token(1)], issue_loading=[parent(1)], request_log=[call(1, req_headers=CREDENTIAL)])
+    planning.fill_queue(spark, folder, output)
+    export = str(tmp_path / "export")
+    transfer.export_state_tables(spark, output, export)
+    assert bag(stored(spark, export, QUEUE)) == bag(stored(spark, output, QUEUE))
+    assert values(stored(spark, export, LOG), "id", "req_headers") == [(1, "{}")]
+    assert token(1)["value"] not in text_on_disk(export)
+
+
 def test_results_for_unknown_calls_are_reported(spark, source, output):
-    log_upkeep.complete_request_log(spark, source(request_log=[call(1)], fetch_results=[result(1), result(8), result(8)]), output)
+    log_upkeep.complete_request_log(
+        spark, source(request_log=[call(1)], fetch_results=[result(1), result(8), result(8)]), output
+    )
     assert values(stored(spark, output, log_upkeep.UNKNOWN_CALLS), "log_id") == [8]
 
 
@@ -136,7 +189,9 @@ def test_the_archive_restores_the_log_after_any_number_of_runs(spark, data_dir,
     folder = str(data_dir / "sf0.001")
     for _ in range(2):
         log_upkeep.compact_request_log(spark, folder, output)
-    assert bag(log_upkeep.read_archive(spark, output).drop("req_headers")) == bag(stored(spark, folder, LOG).drop("req_headers"))
+    assert bag(log_upkeep.read_archive(spark, output).drop("req_headers")) == bag(
+        stored(spark, folder, LOG).drop("req_headers")
+    )
     bodies = values(stored(spark, output, log_upkeep.ARCHIVED_BODIES), "resp_text")
     assert len(bodies) == len(set(bodies))
 
@@ -158,7 +213,10 @@ def test_records_are_read_with_the_callers_schema(spark, source, output):
     ]
     folder = source(request_log=[call(1, body=body), call(2, body="<p>"), call(3, 500, "<p>")])
     extracted = attempts.extract_records(spark, folder, output, schema=schema)
-    assert values(extracted, "record_index", "score", "pinned", "tags") == [(0, 1.5, True, ["a"]), (1, None, None, None)]
+    assert values(extracted, "record_index", "score", "pinned", "tags") == [
+        (0, 1.5, True, ["a"]),
+        (1, None, None, None),
+    ]
     assert values(stored(spark, output, attempts.UNREADABLE_PAGES), "id") == [2]
 
 
