@@ -6,26 +6,28 @@ page is fetched again, perhaps with another text; sightings are ordered by when
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions import responses, strict_json
+from pagetide.functions import strict_json
 from pagetide.functions.params import FIRST_PAGE, paging
 from pagetide.functions.records import BODY, COMMENT_ID, CREATED_AT, UPDATED_AT, USER_ID, RecordField
-from pagetide.functions.urls import parent_url, repository
+from pagetide.functions.urls import repository
 from pagetide.operators.components import connected_components
 from pagetide.operators.keyed import last_per_key, lookup, present_in, top_per_key
 from pagetide.operators.ordered import Spans, accumulate, following, previous, row_number, rows_left
-from pagetide.operators.pages import ok_attempts, typed_records
+from pagetide.operators.pages import parsed_pages, typed_records
 from pagetide.session import Sized, checkpoint
 
 COMMENT_KEY = ["parent_url", "comment_id"]
 SIGHTING_ORDER = ["begin_timestamp", "log_id", "record_index"]
 
 
-def sightings(log: DataFrame, *fields: RecordField) -> DataFrame:
-    """Every record with an integer id, with the comment's key, the sighting's order and ``fields``."""
-    return typed_records(log, (COMMENT_ID, *fields)).where("comment_id IS NOT NULL")
+def sightings(log: DataFrame, *fields: RecordField, carried: Sequence[str] = ()) -> DataFrame:
+    """Every record with an integer id: the comment's key, the sighting's order, ``fields``, and log columns."""
+    return typed_records(parsed_pages(log), (COMMENT_ID, *fields), *carried).where("comment_id IS NOT NULL")
 
 
 def merge_comments(stored: DataFrame | None, log: DataFrame) -> DataFrame:
@@ -72,13 +74,8 @@ def deletions(log: DataFrame) -> DataFrame:
     # A fetch of the whole thread takes part as a sighting without a comment id.
     marker = f"IF(page = {FIRST_PAGE} AND size(records) < per_page, array(CAST(NULL AS bigint)), array())"
     events, size = Sized.of(
-        ok_attempts(log)
-        .select(
-            parent_url("url").alias("parent_url"),
-            "begin_timestamp",
-            paging("req_params"),
-            F.explode(F.array(responses.records())).alias("records"),
-        )
+        parsed_pages(log)
+        .select("*", paging("req_params"))
         .selectExpr("parent_url", "begin_timestamp", f"explode(concat({ids}, {marker})) AS comment_id")
         .groupBy(*COMMENT_KEY, F.expr("IF(comment_id IS NULL, begin_timestamp, NULL) AS fetched_at"))
         .agg(F.expr("max(begin_timestamp) AS last_seen"))
@@ -93,7 +90,9 @@ def deletions(log: DataFrame) -> DataFrame:
 
 def thread_summaries(log: DataFrame) -> DataFrame:
     """Per parent with a good page: its comments, participants, time span and time to the first reply."""
-    records = typed_records(log, (COMMENT_ID, USER_ID, CREATED_AT), mark_pages=True)
+    # Every good page gets one null record more, so that an empty page leaves a trace.
+    pages = parsed_pages(log).withColumn("records", F.expr("concat(records, array(CAST(NULL AS variant)))"))
+    records = typed_records(pages, (COMMENT_ID, USER_ID, CREATED_AT))
     authors = checkpoint(
         last_per_key(records, COMMENT_KEY, SIGHTING_ORDER)
         .groupBy("parent_url", F.expr("IF(comment_id IS NULL, NULL, user_id) AS user_id"))
@@ -122,12 +121,13 @@ def thread_summaries(log: DataFrame) -> DataFrame:
 
 def leading_commenters(log: DataFrame, count: int) -> DataFrame:
     """The ``count`` users with the most current comments in each repository."""
-    current = last_per_key(sightings(log, USER_ID), COMMENT_KEY, SIGHTING_ORDER).where("user_id IS NOT NULL")
-    # The slash is the one that the request url had before its suffix.
+    seen = sightings(log.withColumn("repository", repository("url")), USER_ID, carried=["repository"])
     per_user = (
-        current.groupBy("parent_url", "user_id")
+        last_per_key(seen, COMMENT_KEY, SIGHTING_ORDER)
+        .where("user_id IS NOT NULL")
+        .groupBy("repository", "user_id", "parent_url")
         .count()
-        .groupBy(repository("concat(parent_url, '/')").alias("repository"), "user_id")
+        .groupBy("repository", "user_id")
         .agg(F.expr("sum(count) AS comments"), F.expr("count(*) AS issues"))
     )
     ranked = top_per_key(per_user, ["repository"], [F.desc("comments"), F.asc("user_id")], count, "user_rank")

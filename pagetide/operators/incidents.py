@@ -26,13 +26,13 @@ class Sensitivity:
         min_score: Standard errors by which it must exceed the expectation.
         min_extra_failures: Share of its calls that must fail on top of the expected share.
         min_slowdown: Factor by which its typical latency must exceed the expected one.
-        min_attempts: Calls below which an hour is not judged.
+        min_requests: Distinct requests below which an hour is not judged.
     """
 
     min_score: float = 4.0
     min_extra_failures: float = 0.15
     min_slowdown: float = 2.0
-    min_attempts: int = 10
+    min_requests: int = 10
 
 
 def find_incidents(log: DataFrame, sensitivity: Sensitivity) -> DataFrame:
@@ -51,22 +51,27 @@ def find_incidents(log: DataFrame, sensitivity: Sensitivity) -> DataFrame:
         "least(greatest(normal_rate, rest_rate, 0.01), 0.99) AS expected_rate",
         "failures / attempts - expected_rate AS extra_rate",
         "try_divide(latency_sum, timed) - greatest(normal_latency, rest_latency) AS extra_latency",
-        "extra_rate / sqrt(expected_rate * (1 - expected_rate) / attempts) AS failure_score",
-        f"extra_latency * sqrt(timed) / {max(usual['spread'], 0.1)} AS latency_score",
+        "extra_rate / sqrt(expected_rate * (1 - expected_rate) / requests) AS failure_score",
+        f"extra_latency * sqrt(least(timed, requests)) / {max(usual['spread'], 0.1)} AS latency_score",
         f"""failure_score >= {sensitivity.min_score} AND extra_rate >= {extra}
             AND (unexplained_rate < normal_rate + {extra / 2}) IS NOT TRUE AS failing""",
         f"""(latency_score >= {sensitivity.min_score} AND extra_latency >= {slowdown}) IS TRUE
             AND (unexplained_latency < normal_latency + {slowdown / 2}) IS NOT TRUE AS slow""",
     )
-    return _as_periods(scored.where(f"attempts >= {sensitivity.min_attempts} AND (failing OR slow)"))
+    return _as_periods(scored.where(f"requests >= {sensitivity.min_requests} AND (failing OR slow)"))
 
 
 def _hourly_figures(log: DataFrame) -> DataFrame:
-    """Sums per hour for the service, each token and each repository. Latency is in log milliseconds."""
+    """Sums per hour for the service, each token and each repository. Latency is in log milliseconds.
+
+    A refusal that concerns only the url, such as a 404, is no failure of the API. The retries of a request
+    tend to fail together, so the weight of evidence is the number of distinct requests, not of calls.
+    """
+    failed = responses.is_fault() | responses.is_throttled() | (F.col("resp_status") == responses.UNAUTHORIZED)
     subjects = f"map('{SERVICE}', 'all', 'token', string(token_id), 'repository', repository)"
     return (
         log.where(responses.is_finished())
-        .withColumns({"repository": repository("url"), "failed": ~responses.is_ok()})
+        .withColumns({"repository": repository("url"), "failed": failed})
         .selectExpr(
             "date_trunc('hour', begin_timestamp) AS hour",
             "failed",
@@ -76,6 +81,7 @@ def _hourly_figures(log: DataFrame) -> DataFrame:
         .groupBy(*_SUBJECT, "hour")
         .agg(
             F.expr("count(*) AS attempts"),
+            F.expr("approx_count_distinct(request_id, 0.1) AS requests"),
             F.expr("count_if(failed) AS failures"),
             F.expr("count(latency) AS timed"),
             F.expr("coalesce(sum(latency), 0) AS latency_sum"),
@@ -111,7 +117,7 @@ def _beside_the_rest(hours: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     service = hours.where(F.col("scope") == SERVICE)
     subjects = (
         hours.join(service.selectExpr("hour", "struct(attempts, failures, timed, latency_sum) AS total"), "hour")
-        .where(f"total.attempts - attempts >= {max(sensitivity.min_attempts, 1)}")
+        .where(f"total.attempts - attempts >= {max(sensitivity.min_requests, 1)}")
         .selectExpr(
             *hours.columns,
             "(total.failures - failures) / (total.attempts - attempts) AS rest_rate",

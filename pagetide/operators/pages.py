@@ -20,16 +20,17 @@ def ok_attempts(log: DataFrame) -> DataFrame:
 
 def good_pages(log: DataFrame) -> DataFrame:
     """The ok attempts whose body is a JSON array, with ``record_count``, ``page`` and ``per_page``."""
-    return _counted(log).where("record_count IS NOT NULL").select("*", paging("req_params"))
+    counted = ok_attempts(log).select("*", responses.record_count())
+    return counted.where("record_count IS NOT NULL").select("*", paging("req_params"))
 
 
-def unreadable_pages(log: DataFrame) -> DataFrame:
-    """The ok attempts whose body is no JSON array."""
-    return _counted(log).where("record_count IS NULL").drop("record_count")
+def parsed_pages(log: DataFrame) -> DataFrame:
+    """The ok attempts with their ``parent_url`` and their ``records``, null if the body is no JSON array.
 
-
-def _counted(log: DataFrame) -> DataFrame:
-    return ok_attempts(log).select("*", responses.record_count())
+    The records come from a one-row generator, so the body is parsed once however often they are used.
+    """
+    records = F.explode(F.array(responses.records())).alias("records")
+    return ok_attempts(log).select("*", parent_url("url").alias("parent_url"), records)
 
 
 def advance_cursors(log: DataFrame) -> DataFrame:
@@ -44,23 +45,28 @@ def advance_cursors(log: DataFrame) -> DataFrame:
     return moved.withColumn("next_params", with_paging("req_params", "next_page", "per_page"))
 
 
-def raw_records(log: DataFrame, mark_pages: bool = False) -> DataFrame:
-    """One variant ``record`` per element of a good page, with where and when it was seen.
-
-    With ``mark_pages`` every good page also gives one null record, so that empty pages leave a trace.
-    """
-    records = responses.records()
-    if mark_pages:
-        records = F.concat(records, F.expr("array(CAST(NULL AS variant))"))
-    pages = ok_attempts(log).withColumns({"parent_url": parent_url("url"), "log_id": F.col("id")})
-    return pages.select(
-        "parent_url", "begin_timestamp", "log_id", F.posexplode(records).alias("record_index", "record")
+def raw_records(pages: DataFrame, *carried: str) -> DataFrame:
+    """One variant ``record`` per element of :func:`parsed_pages`, with where and when it was seen."""
+    return pages.selectExpr(
+        "parent_url", "begin_timestamp", "id AS log_id", *carried, "posexplode(records) AS (record_index, record)"
     )
 
 
-def typed_records(log: DataFrame, schema: Sequence[RecordField], mark_pages: bool = False) -> DataFrame:
+def typed_records(pages: DataFrame, schema: Sequence[RecordField], *carried: str) -> DataFrame:
     """:func:`raw_records` with the record replaced by one column per field of ``schema``."""
-    return raw_records(log, mark_pages).select("*", *(field.read("record") for field in schema)).drop("record")
+    return raw_records(pages, *carried).select("*", *(field.read("record") for field in schema)).drop("record")
+
+
+def records_and_unreadable_pages(log: DataFrame, schema: Sequence[RecordField]) -> DataFrame:
+    """The typed records of all good pages, and one row with its ``unreadable_body`` per other ok attempt."""
+    pages = parsed_pages(log).withColumns(
+        {
+            "unreadable_body": F.expr("IF(records IS NULL, coalesce(resp_text, ''), NULL)"),
+            "records": F.expr("coalesce(records, array(CAST(NULL AS variant)))"),
+        }
+    )
+    rows = typed_records(pages, schema, "unreadable_body")
+    return rows.select("log_id", "record_index", "parent_url", *(field.name for field in schema), "unreadable_body")
 
 
 def profile_fields(log: DataFrame) -> DataFrame:
@@ -78,7 +84,7 @@ def profile_fields(log: DataFrame) -> DataFrame:
     nested = finding("concat(name, '.', _inner.key)", "_inner.value")
     inner = f"coalesce(transform(map_entries({members('member')}), _inner -> {nested}), array())"
     return (
-        raw_records(log)
+        raw_records(parsed_pages(log))
         .groupBy(F.schema_of_variant("record").alias("shape"))
         .agg(
             F.expr("any_value(record) AS specimen"),

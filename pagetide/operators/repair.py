@@ -122,9 +122,8 @@ def lost_pages(log: DataFrame, queue: DataFrame, history: DataFrame) -> DataFram
 
     A follow-up is not lost if the url is queued, or was given up since that page.
     """
-    pages = good_pages(log).selectExpr(
-        "url", "id AS log_id", "token_id", "begin_timestamp", "page", "per_page", "record_count", "req_params", "req_headers"
-    )
+    asked = ("url", "token_id", "page", "per_page", "req_params", "req_headers")
+    pages = good_pages(log).selectExpr(*asked, "id AS log_id", "begin_timestamp", "record_count")
     full = last_per_key(pages, ["url"], ["begin_timestamp", "log_id"]).where("record_count >= per_page")
     given_up = (
         history.where(is_dead_letter())

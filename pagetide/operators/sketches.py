@@ -95,8 +95,9 @@ def heavy_repositories(log: DataFrame, share: float) -> DataFrame:
         log.select(repository("url").alias("repository"), (F.spark_partition_id() % _MERGE_FAN_IN).alias("branch"))
         .groupBy("branch")
         .agg(F.expr("count(*) AS calls"), F.expr(f"approx_top_k_accumulate(repository, {tracked}) AS sketch"))
-        .selectExpr("sum(calls) AS total_attempts", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
-        .where("total_attempts > 0")
+        # One group rather than none: Spark cannot combine zero sketches, and no group forms without one.
+        .groupBy(F.lit(True))
+        .agg(F.expr("sum(calls) AS total_attempts"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) AS (repository, attempts)", "total_attempts")
         .where(F.col("attempts") >= F.col("total_attempts") * (0.75 * share))
     )

@@ -67,12 +67,11 @@ def extract_records(
 
     Calls that look ok but whose body is no JSON array go to ``unreadable_pages``.
     """
-    with Store(spark, source, output).step("extract-records") as step:
-        log = step.tables.log
-        records = pages.typed_records(log, schema).select(
-            "log_id", "record_index", "parent_url", *(field.name for field in schema)
-        )
-        return step.write(replace={RECORDS: records, UNREADABLE_PAGES: pages.unreadable_pages(log)})[RECORDS]
+    store = Store(spark, source, output)
+    with store.step("extract-records") as step:
+        rows = pages.records_and_unreadable_pages(step.tables.log, schema)
+        step.split(rows, "unreadable_body IS NOT NULL", RECORDS, UNREADABLE_PAGES, evidence=["unreadable_body"])
+    return store.tables.read(RECORDS)
 
 
 def profile_record_fields(spark: SparkSession, source: str) -> DataFrame:

@@ -53,11 +53,8 @@ def ingest_comments(
         with store.step("ingest-plan") as step:
             step.replace(INGEST_REQUESTS, _first_requests(step, now, settings))
     crawl = Crawl(store, "ingest", INGEST_REQUESTS, transport_or_replies(transport, store.tables), settings)
-    # Within one crawl a page is loaded once, so its number can take the place of the log id.
-    seen = sightings(crawl.run(now).withColumn("id", F.col("page")), USER_ID, CREATED_AT, BODY)
-    loaded = last_per_key(seen, COMMENT_KEY, ["log_id", "record_index"]).selectExpr(
-        *COMMENT_KEY, "log_id AS page", "user_id", "created_at", "body"
-    )
+    seen = sightings(crawl.run(now), USER_ID, CREATED_AT, BODY, carried=["page"]).drop("begin_timestamp", "log_id")
+    loaded = last_per_key(seen, COMMENT_KEY, ["page", "record_index"]).drop("record_index")
     with store.step("ingest-finish") as step:
         step.forget(INGEST_REQUESTS, crawl.calls)
         return step.replace(COMMENTS, upsert(step.tables.get(COMMENTS), loaded, COMMENT_KEY))

@@ -35,10 +35,10 @@ def complete_request_log(spark: SparkSession, source: str, output: str | None =
     """
     with Store(spark, source, output).step("complete-log") as step:
         log, results = step.tables.log, step.tables.results
-        completed = request_log.complete(log, results)
         reported = results.select("log_id", "request_id", "resp_status", "end_timestamp").distinct()
         unknown = reported.join(log.selectExpr("id AS log_id"), "log_id", "left_anti")
-        step.write(replace={LOG: completed, UNKNOWN_CALLS: unknown})
+        tables = {LOG: request_log.complete(log, results), UNKNOWN_CALLS: unknown}
+        completed = step.write(replace=tables, keep=["completed"])[LOG]
     return completed.select("id", "begin_timestamp", *request_log.RESPONSE_COLUMNS, "completed")
 
 
@@ -49,16 +49,17 @@ def amend_request_log(spark: SparkSession, source: str, output: str | None = Non
     """
     with Store(spark, source, output).step("amend-log") as step:
         amended = request_log.amend(step.tables.log, step.tables.read(AMENDMENTS))
-        step.replace(LOG, amended)
-    return amended.selectExpr("id", "req_params", "sha2(req_headers, 256) AS headers_sha256", "amended")
+        hashed = amended.withColumn("headers_sha256", F.sha2("req_headers", 256))
+        stored = step.replace(LOG, hashed, keep=["headers_sha256", "amended"])
+    return stored.select("id", "req_params", "headers_sha256", "amended")
 
 
 def redact_request_log(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write a copy of the log in which no call shows its own secret, in headers, body or error."""
     with Store(spark, source, output).step("redact-log") as step:
         redacted = request_log.redact(step.tables.log, step.tables.tokens)
-        step.replace(LOG, redacted)
-    return redacted.select("id", "req_headers", "header_names", "had_authorization", "resp_text", "error")
+        stored = step.replace(LOG, redacted, keep=["header_names", "had_authorization"])
+    return stored.select("id", "req_headers", "header_names", "had_authorization", "resp_text", "error")
 
 
 def scrub_leaked_secrets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -109,7 +110,7 @@ def compact_request_log(spark: SparkSession, source: str, output: str | None = N
         log = step.tables.log
         bodies = step.replace(ARCHIVED_BODIES, request_log.distinct_bodies(log))
         calls = step.replace(ARCHIVED_CALLS, request_log.without_bodies(log, bodies), BY_DAY)
-        _check_archive(log, calls)
+        _check_archive(log, calls, bodies)
     return calls.selectExpr("id", f"{BY_DAY['log_date']} AS log_date", "body_id", "body_uses", "body_chars")
 
 
@@ -119,10 +120,14 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return request_log.restore_bodies(tables.read(ARCHIVED_CALLS), tables.read(ARCHIVED_BODIES))
 
 
-def _check_archive(log: DataFrame, calls: DataFrame) -> None:
-    """Compare the number of rows, and a checksum over each id with the length of its body."""
-    expected = log.selectExpr("id", "CAST(length(resp_text) AS bigint) AS body_chars", "1 AS sign")
-    both = expected.union(calls.selectExpr("id", "body_chars", "-1"))
-    missing, checksum = both.agg(F.sum("sign"), F.expr("bit_xor(xxhash64(id, body_chars))")).first()
-    if missing or checksum:
-        raise IncompleteArchive(f"the archive differs from the log; it is {missing} rows short")
+def _check_archive(log: DataFrame, calls: DataFrame, bodies: DataFrame) -> None:
+    """Every log id must be archived once, and every body be referred to as often as the log held it."""
+    balance = (
+        log.selectExpr("1 AS calls", "xxhash64(id) AS id_hash", "0 AS uses")
+        .union(calls.selectExpr("-1", "xxhash64(id)", "IF(body_id IS NULL, 0, -1)"))
+        .union(bodies.selectExpr("0", "0", "body_uses"))
+        .selectExpr("sum(calls) AS missing_calls", "bit_xor(id_hash) AS id_checksum", "sum(uses) AS missing_bodies")
+        .first()
+    )
+    if any(balance):
+        raise IncompleteArchive(f"the archive differs from the log: {balance.asDict()}")

@@ -88,9 +88,12 @@ def shift_throttled(
         if (counted := step.tables.get(THROTTLED_CALLS)) is not None:
             calls = calls.join(counted, "log_id", "left_anti")
         throttled = calls.join(queue.selectExpr("id AS request_id", "token_id"), "request_id")
-        shifted = back_off(queue, throttled, settings)
-        step.write(replace={QUEUE: shifted}, append={THROTTLED_CALLS: calls.select("log_id")})
-    return shifted.select("id", "token_id", "throttles", "execute_at")
+        stored = step.write(
+            replace={QUEUE: back_off(queue, throttled, settings)},
+            append={THROTTLED_CALLS: calls.select("log_id")},
+            keep=["throttles"],
+        )
+    return stored[QUEUE].select("id", "token_id", "throttles", "execute_at")
 
 
 def lookup_requests(spark: SparkSession, source: str) -> DataFrame:

@@ -158,8 +158,7 @@ def merge_issue_arrivals(spark: SparkSession, source: str, output: str | None =
         arrivals = step.tables.read(ARRIVALS)
         merged = parents.merge_arrivals(step.tables.parents, arrivals)
         rejected = arrivals.withColumn("reason", parents.arrival_defect()).where("reason IS NOT NULL")
-        step.write(replace={PARENTS: merged, REJECTED_ARRIVALS: rejected})
-    return merged
+        return step.write(replace={PARENTS: merged, REJECTED_ARRIVALS: rejected}, keep=["action"])[PARENTS]
 
 
 def disable_revoked_tokens(

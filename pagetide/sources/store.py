@@ -16,7 +16,7 @@ import copy
 import dataclasses
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
@@ -136,11 +136,14 @@ class Step:
         """An unused path for a part of a table, or for something that is no table, such as a model."""
         return f"{self._folder}/{name}/{self._number:010d}-{uuid.uuid4().hex[:12]}"
 
-    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
-        """Make ``rows`` the whole table. Returns them as read back from storage."""
-        stored = self._write(name, rows, layout)
-        self.version.parts[name] = [self.version.written[name]]
-        self.version.extends.pop(name, None)
+    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None, keep: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as read back from storage.
+
+        A table with a declared schema gets only those columns, and the ones to ``keep`` for a report on the
+        change. Readers of the table never see the latter.
+        """
+        stored = self._write(name, rows, layout, keep)
+        self._list(name, [self.version.written[name]])
         return stored
 
     def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
@@ -150,24 +153,29 @@ class Step:
         return stored
 
     def write(
-        self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
+        self,
+        replace: Mapping[str, DataFrame] | None = None,
+        append: Mapping[str, DataFrame] | None = None,
+        keep: Sequence[str] = (),
     ) -> dict[str, DataFrame]:
         """Replace and append to several tables side by side. Returns the written rows by table."""
-        writes = {name: partial(self.replace, name, rows) for name, rows in (replace or {}).items()}
+        writes = {name: partial(self.replace, name, rows, keep=keep) for name, rows in (replace or {}).items()}
         writes |= {name: partial(self.append, name, rows) for name, rows in (append or {}).items()}
         return dict(zip(writes, in_parallel(self.tables.spark, *writes.values())))
 
-    def split(self, rows: DataFrame, is_rejected: str, accepted: str, rejected: str) -> DataFrame:
-        """Replace two tables in a single pass over ``rows``, by an SQL condition. Returns all the rows."""
-        layout = {"rejected": is_rejected, **layout_of(accepted)}
+    def split(
+        self, rows: DataFrame, is_rejected: str, accepted: str, rejected: str, evidence: Sequence[str] = ()
+    ) -> DataFrame:
+        """Replace two tables in a single pass over ``rows``, by an SQL condition. Returns all the rows.
+
+        The ``evidence`` columns belong to the rejected rows only.
+        """
         path = self.new_path(accepted)
-        write_part(rows, path, layout)
+        write_part(rows, path, {"rejected": is_rejected, **layout_of(accepted)})
         folder = Folder(self.tables.spark, path)
-        for name, side in ((accepted, "rejected=false"), (rejected, "rejected=true")):
-            self.version.parts[name] = [f"{path}/{side}"] if folder.has(side) else []
-            self.version.extends.pop(name, None)
-            if name not in schemas.SCHEMAS:
-                self.version.schemas[name] = rows.schema.json()
+        for name, side, hidden in ((accepted, "rejected=false", evidence), (rejected, "rejected=true", ())):
+            self._list(name, [f"{path}/{side}"] if folder.has(side) else [])
+            self._describe(name, rows.drop(*hidden).schema)
         return read_parts(self.tables.spark, rows.schema, [path])
 
     def share(self, name: str, into: str) -> None:
@@ -175,8 +183,7 @@ class Step:
         if into not in self.version.parts and (source := self.tables.source_path(into)):
             self.version.extends[into] = source
         self.version.parts.setdefault(into, []).append(self.version.written[name])
-        if into not in schemas.SCHEMAS:
-            self.version.schemas[into] = Tables(self.tables.spark, self.version).schema(name).json()
+        self._describe(into, Tables(self.tables.spark, self.version).schema(name))
 
     def merge_parts(self, name: str) -> None:
         """Rewrite as one part all those that were appended to a table since it was last merged."""
@@ -184,7 +191,7 @@ class Step:
         parts = self.version.parts.get(name, [])
         settled = self.notes.get(note, 0 if name in self.version.extends else 1)
         if len(parts) > settled + 1:
-            self._write(name, read_parts(self.tables.spark, self.tables.schema(name), parts[settled:]), None)
+            self._write(name, read_parts(self.tables.spark, self.tables.schema(name), parts[settled:]))
             parts[settled:] = [self.version.written[name]]
         self.notes[note] = len(parts)
 
@@ -216,15 +223,23 @@ class Step:
         logger.info(", ".join(f"{name}: {count}" for name, count in counts.items()))
         self.notes.setdefault("counts", {}).update(counts)
 
-    def _write(self, name: str, rows: DataFrame, layout: Layout | None) -> DataFrame:
-        if name in schemas.SCHEMAS:
-            schema = schemas.SCHEMAS[name]
-            rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in schema))
-        else:
-            schema = StructType([column for column in rows.schema if column.name not in (layout or {})])
+    def _list(self, name: str, parts: list[str]) -> None:
+        self.version.parts[name] = parts
+        self.version.extends.pop(name, None)
+
+    def _describe(self, name: str, schema: StructType) -> None:
+        if name not in schemas.SCHEMAS:
             self.version.schemas[name] = schema.json()
+
+    def _write(self, name: str, rows: DataFrame, layout: Layout | None = None, keep: Sequence[str] = ()) -> DataFrame:
+        if name in schemas.SCHEMAS:
+            declared = (f"CAST({column.name} AS {column.dataType.simpleString()})" for column in schemas.SCHEMAS[name])
+            rows = rows.selectExpr(*declared, *(column for column in keep if column in rows.columns))
+        layout = layout or layout_of(name)
+        schema = StructType([column for column in rows.schema if column.name not in layout])
+        self._describe(name, schema)
         path = self.version.written[name] = self.new_path(name)
-        write_part(rows, path, layout or layout_of(name))
+        write_part(rows, path, layout)
         return read_parts(self.tables.spark, schema, [path])
 
 

@@ -138,15 +138,16 @@ class Tables:
         return read_parts(self.spark, self.schema(name), [f"{part}/{partition}" for part in parts])
 
     def check_schema(self, name: str) -> None:
-        """Raise :class:`SchemaMismatch` unless the table has every declared column with its type."""
+        """Raise :class:`SchemaMismatch` if the table's source files lack a declared column or mistype it."""
+        if (path := self.source_path(name)) is None:
+            return
+        found = dict(self.spark.read.option("mergeSchema", "true").parquet(path).dtypes)
         optional = schemas.OPTIONAL_COLUMNS.get(name, ())
-        for path in self.paths(name):
-            found = dict(self.spark.read.option("mergeSchema", "true").parquet(path).dtypes)
-            for column in schemas.SCHEMAS[name]:
-                declared = column.dataType.simpleString()
-                actual = found.get(column.name, declared if column.name in optional else "missing")
-                if actual != declared:
-                    raise SchemaMismatch(f"{name}.{column.name} must be {declared} but is {actual} in {path}")
+        for column in schemas.SCHEMAS[name]:
+            declared = column.dataType.simpleString()
+            actual = found.get(column.name, declared if column.name in optional else "missing")
+            if actual != declared:
+                raise SchemaMismatch(f"{name}.{column.name} must be {declared} but is {actual} in {path}")
 
     @property
     def tokens(self) -> DataFrame:

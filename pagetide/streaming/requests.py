@@ -14,12 +14,13 @@ from pagetide.operators import planning
 from pagetide.operators.keyed import absent_from, upsert
 from pagetide.operators.parents import pending_parents
 from pagetide.operators.settlement import ENDINGS, grade, has_fate
-from pagetide.operators.tokens import underfilled_tokens
+from pagetide.operators.tokens import underfilled_tokens, with_load
 from pagetide.plans.settlement import settle_results
 from pagetide.schemas import PARENTS, QUEUE, RESULTS, columns_of
 from pagetide.session import checkpoint
 from pagetide.settings import DEFAULTS, SNAPSHOT_TIME, Settings
 from pagetide.sources.store import Step, Store
+from pagetide.sources.tables import Tables
 from pagetide.streaming.runner import FILES_PER_BATCH, keep_current, read_stream, run_stream
 
 STREAMED_REQUESTS = "streamed_requests"
@@ -64,11 +65,15 @@ def _plan_batch(step: Step, arrived: DataFrame, now: datetime, settings: Setting
     _deal_out(step, backlog, now, settings, whole_backlog=False)
 
 
+def _token_tails(tables: Tables, now: datetime, settings: Settings) -> DataFrame:
+    """The stream's tokens, with where their slots go on: behind its own, and behind any that others added."""
+    if (tails := tables.get(TOKEN_TAILS)) is None:
+        return underfilled_tokens(tables.tokens, tables.queue, now, settings)
+    return with_load(tails, tables.queue).select("token_id", F.greatest("base", "tail", instant(now)).alias("base"))
+
+
 def _deal_out(step: Step, backlog: DataFrame, now: datetime, settings: Settings, whole_backlog: bool) -> None:
-    tails = step.tables.get(TOKEN_TAILS)
-    if tails is None:
-        tails = underfilled_tokens(step.tables.tokens, step.tables.queue, now, settings)
-    tails = tails.withColumn("base", F.greatest("base", instant(now)))
+    tails = _token_tails(step.tables, now, settings)
     plan = planning.plan_requests(backlog, tails, settings, whole_backlog)
 
     last_id = step.last_id(QUEUE, now)

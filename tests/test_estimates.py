@@ -67,7 +67,8 @@ def test_a_day_without_users_counts_none(spark, source):
 
 def test_heavy_repositories_are_found_among_more_than_the_sketch_can_track(spark):
     total = 400_000
-    name = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 200 IN (1, 2, 4) THEN 'one' WHEN id % 200 = 5 THEN 'low' ELSE string(id) END"
+    name = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 200 IN (1, 2, 4) THEN 'one'
+        WHEN id % 200 = 5 THEN 'low' ELSE string(id) END"""
     log = spark.range(total).selectExpr(f"concat('/repos/o/', {name}, '/') AS url")
     found = dict(values(sketches.heavy_repositories(log, 0.01), "repository", "attempts"))
     assert found == pytest.approx({"o/hot": total / 3, "o/one": total / 100}, abs=0.005 * total)
@@ -204,6 +205,10 @@ def test_planted_incidents_are_found_with_their_scope_and_nothing_else(spark, so
             )
         )
 
+    # One request that fails over and over is no incident, and neither are issues that no longer exist.
+    log += [call(20_000 + n, 500, began=at(40 * HOUR_MS), request_id=-1, url=listing(2, "own/r9")) for n in range(12)]
+    log += [call(30_000 + n, 404, began=at(42 * HOUR_MS), url=listing(n, "own/r1")) for n in range(60)]
+
     found = predictions.detect_api_incidents(spark, source(request_log=log))
     assert values(found, "started_at", "ended_at", "scope", "subject", "symptom") == [
         (NOW + timedelta(hours=10), NOW + timedelta(hours=12), "service", "all", "failures"),

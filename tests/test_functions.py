@@ -118,7 +118,7 @@ def test_credentials_are_removed_and_other_headers_left_alone(spark):
     cases = {
         '{"Accept" : "*/*"}': '{"Accept" : "*/*"}',
         '{"Note": "authorization"}': '{"Note": "authorization"}',
-        '{"AUTHORIZATION": "token a", "Accept": "*/*", "N": null, "authorization": "token b"}': '{"Accept":"*/*","N":null}',
+        '{"AUTHORIZATION": "token a", "A": "*/*", "N": null, "authorization": "token b"}': '{"A":"*/*","N":null}',
         '{"\\u0041uthorization": "token a"}': "{}",
         '{"Authorization": "token cut-of': None,
         "broken": "broken",

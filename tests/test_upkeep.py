@@ -217,7 +217,7 @@ def test_records_are_read_with_the_callers_schema(spark, source, output):
         (0, 1.5, True, ["a"]),
         (1, None, None, None),
     ]
-    assert values(stored(spark, output, attempts.UNREADABLE_PAGES), "id") == [2]
+    assert values(stored(spark, output, attempts.UNREADABLE_PAGES), "log_id", "unreadable_body") == [(2, "<p>")]
 
 
 def test_comments_are_merged_in_increments_and_late_pages_overwrite_nothing(spark, source, output, stopping_at):
