@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions import responses
+from pagetide.functions.times import micros_between
 from pagetide.functions.urls import repository
 from pagetide.operators.keyed import lookup
 from pagetide.session import checkpoint
@@ -24,7 +25,7 @@ class Sensitivity:
 
     Attributes:
         min_score: Standard errors by which it must exceed the expectation.
-        min_extra_failures: Share of its calls that must fail on top of the expected share.
+        min_extra_failures: Share of its requests that must fail on top of the expected share.
         min_slowdown: Factor by which its typical latency must exceed the expected one.
         min_requests: Distinct requests below which an hour is not judged.
     """
@@ -49,10 +50,10 @@ def find_incidents(log: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     scored = judged.selectExpr(
         "*",
         "least(greatest(normal_rate, rest_rate, 0.01), 0.99) AS expected_rate",
-        "failures / attempts - expected_rate AS extra_rate",
+        "failures / requests - expected_rate AS extra_rate",
         "try_divide(latency_sum, timed) - greatest(normal_latency, rest_latency) AS extra_latency",
         "extra_rate / sqrt(expected_rate * (1 - expected_rate) / requests) AS failure_score",
-        f"extra_latency * sqrt(least(timed, requests)) / {max(usual['spread'], 0.1)} AS latency_score",
+        f"extra_latency * sqrt(timed) / {max(usual['spread'], 0.1)} AS latency_score",
         f"""failure_score >= {sensitivity.min_score} AND extra_rate >= {extra}
             AND (unexplained_rate < normal_rate + {extra / 2}) IS NOT TRUE AS failing""",
         f"""(latency_score >= {sensitivity.min_score} AND extra_latency >= {slowdown}) IS TRUE
@@ -65,24 +66,21 @@ def _hourly_figures(log: DataFrame) -> DataFrame:
     """Sums per hour for the service, each token and each repository. Latency is in log milliseconds.
 
     A refusal that concerns only the url, such as a 404, is no failure of the API. The retries of a request
-    tend to fail together, so the weight of evidence is the number of distinct requests, not of calls.
+    tend to fail together, so a request counts once in an hour, with the averages of its calls.
     """
     failed = responses.is_fault() | responses.is_throttled() | (F.col("resp_status") == responses.UNAUTHORIZED)
+    latency = F.ln(micros_between("begin_timestamp", "end_timestamp") / 1000)
     subjects = f"map('{SERVICE}', 'all', 'token', string(token_id), 'repository', repository)"
     return (
         log.where(responses.is_finished())
-        .withColumns({"repository": repository("url"), "failed": failed})
-        .selectExpr(
-            "date_trunc('hour', begin_timestamp) AS hour",
-            "failed",
-            "ln((unix_micros(end_timestamp) - unix_micros(begin_timestamp)) / 1000) AS latency",
-            f"explode({subjects}) AS (scope, subject)",
-        )
+        .withColumns({"hour": F.date_trunc("hour", "begin_timestamp"), "repository": repository("url")})
+        .groupBy("hour", "token_id", "repository", "request_id")
+        .agg(F.avg(failed.cast("int")).alias("failed"), F.avg(latency).alias("latency"))
+        .selectExpr("*", f"explode({subjects}) AS (scope, subject)")
         .groupBy(*_SUBJECT, "hour")
         .agg(
-            F.expr("count(*) AS attempts"),
-            F.expr("approx_count_distinct(request_id, 0.1) AS requests"),
-            F.expr("count_if(failed) AS failures"),
+            F.expr("count(*) AS requests"),
+            F.expr("sum(failed) AS failures"),
             F.expr("count(latency) AS timed"),
             F.expr("coalesce(sum(latency), 0) AS latency_sum"),
             F.expr("stddev_pop(latency) AS latency_spread"),
@@ -94,7 +92,7 @@ def _usual_figures(hours: DataFrame, keys: list[str]) -> DataFrame:
     """Medians over the hours, which the incidents themselves hardly move."""
     return hours.groupBy(*keys).agg(
         F.expr("count(*) AS hours"),
-        F.expr("coalesce(percentile_approx(failures / attempts, 0.5), 0) AS rate"),
+        F.expr("coalesce(percentile_approx(failures / requests, 0.5), 0) AS rate"),
         F.expr("coalesce(percentile_approx(try_divide(latency_sum, timed), 0.5), 0) AS latency"),
         F.expr("coalesce(percentile_approx(latency_spread, 0.5), 0) AS spread"),
     )
@@ -116,11 +114,11 @@ def _beside_the_rest(hours: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """
     service = hours.where(F.col("scope") == SERVICE)
     subjects = (
-        hours.join(service.selectExpr("hour", "struct(attempts, failures, timed, latency_sum) AS total"), "hour")
-        .where(f"total.attempts - attempts >= {max(sensitivity.min_requests, 1)}")
+        hours.join(service.selectExpr("hour", "struct(requests, failures, timed, latency_sum) AS total"), "hour")
+        .where(f"total.requests - requests >= {max(sensitivity.min_requests, 1)}")
         .selectExpr(
             *hours.columns,
-            "(total.failures - failures) / (total.attempts - attempts) AS rest_rate",
+            "(total.failures - failures) / (total.requests - requests) AS rest_rate",
             "try_divide(total.latency_sum - latency_sum, total.timed - timed) AS rest_latency",
         )
     )
@@ -138,8 +136,8 @@ def _as_periods(unusual: DataFrame) -> DataFrame:
             F.expr("min(hour) AS started_at"),
             F.expr("max(hour) + INTERVAL 1 HOUR AS ended_at"),
             F.expr(f"{symptom} AS symptom"),
-            F.expr("sum(attempts) AS attempts"),
-            F.expr("sum(failures) / sum(attempts) AS failure_rate"),
+            F.expr("sum(requests) AS requests"),
+            F.expr("sum(failures) / sum(requests) AS failure_rate"),
             F.expr("max(normal_rate) AS normal_failure_rate"),
             F.expr("exp(try_divide(sum(latency_sum), sum(timed))) AS latency_ms"),
             F.expr("exp(max(normal_latency)) AS normal_latency_ms"),

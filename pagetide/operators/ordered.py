@@ -23,6 +23,8 @@ MIN_SPAN_ROWS_SETTING = "spark.pagetide.minSpanRows"
 
 _MIN_SPAN_ROWS = 20_000
 _MAX_SPAN_ROWS = 2_000_000
+# Spans reach their tasks by a hash, which only evens out if each task gets several.
+_SPANS_PER_TASK = 8
 # These two bound the sample, the collected boundaries and the broadcast span totals at any input size.
 _MAX_SPANS = 20_000
 _SAMPLES_PER_SPAN = 20
@@ -176,7 +178,7 @@ def _position(rows: DataFrame, columns: Sequence[str]) -> Column:
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], position: Column, size: int) -> list[str]:
     """Positions, as JSON, that cut each large group into even spans. Small groups get none."""
     conf = rows.sparkSession.conf
-    even_share = min(size / (2 * int(conf.get("spark.sql.shuffle.partitions"))), _MAX_SPAN_ROWS)
+    even_share = min(size / (_SPANS_PER_TASK * int(conf.get("spark.sql.shuffle.partitions"))), _MAX_SPAN_ROWS)
     span_rows = max(even_share, size / _MAX_SPANS, int(conf.get(MIN_SPAN_ROWS_SETTING, str(_MIN_SPAN_ROWS))))
     if size <= span_rows:
         return []

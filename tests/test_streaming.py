@@ -1,5 +1,6 @@
 """Streams must end with the specified rows however their input is split, ordered and interrupted."""
 
+import json
 import random
 from collections import defaultdict
 from datetime import timedelta
@@ -40,7 +41,7 @@ def test_late_rows_and_a_repeated_batch_change_no_result(spark, source, output,
 
     def stop_after_the_first_batch(folder, step_file, text):
         publish(folder, step_file, text)
-        if step_file.endswith("-0.json"):
+        if json.loads(text)["written"]:
             raise InterruptedError("stopped before Spark has noted the batch")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="before Spark has noted"):
