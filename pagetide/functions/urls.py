@@ -9,9 +9,9 @@ from pagetide.schemas import URL_SUFFIX
 UNKNOWN_REPOSITORY = "unknown"
 
 
-def request_url(parent: str) -> Column:
+def request_url(parent: str, suffix: str = URL_SUFFIX) -> Column:
     """The url at which a parent's records are listed."""
-    return F.expr(f"concat({parent}, '{URL_SUFFIX}')")
+    return F.concat(parent, F.lit(suffix))
 
 
 def parent_url(url: str) -> Column:

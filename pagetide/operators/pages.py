@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,16 +35,23 @@ def parsed_pages(log: DataFrame) -> DataFrame:
     return ok_attempts(log).select("*", parent_url("url").alias("parent_url"), records)
 
 
-def advance_cursors(log: DataFrame) -> DataFrame:
+def advance_cursors(log: DataFrame, defaults: Mapping[str, Any] | None = None) -> DataFrame:
     """Per finished attempt: whether its page was the last, and the page and params to ask for next.
 
     A full page is never the last, so a thread that fills its pages exactly ends with an empty one.
+    ``defaults`` are params to add where the attempt has none of that name.
     """
     attempts = log.where(responses.is_finished()).select("*", responses.record_count(), paging("req_params"))
     is_last = f"coalesce(record_count < per_page OR resp_status = {responses.NOT_FOUND}, false)"
     next_page = F.when(F.isnull("record_count"), F.col("page")).otherwise(following_page("page"))
     moved = attempts.withColumns({"is_last": F.expr(is_last), "next_page": next_page})
-    return moved.withColumn("next_params", with_paging("req_params", "next_page", "per_page"))
+    moved = moved.withColumn("next_params", with_paging("req_params", "next_page", "per_page"))
+    if not defaults:
+        return moved
+    # Of a repeated name the last counts, so members that are put in front are defaults.
+    prefixed = F.concat(F.lit(f"{json.dumps(dict(defaults))[:-1]}, "), F.expr("substring(next_params, 2)"))
+    tidied = with_paging("next_params", "next_page", "per_page")
+    return moved.withColumn("next_params", prefixed).withColumn("next_params", tidied)
 
 
 def raw_records(pages: DataFrame, *carried: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +28,9 @@ def classify_responses(spark: SparkSession, source: str) -> DataFrame:
     return labelled.selectExpr("*", f"outcome NOT IN ('{responses.OK}', '{responses.OPEN}') AS is_failure")
 
 
-def advance_pages(spark: SparkSession, source: str) -> DataFrame:
-    """Tell for every finished call whether its page was the last, and which page comes next."""
-    cursors = pages.advance_cursors(Tables.open(spark, source).log)
+def advance_pages(spark: SparkSession, source: str, *, defaults: Mapping[str, Any] | None = None) -> DataFrame:
+    """Tell for every finished call whether its page was the last, and which page and params come next."""
+    cursors = pages.advance_cursors(Tables.open(spark, source).log, defaults)
     return cursors.select("id", "page", "per_page", "record_count", "is_last", "next_page", "next_params")
 
 

@@ -71,7 +71,9 @@ def _first_requests(step: Step, now: datetime, settings: Settings) -> DataFrame:
     step.use_ids(QUEUE, last_id + backlog.size)
     slot = plus_ms(instant(now), F.col("pass_no") * settings.spacing_ms)
     plan = planning.deal_in_turn(backlog.rows, "backlog_rank", tokens).withColumn("execute_at", slot)
-    return planning.seed_requests(plan, last_id, now, settings).selectExpr(*columns_of(QUEUE))
+    return planning.seed_requests(
+        plan, last_id, now, Settings(per_page=settings.per_page)
+    ).selectExpr(*columns_of(QUEUE))
 
 
 def drain_queue(

@@ -7,6 +7,8 @@ from dataclasses import dataclass, fields
 from datetime import UTC, datetime
 from pathlib import Path
 
+from pagetide.schemas import OBJECT_TYPE, URL_SUFFIX
+
 # Jobs never read the wall clock, so that a rerun gives the same rows. This is the `now` they assume
 # when the caller passes none; the command line passes the current time.
 SNAPSHOT_TIME = datetime(2024, 2, 1, tzinfo=UTC)
@@ -22,6 +24,8 @@ class Settings:
         block_size: Parents dealt to one token by one fill. Zero or ``None`` means the default.
         threshold: A token is refilled when it has at most this many queued requests.
         per_page: Page size of newly planned requests.
+        url_suffix: What leads from a parent's url to the records that fills ask for.
+        object_type: What those records are called in the queue and the history.
         max_failures: A page is given up at this failure.
         hourly_quota: Calls that the API grants one token in an hour.
         spacing_ms: Distance between two slots of a token; 720 ms uses the quota up evenly.
@@ -37,6 +41,8 @@ class Settings:
     block_size: int = 150
     threshold: int = 50
     per_page: int = 100
+    url_suffix: str = URL_SUFFIX
+    object_type: str = OBJECT_TYPE
     max_failures: int = 10
     hourly_quota: int = 5_000
     spacing_ms: int = 720
@@ -54,7 +60,7 @@ class Settings:
         for field in fields(self):
             value = getattr(self, field.name)
             least = 0 if field.name in _MAY_BE_ZERO else 1
-            if not isinstance(value, int) or value < least:
+            if field.type == "int" and not (isinstance(value, int) and value >= least):
                 raise ValueError(f"{field.name} must be an integer of at least {least}, not {value!r}")
 
     @classmethod

@@ -207,16 +207,19 @@ class Step:
         Ids start above the microseconds of ``now``, and so above the serial ids of rows that have long
         left the table. Only the first step that needs one looks at the table.
         """
-        note = f"last_id:{name}"
-        if note not in self.notes:
-            stored = self.tables.get(name)
-            greatest = stored.agg(F.max("id")).first()[0] if stored is not None else None
-            self.notes[note] = max(greatest or 0, to_micros(now))
-        return self.notes[note]
+        if name not in self.notes.get("last_ids", {}) and (stored := self.tables.get(name)) is not None:
+            self.use_ids_of(name, stored)
+        self.use_ids(name, to_micros(now))
+        return self.notes["last_ids"][name]
 
     def use_ids(self, name: str, up_to: int) -> None:
         """Record that the ids of a table are taken up to this one, so that none is given out twice."""
-        self.notes[f"last_id:{name}"] = up_to
+        last_ids = self.notes.setdefault("last_ids", {})
+        last_ids[name] = max(last_ids.get(name, 0), up_to)
+
+    def use_ids_of(self, name: str, rows: DataFrame) -> None:
+        """Record as taken the ids of rows that were numbered elsewhere."""
+        self.use_ids(name, rows.selectExpr("coalesce(max(id), 0)").first()[0])
 
     def report(self, **counts: int) -> None:
         """Log what the step did, and keep the figures in its step file."""

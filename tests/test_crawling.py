@@ -132,11 +132,12 @@ def test_a_cycle_that_is_stopped_after_every_stage_ends_in_the_same_state(spark,
         assert bag(stored(spark, output, name)) == bag(stored(spark, undisturbed, name))
 
 
-def test_calls_logged_before_a_stop_are_settled_by_the_next_cycle(spark, folder, output, stopping_at):
+@pytest.mark.parametrize("pause_ms", [200, 3_600_000])
+def test_calls_logged_before_a_stop_are_settled_by_the_next_cycle(spark, folder, output, stopping_at, pause_ms):
     with stopping_at(4):
         service.run_service_cycle(spark, folder, output, settings=SMALL)
     assert (stored(spark, output, LOG).count(), stored(spark, output, HISTORY).count()) == (2, 0)
-    service.run_service_cycle(spark, output, output, now=at(200), settings=SMALL)
+    service.run_service_cycle(spark, output, output, now=at(pause_ms), settings=SMALL)
     assert (stored(spark, output, LOG).count(), stored(spark, output, HISTORY).count()) == (2, 2)
 
 

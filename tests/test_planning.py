@@ -24,6 +24,12 @@ def test_a_fill_deals_blocks_in_url_order_and_paces_them(spark, source, output):
     assert set(values(queue.where("id > 7"), "headers", "uuid", "closed_at", "updated_at")) == {("{}", None, None, NOW)}
 
 
+def test_a_fill_can_ask_for_other_records(spark, source):
+    settings = Settings(url_suffix="/events", object_type="events", per_page=30)
+    planned = planning.fill_queue(spark, source(api_tokens=[token(1)], issue_loading=[parent(1)]), settings=settings)
+    assert values(planned, "url", "object_type", "per_page") == [(f"{issue(1)}/events", "events", 30)]
+
+
 def test_the_threshold_is_inclusive(spark, source):
     queue = [request(1), request(2, token_id=2), request(3, token_id=2)]
     folder = source(api_tokens=[token(1), token(2), token(3)], object_queue=queue)

@@ -204,6 +204,24 @@ def test_an_archive_that_lacks_a_row_is_not_committed(spark, source, output, mon
     assert not Tables.open(spark, output).has(log_upkeep.ARCHIVED_CALLS)
 
 
+@pytest.mark.parametrize("defaults", [{}, {"state": "all", "sort": "id", "page": 9}])
+def test_the_next_params_keep_the_requests_own_over_the_defaults(spark, source, defaults):
+    log = [call(1, req_params=params(2, 5, sort="asc")), call(2, 500, req_params=None)]
+    cursors = values(attempts.advance_pages(spark, source(request_log=log), defaults=defaults), "id", "next_params")
+    assert [json.loads(text) for _, text in cursors] == [
+        {**defaults, "page": 3, "per_page": 5, "sort": "asc"},
+        {**defaults, "page": 1, "per_page": 100},
+    ]
+
+
+def test_redacted_headers_keep_all_other_members(spark, source):
+    log = [call(1, req_headers=f'{CREDENTIAL[:-1]}, "N": null, "Deep": {{"a": [1]}}}}'), call(2, req_headers="[]")]
+    [(_, kept), (_, broken)] = values(
+        log_upkeep.redact_request_log(spark, source(request_log=log)), "id", "req_headers"
+    )
+    assert (json.loads(kept), broken) == ({"N": None, "Deep": {"a": [1]}}, None)
+
+
 def test_records_are_read_with_the_callers_schema(spark, source, output):
     body = '[{"score": 1.5, "meta": {"pinned": true}, "tags": ["a"]}, {"score": "2", "meta": {"pinned": 1}}]'
     schema = [
