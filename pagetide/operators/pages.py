@@ -20,10 +20,14 @@ def ok_attempts(log: DataFrame) -> DataFrame:
     return log.where(responses.is_finished() & responses.is_ok())
 
 
+def with_record_count(answers: DataFrame) -> DataFrame:
+    """Responses with their ``record_count``. Bodies that have been counted are not parsed again."""
+    return answers if "record_count" in answers.columns else answers.select("*", responses.record_count())
+
+
 def good_pages(log: DataFrame) -> DataFrame:
     """The ok attempts whose body is a JSON array, with ``record_count``, ``page`` and ``per_page``."""
-    counted = ok_attempts(log).select("*", responses.record_count())
-    return counted.where("record_count IS NOT NULL").select("*", paging("req_params"))
+    return with_record_count(ok_attempts(log)).where("record_count IS NOT NULL").select("*", paging("req_params"))
 
 
 def parsed_pages(log: DataFrame) -> DataFrame:

@@ -31,12 +31,14 @@ class PagedApi:
         settings: ``per_page`` is the page size to ask for.
         max_pages: Stop each parent after this many pages, even if there are more.
         tokens: Credentials to spread the parents over. Without them the calls are anonymous.
+        bodies: Whether to keep each page's text, or leave ``resp_text`` null.
     """
 
     transport: Transport
     settings: Settings = DEFAULTS
     max_pages: int | None = None
     tokens: DataFrame | None = None
+    bodies: bool = True
 
     schema: ClassVar[StructType] = StructType(
         [
@@ -80,7 +82,9 @@ class PagedApi:
         params = with_paging("'{}'", "page", str(self.settings.per_page))
         requests = wanted.withColumns({"params": params, "headers": F.lit("{}"), "retry_count": F.lit(0)}).drop("page")
         once = replace(self.settings, max_failures=1)
-        return checkpoint(fetch_pages(requests, self.tokens, self.transport, now, once, follow=True))
+        calls = fetch_pages(requests, self.tokens, self.transport, now, once, follow=True)
+        calls = calls.withColumn("resp_text", F.when(F.lit(self.bodies), F.col("resp_text")))
+        return checkpoint(calls.drop("params", "headers", "resp_headers", "error"))
 
     def _still_wanted(self, wanted: DataFrame, calls: DataFrame) -> DataFrame:
         """A full page adds a wish for the next one, and a call fulfils the wish for its own."""

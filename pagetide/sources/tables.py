@@ -83,6 +83,7 @@ class Tables:
     def __init__(self, spark: SparkSession, version: Version):
         self.spark = spark
         self.version = version
+        self._opened: dict[str, DataFrame | None] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Tables:
@@ -113,7 +114,15 @@ class Tables:
         return name in self.version.parts or self.source_path(name) is not None
 
     def get(self, name: str) -> DataFrame | None:
-        """A table, or ``None`` if there is none of that name yet."""
+        """A table, or ``None`` if there is none of that name yet.
+
+        Its files are listed once, so all passes of a job see the same rows even while a source gains files.
+        """
+        if name not in self._opened:
+            self._opened[name] = self._scan(name)
+        return self._opened[name]
+
+    def _scan(self, name: str) -> DataFrame | None:
         source, parts = self.source_path(name), self.version.parts.get(name)
         written = None if parts is None else read_parts(self.spark, self.schema(name), parts)
         if source is None:

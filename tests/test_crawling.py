@@ -116,7 +116,8 @@ def test_a_crawl_in_small_waves_with_stops_makes_the_same_calls(
             job(spark, folder, output, settings=SMALL, transport=transport)
     assert bag(job(spark, folder, output, now=at(60_000), settings=SMALL, transport=transport)) == expected
     assert attempts(spark, output) == attempts(spark, str(tmp_path / "at_once"))
-    assert values(stored(spark, output, LOG), "guid") == values(stored(spark, str(tmp_path / "at_once"), LOG), "guid")
+    calls = ("guid", "req_params", "resp_status", "resp_text", "error")
+    assert values(stored(spark, output, LOG), *calls) == values(stored(spark, str(tmp_path / "at_once"), LOG), *calls)
     assert stored(spark, output, QUEUE).isEmpty() == (job is crawling.drain_queue)
 
 
