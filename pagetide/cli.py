@@ -43,6 +43,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _settings_file(path: str) -> Settings:
+    try:
+        return Settings.from_file(path)
+    except (OSError, TypeError, ValueError) as problem:
+        raise argparse.ArgumentTypeError(str(problem)) from problem
+
+
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     parameters = inspect.signature(job).parameters
     command.set_defaults(job=job)
@@ -52,7 +59,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     if "now" in parameters:
         command.add_argument("--now", type=datetime.fromisoformat, help="an ISO time; by default the current one")
     if "settings" in parameters:
-        command.add_argument("--settings", type=Settings.from_file, help="a TOML file of settings")
+        command.add_argument("--settings", type=_settings_file, help="a TOML file of settings")
     if "transport" in parameters:
         live = {"dest": "transport", "action": "store_const", "const": LiveTransport()}
         command.add_argument("--live", **live, help="call the real API")

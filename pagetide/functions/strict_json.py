@@ -28,6 +28,7 @@ def let(name: str, value: str, body: str) -> str:
 
 
 def _whole_value(text: str, data_type: str, marker: str, is_marker: str) -> str:
+    """``text`` parsed as ``data_type``. ``marker`` is JSON of that type, and ``is_marker`` a test for it at ``{}``."""
     pair = f"from_json(concat('[', {text}, ',{marker}]'), 'array<{data_type}>', {_OPTIONS})"
     return let("_pair", pair, f"IF(size(_pair) = 2 AND {is_marker.format('get(_pair, 1)')}, _pair[0], NULL)")
 

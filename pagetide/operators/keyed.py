@@ -15,7 +15,7 @@ _MAX_TRIMMED_RANK = 1_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a ``table`` that has one row per key.
+    """Join ``rows``, in which a key may be hot, to a ``table`` that has one row per key, or a few.
 
     Every table here grows with the data, so nothing is hinted: Spark broadcasts ``table`` while its size
     allows, and otherwise splits the hot partitions of ``rows``. Adaptive execution only splits a join whose

@@ -23,7 +23,7 @@ from pagetide.operators.queue import merge_requests
 from pagetide.operators.settlement import COMPLETE, DEAD_LETTER, ENDINGS, has_fate
 from pagetide.operators.tokens import enabled_tokens, rank_tokens
 from pagetide.plans.fetching import LAST_CALL_ENDED, log_calls, transport_or_replies
-from pagetide.schemas import HISTORY, PARENTS, QUEUE, TOKENS, columns_of
+from pagetide.schemas import HISTORY, LOG, PARENTS, QUEUE, TOKENS, columns_of
 from pagetide.session import in_parallel
 from pagetide.settings import DEFAULTS, SNAPSHOT_TIME, Settings
 from pagetide.sources.store import Step, Store
@@ -138,7 +138,7 @@ class Crawl:
         calls = fetch_pages(requests, tokens, self._transport, now, self._settings, follow=True)
         if log_calls(step, self._wave, calls, now) == 0 and not requests.isEmpty():
             raise RuntimeError("the transport made no call, so the crawl would never end")
-        step.share(self._wave, into=self.calls)
+        step.share(LOG, into=self.calls)
 
     def _settle(self, step: Step, now: datetime) -> None:
         requests, calls = step.tables.read(self._requests), step.tables.read(self._wave)

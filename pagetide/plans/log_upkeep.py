@@ -109,7 +109,9 @@ def compact_request_log(spark: SparkSession, source: str, output: str | None = N
     with Store(spark, source, output).step("archive-log") as step:
         log = step.tables.log
         bodies = step.replace(ARCHIVED_BODIES, request_log.distinct_bodies(log))
-        calls = step.replace(ARCHIVED_CALLS, request_log.without_bodies(log, bodies), BY_DAY)
+        # After the join every task holds every day, and would write a small file for each.
+        dated = request_log.without_bodies(log, bodies).withColumn("log_date", F.expr(BY_DAY["log_date"]))
+        calls = step.replace(ARCHIVED_CALLS, dated.hint("rebalance", "log_date"), BY_DAY)
         _check_archive(log, calls, bodies)
     return calls.selectExpr("id", f"{BY_DAY['log_date']} AS log_date", "body_id", "body_uses", "body_chars")
 

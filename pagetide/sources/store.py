@@ -75,7 +75,7 @@ class Store:
         version.publish(self.folder)
         self.tables = Tables(self.spark, version)
         self._own_versions.append(version)
-        self._own_parts.update(version.written.values())
+        self._own_parts.update(step.written.values())
         logger.info("committed step %d (%s) to %s", number, kind, self.folder.path)
 
     def mark(self, kind: str, key: int = 0) -> None:
@@ -101,13 +101,17 @@ class Store:
         return Tables(self.spark, Version.load(self.folder, number))
 
     def discard_superseded(self, keep_steps: int) -> None:
-        """Delete what this very object wrote, except what its last ``keep_steps`` steps still list.
+        """Delete what this very object wrote, unless a recent step, or the last of its kind, still lists it.
 
-        A job that runs without end calls this to keep the folder from growing with every snapshot.
+        Jobs that commit again and again call this to keep the folder from growing with every snapshot.
         """
-        old, self._own_versions = self._own_versions[:-keep_steps], self._own_versions[-keep_steps:]
-        for version in old:
-            self.folder.delete(step_file(version.number))
+        current = self.tables.version
+        needed = {number for number, _ in current.steps.values()}
+        needed.update(range(current.number - keep_steps + 1, current.number))
+        for version in self._own_versions:
+            if version.number not in needed:
+                self.folder.delete(step_file(version.number))
+        self._own_versions = [version for version in self._own_versions if version.number in needed]
         listed = {part for version in self._own_versions for parts in version.parts.values() for part in parts}
         for part in self._own_parts - listed:
             self.folder.delete(part.removeprefix(f"{self.folder.path}/"))
@@ -115,21 +119,27 @@ class Store:
 
 
 class Step:
-    """Changes that will be committed together. ``tables`` stays as it was before the step.
+    """Changes that will be committed together.
 
     No credential header is ever stored: it is removed from every ``headers`` or ``req_headers`` column.
+
+    Attributes:
+        tables: The tables as they were before the step.
+        notes: Small values that are committed with the step, and that later steps find again.
+        written: The folder that the step has written for each table.
     """
 
     def __init__(self, tables: Tables, folder: str, number: int):
         self._folder = folder
         self._number = number
+        self.written: dict[str, str] = {}
+        self._written_schemas: dict[str, StructType] = {}
         self.start_from(tables)
 
     def start_from(self, tables: Tables) -> None:
         """Base the step on these tables. If they are earlier ones, it undoes the steps since."""
         self.tables = tables
         self.version = copy.deepcopy(tables.version)
-        self.version.written.clear()
         self.notes = self.version.notes
 
     def new_path(self, name: str) -> str:
@@ -143,12 +153,12 @@ class Step:
         change. Readers of the table never see the latter.
         """
         stored = self._write(name, rows, layout, keep)
-        self._list(name, [self.version.written[name]])
+        self._list(name, [self.written[name]])
         return stored
 
-    def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
-        """Add ``rows`` to a table. Returns only them, as read back from storage."""
-        stored = self._write(name, rows, layout)
+    def append(self, name: str, rows: DataFrame, layout: Layout | None = None, keep: Sequence[str] = ()) -> DataFrame:
+        """Like :meth:`replace`, but add ``rows`` to the table. Returns only them."""
+        stored = self._write(name, rows, layout, keep)
         self.share(name, into=name)
         return stored
 
@@ -179,11 +189,11 @@ class Step:
         return read_parts(self.tables.spark, rows.schema, [path])
 
     def share(self, name: str, into: str) -> None:
-        """Add the rows that this step wrote for one table to another, without copying them."""
+        """Add the rows that this step wrote for one table, kept columns included, to another without a copy."""
         if into not in self.version.parts and (source := self.tables.source_path(into)):
             self.version.extends[into] = source
-        self.version.parts.setdefault(into, []).append(self.version.written[name])
-        self._describe(into, Tables(self.tables.spark, self.version).schema(name))
+        self.version.parts.setdefault(into, []).append(self.written[name])
+        self._describe(into, self._written_schemas[name])
 
     def merge_parts(self, name: str) -> None:
         """Rewrite as one part all those that were appended to a table since it was last merged."""
@@ -192,7 +202,7 @@ class Step:
         settled = self.notes.get(note, 0 if name in self.version.extends else 1)
         if len(parts) > settled + 1:
             self._write(name, read_parts(self.tables.spark, self.tables.schema(name), parts[settled:]))
-            parts[settled:] = [self.version.written[name]]
+            parts[settled:] = [self.written[name]]
         self.notes[note] = len(parts)
 
     def forget(self, *names: str) -> None:
@@ -240,8 +250,9 @@ class Step:
             rows = rows.selectExpr(*declared, *(column for column in keep if column in rows.columns))
         layout = layout or layout_of(name)
         schema = StructType([column for column in rows.schema if column.name not in layout])
+        self._written_schemas[name] = schema
         self._describe(name, schema)
-        path = self.version.written[name] = self.new_path(name)
+        path = self.written[name] = self.new_path(name)
         write_part(rows, path, layout)
         return read_parts(self.tables.spark, schema, [path])
 

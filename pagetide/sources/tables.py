@@ -40,7 +40,6 @@ class Version:
         extends: For each table that was only appended to, the source table that its parts extend.
         schemas: The schemas of written tables that have no declared one.
         notes: Small values that jobs keep between runs, such as the last id given out.
-        written: The folder that the latest step wrote for each table.
     """
 
     number: int = 0
@@ -50,12 +49,11 @@ class Version:
     extends: dict[str, str] = field(default_factory=dict)
     schemas: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
-    written: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def load(cls, folder: Folder, number: int) -> Version:
         """The version that a committed step left."""
-        return cls(**json.loads(folder.read_text(step_file(number))))
+        return cls(**json.loads(folder.read_text(step_file(number))))._moved("./", f"{folder.path}/")
 
     @classmethod
     def latest(cls, folder: Folder) -> Version:
@@ -68,8 +66,14 @@ class Version:
         return replace(self, sources=list(dict.fromkeys([*sources, *self.sources])))
 
     def publish(self, folder: Folder) -> None:
-        """Make this the current version of a state folder."""
-        folder.publish_text(step_file(self.number), json.dumps(asdict(self), indent=1))
+        """Make this the current version of a state folder. Paths within it stay relative, so it can be moved."""
+        folder.publish_text(step_file(self.number), json.dumps(asdict(self._moved(f"{folder.path}/", "./")), indent=1))
+
+    def _moved(self, old_prefix: str, new_prefix: str) -> Version:
+        def move(path: str) -> str:
+            return new_prefix + path.removeprefix(old_prefix) if path.startswith(old_prefix) else path
+
+        return replace(self, parts={name: [move(path) for path in paths] for name, paths in self.parts.items()})
 
 
 def step_file(number: int) -> str:
@@ -137,9 +141,9 @@ class Tables:
             raise FileNotFoundError(f"no table {name} in {', '.join(self.version.sources)}")
         return rows
 
-    def just_written(self, name: str) -> DataFrame:
-        """Only the rows that the step which made this version wrote to a table."""
-        return read_parts(self.spark, self.schema(name), [self.version.written[name]])
+    def last_appended(self, name: str) -> DataFrame:
+        """Only the rows that were last added to a table."""
+        return read_parts(self.spark, self.schema(name), self.version.parts[name][-1:])
 
     def read_partition(self, name: str, partition: str) -> DataFrame:
         """One subfolder, such as ``log_date=2024-01-31``, of a table that jobs wrote with a layout."""

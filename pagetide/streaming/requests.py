@@ -16,7 +16,7 @@ from pagetide.operators.parents import pending_parents
 from pagetide.operators.settlement import ENDINGS, grade, has_fate
 from pagetide.operators.tokens import underfilled_tokens, with_load
 from pagetide.plans.settlement import settle_results
-from pagetide.schemas import PARENTS, QUEUE, RESULTS, columns_of
+from pagetide.schemas import PARENTS, QUEUE, RESULTS
 from pagetide.session import checkpoint
 from pagetide.settings import DEFAULTS, SNAPSHOT_TIME, Settings
 from pagetide.sources.store import Step, Store
@@ -77,9 +77,8 @@ def _deal_out(step: Step, backlog: DataFrame, now: datetime, settings: Settings,
     plan = planning.plan_requests(backlog, tails, settings, whole_backlog)
 
     last_id = step.last_id(QUEUE, now)
-    requests = planning.seed_requests(plan.rows, last_id, now, settings).selectExpr(*columns_of(QUEUE))
-    planned = step.append(STREAMED_REQUESTS, requests)
-    step.share(STREAMED_REQUESTS, into=QUEUE)
+    planned = step.append(QUEUE, planning.seed_requests(plan.rows, last_id, now, settings))
+    step.share(QUEUE, into=STREAMED_REQUESTS)
     step.use_ids(QUEUE, last_id + plan.size)
     step.report(planned=plan.size)
     moved = planned.groupBy("token_id").agg(F.expr("max(execute_at) AS base"))

@@ -21,6 +21,9 @@ from pagetide.sources.tables import empty
 
 FILES_PER_BATCH = 1_000
 
+# A reader of the state folder has this many batches' time before the snapshot it reads may be deleted.
+_KEPT_BATCHES = 20
+
 # State lives on disk rather than in the executors' heaps, unless the session says otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -63,6 +66,7 @@ def run_stream(store: Store, name: str, rows: DataFrame, handle: BatchHandler, m
             return
         with store.step(name, batch_id) as step:
             handle(step, batch)
+        store.discard_superseded(keep_steps=_KEPT_BATCHES)
 
     if store.tables.has(name) and store.last_key(name) is None:
         raise ValueError(f"{name} was begun in another state folder; a stream can only go on where its checkpoint is")

@@ -28,9 +28,8 @@ def test_keyword_arguments_become_options_and_now_is_the_current_time(spark, sou
             "0",
         ]
     )
-    assert values(
-        stored(spark, output, QUEUE), "state", "updated_at > now() - INTERVAL 5 MINUTES"
-    ) == [("to_process", True)]
+    queue = stored(spark, output, QUEUE)
+    assert values(queue, "state", "updated_at > now() - INTERVAL 5 MINUTES") == [("to_process", True)]
 
 
 def test_a_job_that_writes_needs_an_output(capsys):

@@ -156,9 +156,8 @@ def test_size_predictions_beat_a_constant_and_cover_the_backlog(spark, folder, o
     error = np.mean([(predicted - math.log1p(size)) ** 2 for _, size, predicted in scored])
     assert error <= 0.95 * np.mean([(mean - math.log1p(size)) ** 2 for _, size, _ in scored])
     pending = exactly(folder, "SELECT DISTINCT url FROM issue_loading WHERE comment_state = 'TO_DO'")
-    assert bag(
-        stored(spark, output, predictions.PENDING_SIZES).where("predicted >= 0").select("url")
-    ) == Counter(pending)
+    sizes = stored(spark, output, predictions.PENDING_SIZES)
+    assert bag(sizes.where("predicted >= 0").select("url")) == Counter(pending)
 
 
 def test_models_predict_even_without_anything_to_learn_from(spark, source):

@@ -159,11 +159,8 @@ def test_the_http_client_returns_refusals_as_responses(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("target", "keeps"), [
-        ("https://api.example/b", True),
-        ("https://other.example/b", False),
-        ("http://api.example/b", False),
-    ]
+    ("target", "keeps"),
+    [("https://api.example/b", True), ("https://other.example/b", False), ("http://api.example/b", False)],
 )
 def test_a_redirect_takes_the_credential_only_to_the_same_origin(target, keeps):
     # The credential is made up for the test.

@@ -1,5 +1,6 @@
 """State folders: what a commit shows, and what a stop does not."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -43,6 +44,13 @@ def test_a_state_folder_serves_as_a_source(spark, source, output, tmp_path):
     assert (values(tables.queue, "id"), tables.parents.count()) == ([2], 1)
 
 
+def test_a_copy_of_a_state_folder_reads_its_own_files(spark, source, output, tmp_path):
+    with Store(spark, source(object_queue=[request(1)]), output).step("a") as step:
+        step.replace(QUEUE, step.tables.queue)
+    queue = stored(spark, shutil.copytree(output, str(tmp_path / "elsewhere")), QUEUE)
+    assert queue.count() == 1 and all("/elsewhere/" in path for path in queue.inputFiles())
+
+
 def test_a_new_source_supplies_only_the_tables_that_were_never_written(spark, source, output, tmp_path):
     with Store(spark, source(object_queue=[request(1)], issue_loading=[parent(1)]), output).step("a") as step:
         step.replace(QUEUE, step.tables.queue)

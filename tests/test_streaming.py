@@ -41,7 +41,7 @@ def test_late_rows_and_a_repeated_batch_change_no_result(spark, source, output,
 
     def stop_after_the_first_batch(folder, step_file, text):
         publish(folder, step_file, text)
-        if json.loads(text)["written"]:
+        if json.loads(text)["parts"]:
             raise InterruptedError("stopped before Spark has noted the batch")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="before Spark has noted"):
