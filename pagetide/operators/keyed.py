@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 # Rows of a few numbers or timestamps are broadcast up to this count, which keeps them near 100 MB at most.
 MAX_BROADCAST_ROWS = 2_000_000
 
+MIN_SALTED_BYTES_SETTING = "spark.pagetide.minSaltedBytes"
+
+_MIN_SALTED_BYTES = 500_000
+
+# Keys with this share of the rows are salted. There can be at most a hundred of them.
+_HOT_SHARE = 0.01
+
 # Up to this rank Spark trims each group inside every task before it shuffles for a ranking window.
 _MAX_TRIMMED_RANK = 1_000
 
@@ -26,6 +33,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.selectExpr(*columns), list(keys), how)
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """:func:`lookup` for narrow ``rows``, straight from storage, of which many may be copies of each other.
+
+    Adaptive execution judges a partition by its compressed size, and copies compress to almost nothing. So
+    an extra pass finds the frequent keys. Their rows are salted by the task that reads them, and their row
+    of ``table`` is repeated for every salt. Small inputs skip this.
+    """
+    conf = rows.sparkSession.conf
+    stored_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if stored_bytes < int(conf.get(MIN_SALTED_BYTES_SETTING, str(_MIN_SALTED_BYTES))):
+        return lookup(rows, table, keys, how)
+    key_hash, salts = F.xxhash64(*keys), int(conf.get("spark.sql.shuffle.partitions"))
+    is_hot = key_hash.isin(rows.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0])
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``. A key may be hot on both sides."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")

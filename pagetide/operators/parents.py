@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.urls import request_url
-from pagetide.operators.keyed import absent_from, last_per_key, lookup
+from pagetide.operators.keyed import absent_from, last_per_key, salted_lookup
 from pagetide.operators.ordered import accumulate, row_number
 from pagetide.operators.pages import good_pages
 from pagetide.schemas import DONE, TO_DO
@@ -20,12 +20,13 @@ def pending_parents(parents: DataFrame) -> DataFrame:
 
 def unqueued_backlog(parents: DataFrame, queue: DataFrame) -> DataFrame:
     """Pending parents for which no request is outstanding."""
-    return absent_from(pending_parents(parents), queue, ["base_object_url"])
+    queued = queue.select("base_object_url").distinct()
+    return salted_lookup(pending_parents(parents), queued, ["base_object_url"], "left_anti")
 
 
 def set_states(parents: DataFrame, states: DataFrame) -> DataFrame:
     """Apply one ``new_state`` per ``url`` to all rows of that url, and tell which rows it ``changed``."""
-    return lookup(parents, states.select("url", "new_state"), ["url"]).selectExpr(
+    return salted_lookup(parents, states.select("url", "new_state"), ["url"]).selectExpr(
         "url",
         "coalesce(new_state, comment_state) AS comment_state",
         "new_state IS NOT NULL AND new_state IS DISTINCT FROM comment_state AS changed",

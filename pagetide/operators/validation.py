@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.params import is_object
-from pagetide.operators.keyed import lookup
+from pagetide.operators.keyed import lookup, salted_lookup
 from pagetide.schemas import DONE, PROCESSED, TO_DO, TO_PROCESS, UNPROCESSED
 
 VALID = "valid"
@@ -21,7 +21,7 @@ def check_parents(parents: DataFrame) -> DataFrame:
     """A parent needs a known state and a url of its own."""
     repeated = parents.groupBy("url").count().where("count > 1")
     return _judge(
-        lookup(parents, repeated, ["url"]),
+        salted_lookup(parents, repeated, ["url"]),
         parents.columns,
         bad_state=_is_none_of("comment_state", TO_DO, DONE),
         repeated_url=F.isnotnull("count"),

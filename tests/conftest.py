@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from pagetide import build_session, prepare_session
+from pagetide.operators.keyed import MIN_SALTED_BYTES_SETTING
 from pagetide.operators.ordered import MIN_SPAN_ROWS_SETTING
 from pagetide.sources.files import Folder
 from tests.rows import write_tables
@@ -26,9 +27,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def splitting_spark(spark):
-    """A session that treats tiny inputs like huge ones: it cuts groups into spans and broadcasts nothing by size."""
+    """A session that treats tiny inputs like huge ones: it cuts and salts groups, and broadcasts nothing by size."""
     session = prepare_session(spark.newSession())
     session.conf.set(MIN_SPAN_ROWS_SETTING, "2")
+    session.conf.set(MIN_SALTED_BYTES_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

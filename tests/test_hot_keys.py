@@ -100,6 +100,19 @@ def test_a_lookup_in_an_aggregate_splits_its_hot_partition(spark):
     assert "skew=true" in final_plan(keyed.lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_copies_of_one_row_are_joined_in_several_tasks(spark, how):
+    session = prepare_session(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    rows = session.range(90_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 1, id) AS key")
+    table = session.range(1 if how == "left" else 0, 90_000, 2).selectExpr("id AS key", "-id AS found")
+    joined = keyed.salted_lookup(rows, table, ["key"], how)
+    assert bag(joined) == bag(rows.join(table, "key", how))
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 90_000 / 8
+
+
 def test_top_rows_are_trimmed_before_the_shuffle(spark):
     plan = final_plan(keyed.top_per_key(skewed(spark, 900), ["key"], [F.desc("id")], 3, "rank"))
     assert "row_number(), 3, Partial" in plan
