@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagetide.session import estimated_bytes
+
 # Rows of a few numbers or timestamps are broadcast up to this count, which keeps them near 100 MB at most.
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -41,8 +43,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: s
     of ``table`` is repeated for every salt. Small inputs skip this.
     """
     conf = rows.sparkSession.conf
-    stored_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if stored_bytes < int(conf.get(MIN_SALTED_BYTES_SETTING, str(_MIN_SALTED_BYTES))):
+    if estimated_bytes(rows) < int(conf.get(MIN_SALTED_BYTES_SETTING, str(_MIN_SALTED_BYTES))):
         return lookup(rows, table, keys, how)
     key_hash, salts = F.xxhash64(*keys), int(conf.get("spark.sql.shuffle.partitions"))
     is_hot = key_hash.isin(rows.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.headers import SECRET_MASK
 from pagetide.operators.keyed import key_set, lookup, present_in
-from pagetide.session import checkpoint
+from pagetide.session import checkpoint, spread
 
 SEARCHED_COLUMNS = ("req_params", "req_headers", "resp_headers", "resp_text", "error")
 
@@ -27,7 +27,7 @@ _DISTINCT_POSITIONS = 8
 def find_leaks(log: DataFrame, tokens: DataFrame) -> DataFrame:
     """Per token and log column that holds its secret in clear: how often, in whose calls, and when."""
     secrets = tokens.where("value != ''").selectExpr("id AS token_id", "value AS secret")
-    cells = log.unpivot(["token_id", "begin_timestamp"], list(SEARCHED_COLUMNS), "column_name", "text")
+    cells = spread(log).unpivot(["token_id", "begin_timestamp"], list(SEARCHED_COLUMNS), "column_name", "text")
     candidates = F.explode(_candidates("text", _shapes(secrets))).alias("secret")
     by_caller = checkpoint(
         cells.select("token_id", "begin_timestamp", "column_name", candidates)
@@ -60,7 +60,8 @@ def masked_rows(log: DataFrame, tokens: DataFrame) -> DataFrame:
     shapes = _shapes(secrets)
     per_column = F.array(*(_candidates(name, shapes) for name in SEARCHED_COLUMNS))
     candidates = F.array_distinct(F.flatten(F.array_compact(per_column)))
-    found = log.select("id", F.explode(candidates).alias("secret")).selectExpr("id", "sha2(secret, 256) AS digest")
+    digests = F.transform(candidates, lambda candidate: F.sha2(candidate, 256))
+    found = spread(log).select("id", F.explode(digests).alias("digest"))
     # A group here is one log row, so it holds no more digests than there are secrets in that row's text.
     leaking = checkpoint(
         present_in(found, secrets, ["digest"]).groupBy("id").agg(F.collect_list("digest").alias("digests"))

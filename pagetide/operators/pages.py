@@ -13,6 +13,7 @@ from pagetide.functions import responses, strict_json
 from pagetide.functions.params import following_page, paging, with_paging
 from pagetide.functions.records import RecordField
 from pagetide.functions.urls import parent_url
+from pagetide.session import spread
 
 
 def ok_attempts(log: DataFrame) -> DataFrame:
@@ -27,7 +28,8 @@ def with_record_count(answers: DataFrame) -> DataFrame:
 
 def good_pages(log: DataFrame) -> DataFrame:
     """The ok attempts whose body is a JSON array, with ``record_count``, ``page`` and ``per_page``."""
-    return with_record_count(ok_attempts(log)).where("record_count IS NOT NULL").select("*", paging("req_params"))
+    counted = with_record_count(spread(ok_attempts(log)))
+    return counted.where("record_count IS NOT NULL").select("*", paging("req_params"))
 
 
 def parsed_pages(log: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def parsed_pages(log: DataFrame) -> DataFrame:
     The records come from a one-row generator, so the body is parsed once however often they are used.
     """
     records = F.explode(F.array(responses.records())).alias("records")
-    return ok_attempts(log).select("*", parent_url("url").alias("parent_url"), records)
+    return spread(ok_attempts(log)).select("*", parent_url("url").alias("parent_url"), records)
 
 
 def advance_cursors(log: DataFrame, defaults: Mapping[str, Any] | None = None) -> DataFrame:
@@ -45,7 +47,7 @@ def advance_cursors(log: DataFrame, defaults: Mapping[str, Any] | None = None) -
     A full page is never the last, so a thread that fills its pages exactly ends with an empty one.
     ``defaults`` are params to add where the attempt has none of that name.
     """
-    attempts = log.where(responses.is_finished()).select("*", responses.record_count(), paging("req_params"))
+    attempts = spread(log.where(responses.is_finished())).select("*", responses.record_count(), paging("req_params"))
     is_last = f"coalesce(record_count < per_page OR resp_status = {responses.NOT_FOUND}, false)"
     next_page = F.when(F.isnull("record_count"), F.col("page")).otherwise(following_page("page"))
     moved = attempts.withColumns({"is_last": F.expr(is_last), "next_page": next_page})

@@ -12,7 +12,7 @@ from pagetide.functions.headers import QUOTA_REMAINING, QUOTA_RESET, integer_hea
 from pagetide.functions.times import instant, plus_ms
 from pagetide.operators.keyed import lookup
 from pagetide.operators.ordered import accumulate, row_number
-from pagetide.session import Sized
+from pagetide.session import Sized, spread
 from pagetide.settings import Settings
 
 
@@ -77,7 +77,7 @@ def capacity(tokens: DataFrame, queue: DataFrame, now: datetime, settings: Setti
 def quota_readings(log: DataFrame) -> DataFrame:
     """Per call: the quota ``remaining`` and its ``reset`` in epoch seconds, null where not reported."""
     quota = integer_headers("resp_headers", remaining=QUOTA_REMAINING, reset=QUOTA_RESET)
-    return log.select("id", "token_id", "end_timestamp", quota)
+    return spread(log).select("id", "token_id", "end_timestamp", quota)
 
 
 def trailing_refusals(log: DataFrame) -> DataFrame:

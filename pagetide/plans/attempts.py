@@ -14,6 +14,7 @@ from pagetide.functions.params import paging
 from pagetide.functions.records import COMMENT_SCHEMA, RecordField
 from pagetide.functions.urls import full_url
 from pagetide.operators import pages
+from pagetide.session import spread
 from pagetide.sources.store import Store
 from pagetide.sources.tables import Tables
 
@@ -37,14 +38,14 @@ def advance_pages(spark: SparkSession, source: str, *, defaults: Mapping[str, An
 def extract_quota(spark: SparkSession, source: str) -> DataFrame:
     """Read the remaining quota from every response. An unreported quota is null, not used up."""
     log = Tables.open(spark, source).log
-    quota = log.select("id", "token_id", integer_headers("resp_headers", remaining=QUOTA_REMAINING))
+    quota = spread(log).select("id", "token_id", integer_headers("resp_headers", remaining=QUOTA_REMAINING))
     return quota.selectExpr("*", "remaining <= 0 AS exhausted")
 
 
 def attempt_report(spark: SparkSession, source: str) -> DataFrame:
     """Give one line per finished call: token, object type, status, page, records, quota and full url."""
     tables = Tables.open(spark, source)
-    calls = tables.log.where(responses.is_finished()).select(
+    calls = spread(tables.log.where(responses.is_finished())).select(
         "id",
         "request_id",
         "token_id",

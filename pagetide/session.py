@@ -35,6 +35,9 @@ _LAUNCH_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MIN_SPREAD_BYTES = 1 << 20
+_MAX_SPREAD_BYTES = 1 << 30
+
 
 def build_session(
     name: str = "pagetide", master: str | None = None, config: Mapping[str, str] | None = None
@@ -84,6 +87,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``, which for a plain scan comes from its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def spread(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Prepare ``rows`` for costly work per row: deal them to all cores if their files would leave most idle.
+
+    A table beyond a gigabyte splits by itself and is left as it is, so this never shuffles much. A
+    stream is judged by the ``stored`` table that it reads.
+    """
+    stored = rows if stored is None else stored
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if stored.isStreaming or not _MIN_SPREAD_BYTES < estimated_bytes(stored) < _MAX_SPREAD_BYTES:
+        return rows
+    return rows.repartition(cores) if 0 < len(stored.inputFiles()) < cores / 2 else rows
+
+
 class Sized(NamedTuple):
     """Rows that are cheap to read again, and how many they are."""
 

@@ -16,7 +16,7 @@ from pagetide.operators.keyed import last_per_key, present_in
 from pagetide.operators.request_log import RESPONSE_COLUMNS
 from pagetide.operators.timelines import retry_decisions
 from pagetide.schemas import LOG, RESULTS, columns_of
-from pagetide.session import Sized, checkpoint, in_parallel
+from pagetide.session import Sized, checkpoint, in_parallel, spread
 from pagetide.settings import DEFAULTS, Settings
 from pagetide.sources.store import BY_DAY, Step, Store
 from pagetide.streaming.runner import FILES_PER_BATCH, read_stream, run_stream
@@ -82,8 +82,9 @@ def stream_new_comments(
     """
     store = Store(spark, source, output)
     columns = [*COMMENT_KEY, "updated_at", "body"]
+    log = spread(read_stream(store, LOG, files_per_batch), stored=store.source.log)
     fresh = (
-        sightings(read_stream(store, LOG, files_per_batch), UPDATED_AT, BODY)
+        sightings(log, UPDATED_AT, BODY)
         .selectExpr(
             *columns,
             f"unhex(sha2(to_json(struct({', '.join(columns)})), 256)) AS digest",

@@ -20,6 +20,8 @@ from pagetide.operators.ordered import (
     running_sum,
 )
 from pagetide.operators.planning import pin_backlog
+from pagetide.session import spread
+from pagetide.sources.tables import Tables
 from tests.rows import bag, frame, records, values
 
 
@@ -113,6 +115,13 @@ def test_copies_of_one_row_are_joined_in_several_tasks(spark, how):
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 90_000 / 8
 
 
+def test_only_a_sizeable_table_in_few_files_is_spread(spark, data_dir):
+    small, large = (Tables.open(spark, str(data_dir / scale)).log for scale in ("sf0.001", "sf0.1"))
+    assert spread(small) is small
+    assert spread(large) is not large or spark.sparkContext.defaultParallelism <= 2
+    assert bag(spread(large).select("id")) == bag(large.select("id"))
+
+
 def test_top_rows_are_trimmed_before_the_shuffle(spark):
     plan = final_plan(keyed.top_per_key(skewed(spark, 900), ["key"], [F.desc("id")], 3, "rank"))
     assert "row_number(), 3, Partial" in plan
