@@ -1 +1,9 @@
 """Column expressions for JSON, urls, headers, responses and time. All of them run inside the JVM."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` as a one-row generator, which the optimizer cannot copy into the filters that use its result."""
+    return F.explode(F.array(value))

@@ -44,6 +44,11 @@ def with_paging(params: str, page: str, per_page: str) -> Column:
     return F.expr(f"""concat('{{"per_page": ', {per_page}, ', "page": ', {page}, {_bare_or(params, "'}'", rest)})""")
 
 
+def bare_cursor(page: Column, per_page: int) -> Column:
+    """The params that ask for a page and nothing else."""
+    return F.concat(F.lit(f'{{"per_page": {per_page}, "page": '), page, F.lit("}"))
+
+
 def following_page(page: str) -> Column:
     """The page after ``page``; null beyond the greatest page number."""
     return F.expr(f"try_add({page}, 1)")

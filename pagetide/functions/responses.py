@@ -7,7 +7,7 @@ The log, the fetch results and the recorded replies all call their columns ``res
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagetide.functions import strict_json
+from pagetide.functions import computed_once, strict_json
 from pagetide.schemas import MAX_ERROR_CHARS
 
 OK = "ok"
@@ -63,11 +63,8 @@ def records() -> Column:
 
 
 def record_count() -> Column:
-    """Select this to get ``record_count``: the number of elements of a good page, otherwise null.
-
-    It is a one-row generator, so a later filter on the count cannot make Spark parse the body twice.
-    """
-    return F.expr(f"explode(array(array_size({_RECORDS}))) AS record_count")
+    """Select this to get ``record_count``: the number of elements of a good page, otherwise null."""
+    return computed_once(F.array_size(records())).alias("record_count")
 
 
 def body_digest() -> Column:

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
+from pagetide.functions import computed_once
+
 MIN_SPAN_ROWS_SETTING = "spark.pagetide.minSpanRows"
 
 _MIN_SPAN_ROWS = 20_000
@@ -112,8 +114,7 @@ class Spans:
             placed = _find_span(comparable, keys, len(cuts))
         else:
             placed = rows.withColumn("_found", F.lit(0))
-        # The generator keeps the optimizer from copying the search into every filter on its result.
-        self.rows = placed.selectExpr(*rows.columns, "explode(array(_found)) AS _span")
+        self.rows = placed.withColumn("_span", computed_once(F.col("_found"))).selectExpr(*rows.columns, "_span")
 
     def accumulate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure to :attr:`rows`, or to rows that were filtered or widened from them."""

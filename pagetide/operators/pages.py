@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions import responses, strict_json
+from pagetide.functions import computed_once, responses, strict_json
 from pagetide.functions.params import following_page, paging, with_paging
 from pagetide.functions.records import RecordField
 from pagetide.functions.urls import parent_url
@@ -33,11 +33,8 @@ def good_pages(log: DataFrame) -> DataFrame:
 
 
 def parsed_pages(log: DataFrame) -> DataFrame:
-    """The ok attempts with their ``parent_url`` and their ``records``, null if the body is no JSON array.
-
-    The records come from a one-row generator, so the body is parsed once however often they are used.
-    """
-    records = F.explode(F.array(responses.records())).alias("records")
+    """The ok attempts with their ``parent_url`` and their ``records``, null if the body is no JSON array."""
+    records = computed_once(responses.records()).alias("records")
     return spread(ok_attempts(log)).select("*", parent_url("url").alias("parent_url"), records)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from pagetide.functions.params import FIRST_PAGE, MAX_PAGE, with_paging
+from pagetide.functions.params import FIRST_PAGE, MAX_PAGE, bare_cursor
 from pagetide.functions.times import from_micros, instant
 from pagetide.functions.urls import parent_url, request_url
 from pagetide.operators.exchange import fetch_pages
@@ -57,7 +57,7 @@ class PagedApi:
         ``verdict`` is ``more``, ``last`` or ``failed``. The calls are made and checkpointed here, so using
         the result never repeats one.
         """
-        wanted = self._first_pages(parents, now)
+        wanted = checkpoint(self._first_pages(parents, now))
         waves = [self._call(wanted, now)]
         while not (wanted := checkpoint(self._still_wanted(wanted, waves[-1]))).isEmpty():
             last_end = waves[-1].agg(F.expr("unix_micros(max(end_timestamp))")).first()[0]
@@ -79,7 +79,7 @@ class PagedApi:
         return urls.select("id", "token_id", "url", instant(now).alias("execute_at"), F.lit(FIRST_PAGE).alias("page"))
 
     def _call(self, wanted: DataFrame, now: datetime) -> DataFrame:
-        params = with_paging("'{}'", "page", str(self.settings.per_page))
+        params = bare_cursor(F.col("page"), self.settings.per_page)
         requests = wanted.withColumns({"params": params, "headers": F.lit("{}"), "retry_count": F.lit(0)}).drop("page")
         once = replace(self.settings, max_failures=1)
         calls = fetch_pages(requests, self.tokens, self.transport, now, once, follow=True)

@@ -91,21 +91,17 @@ def test_each_token_keeps_slot_order_spacing_back_off_and_quota(spark, source):
     assert values(impatient, "request_id") == [1, 2, 3, 4, 6, 7]
 
 
-def test_the_real_clock_waits(spark, source):
+def test_the_real_clock_waits(spark, source, output):
     folder = source(api_tokens=[token(1)], object_queue=[request(number) for number in range(4)])
     transport = LiveTransport(client=lambda url, headers: Response(200, {}, f"[{time.monotonic()}]"), tasks=1)
     calls = fetching.fetch_live_api(
-        spark, folder, settings=Settings(spacing_ms=200, hourly_quota=10**6), transport=transport
+        spark, folder, output, settings=Settings(spacing_ms=200, hourly_quota=10**6), transport=transport
     )
-    moments = sorted(json.loads(body)[0] for body in values(stored_calls(spark, calls), "resp_text"))
+    moments = sorted(json.loads(body)[0] for body in values(stored(spark, output, LOG), "resp_text"))
     assert len(moments) == 4 and all(later - earlier > 0.15 for earlier, later in pairwise(moments))
     assert abs(values(calls, "begin_timestamp")[0] - datetime.now(UTC)) < timedelta(minutes=5)
 
 
-def stored_calls(spark, calls):
-    return spark.read.parquet(*calls.inputFiles())
-
-
 def test_no_attempt_is_logged_twice(spark, source, output, tmp_path):
     queue = [request(1), request(2, execute_at=at(5_000))]
     folder = source(api_tokens=[token(1)], object_queue=queue, api_replies=[reply(1)], request_log=[call(50)])
