@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
@@ -13,7 +14,7 @@ from pagetide.catalog import all_jobs
 from pagetide.plans import fetching, queueing
 from pagetide.schemas import HISTORY, PARENTS, QUEUE
 from pagetide.sources.files import Folder
-from pagetide.streaming import exchanges, monitors, requests
+from pagetide.streaming import exchanges, monitors, requests, runner
 from tests.awkward_tables import awkward_tables
 from tests.comparison import assert_as_specified
 from tests.rows import NOW, at, call, page_of, parent, reply, request, result, stored, token, values
@@ -101,6 +102,19 @@ def test_the_results_stream_keeps_what_another_job_wrote_in_between(spark, sourc
     assert stored(spark, output, HISTORY).count() == 2
 
 
+def test_a_stream_clears_away_its_old_snapshots_and_can_still_go_on(spark, source, output, monkeypatch):
+    monkeypatch.setattr(runner, "_KEPT_BATCHES", 1)
+    folder = source(object_queue=[request(number) for number in range(1, 5)], fetch_results=[result(1)])
+    source(fetch_results=[result(2)])
+    requests.stream_apply_responses(spark, folder, output, files_per_batch=1)
+    assert len(list(Path(output, QUEUE).iterdir())) == 1
+
+    source(fetch_results=[result(3)])
+    requests.stream_apply_responses(spark, folder, output)
+    assert values(stored(spark, output, QUEUE), "id") == [4]
+    assert stored(spark, output, HISTORY).count() == 3
+
+
 def test_only_deadlines_that_have_passed_are_declared(spark, source, output):
     folder = source(object_queue=[request(1), request(2, execute_at=at(1))])
     assert values(requests.stream_expire_requests(spark, folder, output, now=at(120_001)), "id") == [1]
