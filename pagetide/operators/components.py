@@ -76,11 +76,16 @@ def _chunk_leaders(edges: pd.DataFrame) -> pd.DataFrame:
     ranks[codes] = np.concatenate([edges["rank_a"], edges["rank_b"]])
     by_rank = np.argsort(ranks)
     nodes, ranks = nodes[by_rank], ranks[by_rank]
-    a, b = np.argsort(by_rank)[codes].reshape(2, -1)
+    root = lowest_reachable(*np.argsort(by_rank)[codes].reshape(2, -1), len(nodes))
+    return pd.DataFrame({"node": nodes, "leader": nodes[root], "rank": ranks[root]})
+
 
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+def lowest_reachable(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+    """For each of the nodes numbered from 0, the lowest one that the edges ``(a, b)`` in a task's memory lead to."""
+    root = np.arange(node_count)
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root != root[root]).any():
             root = root[root]
-    return pd.DataFrame({"node": nodes, "leader": nodes[root], "rank": ranks[root]})
+    return root

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pagetide.operators.keyed import upsert
 from pagetide.schemas import SCHEMAS
@@ -30,6 +31,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 
 BatchHandler = Callable[[Step, DataFrame], object]
@@ -40,11 +42,15 @@ def read_stream(store: Store, table: str, files_per_batch: int) -> DataFrame:
     paths = store.source.paths(table)
     if not paths:
         raise FileNotFoundError(f"no table {table} in {', '.join(store.source.version.sources)}")
+    return stream_files(store.spark, SCHEMAS[table], paths, files_per_batch)
+
+
+def stream_files(spark: SparkSession, schema: StructType, paths: Sequence[str], files_per_batch: int) -> DataFrame:
+    """Parquet files, and folders that may gain more of them, as a stream."""
     # A file source takes a single pattern, and only as a pattern may it name a plain file.
     folder = os.path.commonprefix(paths).rpartition("/")[0]
     choices = ",".join(_escape_pattern(path.removeprefix(f"{folder}/")) for path in paths)
-    reader = store.spark.readStream.schema(SCHEMAS[table])
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return reader.parquet(f"{_escape_pattern(folder)}/{{{choices}}}")
 
 
