@@ -84,17 +84,23 @@ class Ftrl:
     epochs: int = 4
 
     def fit(self, examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int) -> np.ndarray:
-        """The ``size`` weights after some passes over the examples of one task."""
+        """The ``size`` weights after some passes over the examples of one task.
+
+        The intercept starts at the odds of the labels, so a text without any evidence gets their base rate.
+        """
+        base_odds = np.float32(math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)))
         drift, squares, shuffler = np.zeros(size, np.float32), np.zeros(size, np.float32), np.random.default_rng(0)
         for _ in range(self.epochs):
             for number in shuffler.permutation(len(examples)):
                 buckets, values = examples[number]
                 z, n = drift[buckets], squares[buckets]
                 weights = self._weights(z, n)
-                gradient = (_sigmoid(weights @ values) - labels[number]) * values
+                gradient = (_sigmoid(base_odds + weights @ values) - labels[number]) * values
                 squares[buckets] = grown = n + gradient**2
                 drift[buckets] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights
-        return self._weights(drift, squares)
+        weights = self._weights(drift, squares)
+        weights[0] += base_odds
+        return weights
 
     def _weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return (np.clip(z, -self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
