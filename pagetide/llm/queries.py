@@ -24,6 +24,17 @@ from pagetide.session import prepare_session
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SCORING_VOCABULARY = "piece_bpe_32k.model"
 
+# What :func:`exact_duplicates` computes, in the SQL of DuckDB.
+EXACT_DUPLICATES_SQL = r"""
+WITH normalised AS (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents
+)
+SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = min(doc_id) OVER copies AS kept, sha256(text) AS text_sha256
+FROM normalised
+WINDOW copies AS (PARTITION BY text)
+"""
+
 _FOLDS = 5
 _TOXICITY_TEST_FOLD = 0
 _LIKELIHOOD_TEST_FOLD = 1
