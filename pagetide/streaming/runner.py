@@ -32,6 +32,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Otherwise every partition reserves megabytes of disk, however little state it has.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 BatchHandler = Callable[[Step, DataFrame], object]
