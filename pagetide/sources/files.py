@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Hadoop's option for a write that the store itself refuses if the object exists.
+_ONLY_IF_ABSENT = "fs.option.create.conditional.overwrite"
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
@@ -43,13 +48,28 @@ class Folder:
         self._files.delete(self._child(name), True)
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a new small file appear whole or not at all. An existing file is never replaced."""
+        """Make a new small file appear whole or not at all. Of two writers of one name, exactly one succeeds.
+
+        An object store is asked for a conditional write. Elsewhere a draft gets the name in one atomic operation
+        that refuses an existing one: a hard link on a local disk, and a rename on HDFS and its likes.
+        """
         target = self._child(name)
+        if self._files.hasPathCapability(target, _ONLY_IF_ABSENT):
+            _fill(self._files.createFile(target).must(_ONLY_IF_ABSENT, True).build(), text)
+            return
         draft = self._new_path(target.getParent(), f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        _fill(self._files.create(draft, False), text)
         try:
-            stream.write(bytearray(text.encode()))
+            if self.path.startswith("file:"):
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+            elif self._files.exists(target) or not self._files.rename(draft, target):
+                raise FileExistsError(f"{self.path}/{name} was written by someone else")
         finally:
-            stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was written by someone else")
+            self._files.delete(draft, False)
+
+
+def _fill(stream: Any, text: str) -> None:
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
