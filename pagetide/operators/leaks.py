@@ -19,6 +19,7 @@ from pagetide.operators.keyed import key_set, lookup, present_in
 from pagetide.session import checkpoint, spread
 
 SEARCHED_COLUMNS = ("req_params", "req_headers", "resp_headers", "resp_text", "error")
+MASKED_COLUMNS = ("url", *SEARCHED_COLUMNS)
 
 # Positions from this one on share a character set, which bounds the shape of a very long secret.
 _DISTINCT_POSITIONS = 8
@@ -52,13 +53,13 @@ def find_leaks(log: DataFrame, tokens: DataFrame) -> DataFrame:
 
 
 def masked_rows(log: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The searched columns of the log rows that hold any token's secret, with every such secret masked.
+    """The url and searched columns of the log rows that hold any token's secret, with every such secret masked.
 
     Longer secrets go first, so that none is left half readable by the masking of one that it contains.
     """
     secrets = tokens.where("value != ''").selectExpr("value AS secret", "sha2(value, 256) AS digest")
     shapes = _shapes(secrets)
-    per_column = F.array(*(_candidates(name, shapes) for name in SEARCHED_COLUMNS))
+    per_column = F.array(*(_candidates(name, shapes) for name in MASKED_COLUMNS))
     candidates = F.array_distinct(F.flatten(F.array_compact(per_column)))
     digests = F.transform(candidates, lambda candidate: F.sha2(candidate, 256))
     found = spread(log).select("id", F.explode(digests).alias("digest"))
@@ -75,7 +76,7 @@ def masked_rows(log: DataFrame, tokens: DataFrame) -> DataFrame:
         .join(leaking, "id")
         .withColumn("candidates", candidates)
         .withColumn("secrets", F.expr(longest_first))
-        .selectExpr("id", *(f"aggregate(secrets, {name}, {mask}) AS {name}" for name in SEARCHED_COLUMNS))
+        .selectExpr("id", *(f"aggregate(secrets, {name}, {mask}) AS {name}" for name in MASKED_COLUMNS))
     )
 
 
