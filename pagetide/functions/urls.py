@@ -14,10 +14,9 @@ def request_url(parent: str, suffix: str = URL_SUFFIX) -> Column:
     return F.concat(parent, F.lit(suffix))
 
 
-def parent_url(url: str) -> Column:
+def parent_url(url: str, suffix: str = URL_SUFFIX) -> Column:
     """The parent that a request url belongs to."""
-    stripped = f"left({url}, length({url}) - {len(URL_SUFFIX)})"
-    return F.expr(f"IF(endswith({url}, '{URL_SUFFIX}'), {stripped}, {url})")
+    return F.when(F.col(url).endswith(suffix), F.left(url, F.length(url) - len(suffix))).otherwise(F.col(url))
 
 
 def repository(url: str) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions import strict_json
@@ -16,13 +16,14 @@ from pagetide.functions.params import FIRST_PAGE, paging
 from pagetide.functions.records import BODY, COMMENT_ID, CREATED_AT, UPDATED_AT, USER_ID, RecordField
 from pagetide.functions.urls import repository
 from pagetide.operators.components import connected_components
-from pagetide.operators.keyed import last_per_key, lookup, present_in, top_per_key
+from pagetide.operators.keyed import key_set, last_per_key, lookup, present_in, top_per_key
 from pagetide.operators.ordered import Spans, accumulate, following, previous, row_number, rows_left
 from pagetide.operators.pages import parsed_pages, typed_records
 from pagetide.session import Sized, checkpoint
 
 COMMENT_KEY = ["parent_url", "comment_id"]
 SIGHTING_ORDER = ["begin_timestamp", "log_id", "record_index"]
+_LAST_SEEN = ["last_seen", "log_id", "record_index"]
 
 
 def sightings(log: DataFrame, *fields: RecordField, carried: Sequence[str] = ()) -> DataFrame:
@@ -30,28 +31,38 @@ def sightings(log: DataFrame, *fields: RecordField, carried: Sequence[str] = ())
     return typed_records(parsed_pages(log), (COMMENT_ID, *fields), *carried).where("comment_id IS NOT NULL")
 
 
-def merge_comments(stored: DataFrame | None, log: DataFrame) -> DataFrame:
-    """The table of current comments after more of the log.
+def changed_comments(stored: DataFrame | None, log: DataFrame) -> DataFrame:
+    """The comments that more of the log adds to, or changes in, the ``stored`` revisions of current comments.
 
     Each row remembers which sighting it came from, so an older one never overwrites it, and parts of the
-    log can be merged in any order and more than once.
+    log can be merged in any order and more than once. Only the stored rows of sighted comments take part.
     """
     seen = sightings(log, USER_ID, CREATED_AT, UPDATED_AT, BODY).withColumnRenamed("begin_timestamp", "last_seen")
-    rows = seen.withColumn("earliest", F.col("last_seen"))
-    if stored is not None:
-        rows = rows.unionByName(stored.withColumnRenamed("first_seen", "earliest"))
-    merged = last_per_key(rows, COMMENT_KEY, ["last_seen", "log_id", "record_index"], first_seen=F.min("earliest"))
-    return merged.drop("earliest")
+    seen = _as_last_seen(seen.withColumn("first_seen", F.col("last_seen")))
+    if stored is None:
+        return seen
+    seen = checkpoint(seen)
+    touched = stored.join(key_set(seen, "comment_id"), "comment_id", "left_semi")
+    # This holds no body, and tells whether merging has changed anything.
+    state = F.struct("first_seen", *_LAST_SEEN)
+    both = seen.unionByName(touched.withColumn("before", state), allowMissingColumns=True)
+    merged = _as_last_seen(both, stored=F.max_by("before", "revision"))
+    return merged.where(~state.eqNullSafe(F.col("stored"))).select(*seen.columns)
+
+
+def _as_last_seen(rows: DataFrame, **totals: Column) -> DataFrame:
+    rows = rows.withColumnRenamed("first_seen", "earliest")
+    return last_per_key(rows, COMMENT_KEY, _LAST_SEEN, first_seen=F.min("earliest"), **totals).drop("earliest")
 
 
 def versions(log: DataFrame) -> DataFrame:
     """One row per period in which a comment kept one text. A text that comes back is a new version."""
-    seen, size = Sized.of(sightings(log, BODY))
+    seen, size = Sized.of(sightings(log, BODY).withColumn("digest", F.unhex(F.sha2("body", 256))))
     spans = Spans(seen, COMMENT_KEY, SIGHTING_ORDER, size)
-    # The struct tells a null body from the lack of an earlier sighting.
-    compared = spans.accumulate(spans.rows, before=previous(F.struct("body")), to_come=rows_left())
+    # What one span hands to the next is broadcast, hence the digest. The struct tells a null body from no sighting.
+    compared = spans.accumulate(spans.rows, before=previous(F.struct("digest")), to_come=rows_left())
     starts = spans.accumulate(
-        compared.where("before IS NULL OR before.body IS DISTINCT FROM body"),
+        compared.where("before IS NULL OR before.digest IS DISTINCT FROM digest"),
         version_no=row_number(),
         successor=following(F.struct("begin_timestamp", "to_come")),
     )

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ _HOT_SHARE = 0.01
 # Up to this rank Spark trims each group inside every task before it shuffles for a ranking window.
 _MAX_TRIMMED_RANK = 1_000
 
+_KEY_RANGES = 32
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that has one row per key, or a few.
@@ -88,6 +92,25 @@ def upsert(stored: DataFrame | None, changes: DataFrame, keys: Sequence[str]) ->
     return changes.unionByName(stored.join(changes, list(keys), "left_anti"))
 
 
+def latest_revisions(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row with the highest ``revision``, without that column."""
+    return last_per_key(changes, keys, ["revision"]).drop("revision")
+
+
+def touched_by(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The ``stored`` rows whose numeric ``key`` occurs in a much smaller ``batch``, which is read several times.
+
+    The scan is given a few ranges that cover the batch's keys, so it skips the files and row groups outside them.
+    Ids grow with time and tables are appended to, so that is most of them.
+    """
+    low, high = batch.selectExpr(f"double(min({key}))", f"double(max({key}))").first()
+    if low is None:
+        return stored.limit(0)
+    ranges = batch.groupBy(F.floor((F.col(key) - low) / (high - low + 1) * _KEY_RANGES)).agg(F.min(key), F.max(key))
+    is_near = reduce(or_, (F.col(key).between(first, last) for _, first, last in ranges.collect()))
+    return present_in(stored.where(is_near), batch, [key])
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """The first row of each key in ``order``, beside any further aggregates over all rows of the key.
 

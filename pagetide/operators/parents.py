@@ -47,13 +47,23 @@ def arrival_defect() -> Column:
     )
 
 
-def merge_arrivals(parents: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The parent table after each url's latest sound arrival, with the ``action`` taken on every row.
+def latest_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Each url's latest sound arrival.
 
     Of two arrivals at one instant the pending one wins: loading an issue again is cheaper than missing it.
     """
     sound = arrivals.where(arrival_defect().isNull()).withColumn("pending", F.col("comment_state") == TO_DO)
-    latest = last_per_key(sound, ["url"], ["sent_at", "pending"]).selectExpr("url", "comment_state AS new_state")
+    return last_per_key(sound, ["url"], ["sent_at", "pending"]).drop("pending")
+
+
+def rejected_arrivals(arrivals: DataFrame) -> DataFrame:
+    """The arrivals that cannot be used, with the ``reason``."""
+    return arrivals.withColumn("reason", arrival_defect()).where("reason IS NOT NULL")
+
+
+def merge_arrivals(parents: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The parent table after the :func:`latest_arrivals`, with the ``action`` taken on every row."""
+    latest = latest_arrivals(arrivals).selectExpr("url", "comment_state AS new_state")
     known = set_states(parents, latest).selectExpr(
         "url", "comment_state", "IF(changed, 'updated', 'unchanged') AS action"
     )

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.times import instant, plus_ms
+from pagetide.functions.times import instant, micros_between, plus_ms
 from pagetide.operators.keyed import lookup
 from pagetide.operators.ordered import accumulate, row_number
 from pagetide.operators.tokens import free_slot, queue_load
@@ -65,6 +65,15 @@ def back_off(queue: DataFrame, throttled: DataFrame, settings: Settings) -> Data
     )
 
 
+def hold_back(queue: DataFrame, holds: DataFrame, movable: Column) -> DataFrame:
+    """Move each token's ``movable`` requests together, so that the first comes no sooner than ``blocked_until``."""
+    heads = queue.where(movable).groupBy("token_id").agg(F.min("execute_at").alias("head"))
+    held = heads.join(holds, "token_id").where("head < blocked_until")
+    delays = held.select("token_id", micros_between("head", "blocked_until").alias("delay"))
+    moved = F.timestamp_micros(F.unix_micros("execute_at") + F.when(movable, F.zeroifnull("delay")).otherwise(0))
+    return lookup(queue, delays, ["token_id"]).withColumn("execute_at", moved).drop("delay")
+
+
 def behind_tails(
     requests: Sized, queue: DataFrame, order: Sequence[str], now: datetime, settings: Settings
 ) -> DataFrame:

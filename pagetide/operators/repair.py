@@ -8,18 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions import responses
-from pagetide.functions.headers import inherited_headers
+from pagetide.functions.headers import inherited_headers, outgoing_headers
 from pagetide.functions.params import following_page, paging, with_paging
 from pagetide.functions.times import instant, plus_ms, to_micros
 from pagetide.functions.urls import full_url, parent_url
+from pagetide.operators.exchange import with_usable_token
 from pagetide.operators.keyed import absent_from, first_per_key, last_per_key, lookup
 from pagetide.operators.ordered import Spans, accumulate, row_number, running_max
 from pagetide.operators.pages import good_pages
 from pagetide.operators.planning import deal_in_turn
-from pagetide.operators.queue import is_claimable, is_waiting
+from pagetide.operators.queue import is_claimable, is_expired, is_waiting
 from pagetide.operators.tokens import enabled_tokens, free_slot, quota_readings, rank_tokens, with_load
 from pagetide.schemas import OBJECT_TYPE, PROCESSED, TO_PROCESS, UNPROCESSED
-from pagetide.session import Sized, in_parallel
+from pagetide.session import Sized, checkpoint, in_parallel
 from pagetide.settings import Settings
 
 _QUOTA_PERIOD_SECONDS = 3600
@@ -71,29 +72,44 @@ def reassign_stranded(queue: DataFrame, tokens: DataFrame, now: datetime, settin
     )
 
 
-def stale_claims(queue: DataFrame, results: DataFrame | None, now: datetime, lease_ms: int) -> DataFrame:
-    """The requests that were claimed or labelled more than ``lease_ms`` ago, and that no result answers."""
+def stale_claims(queue: DataFrame, unsettled: DataFrame | None, now: datetime, lease_ms: int) -> DataFrame:
+    """The requests that were claimed or labelled more than ``lease_ms`` ago, and that no result answers.
+
+    Of the ``unsettled`` results, one that ended before the claim was made belongs to an earlier attempt.
+    """
     is_held = F.expr(f"state = '{TO_PROCESS}' OR (state = '{UNPROCESSED}' AND uuid IS NOT NULL)")
     stale = queue.where(is_held & (F.col("updated_at") < instant(now, -lease_ms)))
-    return stale if results is None else absent_from(stale, results.selectExpr("request_id AS id"), ["id"])
+    if unsettled is None:
+        return stale
+    answers = unsettled.groupBy(F.col("request_id").alias("id")).agg(F.max("end_timestamp").alias("answered"))
+    return stale.join(answers, "id", "left").where("answered IS NULL OR answered < updated_at").drop("answered")
 
 
-def duplicate_requests(queue: DataFrame) -> DataFrame:
+def duplicate_requests(queue: DataFrame, tokens: DataFrame, now: datetime, settings: Settings) -> DataFrame:
     """The claimable requests that would make the very same call as another one, ``kept_id``.
 
-    Of the requests for one call, one that has been taken is kept, or else the one with the earliest slot.
+    Calls are the same if their url, query and headers are, the credential aside. Of the requests for one call,
+    those that can still get an answer come first, among them one that has been taken, and then the earliest slot.
     """
-    calls = queue.select(
+    is_in_time = F.isnotnull("execute_at") & ~is_expired(now, settings)
+    is_alive = (is_claimable() | (F.col("state") == TO_PROCESS)) & is_in_time & F.col("has_secret")
+    entries = F.map_entries(outgoing_headers("headers", "CAST(NULL AS string)"))
+    headers = F.transform(entries, lambda entry: F.struct(F.lower(entry["key"]), entry["value"]))
+    call = ["full_url", "sent_headers"]
+    calls = with_usable_token(queue, tokens).select(
         "id",
         "token_id",
         "execute_at",
+        (~is_alive).alias("hopeless"),
         F.isnull("execute_at").alias("unplaced"),
         is_claimable().alias("claimable"),
         full_url("url", "params").alias("full_url"),
-    ).where("full_url IS NOT NULL")
-    kept = first_per_key(calls, ["full_url"], ["claimable", "unplaced", "execute_at", "id"], copies=F.count("*"))
+        F.to_json(F.sort_array(headers)).alias("sent_headers"),
+    )
+    calls = checkpoint(calls).dropna(subset=call)
+    kept = first_per_key(calls, call, ["hopeless", "claimable", "unplaced", "execute_at", "id"], copies=F.count("*"))
     return (
-        lookup(calls.where("claimable"), kept.where("copies > 1").selectExpr("full_url", "id AS kept_id"), ["full_url"])
+        lookup(calls.where("claimable"), kept.where("copies > 1").selectExpr(*call, "id AS kept_id"), call)
         .where("id != kept_id")
         .select("id", "token_id", "full_url", "kept_id")
     )

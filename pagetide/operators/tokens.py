@@ -21,6 +21,25 @@ def enabled_tokens(tokens: DataFrame) -> DataFrame:
     return tokens.where("is_enable").selectExpr("id AS token_id")
 
 
+def usable_tokens(tokens: DataFrame) -> DataFrame:
+    """The tokens, enabled or not, that have a secret to call with."""
+    return tokens.where("value IS NOT NULL")
+
+
+def with_holds(rows: DataFrame, holds: DataFrame | None) -> DataFrame:
+    """Add ``blocked_until``: before when each row's token must not call again, or null if nothing is known."""
+    if holds is None:
+        return rows.selectExpr("*", "CAST(NULL AS timestamp) AS blocked_until")
+    return lookup(rows, holds, ["token_id"])
+
+
+def latest_holds(holds: DataFrame | None, calls: DataFrame) -> DataFrame:
+    """Per token, the latest ``blocked_until`` among the known ``holds`` and some further ``calls``."""
+    reported = calls.select("token_id", "blocked_until")
+    both = reported if holds is None else reported.unionByName(holds)
+    return both.groupBy("token_id").agg(F.max("blocked_until").alias("blocked_until"))
+
+
 def attach_credentials(rows: DataFrame, tokens: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``secret`` of each row's token, enabled or not. By default rows of unknown tokens drop out."""
     return rows.join(tokens.selectExpr("id AS token_id", "value AS secret"), "token_id", how)

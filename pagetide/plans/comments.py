@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,33 +11,45 @@ from pyspark.sql import functions as F
 
 from pagetide.operators import comments
 from pagetide.operators.pages import ok_attempts
+from pagetide.schemas import LOG
+from pagetide.session import in_parallel
 from pagetide.sources.store import Store
 from pagetide.sources.tables import Tables
 
 CURRENT_COMMENTS = "current_comments"
 COMMENT_VERSIONS = "comment_versions"
 
+_MERGED_FILES = "merged_log_files"
+
 
 def upsert_comments(spark: SparkSession, source: str, output: str | None = None, *, increments: int = 2) -> DataFrame:
-    """Keep ``current_comments`` up to date with the log: one row per comment, as it was last seen.
+    """Keep ``current_comments`` up to date with the log, and return one row per comment, as it was last seen.
 
     Only days whose successful calls changed since the last run are read, so late rows are picked up and a
-    rerun does nothing. They are merged in ``increments`` commits: more of them lose less work to a stop,
-    but each rewrites the table.
+    rerun does nothing. They are merged in ``increments`` commits, each of which appends a new revision of just
+    the comments that it changes. If the log has been rewritten, say to mask secrets, the table is built anew.
     """
     store = Store(spark, source, output)
-    log = store.tables.log
-    merged_days = store.tables.version.notes.get("merged_days", {})
-    due = sorted(_day_checksums(log).items() - merged_days.items())
-    for days in batched(due, math.ceil(len(due) / increments) or 1):
-        with store.step("merge-comments") as step:
-            stored = step.tables.get(CURRENT_COMMENTS)
-            step.replace(CURRENT_COMMENTS, comments.merge_comments(stored, _on_days(log, [day for day, _ in days])))
-            step.notes.setdefault("merged_days", {}).update(days)
-    if store.tables.get(CURRENT_COMMENTS) is None:
+    files, noted = store.tables.files(LOG), store.tables.noted_files(_MERGED_FILES)
+    is_rebuild = not noted <= files
+    merged_days = {} if is_rebuild else store.tables.version.notes.get("merged_days", {})
+    due = sorted(_day_checksums(store.tables.log).items() - merged_days.items())
+    is_current = files == noted and store.tables.has(CURRENT_COMMENTS)
+    for days in list(batched(due, math.ceil(len(due) / increments) or 1)) or ([] if is_current else [()]):
         with store.step("merge-comments") as step:
-            step.replace(CURRENT_COMMENTS, comments.merge_comments(None, log))
-    return store.tables.read(CURRENT_COMMENTS).select(
+            if is_rebuild:
+                step.forget(CURRENT_COMMENTS, _MERGED_FILES)
+                is_rebuild, noted = False, set()
+            log = step.tables.log_on([day for day, _ in days]) if days else step.tables.log.limit(0)
+            changed = comments.changed_comments(step.tables_so_far().get(CURRENT_COMMENTS), log)
+            in_parallel(
+                spark,
+                partial(step.revise, CURRENT_COMMENTS, changed),
+                partial(step.note_files, _MERGED_FILES, files - noted),
+            )
+            step.notes["merged_days"] = merged_days = merged_days | dict(days)
+            noted = files
+    return store.tables.latest(CURRENT_COMMENTS, comments.COMMENT_KEY).select(
         *comments.COMMENT_KEY, "user_id", "created_at", "updated_at", "body", "first_seen", "last_seen"
     )
 
@@ -47,12 +60,6 @@ def _day_checksums(log: DataFrame) -> dict[str, int]:
     return dict(days.agg(F.expr("bit_xor(xxhash64(id, end_timestamp))")).collect())
 
 
-def _on_days(log: DataFrame, days: list[str]) -> DataFrame:
-    """The calls of some sorted days. The range lets the scan skip the files of other days."""
-    in_range = f"begin_timestamp >= timestamp'{days[0]}' AND begin_timestamp < timestamp'{days[-1]}' + INTERVAL 1 DAY"
-    return log.where(in_range).where(F.expr("CAST(to_date(begin_timestamp) AS string)").isin(days))
-
-
 def comment_versions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the edit history of comments: each text with the period in which fetches showed it."""
     with Store(spark, source, output).step("comment-versions") as step:

@@ -1,36 +1,42 @@
 """Jobs that follow requests to their end, through all retries and next pages.
 
-A crawl goes in waves. Each commits its calls to the log, and then settles them into the history, the parents
-and a shorter list of open requests. A job that finds an unfinished crawl in its state folder goes on from
-there, so no logged call is made again. A request keeps its id from page to page.
+A crawl goes in waves. A wave makes the calls that the one before led to, and starts up to an hour's quota of further
+requests per token. It only appends to the log, so its cost is that of its own calls. History and parents are
+written once, at the end. A job that finds an unfinished crawl in its state folder goes on from there, so no
+finished call is made again. A request keeps its id from page to page.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.records import BODY, CREATED_AT, USER_ID
-from pagetide.functions.times import from_micros, instant, plus_ms, to_micros
+from pagetide.functions.times import instant
+from pagetide.functions.urls import parent_url, request_url
 from pagetide.operators import planning, settlement
 from pagetide.operators.comments import COMMENT_KEY, sightings
-from pagetide.operators.exchange import fetch_pages
+from pagetide.operators.exchange import as_calls, end_of_first_hold, follow_ups, in_slots, next_calls
 from pagetide.operators.keyed import last_per_key, upsert
-from pagetide.operators.parents import mark_done, pending_parents
-from pagetide.operators.queue import merge_requests
-from pagetide.operators.settlement import COMPLETE, DEAD_LETTER, ENDINGS, has_fate
+from pagetide.operators.ordered import accumulate, row_number
+from pagetide.operators.parents import pending_parents
+from pagetide.operators.settlement import COMPLETE, DEAD_LETTER
 from pagetide.operators.tokens import enabled_tokens, rank_tokens
-from pagetide.plans.fetching import LAST_CALL_ENDED, log_calls, transport_or_replies
-from pagetide.schemas import HISTORY, LOG, PARENTS, QUEUE, TOKENS, columns_of
-from pagetide.session import in_parallel
+from pagetide.plans.calls import DEFERRED_CALLS, TOKEN_HOLDS, after_last_call, open_calls, opened_calls, send_calls
+from pagetide.plans.fetching import transport_or_replies
+from pagetide.plans.settlement import write_parents
+from pagetide.schemas import HISTORY, LOG, QUEUE, columns_of
+from pagetide.session import Sized, in_parallel
 from pagetide.settings import DEFAULTS, SNAPSHOT_TIME, Settings
 from pagetide.sources.store import Step, Store
+from pagetide.sources.tables import Tables
 from pagetide.sources.transport import Transport
 
 COMMENTS = "comments"
-INGEST_REQUESTS = "ingest_requests"
 DRAIN_REPORT = "drain_report"
 
 
@@ -49,15 +55,17 @@ def ingest_comments(
     parents become done once they are complete or given up. The stored queue is neither used nor changed.
     """
     store = Store(spark, source, output)
-    if not store.tables.has(INGEST_REQUESTS):
+    crawl = PageCrawl(store, "ingest", settings, transport_or_replies(transport, store.tables))
+    if not crawl.has_begun:
         with store.step("ingest-plan") as step:
-            step.replace(INGEST_REQUESTS, _first_requests(step, now, settings))
-    crawl = Crawl(store, "ingest", INGEST_REQUESTS, transport_or_replies(transport, store.tables), settings)
-    seen = sightings(crawl.run(now), USER_ID, CREATED_AT, BODY, carried=["page"]).drop("begin_timestamp", "log_id")
+            crawl.begin(step, _first_requests(step, now, settings))
+    calls = crawl.run(now)
+    # Sightings find their parent by the usual suffix.
+    listed = calls.withColumn("url", parent_url("url", settings.url_suffix)).withColumn("url", request_url("url"))
+    seen = sightings(listed, USER_ID, CREATED_AT, BODY, carried=["page"]).drop("begin_timestamp", "log_id")
     loaded = last_per_key(seen, COMMENT_KEY, ["page", "record_index"]).drop("record_index")
     with store.step("ingest-finish") as step:
-        step.forget(INGEST_REQUESTS, crawl.calls)
-        return step.replace(COMMENTS, upsert(step.tables.get(COMMENTS), loaded, COMMENT_KEY))
+        return crawl.settle(step, COMMENTS, upsert(step.tables.get(COMMENTS), loaded, COMMENT_KEY))
 
 
 def _first_requests(step: Step, now: datetime, settings: Settings) -> DataFrame:
@@ -69,11 +77,8 @@ def _first_requests(step: Step, now: datetime, settings: Settings) -> DataFrame:
         lambda: step.last_id(QUEUE, now),
     )
     step.use_ids(QUEUE, last_id + backlog.size)
-    slot = plus_ms(instant(now), F.col("pass_no") * settings.spacing_ms)
-    plan = planning.deal_in_turn(backlog.rows, "backlog_rank", tokens).withColumn("execute_at", slot)
-    return planning.seed_requests(
-        plan, last_id, now, Settings(per_page=settings.per_page)
-    ).selectExpr(*columns_of(QUEUE))
+    plan = planning.deal_in_turn(backlog.rows, "backlog_rank", tokens).withColumn("execute_at", instant(now))
+    return planning.seed_requests(plan, last_id, now, settings).selectExpr(*columns_of(QUEUE), "pass_no AS turn")
 
 
 def drain_queue(
@@ -90,9 +95,12 @@ def drain_queue(
     States, slots and disabled tokens hold nothing back. Returns what each request cost and how it ended.
     """
     store = Store(spark, source, output)
-    crawl = Crawl(store, "drain", QUEUE, transport_or_replies(transport, store.tables), settings)
-    calls = crawl.run(now)
-    report = calls.groupBy("request_id").agg(
+    crawl = PageCrawl(store, "drain", settings, transport_or_replies(transport, store.tables))
+    if not crawl.has_begun:
+        with store.step("drain-plan") as step:
+            crawl.begin(step, in_slot_order(step.tables.queue))
+    report = crawl.run(now).groupBy("request_id")
+    report = report.agg(
         F.expr("count(*) AS calls"),
         F.expr("count(record_count) AS pages"),
         F.expr("coalesce(sum(record_count), 0) AS records"),
@@ -100,77 +108,117 @@ def drain_queue(
         F.expr(f"IF(bool_or(record_count < per_page), '{COMPLETE}', '{DEAD_LETTER}') AS result"),
     )
     with store.step("drain-finish") as step:
-        step.forget(crawl.calls)
-        return step.replace(DRAIN_REPORT, report)
+        step.replace(QUEUE, settlement.remove_settled(step.tables.queue, step.tables.read(crawl.requests)))
+        return crawl.settle(step, DRAIN_REPORT, report)
 
 
-class Crawl:
-    """A crawl in a state folder.
+def in_slot_order(requests: DataFrame) -> DataFrame:
+    """Number each token's queued requests in the column ``turn``."""
+    return accumulate(requests, ["token_id"], ["execute_at", "id"], turn=row_number())
 
-    Args:
-        name: Prefix of its steps and working tables.
-        requests: The table, in the queue's columns, that holds its open requests.
+
+class Crawl(ABC):
+    """The waves of a crawl in a state folder. Subclasses say what a call is, and what follows from one.
 
     Attributes:
-        calls: The working table that lists the crawl's share of the log. Forgetting it closes the crawl.
+        requests: The working table of the requests that the crawl starts from.
+        calls: The working table that lists the crawl's share of the log.
     """
 
-    def __init__(self, store: Store, name: str, requests: str, transport: Transport, settings: Settings):
-        self._store, self._name, self._requests = store, name, requests
-        self._transport, self._settings = transport, settings
-        self._wave = f"{name}_wave"
-        self.calls = f"{name}_calls"
+    def __init__(self, store: Store, name: str, settings: Settings):
+        self._store, self._name, self._settings = store, name, settings
+        self.requests, self.calls, self._deferred = f"{name}_requests", f"{name}_calls", f"{name}_deferred"
+
+    @property
+    def has_begun(self) -> bool:
+        """Whether the state folder holds an unfinished crawl of this name."""
+        return self._store.tables.has(self.requests)
+
+    def begin(self, step: Step, requests: DataFrame) -> None:
+        """Store the requests, which are numbered from 1 within each token in the column ``turn``."""
+        in_waves = requests.withColumn("wave", F.expr(f"(turn - 1) DIV {self._settings.hourly_quota}")).drop("turn")
+        stored = step.replace(self.requests, in_waves.sortWithinPartitions("wave"))
+        step.notes[self.requests] = {"last_wave": stored.selectExpr("coalesce(max(wave), 0)").first()[0], "carried": 0}
 
     def run(self, now: datetime) -> DataFrame:
-        """Run waves until no request is open, and return all calls of the crawl."""
+        """Run waves until no call is left to make, and return all calls of the crawl as they were logged."""
         store = self._store
-        while not store.tables.has(self.calls) or not store.tables.read(self._requests).isEmpty():
-            if not store.tables.has(self._wave):
-                with store.step(f"{self._name}-fetch") as step:
-                    self._fetch(step, _after_last_call(step, now))
-            with store.step(f"{self._name}-settle") as step:
-                self._settle(step, _after_last_call(step, now))
+        while wanted := self._wanted_calls(store.tables):
+            now = after_last_call(store.tables, now)
+            with store.step(f"{self._name}-open") as step:
+                turns = accumulate(wanted.rows, ["token_id"], ["request_id"], wanted.size, turn=row_number())
+                open_calls(step, in_slots(turns, now, self._settings), now)
+            with store.step(f"{self._name}-call") as step:
+                made = self._make_calls(step, now)
+                self._note_wave(step, made)
+            if not made.size and (deferred := store.tables.get(self._deferred)) is not None:
+                now = end_of_first_hold(deferred, store.tables.get(TOKEN_HOLDS), now)
         return store.tables.read(self.calls)
 
-    def _fetch(self, step: Step, now: datetime) -> None:
-        requests = step.tables.read(self._requests)
-        tokens = step.tables.tokens if step.tables.has(TOKENS) else None
-        calls = fetch_pages(requests, tokens, self._transport, now, self._settings, follow=True)
-        if log_calls(step, self._wave, calls, now) == 0 and not requests.isEmpty():
-            raise RuntimeError("the transport made no call, so the crawl would never end")
+    def _wanted_calls(self, tables: Tables) -> Sized | None:
+        """The calls of the next wave, with about their number, unless the crawl is over."""
+        wave, progress = len(tables.paths(self.calls)), tables.version.notes[self.requests]
+        wanted, size = [], progress["carried"]
+        if size:
+            wanted.append(self._follow_ups(as_calls(tables.last_appended(self.calls))))
+        if tables.has(self._deferred):
+            wanted.append(opened_calls(tables, self._deferred).drop("log_id"))
+        if wave <= progress["last_wave"]:
+            starting = tables.read(self.requests).where(f"wave = {wave}").drop("wave")
+            wanted.append(self._first_calls(starting))
+            size += starting.count()
+        return Sized(reduce(DataFrame.unionByName, wanted), size) if wanted else None
+
+    def _note_wave(self, step: Step, made: Sized) -> None:
         step.share(LOG, into=self.calls)
-
-    def _settle(self, step: Step, now: datetime) -> None:
-        requests, calls = step.tables.read(self._requests), step.tables.read(self._wave)
-        attempts = _as_settled(requests, calls, self._settings)
-        last = last_per_key(attempts.drop("outcome", "error"), ["id"], ["page", "retry_count"])
-        still_open = settlement.remove_settled(requests, calls.selectExpr("request_id AS id"))
-        for added in (settlement.requeue_failures(last), settlement.next_page_requests(last, now)):
-            still_open = merge_requests(still_open, added)
-
-        changed = {self._requests: still_open}
-        if step.tables.has(PARENTS):
-            changed[PARENTS] = mark_done(step.tables.parents, attempts.where(has_fate(*ENDINGS)))
-        step.write(replace=changed, append={HISTORY: settlement.history_rows(attempts, F.col("end_timestamp"))})
-        step.forget(self._wave)
-
-
-def _after_last_call(step: Step, now: datetime) -> datetime:
-    return from_micros(max(to_micros(now), step.notes.get(LAST_CALL_ENDED, 0)))
-
-
-def _as_settled(requests: DataFrame, calls: DataFrame, settings: Settings) -> DataFrame:
-    """Each call as a settled request: the queue row as it stood for that call, with the call's fate."""
-    attempts = settlement.grade(calls).selectExpr(
-        "request_id AS id",
-        "attempt - 1 AS retry_count",
-        "req_params AS params",
-        "end_timestamp",
-        "page",
-        "per_page",
-        "record_count",
-        "outcome",
-        "error",
-    )
-    joined = attempts.join(requests.drop("retry_count", "params"), "id")
-    return joined.withColumn("fate", settlement.fate("retry_count + 1", settings))
+        step.forget(self._deferred)
+        if deferred := step.notes["counts"]["deferred"]:
+            step.share(DEFERRED_CALLS, into=self._deferred)
+        step.notes[self.requests]["carried"] = deferred + self._follow_ups(as_calls(made.rows)).count()
+
+    @abstractmethod
+    def _first_calls(self, requests: DataFrame) -> DataFrame:
+        """The calls that some of the stored requests start with."""
+
+    @abstractmethod
+    def _make_calls(self, step: Step, now: datetime) -> Sized:
+        """Make and log the opened calls."""
+
+    @abstractmethod
+    def _follow_ups(self, made: DataFrame) -> DataFrame:
+        """The calls that those ``made`` lead to."""
+
+
+class PageCrawl(Crawl):
+    """A crawl through a transport that retries failures and follows full pages."""
+
+    def __init__(self, store: Store, name: str, settings: Settings, transport: Transport):
+        super().__init__(store, name, settings)
+        self._transport = transport
+
+    def settle(self, step: Step, table: str, report: DataFrame) -> DataFrame:
+        """Close the crawl: write its history, its finished parents and a report, which is returned as stored."""
+        attempts = settlement.grade(step.tables.read(self.calls)).selectExpr(
+            "request_id AS id",
+            "attempt - 1 AS retry_count",
+            "req_params AS params",
+            *("end_timestamp", "per_page", "record_count", "outcome", "error"),
+        )
+        settled = attempts.join(step.tables.read(self.requests).drop("retry_count", "params"), "id")
+        settled = settled.withColumn("fate", settlement.fate("retry_count + 1", self._settings))
+        step.forget(self.requests, self.calls)
+        return in_parallel(
+            step.tables.spark,
+            partial(step.replace, table, report),
+            partial(step.append, HISTORY, settlement.history_rows(settled, F.col("end_timestamp"))),
+            partial(write_parents, step, settled),
+        )[0]
+
+    def _first_calls(self, requests: DataFrame) -> DataFrame:
+        return next_calls(requests)
+
+    def _make_calls(self, step: Step, now: datetime) -> Sized:
+        return send_calls(step, self._transport, now, self._settings)
+
+    def _follow_ups(self, made: DataFrame) -> DataFrame:
+        return follow_ups(made, self._settings)

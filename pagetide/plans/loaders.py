@@ -1,7 +1,9 @@
-"""Jobs that run a :class:`~pagetide.operators.loader.Loader` over the queue, and two loaders to start from.
+"""Jobs that run a caller's own Python over the queue, and loaders to start from.
 
-Each request reaches the loader with its page and page size, and beside the recorded reply to its next call,
-so a loader can be tried on real traffic without calling the API.
+A :class:`~pagetide.operators.loader.Loader` turns each request into rows. The request reaches it with its page and
+page size, and beside the recorded reply to its next call if the source has recorded replies, so a loader can be
+tried on real traffic without calling the API. A :class:`~pagetide.operators.context_loader.ContextLoader` makes
+logged calls with the request's credential.
 """
 
 from __future__ import annotations
@@ -9,17 +11,25 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.functions.params import paging
+from pagetide.functions.params import is_object, paging
+from pagetide.operators import context_loader
+from pagetide.operators.context_loader import Answer, Context, ContextLoader
+from pagetide.operators.exchange import BAD_BODY, with_usable_token
 from pagetide.operators.loader import Loader, Row, run_loader
-from pagetide.schemas import MAX_ERROR_CHARS, UNPROCESSED
-from pagetide.session import ship_with_tasks
+from pagetide.plans.calls import TOKEN_HOLDS, finish_calls, opened_calls
+from pagetide.plans.crawling import Crawl, in_slot_order
+from pagetide.schemas import MAX_ERROR_CHARS, REPLIES, UNPROCESSED
+from pagetide.session import Sized, checkpoint, ship_with_tasks
+from pagetide.settings import DEFAULTS, SNAPSHOT_TIME, Settings
+from pagetide.sources.pacing import Pacer
 from pagetide.sources.recorded import with_replies
-from pagetide.sources.store import Store
+from pagetide.sources.store import Step, Store
 from pagetide.sources.tables import Tables
 
 ship_with_tasks(__name__)
@@ -145,4 +155,81 @@ def capture_load_errors(
 
 def _requests_with_replies(tables: Tables) -> DataFrame:
     calls = tables.queue.select("*", paging("params"), F.expr("retry_count + 1 AS attempt"))
-    return with_replies(calls, tables.replies)
+    return with_replies(calls, tables.replies) if tables.has(REPLIES) else calls
+
+
+def replay_loader(replies: DataFrame) -> ContextLoader:
+    """A loader that answers from recorded replies and follows full pages. Its cursor numbers the page's call."""
+
+    def enrich(calls: DataFrame) -> DataFrame:
+        asked = calls.withColumns({"calls_so_far": F.col("attempt"), "attempt": F.col("cursor").cast("int")})
+        return with_replies(asked, replies).withColumn("attempt", F.col("calls_so_far"))
+
+    return ContextLoader(first=_resumed_context, load=_recorded_answer, after=_follow_full_page, enrich=enrich)
+
+
+def _resumed_context(request: Row) -> Context:
+    return replace(Context.of(request), cursor=request["retry_count"] + 1)
+
+
+def _recorded_answer(context: Context) -> Answer:
+    if context.row["error"]:
+        raise ConnectionError(context.row["error"])
+    return Answer(context.row["resp_status"], context.row["resp_text"], _parsed(context.row["resp_headers"], dict))
+
+
+def _follow_full_page(context: Context, answer: Answer) -> Answer:
+    records = _parsed(answer.text, list) if 1 <= answer.status < 400 else []
+    if records is None:
+        raise ValueError(BAD_BODY)
+    if len(records) < context.row["per_page"]:
+        return answer
+    return answer._replace(next=replace(context, params={**context.params, "page": context.row["page"] + 1}, cursor=1))
+
+
+def crawl_with_loader(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    now: datetime = SNAPSHOT_TIME,
+    settings: Settings = DEFAULTS,
+    loader: ContextLoader | None = None,
+    pacer: Pacer | None = None,
+    name: str = "loader",
+) -> DataFrame:
+    """Crawl with your own loader: from each queued request, along the contexts it returns, until it returns none.
+
+    Requests in any state take part if their params and headers are JSON objects and their token has a secret.
+    Every call gets an open log row before it starts, which is finished whatever the hooks raise. Nothing is retried,
+    and the queue is left as it is. Returns the calls.
+
+    Without a ``loader`` the recorded replies are followed page by page. Pass a ``pacer`` if the loader calls a real
+    API. A state folder holds one crawl per ``name``; running it again only makes the calls that are not finished.
+    """
+    store = Store(spark, source, output)
+    crawl = _LoaderCrawl(store, name, settings, loader or replay_loader(store.tables.replies), pacer)
+    if not crawl.has_begun:
+        with store.step(f"{name}-plan") as step:
+            readable = step.tables.queue.where(is_object("params") & is_object("headers"))
+            requests = with_usable_token(readable, step.tables.tokens).where("has_secret").drop("has_secret")
+            crawl.begin(step, in_slot_order(requests))
+    outcome = ("resp_status", "resp_text", "error", "credential_sha256")
+    return crawl.run(now).select("request_id", "page", "token_id", "url", *outcome)
+
+
+class _LoaderCrawl(Crawl):
+    def __init__(self, store: Store, name: str, settings: Settings, loader: ContextLoader, pacer: Pacer | None):
+        super().__init__(store, name, settings)
+        self._loader, self._pacer = loader, pacer
+
+    def _first_calls(self, requests: DataFrame) -> DataFrame:
+        return checkpoint(context_loader.first_calls(requests, self._loader))
+
+    def _make_calls(self, step: Step, now: datetime) -> Sized:
+        calls, tokens, holds = opened_calls(step.tables), step.tables.tokens, step.tables.get(TOKEN_HOLDS)
+        answered = context_loader.load_calls(calls, tokens, holds, self._loader, self._pacer, now, self._settings)
+        return finish_calls(step, answered, context_loader.LOADER_COLUMNS)
+
+    def _follow_ups(self, made: DataFrame) -> DataFrame:
+        return context_loader.following_calls(made)

@@ -13,15 +13,15 @@ from pagetide.functions.headers import outgoing_headers
 from pagetide.functions.urls import full_url
 from pagetide.operators.keyed import present_in
 from pagetide.operators.queue import back_off, claim, is_due, is_expired, latest_batch
+from pagetide.operators.settlement import BACK_OFF, unapplied
 from pagetide.operators.tokens import attach_credentials
+from pagetide.plans.settlement import RECEIPTS
 from pagetide.schemas import QUEUE
 from pagetide.session import in_parallel
 from pagetide.settings import DEFAULTS, SNAPSHOT_TIME, Settings
 from pagetide.sources.store import Step, Store
 from pagetide.sources.tables import Tables
 
-THROTTLED_CALLS = "throttled_calls"
-
 _HAS_CREDENTIAL = "secret IS NOT NULL AS has_credential"
 
 
@@ -80,17 +80,18 @@ def shift_throttled(
 ) -> DataFrame:
     """Delay all requests of a token by ``settings.backoff_ms`` for each of its throttled fetch results.
 
-    A call counts once, however often it is reported and this job is run. Stores and returns the whole queue.
+    A call counts once, however often it is reported and whichever job backs off for it first. Stores and returns
+    the whole queue.
     """
     with Store(spark, source, output).step("back-off") as step:
         queue = step.tables.queue
         calls = step.tables.results.where(responses.is_throttled()).select("log_id", "request_id").distinct()
-        if (counted := step.tables.get(THROTTLED_CALLS)) is not None:
-            calls = calls.join(counted, "log_id", "left_anti")
+        calls = unapplied(calls, step.tables.get(RECEIPTS), BACK_OFF)
         throttled = calls.join(queue.selectExpr("id AS request_id", "token_id"), "request_id")
+        receipts = throttled.select("log_id", "request_id", F.lit("taken").alias("handling"))
         stored = step.write(
             replace={QUEUE: back_off(queue, throttled, settings)},
-            append={THROTTLED_CALLS: calls.select("log_id")},
+            append={RECEIPTS: receipts.withColumn("effects", F.lit([BACK_OFF]))},
             keep=["throttles"],
         )
     return stored[QUEUE].select("id", "token_id", "throttles", "execute_at")

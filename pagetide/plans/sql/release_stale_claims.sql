@@ -4,4 +4,4 @@ FROM (SELECT *, greatest(now, max(execute_at) OVER (PARTITION BY token_id))
     AS tail FROM object_queue JOIN clock ON true)
 WHERE (state = 'to_process' OR state = 'unprocessed' AND uuid IS NOT NULL)
     AND updated_at < now - INTERVAL 30 SECOND
-    AND id NOT IN (SELECT request_id FROM fetch_results)
+    AND NOT EXISTS (SELECT 1 FROM fetch_results WHERE request_id = id AND end_timestamp >= updated_at)

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from pagetide.operators import parents, repair
 from pagetide.operators.keyed import update
 from pagetide.operators.queue import as_waiting, behind_tails, enqueue
+from pagetide.operators.settlement import SETTLEMENT, unapplied
 from pagetide.operators.tokens import trailing_refusals
+from pagetide.plans.intake import MERGED_ARRIVALS, REJECTED_ARRIVALS
+from pagetide.plans.settlement import RECEIPTS
 from pagetide.schemas import ARRIVALS, PARENTS, QUEUE, RESULTS, TO_DO, TOKENS
 from pagetide.session import Sized, checkpoint
 from pagetide.settings import DEFAULTS, SNAPSHOT_TIME, Settings
 from pagetide.sources.store import Step, Store
 from pagetide.sources.tables import TOKEN_FLAGS, Tables
 
-REJECTED_ARRIVALS = "rejected_arrivals"
-
 
 def repace_queue(
     spark: SparkSession,
@@ -75,8 +76,10 @@ def release_stale_claims(
     retry count. Stores the queue and returns the released requests.
     """
     with Store(spark, source, output).step("release-claims") as step:
-        queue = step.tables.queue
-        stale = repair.stale_claims(queue, step.tables.get(RESULTS), now, lease_ms)
+        queue, results = step.tables.queue, step.tables.get(RESULTS)
+        if results is not None:
+            results = unapplied(results.drop("resp_headers", "resp_text"), step.tables.get(RECEIPTS), SETTLEMENT)
+        stale = repair.stale_claims(queue, results, now, lease_ms)
         held = Sized.of(stale.selectExpr("id", "token_id", "uuid AS batch", "updated_at AS claimed_at"))
         released = behind_tails(held, queue, ["claimed_at", "id"], now, settings)
         step.replace(QUEUE, update(queue, as_waiting(released.select("id", "execute_at")), "id"))
@@ -84,14 +87,21 @@ def release_stale_claims(
     return released.select("id", "token_id", "batch", "claimed_at", "execute_at")
 
 
-def drop_duplicate_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def drop_duplicate_requests(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    now: datetime = SNAPSHOT_TIME,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Remove the waiting requests that repeat another one's call, as repeated parent rows produce them.
 
     Stores the queue and returns the removed requests, each with the one that stays in its place.
     """
     with Store(spark, source, output).step("drop-duplicates") as step:
         queue = step.tables.queue
-        duplicates = checkpoint(repair.duplicate_requests(queue))
+        duplicates = checkpoint(repair.duplicate_requests(queue, step.tables.tokens, now, settings))
         step.replace(QUEUE, queue.join(duplicates.select("id"), "id", "left_anti"))
     return duplicates
 
@@ -156,9 +166,12 @@ def merge_issue_arrivals(spark: SparkSession, source: str, output: str | None =
     """
     with Store(spark, source, output).step("merge-arrivals") as step:
         arrivals = step.tables.read(ARRIVALS)
-        merged = parents.merge_arrivals(step.tables.parents, arrivals)
-        rejected = arrivals.withColumn("reason", parents.arrival_defect()).where("reason IS NOT NULL")
-        return step.write(replace={PARENTS: merged, REJECTED_ARRIVALS: rejected}, keep=["action"])[PARENTS]
+        merged = {
+            PARENTS: parents.merge_arrivals(step.tables.parents, arrivals),
+            MERGED_ARRIVALS: parents.latest_arrivals(arrivals),
+            REJECTED_ARRIVALS: parents.rejected_arrivals(arrivals),
+        }
+        return step.write(replace=merged, keep=["action"])[PARENTS]
 
 
 def disable_revoked_tokens(

@@ -1,4 +1,4 @@
-"""What runs inside a fetch task: HTTP calls, and the waiting that keeps each token within its limits.
+"""One HTTP call, as a fetch task makes it.
 
 This module travels with the tasks, so its functions use only constants from the rest of the library.
 """
@@ -6,28 +6,17 @@ This module travels with the tasks, so its functions use only constants from the
 from __future__ import annotations
 
 import json
-import time
 import urllib.error
 import urllib.request
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 from typing import Any, NamedTuple
 from urllib.parse import quote, urlsplit
 
-import pyarrow as pa
-
-from pagetide.functions.headers import AUTHORIZATION, QUOTA_REMAINING, QUOTA_RESET, SECRET_MASK
-from pagetide.functions.responses import THROTTLING_STATUSES
-from pagetide.functions.times import HOUR_MICROS
+from pagetide.functions.headers import AUTHORIZATION, SECRET_MASK
 from pagetide.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Answers are handed on after this many calls, so a task never holds more bodies than that.
-_CALLS_PER_CHUNK = 256
-
 
 class Response(NamedTuple):
     """What the server answered, whatever the status."""
@@ -40,15 +29,6 @@ class Response(NamedTuple):
 # A client makes one GET request from a url and headers. It raises if there is no answer at all.
 Client = Callable[[str, Mapping[str, str]], Response]
 
-# A clock waits until an instant, in epoch microseconds, and returns the time it then is.
-Clock = Callable[[int], int]
-
-
-def wall_clock(not_before: int) -> int:
-    """The real :data:`Clock`."""
-    time.sleep(max(0, not_before - time.time_ns() // 1000) / 1e6)
-    return max(not_before, time.time_ns() // 1000)
-
 
 class SameOriginRedirects(urllib.request.HTTPRedirectHandler):
     """Follows redirects, but takes the credential along only within one scheme and host."""
@@ -74,73 +54,17 @@ def http_get(url: str, headers: Mapping[str, str], timeout_seconds: float = 30)
         return Response(answer.status, dict(answer.headers), text)
 
 
-@dataclass(frozen=True)
-class PacedCaller:
-    """Works through the calls of one task: the tokens side by side, and each token's calls one at a time."""
-
-    client: Client
-    clock: Clock
-    schema: pa.Schema
-    threads: int
-    start_us: int
-    spacing_us: int
-    backoff_us: int
-    deadline_us: int | None
-
-    def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Make the calls, which come sorted by slot, and give them back with their answers."""
-        free_at: dict[int, int] = {}
-        with ThreadPoolExecutor(self.threads) as pool:
-            for batch in batches:
-                for offset in range(0, batch.num_rows, _CALLS_PER_CHUNK):
-                    lanes = defaultdict(list)
-                    for call in batch.slice(offset, _CALLS_PER_CHUNK).to_pylist():
-                        lanes[call["token_id"]].append(call)
-                    answered = pool.map(lambda calls: self._run_lane(calls, free_at), lanes.values())
-                    yield pa.RecordBatch.from_pylist([row for lane in answered for row in lane], self.schema)
-
-    def _run_lane(self, calls: list[dict[str, Any]], free_at: dict[int, int]) -> list[dict[str, Any]]:
-        answered = []
-        for call in calls:
-            token = call["token_id"]
-            not_before = max(free_at.get(token, self.start_us), call["slot_us"] or 0)
-            if self.deadline_us is not None and not_before > self.deadline_us:
-                break
-            begin = self.clock(not_before)
-            response, error = self._attempt(call["full_url"], dict(call["wire_headers"]))
-            end = self.clock(begin)
-            free_at[token] = max(begin + self.spacing_us, self._blocked_until(response, end))
-            answer = {
-                "begin_timestamp": begin,
-                "end_timestamp": end,
-                "resp_status": response.status,
-                "resp_headers": json.dumps(response.headers),
-                "resp_text": response.text,
-                "error": error,
-            }
-            answered.append(call | answer)
-        return answered
-
-    def _attempt(self, url: str, headers: dict[str, str]) -> tuple[Response, str | None]:
-        """Make one call. Whatever echoes the call's own secret is masked before it can be logged."""
-        secret = headers.get(AUTHORIZATION, "").partition(" ")[2]
-
-        def masked(text: str | None) -> str | None:
-            return text.replace(secret, SECRET_MASK) if text and secret else text
-
-        try:
-            status, answer_headers, text = self.client(url, headers)
-            return Response(status, {k: masked(str(v)) for k, v in answer_headers.items()}, masked(text)), None
-        except Exception as failure:
-            return Response(0, {}, None), masked(f"{type(failure).__name__}: {failure}")
-
-    def _blocked_until(self, response: Response, end: int) -> int:
-        """When the token may call again: after its back-off if throttled, after the reset if used up."""
-        until = end + self.backoff_us if response.status in THROTTLING_STATUSES else end
-        headers = {name.lower(): value for name, value in response.headers.items()}
-        try:
-            if int(headers[QUOTA_REMAINING.lower()]) > 0:
-                return until
-            return max(until, min(int(headers[QUOTA_RESET.lower()]) * 1_000_000, end + HOUR_MICROS))
-        except (KeyError, ValueError):
-            return until
+def attempt(client: Client, call: Mapping[str, Any]) -> dict[str, Any]:
+    """Make one call. Whatever echoes the call's own secret is masked before it can be logged."""
+    headers = dict(call["wire_headers"])
+    secret = headers.get(AUTHORIZATION, "").partition(" ")[2]
+
+    def masked(text: str | None) -> str | None:
+        return text.replace(secret, SECRET_MASK) if text and secret else text
+
+    try:
+        status, answer_headers, text = client(call["full_url"], headers)
+        answer_headers = json.dumps({name: masked(str(value)) for name, value in answer_headers.items()})
+        return {"resp_status": status, "resp_headers": answer_headers, "resp_text": masked(text)}
+    except Exception as failure:
+        return {"resp_status": 0, "resp_headers": None, "error": masked(f"{type(failure).__name__}: {failure}")}

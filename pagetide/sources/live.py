@@ -2,62 +2,25 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pagetide.functions.times import HOUR_MICROS, to_micros
 from pagetide.settings import Settings
-from pagetide.sources.http_calls import Client, Clock, PacedCaller, http_get, wall_clock
-from pagetide.sources.transport import ANSWER_SCHEMA, CALL_COLUMNS, WIRE_COLUMNS, Transport
+from pagetide.sources.http_calls import Client, attempt, http_get
+from pagetide.sources.pacing import Pacer
+from pagetide.sources.transport import ANSWER_SCHEMA, CALL_COLUMNS, Transport
 
 
 @dataclass(frozen=True)
-class LiveTransport(Transport):
-    """Keeps each token's spacing, backs off when it is throttled, and waits when its quota is used up.
-
-    A token's calls are serial by the API's own rule, so one task makes them all, and the cluster is used by
-    running many tokens at once. Calls stream through a task, and it never holds a token's calls in memory.
-    A task that is run again repeats its calls, but only one run of it is ever stored.
-
-    Attributes:
-        client: Makes one call.
-        clock: Waits and tells the time.
-        tasks: How many tasks share the tokens; by default one per core of the cluster.
-        threads: How many tokens a task serves at the same time.
-        patience_ms: Calls that could not begin within this time of ``now`` are left for a later batch.
-    """
+class LiveTransport(Pacer, Transport):
+    """Makes each call with ``client``, at the pace and with the options of a :class:`~.pacing.Pacer`."""
 
     client: Client = http_get
-    clock: Clock = wall_clock
-    tasks: int | None = None
-    threads: int = 32
-    patience_ms: int | None = None
 
     def send(self, calls: DataFrame, now: datetime, settings: Settings) -> DataFrame:
-        spark = calls.sparkSession
-        if spark.conf.get("spark.speculation", "false").lower() == "true":
-            raise ValueError("turn spark.speculation off: two copies of a task would call twice as fast as allowed")
-        schema = StructType([*calls.select(*CALL_COLUMNS).schema, *StructType.fromDDL(ANSWER_SCHEMA)]).toNullable()
-        spacing_us = max(settings.spacing_ms * 1000, math.ceil(HOUR_MICROS / settings.hourly_quota))
-        caller = PacedCaller(
-            self.client,
-            self.clock,
-            to_arrow_schema(schema),
-            self.threads,
-            # The previous batch may have called just before now.
-            start_us=to_micros(now) + spacing_us,
-            spacing_us=spacing_us,
-            backoff_us=settings.backoff_ms * 1000,
-            deadline_us=None if self.patience_ms is None else to_micros(now) + self.patience_ms * 1000,
-        )
-        return (
-            calls.selectExpr(*CALL_COLUMNS, *WIRE_COLUMNS, "unix_micros(execute_at) AS slot_us")
-            .repartition(self.tasks or spark.sparkContext.defaultParallelism, "token_id")
-            .sortWithinPartitions("slot_us", "request_id")
-            .mapInArrow(caller.answer, schema)
-        )
+        schema = StructType([*calls.select(*CALL_COLUMNS).schema, *StructType.fromDDL(ANSWER_SCHEMA)])
+        return self.run(calls, partial(attempt, self.client), schema, now, settings)

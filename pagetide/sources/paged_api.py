@@ -14,10 +14,11 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from pagetide.functions.params import FIRST_PAGE, MAX_PAGE, bare_cursor
 from pagetide.functions.times import from_micros, instant
 from pagetide.functions.urls import parent_url, request_url
-from pagetide.operators.exchange import fetch_pages
+from pagetide.operators.exchange import end_of_first_hold, fetch_pages, follow_ups, in_slots, next_calls
+from pagetide.operators.ordered import Spans
 from pagetide.operators.planning import deal_in_turn
-from pagetide.operators.tokens import enabled_tokens, rank_tokens
-from pagetide.session import checkpoint
+from pagetide.operators.tokens import enabled_tokens, latest_holds, rank_tokens, usable_tokens
+from pagetide.session import Sized, checkpoint
 from pagetide.settings import DEFAULTS, SNAPSHOT_TIME, Settings
 from pagetide.sources.transport import Transport
 
@@ -28,10 +29,12 @@ class PagedApi:
 
     Attributes:
         transport: Makes the calls.
-        settings: ``per_page`` is the page size to ask for.
+        settings: ``url_suffix`` and ``per_page`` say what to ask for.
         max_pages: Stop each parent after this many pages, even if there are more.
-        tokens: Credentials to spread the parents over. Without them the calls are anonymous.
+        tokens: Credentials to spread the parents over, of which one must be enabled and have a secret. Without
+            them the calls are anonymous.
         bodies: Whether to keep each page's text, or leave ``resp_text`` null.
+        anonymous_lanes: Anonymous calls are paced like those of this many tokens; by default one per core.
     """
 
     transport: Transport
@@ -39,6 +42,7 @@ class PagedApi:
     max_pages: int | None = None
     tokens: DataFrame | None = None
     bodies: bool = True
+    anonymous_lanes: int | None = None
 
     schema: ClassVar[StructType] = StructType(
         [
@@ -54,40 +58,44 @@ class PagedApi:
     def read(self, parents: DataFrame, now: datetime = SNAPSHOT_TIME) -> DataFrame:
         """Call every page of each distinct ``base_object_url`` once, up to its first short or failed one.
 
-        ``verdict`` is ``more``, ``last`` or ``failed``. The calls are made and checkpointed here, so using
-        the result never repeats one.
+        ``verdict`` is ``more``, ``last`` or ``failed``. The calls are made and checkpointed here, in waves of up
+        to an hour's quota per token, so using the result never repeats one.
         """
-        wanted = checkpoint(self._first_pages(parents, now))
-        waves = [self._call(wanted, now)]
-        while not (wanted := checkpoint(self._still_wanted(wanted, waves[-1]))).isEmpty():
-            last_end = waves[-1].agg(F.expr("unix_micros(max(end_timestamp))")).first()[0]
-            if last_end is None:
-                raise RuntimeError("the transport made no call, so the scan would never end")
-            waves.append(self._call(wanted, from_micros(last_end)))
+        wanted, holds, waves = Sized.of(self._first_calls(parents, now)), None, []
+        while True:
+            waves.append(made := self._call(wanted, holds, now))
+            if not (wanted := Sized.of(self._still_wanted(wanted.rows, made))).size:
+                break
+            if "blocked_until" in made.columns:
+                holds = checkpoint(latest_holds(holds, made))
+            last_end = made.selectExpr("unix_micros(max(end_timestamp))").first()[0]
+            now = end_of_first_hold(wanted.rows, holds, now) if last_end is None else from_micros(last_end)
 
         verdict = "CASE WHEN record_count >= per_page THEN 'more' WHEN record_count >= 0 THEN 'last' ELSE 'failed' END"
-        pages = reduce(DataFrame.union, waves).where(f"page <= {self.max_pages or MAX_PAGE}")
-        return pages.withColumns({"parent_url": parent_url("url"), "verdict": F.expr(verdict)}).to(self.schema)
+        added = {"parent_url": parent_url("url", self.settings.url_suffix), "verdict": F.expr(verdict)}
+        return reduce(DataFrame.union, waves).withColumns(added).to(self.schema)
 
-    def _first_pages(self, parents: DataFrame, now: datetime) -> DataFrame:
-        urls = parents.select(request_url("base_object_url").alias("url")).distinct()
+    def _first_calls(self, parents: DataFrame, now: datetime) -> DataFrame:
+        urls = parents.select(request_url("base_object_url", self.settings.url_suffix).alias("url")).distinct()
         urls = urls.selectExpr("url", "shiftrightunsigned(xxhash64(url), 2) + 1 AS id")
         if self.tokens is None:
-            urls = urls.selectExpr("*", "0L AS token_id")
+            lanes = self.anonymous_lanes or parents.sparkSession.sparkContext.defaultParallelism
+            urls = urls.withColumn("token_id", F.col("id") % lanes)
+        elif (tokens := rank_tokens(enabled_tokens(usable_tokens(self.tokens)))).size:
+            urls = deal_in_turn(urls, "id", tokens)
         else:
-            urls = deal_in_turn(urls, "id", rank_tokens(enabled_tokens(self.tokens)))
-        return urls.select("id", "token_id", "url", instant(now).alias("execute_at"), F.lit(FIRST_PAGE).alias("page"))
+            raise ValueError("none of the tokens is enabled and has a secret")
+        asked = {"params": bare_cursor(F.lit(FIRST_PAGE), self.settings.per_page), "headers": F.lit("{}")}
+        return next_calls(urls.withColumns({**asked, "retry_count": F.lit(0), "execute_at": instant(now)}))
 
-    def _call(self, wanted: DataFrame, now: datetime) -> DataFrame:
-        params = bare_cursor(F.col("page"), self.settings.per_page)
-        requests = wanted.withColumns({"params": params, "headers": F.lit("{}"), "retry_count": F.lit(0)}).drop("page")
-        once = replace(self.settings, max_failures=1)
-        calls = fetch_pages(requests, self.tokens, self.transport, now, once, follow=True)
-        calls = calls.withColumn("resp_text", F.when(F.lit(self.bodies), F.col("resp_text")))
-        return checkpoint(calls.drop("params", "headers", "resp_headers", "error"))
+    def _call(self, wanted: Sized, holds: DataFrame | None, now: datetime) -> DataFrame:
+        turns = Spans(wanted.rows, ["token_id"], ["url"], wanted.size).first(self.settings.hourly_quota, "turn")
+        calls = in_slots(turns, now, self.settings).withColumn("log_id", F.col("request_id"))
+        made = fetch_pages(calls, self.tokens, holds, self.transport, now, self.settings)
+        made = made.withColumn("resp_text", F.when(F.lit(self.bodies), F.col("resp_text")))
+        return checkpoint(made.drop("resp_headers", "error"))
 
-    def _still_wanted(self, wanted: DataFrame, calls: DataFrame) -> DataFrame:
-        """A full page adds a wish for the next one, and a call fulfils the wish for its own."""
-        full = calls.where(f"record_count >= per_page AND page < {self.max_pages or MAX_PAGE}")
-        followers = full.selectExpr("request_id AS id", "token_id", "url", "execute_at", "page + 1 AS page")
-        return wanted.unionByName(followers).join(calls.select("url", "page"), ["url", "page"], "left_anti")
+    def _still_wanted(self, wanted: DataFrame, made: DataFrame) -> DataFrame:
+        without_retries = replace(self.settings, max_failures=1)
+        next_pages = follow_ups(made, without_retries).where(f"page <= {self.max_pages or MAX_PAGE}")
+        return wanted.join(made.select("url"), "url", "left_anti").unionByName(next_pages)

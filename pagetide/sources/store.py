@@ -16,11 +16,12 @@ import copy
 import dataclasses
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,13 +31,13 @@ from pagetide.functions.headers import without_credential
 from pagetide.functions.times import to_micros
 from pagetide.session import in_parallel, new_run_folder
 from pagetide.sources.files import Folder
-from pagetide.sources.tables import Tables, Version, read_parts, step_file
+from pagetide.sources.tables import LOG_DATE, PROVISIONAL, Tables, Version, read_parts, step_file
 
 logger = logging.getLogger(__name__)
 
 # A layout names the subfolders of a written table and gives the SQL expression that fills each.
 Layout = Mapping[str, str]
-BY_DAY: Layout = {"log_date": "to_date(begin_timestamp)"}
+BY_DAY: Layout = {LOG_DATE: "to_date(begin_timestamp)"}
 
 _HEADER_COLUMNS = ("headers", "req_headers")
 
@@ -75,14 +76,18 @@ class Store:
         version.publish(self.folder)
         self.tables = Tables(self.spark, version)
         self._own_versions.append(version)
-        self._own_parts.update(step.written.values())
+        self._own_parts.update(step.paths)
         logger.info("committed step %d (%s) to %s", number, kind, self.folder.path)
 
     def mark(self, kind: str, key: int = 0) -> None:
-        """Commit a step that changes nothing, so that :meth:`after` can find the current tables again."""
+        """Commit a step that changes no table."""
         with self.step(kind, key):
             pass
 
+    def refresh(self) -> None:
+        """List the files of all tables anew, so that what a source has gained becomes visible."""
+        self.tables = Tables(self.spark, self.tables.version)
+
     def last_key(self, kind: str) -> int | None:
         """The key of the last step of this kind, or ``None`` if there was none."""
         steps = self.tables.version.steps
@@ -93,25 +98,14 @@ class Store:
         steps = self.tables.version.steps
         return max(steps, key=steps.get, default=None)
 
-    def after(self, kind: str) -> Tables:
-        """The tables as the last step of this kind left them."""
-        number, _ = self.tables.version.steps[kind]
-        if number == self.tables.version.number:
-            return self.tables
-        return Tables(self.spark, Version.load(self.folder, number))
-
     def discard_superseded(self, keep_steps: int) -> None:
-        """Delete what this very object wrote, unless a recent step, or the last of its kind, still lists it.
+        """Delete what this very object wrote, unless one of the last ``keep_steps`` steps still lists it.
 
         Jobs that commit again and again call this to keep the folder from growing with every snapshot.
         """
-        current = self.tables.version
-        needed = {number for number, _ in current.steps.values()}
-        needed.update(range(current.number - keep_steps + 1, current.number))
-        for version in self._own_versions:
-            if version.number not in needed:
-                self.folder.delete(step_file(version.number))
-        self._own_versions = [version for version in self._own_versions if version.number in needed]
+        for version in self._own_versions[:-keep_steps]:
+            self.folder.delete(step_file(version.number))
+        del self._own_versions[:-keep_steps]
         listed = {part for version in self._own_versions for parts in version.parts.values() for part in parts}
         for part in self._own_parts - listed:
             self.folder.delete(part.removeprefix(f"{self.folder.path}/"))
@@ -126,22 +120,23 @@ class Step:
     Attributes:
         tables: The tables as they were before the step.
         notes: Small values that are committed with the step, and that later steps find again.
-        written: The folder that the step has written for each table.
+        paths: The folders that the step has written.
     """
 
     def __init__(self, tables: Tables, folder: str, number: int):
         self._folder = folder
         self._number = number
-        self.written: dict[str, str] = {}
+        self._written: dict[str, str] = {}
         self._written_schemas: dict[str, StructType] = {}
-        self.start_from(tables)
-
-    def start_from(self, tables: Tables) -> None:
-        """Base the step on these tables. If they are earlier ones, it undoes the steps since."""
+        self.paths: list[str] = []
         self.tables = tables
         self.version = copy.deepcopy(tables.version)
         self.notes = self.version.notes
 
+    def tables_so_far(self) -> Tables:
+        """The tables with the changes that the step has made up to now."""
+        return Tables(self.tables.spark, copy.deepcopy(self.version))
+
     def new_path(self, name: str) -> str:
         """An unused path for a part of a table, or for something that is no table, such as a model."""
         return f"{self._folder}/{name}/{self._number:010d}-{uuid.uuid4().hex[:12]}"
@@ -153,7 +148,7 @@ class Step:
         change. Readers of the table never see the latter.
         """
         stored = self._write(name, rows, layout, keep)
-        self._list(name, [self.written[name]])
+        self._list(name, [self._written[name]])
         return stored
 
     def append(self, name: str, rows: DataFrame, layout: Layout | None = None, keep: Sequence[str] = ()) -> DataFrame:
@@ -192,18 +187,17 @@ class Step:
         """Add the rows that this step wrote for one table, kept columns included, to another without a copy."""
         if into not in self.version.parts and (source := self.tables.source_path(into)):
             self.version.extends[into] = source
-        self.version.parts.setdefault(into, []).append(self.written[name])
+        self.version.parts.setdefault(into, []).append(self._written[name])
         self._describe(into, self._written_schemas[name])
 
-    def merge_parts(self, name: str) -> None:
-        """Rewrite as one part all those that were appended to a table since it was last merged."""
-        note = f"merged_parts:{name}"
-        parts = self.version.parts.get(name, [])
-        settled = self.notes.get(note, 0 if name in self.version.extends else 1)
-        if len(parts) > settled + 1:
-            self._write(name, read_parts(self.tables.spark, self.tables.schema(name), parts[settled:]))
-            parts[settled:] = [self.written[name]]
-        self.notes[note] = len(parts)
+    def revise(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append rows, one per key, that take the place of earlier ones for :meth:`Tables.latest`."""
+        return self.append(name, rows.withColumn("revision", F.lit(len(self.version.parts.get(name, [])))))
+
+    def note_files(self, name: str, files: Collection[str]) -> None:
+        """Add to a list of the source files that a job has read."""
+        listing = pa.table({"file": pa.array(sorted(files), pa.string())})
+        self.append(name, self.tables.spark.createDataFrame(listing).coalesce(1))
 
     def forget(self, *names: str) -> None:
         """Stop listing working tables that have served their purpose."""
@@ -239,6 +233,8 @@ class Step:
     def _list(self, name: str, parts: list[str]) -> None:
         self.version.parts[name] = parts
         self.version.extends.pop(name, None)
+        if name in PROVISIONAL:
+            self.forget(PROVISIONAL[name])
 
     def _describe(self, name: str, schema: StructType) -> None:
         if name not in schemas.SCHEMAS:
@@ -252,7 +248,8 @@ class Step:
         schema = StructType([column for column in rows.schema if column.name not in layout])
         self._written_schemas[name] = schema
         self._describe(name, schema)
-        path = self.written[name] = self.new_path(name)
+        path = self._written[name] = self.new_path(name)
+        self.paths.append(path)
         write_part(rows, path, layout)
         return read_parts(self.tables.spark, schema, [path])
 
@@ -262,8 +259,12 @@ def layout_of(table: str) -> Layout:
     return BY_DAY if table == schemas.LOG else {}
 
 
+def without_credentials(rows: DataFrame) -> DataFrame:
+    """``rows`` as they may be stored: without a credential in any column of headers."""
+    return rows.withColumns({name: without_credential(name) for name in _HEADER_COLUMNS if name in rows.columns})
+
+
 def write_part(rows: DataFrame, path: str, layout: Layout) -> None:
     """Write rows, without credential headers, to a folder that must not exist yet."""
-    columns = {name: without_credential(name) for name in _HEADER_COLUMNS if name in rows.columns}
-    columns |= {name: F.expr(expression) for name, expression in layout.items()}
-    rows.withColumns(columns).write.partitionBy(*layout).parquet(path)
+    subfolders = {name: F.expr(expression) for name, expression in layout.items()}
+    without_credentials(rows).withColumns(subfolders).write.partitionBy(*layout).parquet(path)

@@ -7,6 +7,7 @@ which jobs write, can be used wherever a source folder can; see :mod:`pagetide.s
 from __future__ import annotations
 
 import json
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -15,11 +16,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagetide import schemas
+from pagetide.operators.keyed import latest_revisions
+from pagetide.operators.parents import set_states
 from pagetide.session import prepare_session
 from pagetide.sources.files import Folder
 
 TOKEN_FLAGS = "token_flags"
 
+# Rows that may yet change are kept in a small table beside the large one that they belong to, so that changing them
+# rewrites nothing: calls that are under way, and the history rows and parent states that late results can replace.
+# Readers see them as part of the large table, and a job that rewrites it takes them in.
+OPEN_CALLS = "open_calls"
+STREAMED_HISTORY = "streamed_history"
+PARENT_STATES = "parent_states"
+PROVISIONAL = {schemas.LOG: OPEN_CALLS, schemas.HISTORY: STREAMED_HISTORY, schemas.PARENTS: PARENT_STATES}
+
+# The log's subfolders are named after this column, which holds the day on which a call began.
+LOG_DATE = "log_date"
+
 _STEPS_FOLDER = "_steps"
 
 
@@ -50,16 +64,13 @@ class Version:
     schemas: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
-    @classmethod
-    def load(cls, folder: Folder, number: int) -> Version:
-        """The version that a committed step left."""
-        return cls(**json.loads(folder.read_text(step_file(number))))._moved("./", f"{folder.path}/")
-
     @classmethod
     def latest(cls, folder: Folder) -> Version:
         """The current version of a state folder, or the only version of a source folder."""
         numbers = [int(name.removesuffix(".json")) for name in folder.names(_STEPS_FOLDER) if name.endswith(".json")]
-        return cls.load(folder, max(numbers)) if numbers else cls(sources=[folder.path])
+        if not numbers:
+            return cls(sources=[folder.path])
+        return cls(**json.loads(folder.read_text(step_file(max(numbers)))))._moved("./", f"{folder.path}/")
 
     def reading(self, sources: list[str]) -> Version:
         """This version with further source folders, which take precedence over the known ones."""
@@ -123,10 +134,20 @@ class Tables:
         Its files are listed once, so all passes of a job see the same rows even while a source gains files.
         """
         if name not in self._opened:
-            self._opened[name] = self._scan(name)
+            self._opened[name] = self._with_provisional(name, self.scan(name))
         return self._opened[name]
 
-    def _scan(self, name: str) -> DataFrame | None:
+    def _with_provisional(self, name: str, rows: DataFrame | None) -> DataFrame | None:
+        if PROVISIONAL.get(name) not in self.version.parts:
+            return rows
+        rows = empty(self.spark, self.schema(name)) if rows is None else rows
+        if name == schemas.PARENTS:
+            return set_states(rows, self.latest(PARENT_STATES, ["url"])).drop("changed")
+        added = self.read(OPEN_CALLS) if name == schemas.LOG else self.latest(STREAMED_HISTORY, ["id"])
+        return rows.unionByName(added.select(*rows.columns))
+
+    def scan(self, name: str) -> DataFrame | None:
+        """What the files of a table hold just now, without its provisional rows."""
         source, parts = self.source_path(name), self.version.parts.get(name)
         written = None if parts is None else read_parts(self.spark, self.schema(name), parts)
         if source is None:
@@ -145,10 +166,37 @@ class Tables:
         """Only the rows that were last added to a table."""
         return read_parts(self.spark, self.schema(name), self.version.parts[name][-1:])
 
-    def read_partition(self, name: str, partition: str) -> DataFrame:
-        """One subfolder, such as ``log_date=2024-01-31``, of a table that jobs wrote with a layout."""
-        parts = [part for part in self.version.parts[name] if Folder(self.spark, part).has(partition)]
-        return read_parts(self.spark, self.schema(name), [f"{part}/{partition}" for part in parts])
+    def latest(self, name: str, keys: Sequence[str]) -> DataFrame:
+        """The current row per key of a table that is changed by appending revisions."""
+        rows = self.read(name)
+        return rows.drop("revision") if len(self.paths(name)) == 1 else latest_revisions(rows, keys)
+
+    def files(self, name: str) -> set[str]:
+        """The data files that a table has just now."""
+        rows = self.scan(name)
+        return set() if rows is None else set(rows.inputFiles())
+
+    def noted_files(self, name: str) -> set[str]:
+        """The files that :meth:`~pagetide.sources.store.Step.note_files` has listed under a name."""
+        return set(self.read(name).toArrow()["file"].to_pylist()) if self.has(name) else set()
+
+    def read_partitions(self, name: str, column: str, values: Collection[object]) -> DataFrame:
+        """A table without the subfolders ``<column>=<value>`` of other values, whose files are not even listed.
+
+        Parts that are not laid out by that column are read whole, so filter the result.
+        """
+        wanted, paths = {f"{column}={value}" for value in values}, []
+        for path in self.paths(name):
+            subfolders = {child for child in Folder(self.spark, path).names("") if child.startswith(f"{column}=")}
+            paths += [f"{path}/{child}" for child in sorted(subfolders & wanted)] if subfolders else [path]
+        return self._with_provisional(name, read_parts(self.spark, self.schema(name), paths))
+
+    def log_on(self, days: Collection[str]) -> DataFrame:
+        """The calls that began on some days, given as ``2024-01-31``. Only the files of these days are read."""
+        since, until = f"timestamp'{min(days)}'", f"timestamp'{max(days)}' + INTERVAL 1 DAY"
+        calls = self.read_partitions(schemas.LOG, LOG_DATE, days)
+        calls = calls.where(f"begin_timestamp >= {since} AND begin_timestamp < {until}")
+        return calls.where(F.expr("string(to_date(begin_timestamp))").isin(*days))
 
     def check_schema(self, name: str) -> None:
         """Raise :class:`SchemaMismatch` if the table's source files lack a declared column or mistype it."""

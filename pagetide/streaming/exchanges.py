@@ -12,23 +12,21 @@ from pagetide.functions.headers import without_credential
 from pagetide.functions.records import BODY, UPDATED_AT
 from pagetide.functions.times import micros_between
 from pagetide.operators.comments import COMMENT_KEY, sightings
-from pagetide.operators.keyed import last_per_key, present_in
+from pagetide.operators.keyed import latest_revisions, touched_by
+from pagetide.operators.repeats import thin_out_repeats
 from pagetide.operators.request_log import RESPONSE_COLUMNS
 from pagetide.operators.timelines import retry_decisions
 from pagetide.schemas import LOG, RESULTS, columns_of
 from pagetide.session import Sized, checkpoint, in_parallel, spread
 from pagetide.settings import DEFAULTS, Settings
 from pagetide.sources.store import BY_DAY, Step, Store
-from pagetide.streaming.runner import FILES_PER_BATCH, read_stream, run_stream
+from pagetide.streaming.runner import FILES_PER_BATCH, read_stream, run_stream, start_over_if_rewritten
 
 FINISHED_CALLS = "finished_calls"
 UNPAIRED_HALVES = "unpaired_halves"
 COMMENT_FEED = "comment_feed"
 RETRY_DECISIONS = "retry_decisions"
 
-# The sightings of one much-fetched comment are first thinned out in this many tasks.
-_REPEAT_SALTS = 64
-
 
 def stream_complete_log(
     spark: SparkSession, source: str, output: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
@@ -36,7 +34,7 @@ def stream_complete_log(
     """Pair the starts of calls with their results, and append each finished exchange to ``finished_calls``.
 
     Either half may come first, by any distance. A stream-stream join could allow that only by keeping every
-    body for good, so the halves wait in a table instead, and leave it as soon as they are paired.
+    body in its state, so a half that comes alone is appended to a table instead. A batch looks up just its own ids.
     """
     store = Store(spark, source, output)
     started = [name for name in columns_of(LOG) if name not in ("id", *RESPONSE_COLUMNS)]
@@ -56,20 +54,23 @@ def stream_complete_log(
     return store.tables.read(FINISHED_CALLS).select("id", "token_id", "url", "resp_status", duration, "error")
 
 
-def _pair_halves(step: Step, halves: DataFrame) -> None:
+def _pair_halves(step: Step, batch: DataFrame) -> None:
     waiting, finished = step.tables.get(UNPAIRED_HALVES), step.tables.get(FINISHED_CALLS)
-    calls = (
-        (halves if waiting is None else halves.unionByName(waiting))
-        .groupBy("id")
-        .agg(F.expr("any_value(start, true) AS start"), F.expr("any_value(result, true) AS result"))
-    )
-    calls = checkpoint(calls if finished is None else calls.join(finished.select("id"), "id", "left_anti"))
+    halves = batch.withColumn("is_stored", F.lit(False))
+    if waiting is not None:
+        halves = checkpoint(halves)
+        halves = (
+            halves.unionByName(touched_by(waiting, halves, "id").withColumn("is_stored", F.lit(True)))
+            .join(touched_by(finished.select("id"), halves, "id"), "id", "left_anti")
+        )
+    joined = ("any_value(start, true) AS start", "any_value(result, true) AS result", "bool_or(is_stored) AS is_stored")
+    calls = checkpoint(halves.groupBy("id").agg(*map(F.expr, joined)))
     is_whole = F.expr("start IS NOT NULL AND result IS NOT NULL")
     paired = calls.where(is_whole).select("id", "start.*", "result.*").select(*columns_of(LOG))
     in_parallel(
         step.tables.spark,
         partial(step.append, FINISHED_CALLS, paired, BY_DAY),
-        partial(step.replace, UNPAIRED_HALVES, calls.where(~is_whole)),
+        partial(step.append, UNPAIRED_HALVES, calls.where(~is_whole & ~F.col("is_stored")).drop("is_stored")),
     )
 
 
@@ -78,19 +79,15 @@ def stream_new_comments(
 ) -> DataFrame:
     """Append each new or edited comment to ``comment_feed`` once, however often its page is fetched again.
 
-    The stream remembers a digest of each version that it has passed on, not its text.
+    The stream remembers one digest of each version that it has passed on, not its text.
     """
     store = Store(spark, source, output)
     columns = [*COMMENT_KEY, "updated_at", "body"]
     log = spread(read_stream(store, LOG, files_per_batch), stored=store.source.log)
     fresh = (
         sightings(log, UPDATED_AT, BODY)
-        .selectExpr(
-            *columns,
-            f"unhex(sha2(to_json(struct({', '.join(columns)})), 256)) AS digest",
-            f"pmod(xxhash64(log_id), {_REPEAT_SALTS}) AS salt",
-        )
-        .dropDuplicates(["digest", "salt"])
+        .selectExpr(*columns, f"unhex(sha2(to_json(struct({', '.join(columns)})), 256)) AS digest")
+        .transform(thin_out_repeats, "digest")
         .dropDuplicates(["digest"])
         .select(*columns)
     )
@@ -111,22 +108,24 @@ def stream_retry_state(
     An attempt that arrives late changes the count of those after it. So ``retry_decisions`` is a change log:
     each batch decides again for the requests it touches and appends what differs, and an attempt's row with
     the highest ``revision`` holds. Unlike per-key stream state, it need not fit a request into one task.
+    It is sorted by request, and a batch reads only the ranges that it touches.
     """
     store = Store(spark, source, output)
+    start_over_if_rewritten(store, RETRY_DECISIONS, LOG)
     attempts = (
         read_stream(store, LOG, files_per_batch)
         .where(responses.is_finished())
         .select("id", "request_id", "begin_timestamp", responses.is_ok().alias("ok"))
     )
     run_stream(store, RETRY_DECISIONS, attempts, partial(_revise_decisions, settings=settings))
-    current = last_per_key(store.tables.read(RETRY_DECISIONS), ["id"], ["revision"])
-    return current.selectExpr("id AS log_id", "request_id", "failures", "decision")
+    return store.tables.latest(RETRY_DECISIONS, ["id"]).selectExpr("id AS log_id", "request_id", "failures", "decision")
 
 
 def _revise_decisions(step: Step, batch: DataFrame, settings: Settings) -> None:
-    attempts = batch.selectExpr("*", "0 AS revision", "CAST(NULL AS int) AS old_failures")
+    attempts = Sized.of(batch.selectExpr("*", "CAST(NULL AS int) AS old_failures"))
     if (stored := step.tables.get(RETRY_DECISIONS)) is not None:
-        touched = last_per_key(present_in(stored, batch, ["request_id"]), ["id"], ["revision"])
-        attempts = attempts.unionByName(touched.withColumnRenamed("failures", "old_failures").drop("decision"))
-    changed = retry_decisions(Sized.of(attempts), settings).where("failures IS DISTINCT FROM old_failures")
-    step.append(RETRY_DECISIONS, changed.withColumn("revision", F.expr("revision + 1")).drop("old_failures"))
+        touched = latest_revisions(touched_by(stored, attempts.rows, "request_id"), ["id"])
+        earlier = touched.withColumnRenamed("failures", "old_failures").drop("decision")
+        attempts = Sized.of(attempts.rows.unionByName(earlier))
+    changed = retry_decisions(attempts, settings).where("failures IS DISTINCT FROM old_failures")
+    step.revise(RETRY_DECISIONS, changed.drop("old_failures").sortWithinPartitions("request_id"))

@@ -1,4 +1,4 @@
-"""Streams that plan, settle and expire requests."""
+"""Streams that plan and expire requests."""
 
 from __future__ import annotations
 
@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from pagetide.functions.params import paging
 from pagetide.functions.times import instant, plus_ms
 from pagetide.operators import planning
-from pagetide.operators.keyed import absent_from, upsert
+from pagetide.operators.keyed import absent_from, touched_by, upsert
 from pagetide.operators.parents import pending_parents
-from pagetide.operators.settlement import ENDINGS, grade, has_fate
-from pagetide.operators.tokens import underfilled_tokens, with_load
-from pagetide.plans.settlement import settle_results
+from pagetide.operators.tokens import rank_tokens, underfilled_tokens, with_load
 from pagetide.schemas import PARENTS, QUEUE, RESULTS
 from pagetide.session import checkpoint
 from pagetide.settings import DEFAULTS, SNAPSHOT_TIME, Settings
@@ -27,11 +25,11 @@ STREAMED_REQUESTS = "streamed_requests"
 WAITING_PARENTS = "waiting_parents"
 TOKEN_TAILS = "token_tails"
 
-STREAMED_RESULTS = "streamed_results"
-REQUEST_FATES = "request_fates"
-
-REQUEST_ANSWERS = "request_answers"
-UNANSWERED_REQUESTS = "unanswered_requests"
+# The requests that have changed since expiries were last declared, or whose deadline had not passed then.
+UNDECIDED_REQUESTS = "undecided_requests"
+EXPIRED_REQUESTS = "expired_requests"
+# The expired requests for which a timely result has turned up since.
+REVOKED_EXPIRIES = "revoked_expiries"
 
 
 def stream_plan_requests(
@@ -74,7 +72,7 @@ def _token_tails(tables: Tables, now: datetime, settings: Settings) -> DataFrame
 
 def _deal_out(step: Step, backlog: DataFrame, now: datetime, settings: Settings, whole_backlog: bool) -> None:
     tails = _token_tails(step.tables, now, settings)
-    plan = planning.plan_requests(backlog, tails, settings, whole_backlog)
+    plan = planning.plan_requests(backlog, rank_tokens(tails), settings, whole_backlog)
 
     last_id = step.last_id(QUEUE, now)
     planned = step.append(QUEUE, planning.seed_requests(plan.rows, last_id, now, settings))
@@ -90,47 +88,6 @@ def _deal_out(step: Step, backlog: DataFrame, now: datetime, settings: Settings,
     )
 
 
-def stream_apply_responses(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    *,
-    now: datetime = SNAPSHOT_TIME,
-    settings: Settings = DEFAULTS,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> DataFrame:
-    """Keep queue, parents and history current from a stream of fetch results, and return each request's fate.
-
-    A request is settled by its earliest result, which need not arrive first. So each batch settles all
-    results so far against the tables as the stream found them, replacing the previous batch's settlement.
-    Once another job has written to the state folder, what is settled is final and the stream starts anew.
-    """
-    store = Store(spark, source, output)
-    opening = f"{STREAMED_RESULTS}-opening"
-    if store.last_kind() not in (opening, STREAMED_RESULTS):
-        with store.step(opening) as step:
-            step.forget(STREAMED_RESULTS)
-    found = store.after(opening)
-
-    def settle_so_far(step: Step, batch: DataFrame) -> None:
-        earlier = step.tables.get(STREAMED_RESULTS)
-        step.start_from(found)
-        results = step.replace(STREAMED_RESULTS, (batch if earlier is None else batch.unionByName(earlier)).distinct())
-        settled, queue = settle_results(step, results, now, settings)
-        step.replace(REQUEST_FATES, _fates(settled, queue))
-
-    run_stream(store, STREAMED_RESULTS, grade(read_stream(store, RESULTS, files_per_batch)), settle_so_far)
-    return store.tables.read(REQUEST_FATES)
-
-
-def _fates(settled: DataFrame, queue: DataFrame) -> DataFrame:
-    staying = queue.select("*", paging("params")).selectExpr(
-        "source_id", "token_id", "origin AS fate", "page", "retry_count", "execute_at"
-    )
-    ended = settled.where(has_fate(*ENDINGS)).selectExpr("id AS source_id", "token_id", "fate")
-    return staying.unionByName(ended, allowMissingColumns=True)
-
-
 def stream_expire_requests(
     spark: SparkSession,
     source: str,
@@ -143,8 +100,9 @@ def stream_expire_requests(
     """Match streams of requests and results, and list the requests that no result answered in time.
 
     A request's deadline is ``settings.ttl_ms`` after its slot. A result may arrive long after it ended, so
-    nothing is declared while input is waiting: ``unanswered_requests`` is written when both streams have
-    caught up, for the deadlines before ``now``, or for all if ``now`` is left out.
+    nothing is declared while input is waiting. Whenever both streams have caught up, the requests that changed
+    since the last time are decided, and each is appended to ``expired_requests`` at most once. That concerns the
+    deadlines before ``now``, or all if ``now`` is left out. A timely result that comes later still revokes it.
     """
     store = Store(spark, source, output)
     requests = read_stream(store, QUEUE, files_per_batch).where("execute_at IS NOT NULL")
@@ -155,14 +113,24 @@ def stream_expire_requests(
         .groupBy("id")
         .agg(F.expr("max(request) AS request"), F.expr("min(end_timestamp) AS answered_at"))
     )
-    unanswered = (
-        keep_current(store, REQUEST_ANSWERS, answers, ["id"])
-        .where("request IS NOT NULL")
-        .withColumn("expired_at", plus_ms("request.execute_at", settings.ttl_ms))
-        .where("answered_at IS NULL OR answered_at > expired_at")
-        .select("id", "request.*", "expired_at")
+    changed = keep_current(store, UNDECIDED_REQUESTS, answers.where("request IS NOT NULL"), ["id"])
+    with store.step("declare-expiries") as step:
+        _declare_expiries(step, changed, now, settings)
+    return store.tables.read(EXPIRED_REQUESTS).join(store.tables.read(REVOKED_EXPIRIES), "id", "left_anti")
+
+
+def _declare_expiries(step: Step, changed: DataFrame, now: datetime | None, settings: Settings) -> None:
+    deadline = plus_ms("request.execute_at", settings.ttl_ms)
+    is_answered = F.isnotnull("answered_at") & (F.col("answered_at") <= deadline)
+    has_passed = F.lit(True) if now is None else deadline < instant(now)
+    expired = changed.where(~is_answered & has_passed).select("id", "request.*", deadline.alias("expired_at"))
+    declared = step.tables.get(EXPIRED_REQUESTS)
+    declared = (expired.limit(0) if declared is None else touched_by(declared, changed, "id")).select("id")
+    step.forget(UNDECIDED_REQUESTS)
+    step.revise(UNDECIDED_REQUESTS, changed.where(~is_answered & ~has_passed))
+    step.write(
+        append={
+            EXPIRED_REQUESTS: expired.join(declared, "id", "left_anti"),
+            REVOKED_EXPIRIES: declared.join(changed.where(is_answered), "id", "left_semi"),
+        }
     )
-    if now is not None:
-        unanswered = unanswered.where(F.col("expired_at") < instant(now))
-    with store.step("list-unanswered") as step:
-        return step.replace(UNANSWERED_REQUESTS, unanswered)

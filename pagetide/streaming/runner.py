@@ -8,15 +8,14 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pagetide.operators.keyed import upsert
 from pagetide.schemas import SCHEMAS
-from pagetide.session import checkpoint
 from pagetide.sources.store import Step, Store
 from pagetide.sources.tables import empty
 
@@ -40,7 +39,11 @@ BatchHandler = Callable[[Step, DataFrame], object]
 
 
 def read_stream(store: Store, table: str, files_per_batch: int) -> DataFrame:
-    """The files of a source table as a stream. The table may gain files, but must not be rewritten."""
+    """The files of a source table as a stream.
+
+    If the table is rewritten, all its rows arrive again. A stream must take no harm from that, or else call
+    :func:`start_over_if_rewritten` first.
+    """
     paths = store.source.paths(table)
     if not paths:
         raise FileNotFoundError(f"no table {table} in {', '.join(store.source.version.sources)}")
@@ -60,6 +63,22 @@ def _escape_pattern(path: str) -> str:
     return re.sub(r"[]\[{},*?\\]", r"\\\g<0>", path)
 
 
+def start_over_if_rewritten(store: Store, name: str, table: str) -> None:
+    """Note which files of a source table the stream ``name`` is about to read.
+
+    If one that it read earlier is gone, the table has been rewritten. The stream's own table is then dropped, and
+    it starts from a new checkpoint, so that its figures are those of the table as it is now.
+    """
+    files, noted = store.source.files(table), store.tables.noted_files(f"{name}_files")
+    if files != noted:
+        with store.step(f"{name}-files") as step:
+            if not noted <= files:
+                step.forget(name, f"{name}_files")
+                step.notes[f"{name}_run"] = f"{name}-{uuid.uuid4().hex[:12]}"
+                noted = set()
+            step.note_files(f"{name}_files", files - noted)
+
+
 def run_stream(store: Store, name: str, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
     """Hand each micro-batch of ``rows`` to ``handle`` inside a step of its own, until the input is used up.
 
@@ -67,38 +86,34 @@ def run_stream(store: Store, name: str, rows: DataFrame, handle: BatchHandler, m
     which is then only read through, for the sake of the stream's own state. A stream without any input gets
     one empty batch, so that its tables exist.
     """
+    run = store.tables.version.notes.get(f"{name}_run", name)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if store.last_key(name) == batch_id:
+        if store.last_key(run) == batch_id:
             batch.write.format("noop").mode("append").save()
             return
-        with store.step(name, batch_id) as step:
+        with store.step(run, batch_id) as step:
             handle(step, batch)
         store.discard_superseded(keep_steps=_KEPT_BATCHES)
 
-    if store.tables.has(name) and store.last_key(name) is None:
+    if store.tables.has(name) and store.last_key(run) is None:
         raise ValueError(f"{name} was begun in another state folder; a stream can only go on where its checkpoint is")
     writer = rows.writeStream.outputMode(mode).foreachBatch(commit).trigger(availableNow=True)
     with _default_settings(store.spark):
-        query = writer.start(checkpointLocation=f"{store.folder.path}/_streams/{name}")
+        query = writer.start(checkpointLocation=f"{store.folder.path}/_streams/{run}")
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if store.last_key(name) is None:
-        with store.step(name, -1) as step:
+    if store.last_key(run) is None:
+        with store.step(run, -1) as step:
             handle(step, empty(store.spark, rows.schema))
 
 
 def keep_current(store: Store, table: str, aggregates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Run a streaming aggregation, keep its latest row per key in a stored table, and return that table."""
-
-    def merge(step: Step, changed: DataFrame) -> None:
-        stored = step.tables.get(table)
-        step.replace(table, changed if stored is None else upsert(stored, checkpoint(changed), keys))
-
-    run_stream(store, table, aggregates, merge, mode="update")
-    return store.tables.read(table)
+    """Run a streaming aggregation, append the rows that each batch changes to a table, and return the latest."""
+    run_stream(store, table, aggregates, lambda step, changed: step.revise(table, changed), mode="update")
+    return store.tables.latest(table, keys)
 
 
 @contextmanager
