@@ -1,17 +1,20 @@
 """Jobs that run through many calls: crawls and the service, with stops in between."""
 
+from dataclasses import replace
 from datetime import timedelta
 from itertools import groupby, pairwise
+from pathlib import Path
 
 import pytest
 
 from pagetide import Settings
 from pagetide.functions.times import to_micros
-from pagetide.plans import crawling, service
-from pagetide.schemas import HISTORY, LOG, PARENTS, QUEUE, REPLIES
-from pagetide.sources.recorded import RecordedTransport
-from pagetide.sources.store import Store
-from pagetide.sources.transport import Transport
+from pagetide.plans import crawling, fetching, planning, service
+from pagetide.schemas import HISTORY, LOG, PARENTS, QUEUE
+from pagetide.session import ship_with_tasks
+from pagetide.sources.http_calls import Response
+from pagetide.sources.live import LiveTransport
+from pagetide.sources.pacing import jumping_clock
 from tests.rows import (
     at,
     bag,
@@ -28,13 +31,10 @@ from tests.rows import (
     values,
 )
 
-SMALL = Settings(per_page=2, max_failures=2)
-
-
-class OneCallAtATime(RecordedTransport):
-    """Recorded replies without looking ahead, which is how the real API has to be crawled."""
+ship_with_tasks(__name__)
 
-    advance = Transport.advance
+RESET = at(3_000_000)
+SMALL = Settings(per_page=2, max_failures=2)
 
 
 @pytest.fixture
@@ -65,6 +65,10 @@ def attempts(spark, output):
     )
 
 
+def times_written(output, table):
+    return len(list(Path(output).glob(f"{table}/*")))
+
+
 def test_ingest_paces_logs_and_records_every_call(spark, folder, output):
     loaded = crawling.ingest_comments(spark, folder, output, settings=SMALL)
     assert values(loaded, "comment_id", "page", "body") == [
@@ -88,6 +92,7 @@ def test_ingest_paces_logs_and_records_every_call(spark, folder, output):
         assert all(later - earlier >= timedelta(milliseconds=720) for (_, earlier), (_, later) in pairwise(own))
     assert set(values(stored(spark, output, PARENTS), "comment_state")) == {"DONE"}
     assert "made-up-secret" not in text_on_disk(output)
+    assert times_written(output, PARENTS) == 1
 
     assert bag(crawling.ingest_comments(spark, folder, output, settings=SMALL)) == bag(loaded)
     assert stored(spark, output, LOG).count() == 7
@@ -99,22 +104,23 @@ def test_without_an_enabled_token_nothing_is_ingested(spark, source, output):
     assert values(stored(spark, output, PARENTS), "comment_state") == ["TO_DO"]
 
 
-@pytest.mark.parametrize(
-    ("job", "make_transport"),
-    [
-        (crawling.ingest_comments, lambda replies: RecordedTransport(replies, pages_ahead=1)),
-        (crawling.drain_queue, OneCallAtATime),
-    ],
-)
-def test_a_crawl_in_small_waves_with_stops_makes_the_same_calls(
-    spark, folder, output, tmp_path, stopping_at, job, make_transport
-):
+def test_ingest_asks_for_the_records_that_the_settings_name(spark, source, output):
+    replies = [reply(1, body=page_of(7), url=f"{issue(1)}/events")]
+    folder = source(api_tokens=[token(1)], issue_loading=[parent(1)], api_replies=replies)
+    events = Settings(url_suffix="/events", object_type="events")
+    loaded = crawling.ingest_comments(spark, folder, output, settings=events)
+    assert values(loaded, "parent_url", "comment_id") == [(issue(1), 7)]
+    assert values(stored(spark, output, HISTORY), "object_type") == ["events"]
+
+
+@pytest.mark.parametrize("job", [crawling.ingest_comments, crawling.drain_queue])
+def test_a_crawl_in_small_waves_with_stops_makes_the_same_calls(spark, folder, output, tmp_path, stopping_at, job):
     expected = bag(job(spark, folder, str(tmp_path / "at_once"), settings=SMALL))
-    transport = make_transport(stored(spark, folder, REPLIES))
-    for _ in range(3):
-        with stopping_at(2):
-            job(spark, folder, output, settings=SMALL, transport=transport)
-    assert bag(job(spark, folder, output, now=at(60_000), settings=SMALL, transport=transport)) == expected
+    small_waves = replace(SMALL, hourly_quota=1)
+    for commit_no in (2, 2, 3, 4):
+        with stopping_at(commit_no):
+            job(spark, folder, output, settings=small_waves)
+    assert bag(job(spark, folder, output, now=at(60_000), settings=small_waves)) == expected
     assert attempts(spark, output) == attempts(spark, str(tmp_path / "at_once"))
     calls = ("guid", "req_params", "resp_status", "resp_text", "error")
     assert values(stored(spark, output, LOG), *calls) == values(stored(spark, str(tmp_path / "at_once"), LOG), *calls)
@@ -124,8 +130,8 @@ def test_a_crawl_in_small_waves_with_stops_makes_the_same_calls(
 def test_a_cycle_that_is_stopped_after_every_stage_ends_in_the_same_state(spark, folder, output, tmp_path, stopping_at):
     undisturbed = str(tmp_path / "undisturbed")
     expected = bag(service.run_service_cycle(spark, folder, undisturbed, settings=SMALL))
-    for _ in range(4):
-        with stopping_at(2):
+    for commit_no in (1, 2, 3, 1):
+        with stopping_at(commit_no):
             service.run_service_cycle(spark, folder, output, settings=SMALL)
     for _ in range(2):
         assert bag(service.run_service_cycle(spark, folder, output, settings=SMALL)) == expected
@@ -135,22 +141,103 @@ def test_a_cycle_that_is_stopped_after_every_stage_ends_in_the_same_state(spark,
 
 @pytest.mark.parametrize("pause_ms", [200, 3_600_000])
 def test_calls_logged_before_a_stop_are_settled_by_the_next_cycle(spark, folder, output, stopping_at, pause_ms):
-    with stopping_at(4):
+    with stopping_at(3):
         service.run_service_cycle(spark, folder, output, settings=SMALL)
     assert (stored(spark, output, LOG).count(), stored(spark, output, HISTORY).count()) == (2, 0)
     service.run_service_cycle(spark, output, output, now=at(pause_ms), settings=SMALL)
     assert (stored(spark, output, LOG).count(), stored(spark, output, HISTORY).count()) == (2, 2)
 
 
-def test_the_service_works_everything_off_across_a_restart_and_tidies_up(spark, folder, output):
-    report = service.run_ingest_service(spark, folder, output, settings=SMALL, turns=1)
-    assert values(report, "token_id", "attempts", "depth") == [(1, 2, 3)]
+def test_a_cycle_keeps_its_laws_after_other_jobs_at_the_same_instant(spark, folder, output):
+    planning.fill_queue(spark, folder, output, settings=SMALL)
+    fetching.fetch_and_log_requests(spark, folder, output, settings=SMALL)
+    depth, writes = stored(spark, output, QUEUE).count(), times_written(output, QUEUE)
+    report = service.run_service_cycle(spark, folder, output, settings=SMALL)
+    change = "sum(next_pages + planned - expired - succeeded - dead_letters)"
+    assert values(report, f"sum(depth) - {change}", "sum(planned)", "sum(attempted)") == [(depth, 0, 3)]
+    # The queue is rewritten once and appended to once, and no parent has finished.
+    assert (times_written(output, QUEUE) - writes, times_written(output, PARENTS)) == (2, 0)
 
-    store = Store(spark, folder, output)
-    times = [at(15_000 + 1_000 * turn) for turn in range(6)]
-    service.serve(store, RecordedTransport(store.tables.replies), SMALL, times, tidy_every=3)
+
+SERVED = [
+    (issue(1), 3, 2, 3, 0, False, False),
+    (issue(2), 3, 1, 2, 0, True, False),
+    (issue(3), 1, 1, 0, 0, False, False),
+    (issue(4), 0, 0, 0, 0, False, False),
+    (issue(9), 0, 0, 0, 0, False, False),
+]
+
+
+def slow_clock(not_before):
+    """Every turn but the first begins four minutes late."""
+    return not_before + 240_000_000 * (not_before > to_micros(at(0)))
+
+
+@pytest.mark.parametrize("options", [{"turn_ms": 200}, {"turn_ms": 200, "clock": slow_clock}])
+def test_the_service_works_everything_off_however_long_its_turns_take(spark, folder, output, monkeypatch, options):
+    monkeypatch.setattr(service, "_KEPT_STEPS", 1)
+    report = service.run_ingest_service(spark, folder, output, settings=SMALL, **options)
+    assert values(report, *report.columns) == SERVED
     assert stored(spark, output, QUEUE).isEmpty()
-    assert set(values(stored(spark, output, PARENTS), "comment_state")) == {"DONE"}
     assert stored(spark, output, LOG).count() == stored(spark, output, HISTORY).count() == 7
-    assert len(store.tables.version.parts[HISTORY]) == 1
-    assert store.last_key("fill") == store.last_key("expire") == to_micros(at(0))
+    assert times_written(output, PARENTS) == times_written(output, QUEUE) == 1
+
+
+def test_the_service_claims_and_logs_before_it_calls_and_survives_stops(spark, folder, output, stopping_at):
+    with stopping_at(5):
+        service.run_ingest_service(spark, folder, output, settings=SMALL)
+    assert values(stored(spark, output, QUEUE), "state") == ["to_process"] * 3
+    assert values(stored(spark, output, LOG), "end_timestamp") == [None] * 3
+    for commit_no in (4, 2, 3):
+        with stopping_at(commit_no):
+            service.run_ingest_service(spark, folder, output, now=at(3_600_000), settings=SMALL)
+    for _ in range(2):
+        report = service.run_ingest_service(spark, folder, output, settings=SMALL)
+        assert values(report, *report.columns) == SERVED
+    assert stored(spark, output, LOG).count() == stored(spark, output, HISTORY).count() == 7
+
+
+def test_issues_that_arrive_between_turns_are_loaded_once(spark, source, output):
+    def arrival(number):
+        return {**parent(number), "sent_at": at(0)}
+
+    tables = {"issue_loading": [parent(1)], "issue_arrivals": [arrival(2)]}
+    folder = source(api_tokens=[token(1)], api_replies=[reply(number) for number in range(1, 6)], **tables)
+    arriving = [{}, {"issue_loading": [parent(3)], "issue_arrivals": [arrival(2), arrival(4)]}]
+
+    def clock(not_before):
+        source(**(arriving.pop(0) if arriving else {}))
+        return not_before
+
+    report = service.run_ingest_service(spark, folder, output, clock=clock)
+    assert values(report, "parent_url", "pages") == [(issue(number), 1) for number in range(1, 5)]
+    service.run_ingest_service(spark, source(issue_loading=[parent(1), parent(5)]), output)
+    assert values(stored(spark, output, HISTORY), "base_object_url") == [issue(number) for number in range(1, 6)]
+
+
+def exhausting_client(url, headers):
+    """The call for issue 1 uses up the last of its token's quota."""
+    quota = {"X-RateLimit-Remaining": "0", "X-RateLimit-Reset": str(int(RESET.timestamp()))}
+    return Response(200, quota if "/issues/1/" in url else {}, "[1, 2]" if "/3/comments?page=1" in url else "[]")
+
+
+@pytest.fixture
+def nearly_exhausted(source):
+    queue = [request(1), request(2, execute_at=at(1), retry_count=7), request(3, token_id=2, params=params(1, 2))]
+    folder = source(api_tokens=[token(1), token(2)], object_queue=queue)
+    return {"source": folder, "transport": LiveTransport(exhausting_client, clock=jumping_clock, tasks=1)}
+
+
+@pytest.mark.parametrize("job", [service.run_ingest_service, crawling.drain_queue])
+def test_an_exhausted_token_waits_for_its_reset_and_holds_up_no_other(spark, nearly_exhausted, output, job):
+    job(spark, output=output, **nearly_exhausted)
+    calls = values(stored(spark, output, LOG), "token_id", "begin_timestamp")
+    assert [(token_id, began >= RESET) for token_id, began in calls] == [(1, False), (1, True), (2, False), (2, False)]
+    assert (issue(2), "1", 8, "processed") in attempts(spark, output)
+
+
+def test_cycles_keep_the_requests_of_an_exhausted_token_from_expiring(spark, nearly_exhausted, output):
+    for minutes in (0, 1, 10):
+        service.run_service_cycle(spark, output=output, now=at(60_000 * minutes), **nearly_exhausted)
+    assert values(stored(spark, output, QUEUE), "id", "retry_count", "execute_at") == [(2, 7, RESET)]
+    assert values(stored(spark, output, LOG), "token_id") == [1, 2, 2]

@@ -3,23 +3,28 @@
 import email.message
 import io
 import json
+import shutil
 import time
 import urllib.error
 import urllib.request
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 
 import pytest
 
 from pagetide import Settings
+from pagetide.operators.context_loader import Answer, Context, ContextLoader
 from pagetide.operators.loader import Loader, run_loader
-from pagetide.plans import fetching, loaders
-from pagetide.schemas import LOG
+from pagetide.plans import fetching, loaders, log_upkeep, queueing
+from pagetide.schemas import LOG, REPLIES
 from pagetide.session import ship_with_tasks
 from pagetide.sources import http_calls
 from pagetide.sources.http_calls import Response
 from pagetide.sources.live import LiveTransport
+from pagetide.sources.pacing import Pacer, jumping_clock
 from pagetide.sources.paged_api import PagedApi
+from pagetide.sources.recorded import RecordedTransport
 from tests.rows import (
     NOW,
     at,
@@ -42,7 +47,7 @@ ship_with_tasks(__name__)
 
 
 def offline(client, **options):
-    return LiveTransport(client=client, clock=lambda not_before: not_before, tasks=2, **options)
+    return LiveTransport(client=client, clock=jumping_clock, tasks=2, **options)
 
 
 def test_the_call_carries_query_and_credential_but_the_log_no_secret(spark, source, output):
@@ -77,7 +82,7 @@ def test_each_token_keeps_slot_order_spacing_back_off_and_quota(spark, source):
     queue += [request(6, token_id=2, execute_at=at(5_000)), request(7, token_id=2, execute_at=at(-5_000))]
     folder = source(api_tokens=[token(1), token(2)], object_queue=queue)
 
-    calls = fetching.fetch_live_api(spark, folder, now=NOW, transport=offline(client))
+    calls = fetching.fetch_live_api(spark, folder, now=NOW, transport=offline(client, patience_ms=None))
     assert values(calls, "request_id", "begin_timestamp", "resp_status", "error") == [
         (1, at(720), 200, None),
         (2, at(1_440), 0, "ConnectionError: no route"),
@@ -88,7 +93,39 @@ def test_each_token_keeps_slot_order_spacing_back_off_and_quota(spark, source):
         (7, at(720), 200, None),
     ]
     impatient = fetching.fetch_live_api(spark, folder, now=NOW, transport=offline(client, patience_ms=30_000))
-    assert values(impatient, "request_id") == [1, 2, 3, 4, 6, 7]
+    assert values(impatient.where("request_id = 5"), "begin_timestamp") == [at(600_000)] and impatient.count() == 7
+
+
+def test_a_token_that_backs_off_holds_up_no_other_in_its_task(spark, source):
+    def client(url, headers):
+        return Response(429 if "/issues/1/" in url else 200, {}, "[]")
+
+    queue = [request(1), request(2), *(request(number, token_id=2) for number in range(3, 600))]
+    transport = LiveTransport(client, tasks=1, threads=1)
+    settings = Settings(spacing_ms=1, hourly_quota=10**7, backoff_ms=5_000)
+    folder = source(api_tokens=[token(1), token(2)], object_queue=queue)
+    calls = fetching.fetch_live_api(spark, folder, settings=settings, transport=transport)
+    throttled, healthy = (values(calls.where(f"token_id = {number}"), "begin_timestamp") for number in (1, 2))
+    assert throttled[1] - throttled[0] >= timedelta(seconds=5) and len(healthy) == 597
+    assert max(later - earlier for earlier, later in pairwise(healthy)) < timedelta(seconds=2)
+
+
+def test_a_stop_during_the_calls_leaves_open_rows_that_can_be_closed(spark, source, output, stopping_at):
+    folder = source(api_tokens=[token(1)], object_queue=[request(1), request(2)])
+    with stopping_at(2):
+        fetching.fetch_live_api(spark, folder, output, now=NOW, transport=offline(lambda *_: Response(200, {}, "[]")))
+    assert values(stored(spark, output, LOG), "request_id", "end_timestamp") == [(1, None), (2, None)]
+    log_upkeep.close_abandoned_calls(spark, folder, output, now=at(600_000))
+    assert values(stored(spark, output, LOG), "request_id", "error") == [(1, "abandoned"), (2, "abandoned")]
+
+
+def test_an_open_row_stays_in_the_log_if_its_call_is_not_made_again(spark, source, output, stopping_at):
+    folder = source(api_tokens=[token(1)], object_queue=[request(1), request(2, execute_at=at(-500_000))])
+    with stopping_at(2):
+        fetching.fetch_and_log_requests(spark, folder, output)
+    queueing.expire_requests(spark, folder, output)
+    fetching.fetch_and_log_requests(spark, folder, output)
+    assert values(stored(spark, output, LOG), "request_id", "resp_status") == [(1, 404), (2, None)]
 
 
 def test_the_real_clock_waits(spark, source, output):
@@ -120,6 +157,22 @@ def test_a_scan_takes_page_size_and_page_limit(spark, source):
     assert values(scan, "page", "verdict") == [(1, "more"), (2, "more")]
 
 
+def test_a_scan_through_a_callers_transport_needs_tokens_only_if_asked_to_use_them(spark, source):
+    tokens = [token(1, is_enable=False)]
+    folder = source(issue_loading=[parent(1), parent(2)], api_tokens=tokens, api_replies=[reply(1)])
+    transport = RecordedTransport(stored(spark, folder, REPLIES))
+    assert values(fetching.paginated_scan(spark, folder, transport=transport), "verdict") == ["failed", "last"]
+    with pytest.raises(ValueError, match="none of the tokens"):
+        fetching.paginated_scan(spark, folder, transport=transport, use_tokens=True)
+
+
+def test_a_scan_makes_the_calls_that_a_used_up_quota_deferred(spark):
+    used_up = {"X-RateLimit-Remaining": "0", "X-RateLimit-Reset": str(int(NOW.timestamp()) + 600)}
+    api = PagedApi(offline(lambda *_: Response(200, used_up, "[]")), anonymous_lanes=1)
+    parents = frame(spark, "base_object_url string", [(issue(1),), (issue(2),)])
+    assert values(api.read(parents), "verdict") == ["last", "last"]
+
+
 def test_a_live_scan_pays_one_more_call_for_an_exactly_full_thread(spark):
     def client(url, headers):
         size, page = int(url.split("/")[-2]), int(url.split("?page=")[1][0])
@@ -196,3 +249,44 @@ def test_failed_loads_are_stored_apart(spark, source, output):
     assert values(stored(spark, output, loaders.LOADED_REQUESTS), "request_id", "error") == [(1, None)]
     failed = stored(spark, output, loaders.FAILED_REQUESTS)
     assert values(failed, "failed_stage", "length(error) BETWEEN 1 AND 4096") == [("body", True), ("transport", True)]
+
+
+@pytest.mark.parametrize("pacer", [None, Pacer(clock=jumping_clock, tasks=2)])
+def test_a_callers_loader_follows_its_own_cursor_with_a_credential_and_a_log(
+    spark, source, output, tmp_path, stopping_at, pacer
+):
+    def first(row):
+        return None if row["id"] == 4 else replace(Context.of(row), cursor={"left": 2 // (row["id"] != 5)})
+
+    def load(context):
+        assert context.headers == {"Authorization": "token made-up-secret-001", "Accept": "*/*"}
+        if context.url == listing(2):
+            raise TimeoutError
+        left = context.cursor["left"]
+        return Answer(200, f"{left} left", next=replace(context, cursor={"left": left - 1}) if left else None)
+
+    def after(context, answer):
+        if context.url == listing(3):
+            raise ValueError("unwelcome")
+        return answer
+
+    def before(context):
+        return replace(context, headers={**context.headers, "Accept": "*/*"})
+
+    tables = source(api_tokens=[token(1)], object_queue=[request(number) for number in range(1, 6)])
+    folder = shutil.copytree(tables, str(tmp_path / "without_replies"), ignore=shutil.ignore_patterns(f"{REPLIES}*"))
+    options = {"loader": ContextLoader(load, first, before, after), "pacer": pacer}
+    with stopping_at(5):
+        loaders.crawl_with_loader(spark, folder, output, **options)
+    assert values(stored(spark, output, LOG).where("end_timestamp IS NULL"), "url") == [listing(1)]
+    calls = loaders.crawl_with_loader(spark, folder, output, **options)
+    assert values(calls, "request_id", "resp_status", "resp_text", "left(error, 16)") == [
+        (1, 200, "0 left", None),
+        (1, 200, "1 left", None),
+        (1, 200, "2 left", None),
+        (2, 0, None, "TimeoutError"),
+        (3, 200, "2 left", "unwelcome"),
+        (5, 0, None, "integer division"),
+    ]
+    assert len(set(values(stored(spark, output, LOG), "guid"))) == stored(spark, output, LOG).count() == 6
+    assert "made-up-secret" not in text_on_disk(output)

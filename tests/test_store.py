@@ -1,6 +1,7 @@
 """State folders: what a commit shows, and what a stop does not."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +9,7 @@ import pytest
 
 from pagetide.schemas import HISTORY, LOG, PARENTS, QUEUE
 from pagetide.session import shared_folder
+from pagetide.sources.files import Folder
 from pagetide.sources.store import Store
 from pagetide.sources.tables import Tables
 from tests.rows import NOW, at, call, parent, request, settled, stored, text_on_disk, values, write_tables
@@ -66,13 +68,23 @@ def test_of_two_writers_the_second_fails(spark, source, output):
         second.mark("other")
 
 
+def test_of_many_writers_at_one_moment_exactly_one_succeeds(spark, output):
+    folder, writers = Folder(spark, output), 8
+    with ThreadPoolExecutor(writers) as pool:
+        for name in map(str, range(30)):
+            attempts = [pool.submit(folder.publish_text, name, str(writer)) for writer in range(writers)]
+            winners = [str(writer) for writer, attempt in enumerate(attempts) if attempt.exception() is None]
+            assert winners == [folder.read_text(name)]
+
+
 def test_the_log_is_stored_by_day_and_without_credentials(spark, source, output):
     # The credential is made up for the test.
     headers = '{"authorization": "token made-up", "Accept": "*/*"}'
     log = [call(1, began=at(-1), req_headers=headers), call(2, began=NOW)]
     with Store(spark, source(request_log=log), output).step("copy") as step:
         step.replace(LOG, step.tables.log)
-    day = Tables.open(spark, output).read_partition(LOG, "log_date=2024-01-31")
+    day = Tables.open(spark, output).log_on(["2024-01-31"])
+    assert all("log_date=2024-01-31" in path for path in day.inputFiles())
     assert values(day, "id", "req_headers") == [(1, '{"Accept":"*/*"}')]
     assert "made-up" not in text_on_disk(output)
 

@@ -2,22 +2,38 @@
 
 import json
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from pagetide import Settings, specifications
 from pagetide.catalog import all_jobs
-from pagetide.plans import fetching, queueing
-from pagetide.schemas import HISTORY, PARENTS, QUEUE
+from pagetide.plans import fetching, log_upkeep, queueing, upkeep
+from pagetide.schemas import HISTORY, LOG, PARENTS, QUEUE
 from pagetide.sources.files import Folder
-from pagetide.streaming import exchanges, monitors, requests, runner
+from pagetide.streaming import exchanges, monitors, requests, results, runner
 from tests.awkward_tables import awkward_tables
 from tests.comparison import assert_as_specified
-from tests.rows import NOW, at, call, page_of, parent, reply, request, result, stored, token, values
+from tests.rows import (
+    NOW,
+    at,
+    bag,
+    call,
+    page_of,
+    params,
+    parent,
+    reply,
+    request,
+    result,
+    settled,
+    stored,
+    token,
+    values,
+)
 
 STREAMED_TABLES = {
     "stream_plan_requests": ["issue_loading"],
@@ -42,7 +58,7 @@ def test_late_rows_and_a_repeated_batch_change_no_result(spark, source, output,
 
     def stop_after_the_first_batch(folder, step_file, text):
         publish(folder, step_file, text)
-        if json.loads(text)["parts"]:
+        if any(not table.endswith("_files") for table in json.loads(text)["parts"]):
             raise InterruptedError("stopped before Spark has noted the batch")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="before Spark has noted"):
@@ -80,11 +96,11 @@ def test_parents_over_budget_wait_and_slots_go_on_without_gaps(spark, source, ou
 def test_an_earlier_result_that_arrives_late_takes_over(spark, source, output):
     queue = [request(1), request(2, execute_at=at(1_000))]
     folder = source(object_queue=queue, issue_loading=[parent(1)], fetch_results=[result(1, end_timestamp=NOW)])
-    requests.stream_apply_responses(spark, folder, output)
+    results.stream_apply_responses(spark, folder, output)
     assert values(stored(spark, output, PARENTS), "comment_state") == ["DONE"]
 
     source(fetch_results=[result(1, 429, log_id=7, end_timestamp=at(-1))])
-    fates = requests.stream_apply_responses(spark, folder, output)
+    fates = results.stream_apply_responses(spark, folder, output)
     assert values(fates, "fate", "execute_at") == [("kept", at(8_000)), ("retry", at(8_720))]
     assert values(stored(spark, output, QUEUE), "id", "execute_at") == [(1, at(8_720)), (2, at(8_000))]
     assert values(stored(spark, output, PARENTS), "comment_state") == ["TO_DO"]
@@ -94,23 +110,75 @@ def test_an_earlier_result_that_arrives_late_takes_over(spark, source, output):
 def test_the_results_stream_keeps_what_another_job_wrote_in_between(spark, source, output):
     queue = [request(1), request(2), request(3, execute_at=at(-500_000))]
     folder = source(object_queue=queue, fetch_results=[result(1, 500)])
-    requests.stream_apply_responses(spark, folder, output)
+    results.stream_apply_responses(spark, folder, output)
     queueing.expire_requests(spark, folder, output)
     source(fetch_results=[result(1, 500), result(2)])
-    requests.stream_apply_responses(spark, folder, output)
+    results.stream_apply_responses(spark, folder, output)
     assert values(stored(spark, output, QUEUE), "id", "retry_count") == [(1, 1)]
     assert stored(spark, output, HISTORY).count() == 2
 
 
+def test_a_request_is_settled_once_even_if_another_job_commits_in_between(spark, source, output):
+    tables = {"object_queue": [request(1, params=params(1, 1))], "issue_loading": [parent(1)]}
+    folder = source(**tables, object_history=[settled(5)], fetch_results=[result(1, 429)])
+
+    def settle(*late):
+        upkeep.disable_revoked_tokens(spark, folder, output)
+        fates = results.stream_apply_responses(spark, source(fetch_results=late), output)
+        assert stored(spark, output, QUEUE).count() == 1
+        outcomes = values(stored(spark, output, HISTORY), "outcome")
+        return *values(fates, "fate", "page", "retry_count", "execute_at"), outcomes
+
+    later = result(1, 500, log_id=2, end_timestamp=NOW)
+    assert settle() == settle(later) == (("retry", 1, 1, at(7_720)), [None, "throttled"])
+    earlier = result(1, body=page_of(1), log_id=3, end_timestamp=at(-5_000))
+    assert settle(earlier) == (("next_page", 2, 0, at(720)), [None, "ok"])
+    earliest = result(1, 500, log_id=4, end_timestamp=at(-9_000))
+    assert settle(earliest) == (("retry", 1, 1, at(720)), [None, "http_error"])
+
+
+@pytest.mark.parametrize("name", [name for name, tables in STREAMED_TABLES.items() if {QUEUE, LOG} & {*tables}])
+def test_a_rewritten_source_doubles_nothing(spark, source, output, tmp_path, name):
+    log = [call(n, body=page_of(n), request_id=1, resp_headers='{"X-RateLimit-Remaining": 5}') for n in range(2, 6)]
+    tables = {"request_log": [*log, call(1, end_timestamp=None)], "fetch_results": [result(1)]}
+    folder, job = source(object_queue=[request(number) for number in range(5)], **tables), all_jobs()[name]
+    reports = []
+    for _ in range(2):
+        queueing.expire_requests(spark, folder, output)
+        log_upkeep.amend_request_log(spark, folder, output)
+        reports.append(bag(job(spark, output, str(tmp_path / "stream"))))
+    assert reports[0] == reports[1] and reports[0]
+
+
+@pytest.mark.parametrize("name", [name for name in STREAMED_TABLES if name != "stream_plan_requests"])
+def test_the_rows_written_per_batch_do_not_grow(spark, source, output, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    batches = 6 if name in ("stream_apply_responses", "stream_complete_log", "stream_retry_state") else 20
+    for first in range(0, 4 * batches, 4):
+        numbers, quota = range(first, first + 4), '{"X-RateLimit-Remaining": 5}'
+        finished = [call(n, body=page_of(n), began=at(n * 10**6), token_id=n, resp_headers=quota) for n in numbers[2:]]
+        folder = source(
+            object_queue=[request(n, execute_at=at(n * 1_000)) for n in numbers],
+            request_log=[*finished, *(call(n, end_timestamp=None) for n in numbers[:2])],
+            fetch_results=[result(n, 500) for n in numbers[1:3]],
+        )
+    all_jobs()[name](session, folder, output, files_per_batch=1)
+    by_step = Counter()
+    for path in Path(output).rglob("part-*.parquet"):
+        by_step[path.relative_to(output).parts[1].partition("-")[0]] += pq.read_metadata(path).num_rows
+    assert Counter(by_step.values()).most_common(1)[0][1] >= batches
+
+
 def test_a_stream_clears_away_its_old_snapshots_and_can_still_go_on(spark, source, output, monkeypatch):
     monkeypatch.setattr(runner, "_KEPT_BATCHES", 1)
     folder = source(object_queue=[request(number) for number in range(1, 5)], fetch_results=[result(1)])
     source(fetch_results=[result(2)])
-    requests.stream_apply_responses(spark, folder, output, files_per_batch=1)
+    results.stream_apply_responses(spark, folder, output, files_per_batch=1)
     assert len(list(Path(output, QUEUE).iterdir())) == 1
 
     source(fetch_results=[result(3)])
-    requests.stream_apply_responses(spark, folder, output)
+    results.stream_apply_responses(spark, folder, output)
     assert values(stored(spark, output, QUEUE), "id") == [4]
     assert stored(spark, output, HISTORY).count() == 3
 
@@ -118,9 +186,14 @@ def test_a_stream_clears_away_its_old_snapshots_and_can_still_go_on(spark, sourc
 def test_only_deadlines_that_have_passed_are_declared(spark, source, output):
     folder = source(object_queue=[request(1), request(2, execute_at=at(1))])
     assert values(requests.stream_expire_requests(spark, folder, output, now=at(120_001)), "id") == [1]
+    source(fetch_results=[result(1, end_timestamp=at(500_000))])
+    assert values(requests.stream_expire_requests(spark, folder, output), "id") == [1, 2]
+    source(fetch_results=[result(2)])
+    assert values(requests.stream_expire_requests(spark, folder, output), "id") == [1]
+    assert values(stored(spark, output, requests.EXPIRED_REQUESTS), "id") == [1, 2]
 
 
-def test_paired_halves_leave_the_waiting_table_and_repeats_do_not_return(spark, source, output):
+def test_only_a_half_that_comes_alone_waits_and_repeats_do_not_return(spark, source, output):
     folder = source(request_log=[call(1, end_timestamp=None), call(2, end_timestamp=None)], fetch_results=[result(1)])
     exchanges.stream_complete_log(spark, folder, output)
     source(fetch_results=[result(1)])

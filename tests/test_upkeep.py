@@ -1,12 +1,14 @@
 """Repairs, validation and rewrites of the log, as seen in the stored tables."""
 
 import json
+import re
 
 import pytest
 
 from pagetide.functions.records import RecordField
 from pagetide.operators import request_log
-from pagetide.plans import attempts, comments, log_upkeep, planning, reports, transfer, upkeep
+from pagetide.operators.comments import versions
+from pagetide.plans import attempts, comments, log_upkeep, planning, queueing, reports, settlement, transfer, upkeep
 from pagetide.schemas import LOG, PARENTS, QUEUE, STATE_TABLES
 from pagetide.sources.tables import SchemaMismatch, Tables
 from tests.rows import (
@@ -64,6 +66,25 @@ def test_a_released_claim_can_be_claimed_again_and_keeps_its_progress(spark, sou
     assert values(waiting, "id", "uuid", "execute_at", "retry_count", "params") == [(1, None, at(720), 2, params(7))]
 
 
+def test_a_result_that_was_settled_protects_no_later_claim(spark, source, output):
+    folder = source(object_queue=[request(1)], fetch_results=[result(1, 500, end_timestamp=at(5_000))])
+    settlement.apply_responses(spark, folder, output)
+    queueing.claim_due_requests(spark, folder, output, now=at(720))
+    assert values(upkeep.release_stale_claims(spark, folder, output, now=at(60_000)), "id") == [1]
+
+
+def test_the_duplicate_that_can_be_sent_stays_and_other_headers_make_another_call(spark, source, output):
+    queue = [
+        request(1, token_id=9),
+        request(2, url=listing(1), execute_at=at(-500_000)),
+        request(3, url=listing(1), execute_at=at(500), headers=CREDENTIAL.replace("{", '{"Accept": "text/html", ')),
+        request(4, url=listing(1), execute_at=at(9_000)),
+        request(5, url=listing(1), execute_at=at(9_000), headers='{"accept": "text/html"}'),
+    ]
+    dropped = upkeep.drop_duplicate_requests(spark, source(api_tokens=[token(1)], object_queue=queue), output)
+    assert values(dropped, "id", "kept_id") == [(1, 4), (2, 4), (5, 3)]
+
+
 def test_of_requests_for_one_call_a_taken_one_stays(spark, source, output):
     same = {"url": listing(1), "params": '{"page": "1", "per_page": 100}'}
     queue = [request(1), request(2, **same, state="to_process"), request(3, url=listing(1), params=params(2))]
@@ -161,6 +182,16 @@ def test_a_scrubbed_log_passes_the_leak_audit(spark, data_dir, output):
     assert stored(spark, output, LOG).count() == stored(spark, folder, LOG).count()
 
 
+def test_a_scrub_reaches_urls_and_the_comments_built_from_the_log(spark, source, output):
+    secret = token(1)["value"]
+    log = [call(1, url=f"{listing(1)}?access_token={secret}"), call(2, body=page_of(comment(1, f"see {secret}")))]
+    folder = source(api_tokens=[token(1)], request_log=log)
+    comments.upsert_comments(spark, folder, output)
+    log_upkeep.scrub_leaked_secrets(spark, folder, output)
+    assert values(stored(spark, output, LOG), "url") == [listing(1), f"{listing(1)}?access_token=***"]
+    assert values(comments.upsert_comments(spark, folder, output), "body") == ["see ***"]
+
+
 def test_abandoned_calls_count_as_exceptions(spark, source, output):
     log = [call(1, end_timestamp=None), call(2, end_timestamp=None), call(3, began=NOW, end_timestamp=None), call(4)]
     log_upkeep.close_abandoned_calls(spark, source(request_log=log, fetch_results=[result(2)]), output)
@@ -252,3 +283,18 @@ def test_comments_are_merged_in_increments_and_late_pages_overwrite_nothing(spar
     current = comments.upsert_comments(spark, folder, output)
     assert values(current, "body", "first_seen", "last_seen") == [("new", at(-3 * DAY_MS), at(-DAY_MS))]
     assert comments.upsert_comments(spark, folder, output).inputFiles() == current.inputFiles()
+
+
+def test_an_increment_writes_only_the_comments_that_it_changes(spark, source, output):
+    comments.upsert_comments(spark, source(request_log=[call(1, body=page_of(*range(50)))]), output)
+    folder = source(request_log=[call(2, body=page_of(comment(7, "new"), 50))])
+    current = comments.upsert_comments(spark, folder, output)
+    assert values(Tables.open(spark, output).last_appended(comments.CURRENT_COMMENTS), "comment_id") == [7, 50]
+    assert current.count() == 51 and values(current.where("comment_id = 7"), "body") == ["new"]
+
+
+def test_no_body_is_broadcast_when_versions_are_told_apart(splitting_spark, source):
+    log = stored(splitting_spark, source(request_log=[call(n, body=page_of(1)) for n in range(300)]), LOG)
+    plan = versions(log)._jdf.queryExecution().optimizedPlan().toString()
+    summaries = re.findall(r"m(?:ax|in)_by\(struct\(\w+", plan)
+    assert summaries and not any("body" in summary for summary in summaries)
