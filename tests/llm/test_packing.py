@@ -53,7 +53,8 @@ def test_the_weights_decide_between_sequences_that_both_fit():
 def test_shards_pack_every_row_close_to_the_lower_bound(spark):
     lengths = np.random.default_rng(0).lognormal(6.3, 1, 6_000).astype(int) % 2_048 + 1
     rows = [(n, 0, int(length), "stale") for n, length in enumerate(lengths)] + [(7, 0, 100, "stale")] * 3_000
-    packed = pack(frame(spark, rows, "doc_id long, piece int, length long, offset string"), shard_pieces=2_500).collect()
+    pieces = frame(spark, rows, "doc_id long, piece int, length long, offset string")
+    packed = pack(pieces, shard_pieces=2_500).collect()
     assert sorted(row[:3] for row in packed) == sorted(row[:3] for row in rows)
     filled = defaultdict(int)
     for row in sorted(packed, key=lambda row: row.offset):

@@ -30,9 +30,9 @@ def source_with(spark, folder, docs):
 @pytest.mark.parametrize("job", PER_DOCUMENT)
 def test_a_job_reports_on_every_document_or_none(spark, data_dir, tmp_path, job):
     source = str(data_dir / "sf0.001")
-    report = job(spark, source)
+    report, docs = job(spark, source), read_table(spark, source, "documents")
     assert report.columns == PER_DOCUMENT[job].split()
-    assert sorted(report.select("doc_id").collect()) == sorted(read_table(spark, source, "documents")[["doc_id"]].collect())
+    assert sorted(report.select("doc_id").collect()) == sorted(docs.select("doc_id").collect())
     assert job(spark, source_with(spark, tmp_path, frame(spark, []))).collect() == []
 
 
