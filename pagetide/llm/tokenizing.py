@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from pagetide.llm.corpus import texts_of
 from pagetide.llm.words import Words, offsets_of, text_chunks, text_runs, unroll
-from pagetide.session import ship_with_tasks
+from pagetide.session import estimated_bytes, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -24,6 +24,9 @@ _CHUNK_BYTES = 8 << 20
 _CALL_BYTES = 8 << 10
 # A task remembers the ids of the first words that it meets, up to this size.
 _MEMO_BYTES = 32 << 20
+# That pays only over enough text, so small splits of the input are merged up to this size while all cores have one.
+_TASK_BYTES = 128 << 20
+_MAX_TASKS = 2**31 - 1
 _PROBE = " One\ttext,  with\nall: kinds\r\nof 's 12 white space. "
 
 
@@ -34,9 +37,11 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, end
     ``ids`` as little-endian unsigned 32-bit integers. A null or empty text gives one piece, of the end id alone.
     Repeated rows each give their own pieces. The tokenizer's file is needed only where the job is launched.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    context = docs.sparkSession.sparkContext
+    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     cut = partial(_cut, definition, max_tokens, end_id)
-    return texts_of(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    tasks = min(max(context.defaultParallelism, estimated_bytes(docs) // _TASK_BYTES), _MAX_TASKS)
+    return texts_of(docs).coalesce(tasks).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def _cut(
