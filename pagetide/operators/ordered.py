@@ -99,15 +99,23 @@ class Spans:
         keys: Grouping columns; none for one order over all rows.
         order: Columns that put a group's rows into one ascending order, nulls first, without ties.
         size: About how many rows there are, if the caller knows. This saves counting them.
+        min_rows: Spans are not cut smaller than this, unless the session's ``spark.pagetide.minSpanRows`` says so.
 
     Attributes:
         rows: The input with its span number in a further column.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        size: int | None = None,
+        min_rows: int = _MIN_SPAN_ROWS,
+    ):
         self._keys, self._order, self._cuts = keys, order, None
         position = _position(rows, [*keys, *order])
-        if cuts := _sample_cuts(rows, keys, position, rows.count() if size is None else size):
+        if cuts := _sample_cuts(rows, keys, position, rows.count() if size is None else size, min_rows):
             cut_type = rows.select(position).schema[0].dataType.toNullable()
             self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(cut_type)))
             comparable = rows.withColumns({"_cuts": self._cuts, "_position": position.cast(cut_type)})
@@ -176,11 +184,11 @@ def _position(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(fields)})")
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], position: Column, size: int) -> list[str]:
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], position: Column, size: int, min_rows: int) -> list[str]:
     """Positions, as JSON, that cut each large group into even spans. Small groups get none."""
     conf = rows.sparkSession.conf
     even_share = min(size / (_SPANS_PER_TASK * int(conf.get("spark.sql.shuffle.partitions"))), _MAX_SPAN_ROWS)
-    span_rows = max(even_share, size / _MAX_SPANS, int(conf.get(MIN_SPAN_ROWS_SETTING, str(_MIN_SPAN_ROWS))))
+    span_rows = max(even_share, size / _MAX_SPANS, int(conf.get(MIN_SPAN_ROWS_SETTING, str(min_rows))))
     if size <= span_rows:
         return []
     stride = min(_SAMPLES_PER_SPAN, math.floor(span_rows))
