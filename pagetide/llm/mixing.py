@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pagetide.llm.corpus import ROW_KEY, in_tasks_of, repeat_rows, row_key, stored, texts_of
 from pagetide.operators.keyed import lookup
-from pagetide.operators.ordered import accumulate, row_number, running_sum
+from pagetide.operators.ordered import Spans, accumulate, row_number, running_sum
 from pagetide.session import Sized, checkpoint
 
 Weights = Sequence[float] | Mapping[str | None, float]
@@ -26,6 +26,8 @@ _Join = Callable[[DataFrame, DataFrame], DataFrame]
 _MAX_BROADCAST_BYTES = 32 << 20
 _BYTES_PER_SOURCE = 100
 _ROWS_PER_TASK = 1_000_000
+# The running sum over a source is split among tasks from this many documents on.
+_MIN_SPAN_ROWS = 100
 # Newton's method ends when every source is this close to its target, as a share of it.
 _TOLERANCE = 1e-5
 _MAX_ITERATIONS = 200
@@ -156,7 +158,8 @@ def _round_rates(rated: DataFrame, seed: int) -> DataFrame:
     """
     rows = rated.selectExpr("*", "-size AS smallness", f"xxhash64({seed}, row_id, row_hash) AS lot")
     rows = rows.withColumn("units", F.expr(f"bigint(round(rate * {_UNIT}))"))
-    rows = accumulate(rows, ["source"], ["smallness", "lot"], reached=running_sum(F.col("units")))
+    spans = Spans(rows, ["source"], ["smallness", "lot"], min_rows=_MIN_SPAN_ROWS)
+    rows = spans.accumulate(spans.rows, reached=running_sum(F.col("units"))).select(*rows.columns, "reached")
     copies = f"(reached + {_UNIT // 2}) DIV {_UNIT} - (reached - units + {_UNIT // 2}) DIV {_UNIT}"
     return rows.withColumn("copies", F.expr(copies)).drop("smallness", "lot", "tilt")
 
