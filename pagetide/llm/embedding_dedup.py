@@ -3,6 +3,9 @@
 A vector is a member of the cell of its nearest centroid. So that a pair on either side of a border is not lost, it
 also visits every cell whose border is close: of two vectors that lie a chord ``c`` apart in different cells, one is
 within ``c / 2`` of the plane between the two centroids.
+
+The vectors within half the linking angle of their centroid are the cell's *core*. Any two of them are linked, by the
+triangle inequality, so they are counted instead of compared. A huge group of near copies thus costs linear work.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +37,11 @@ _MAX_CENTROID_VALUES = 1 << 23
 _MAX_MEMBER_VALUES = 1 << 22
 _BLOCK_PRODUCTS = 1 << 20
 _SAMPLE_ROWS_PER_TASK = 20_000
+# Bounds are kept this far on their safe side.
+_ROUNDING = 1e-9
 
 _DIGEST = ["digest_low", "digest_high"]
+_PLACE = "home int, in_core boolean, visits array<int>"
 
 
 def embedding_groups(
@@ -71,19 +78,27 @@ def embedding_groups(
     distinct = distinct.agg(*map(F.expr, ("first(vector) AS vector", "count(*) AS copies", "min(vec_id) AS first")))
     share = min(1.0, cells * sample_per_cell / max(size, 1))
     sample = distinct.where(f"pmod(digest_low, {1 << 40}) < {share * (1 << 40)}")
-    centroids = vectors.sparkSession.sparkContext.broadcast(_fit_centroids(sample, cells, width, rounds))
+    centroids = vectors.sparkSession.sparkContext.broadcast(_fit_centroids(sample, cells, width, threshold, rounds))
 
     reach = math.sqrt(max(2 - 2 * threshold, 0)) / 2 * min(1.0, sigmas / math.sqrt(width))
-    place = F.arrow_udf(lambda batch: _place(centroids.value, reach, batch), "home int, visits array<int>")
+    core_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING
+    place = F.arrow_udf(lambda batch: _place(centroids.value, reach, core_cosine, batch), _PLACE)
     points = distinct.select("*", F.monotonically_increasing_id().alias("id"), place("vector").alias("place"))
     points = checkpoint(points.select("*", "place.*").drop("place"))
+    found = _find_links(points, threshold, max(1, min(max_cell_rows, _MAX_MEMBER_VALUES // width)))
+    return _report(rows.drop("vector"), points, checkpoint(found))
 
-    payload = ["id", "copies", "vector", "home", "visits"]
+
+def _find_links(points: DataFrame, threshold: float, max_members: int) -> DataFrame:
+    """Rows that each tie a point ``a`` to a point ``b`` of its group, and count some of the rows it ``links`` with."""
+    payload = ["id", "copies", "vector", "home", "in_core", "visits"]
     members = points.selectExpr("home AS cell", *payload)
     visitors = points.selectExpr("explode(visits) AS cell", *payload).withColumn("visits", F.array().cast("array<int>"))
-    max_members = max(1, min(max_cell_rows, _MAX_MEMBER_VALUES // width))
-    found = search_cells(members, visitors, partial(_compare, threshold), "a long, b long, links long", max_members)
-    return _report(rows.drop("vector"), points, checkpoint(found))
+    compared = search_cells(members, visitors, partial(_compare, threshold), "a long, b long, links long", max_members)
+
+    in_cores = points.where("in_core")
+    cores = F.broadcast(in_cores.groupBy("home").agg(F.min("id").alias("b"), F.sum("copies").alias("core_rows")))
+    return compared.unionByName(in_cores.join(cores, "home").selectExpr("id AS a", "b", "core_rows - copies AS links"))
 
 
 def _usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -108,11 +123,11 @@ def _report(rows: DataFrame, points: DataFrame, found: DataFrame) -> DataFrame:
     return linked.selectExpr("*", "vec_id <=> component_id AS kept")
 
 
-def _fit_centroids(sample: DataFrame, cells: int, width: int, rounds: int) -> np.ndarray:
+def _fit_centroids(sample: DataFrame, cells: int, width: int, threshold: float, rounds: int) -> np.ndarray:
     """Spherical k-means: tasks sum up the directions nearest to each centroid, which moves to their sum's."""
     sample = in_tasks_of(Sized.of(sample.select("digest_high", "vector")), _SAMPLE_ROWS_PER_TASK)
     seeds = sample.orderBy("digest_high").limit(cells).toArrow()["vector"].combine_chunks()
-    centroids = _directions(seeds, width) if len(seeds) else np.zeros((1, width))
+    centroids = _unlinked(_directions(seeds, width), threshold) if len(seeds) else np.zeros((1, width))
     for _ in range(rounds):
         current = sample.sparkSession.sparkContext.broadcast(centroids)
         partials = sample.mapInArrow(partial(_sum_by_cell, current), "place long, value double")
@@ -125,6 +140,12 @@ def _fit_centroids(sample: DataFrame, cells: int, width: int, rounds: int) -> np
     return centroids
 
 
+def _unlinked(seeds: np.ndarray, threshold: float) -> np.ndarray:
+    """The seeds that link with no earlier one, so that a large group of near copies is not torn into many cells."""
+    first_links = [(block @ seeds.T >= threshold - _ROUNDING).argmax(axis=1) for block in _blocks(seeds, len(seeds))]
+    return seeds[np.concatenate(first_links) == np.arange(len(seeds))]
+
+
 def _sum_by_cell(centroids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums = np.zeros(centroids.value.shape)
     for batch in batches:
@@ -135,43 +156,74 @@ def _sum_by_cell(centroids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Ite
     yield pa.record_batch({"place": places, "value": sums.flat[places]})
 
 
-def _place(centroids: np.ndarray, reach: float, vectors: pa.Array) -> pa.Array:
-    """Each vector's home cell, and the cells that are within ``reach`` of it, its home among them."""
+def _place(centroids: np.ndarray, reach: float, core_cosine: float, vectors: pa.Array) -> pa.Array:
+    """Each vector's home cell, and the cells within ``reach`` of it. It visits its home unless it is in the core."""
     placed = []
     for block in _blocks(vectors, max(centroids.shape)):
         cosines = _directions(block, centroids.shape[1]) @ centroids.T
-        home = cosines.argmax(axis=1)
+        home, best = cosines.argmax(axis=1), cosines.max(axis=1)
         centroid_gaps = np.sqrt(np.maximum(2 - 2 * centroids[home] @ centroids.T, 0))
-        is_near = cosines.max(axis=1, keepdims=True) - cosines <= reach * centroid_gaps + 1e-9
-        visits = pa.ListArray.from_arrays(offsets_of(is_near.sum(axis=1)), np.nonzero(is_near)[1].astype(np.int32))
-        placed.append(pa.StructArray.from_arrays([home.astype(np.int32), visits], ["home", "visits"]))
-    return pa.concat_arrays(placed)
+        is_visited, in_core = best[:, None] - cosines <= reach * centroid_gaps + _ROUNDING, best >= core_cosine
+        is_visited[in_core, home[in_core]] = False
+        visits = pa.ListArray.from_arrays(offsets_of(is_visited.sum(axis=1)), is_visited.nonzero()[1].astype(np.int32))
+        placed.append(pa.record_batch({"home": home.astype(np.int32), "in_core": in_core, "visits": visits}))
+    return pa.concat_batches(placed).to_struct_array()
+
+
+class _Points(NamedTuple):
+    """What is known of some vectors beside their direction."""
+
+    id: np.ndarray
+    copies: np.ndarray
+    home: np.ndarray
+    in_core: np.ndarray
+    length: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> _Points:
+        rows = rows.append_column("length", pc.list_value_length(rows["vector"]))
+        return cls(*(rows[name].to_numpy(zero_copy_only=False) for name in cls._fields))
 
 
 def _compare(threshold: float, members: pa.RecordBatch, visitors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block of products, one row for each linked point ``a``: a leader ``b``, and how many rows it links with."""
-    cell, lengths = members["cell"][0].as_py(), pc.list_value_length(members["vector"]).to_numpy()
-    directions = _directions(members["vector"], lengths.max())
-    travellers, destinations = (f(members["visits"]).to_numpy() for f in (pc.list_parent_indices, pc.list_flatten))
-    member_ids, member_copies = members["id"].to_numpy(), members["copies"].to_numpy()
+    """Multiply the visitors of a cell with its members, a block at a time, and sum up the links of each block."""
+    lengths = np.unique(_Points.of(members).length)
+    directions = _directions(members["vector"], lengths[-1])
     for batch in visitors:
-        batch = batch.filter(np.isin(pc.list_value_length(batch["vector"]).to_numpy(), lengths))
-        for block in _blocks(batch, max(directions.shape)):
-            ids, copies, homes = (block[name].to_numpy() for name in ("id", "copies", "home"))
-            v, m = np.nonzero(_directions(block["vector"], directions.shape[1]) @ directions.T >= threshold)
-            # Two points that visit each other's cells meet twice, and count only in the higher cell.
-            is_new = np.where(homes[v] == cell, ids[v] < member_ids[m], homes[v] < cell)
-            higher = np.flatnonzero(homes[v] > cell)
-            is_new[higher] = ~np.isin(m[higher] * MAX_CELLS + homes[v[higher]], travellers * MAX_CELLS + destinations)
-            is_new &= pc.list_value_length(block["vector"]).to_numpy()[v] == lengths[m]
-            a, b = m[is_new], len(members) + v[is_new]
-            points, weights = np.concatenate([member_ids, ids]), np.concatenate([member_copies, copies])
-            links = (np.bincount(a, weights[b], len(points)) + np.bincount(b, weights[a], len(points))).astype(np.int64)
-            leaders = points[lowest_reachable(a, b, len(points))]
-            yield pa.record_batch({"a": points, "b": leaders, "links": links}).filter(links > 0)
-
-
-def _blocks(rows: pa.Array | pa.RecordBatch, products_per_row: int) -> Iterator[pa.Array | pa.RecordBatch]:
+        for block in _blocks(batch.filter(np.isin(_Points.of(batch).length, lengths)), max(directions.shape)):
+            close = _directions(block["vector"], lengths[-1]) @ directions.T >= threshold
+            rows, columns = close.any(axis=1), close.any(axis=0)
+            if rows.any():
+                guests, hosts = block.filter(rows), members.filter(columns)
+                yield _summed_up(close[rows][:, columns] & _counts_here(guests, hosts), guests, hosts)
+
+
+def _counts_here(visitors: pa.RecordBatch, members: pa.RecordBatch) -> np.ndarray:
+    """Which meetings of a visitor with a member count. Two points may meet twice, with their roles exchanged."""
+    guests, hosts, cell = _Points.of(visitors), _Points.of(members), members["cell"][0].as_py()
+    origins, origin_of_guest = np.unique(guests.home, return_inverse=True)
+    travellers, destinations = (f(members["visits"]).to_numpy() for f in (pc.list_parent_indices, pc.list_flatten))
+    # Of two cells, the higher one counts.
+    is_return_visit = np.isin(destinations, origins) & (destinations > cell)
+    counts_there = np.zeros((len(origins), len(members)), bool)
+    counts_there[np.searchsorted(origins, destinations[is_return_visit]), travellers[is_return_visit]] = True
+    is_first = (guests.home[:, None] != cell) | hosts.in_core | (guests.id[:, None] < hosts.id)
+    return is_first & ~counts_there[origin_of_guest] & (guests.length[:, None] == hosts.length)
+
+
+def _summed_up(linked: np.ndarray, visitors: pa.RecordBatch, members: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per linked point. Most groups are joined by each point's first link, which leaves few others to try."""
+    guests, hosts = _Points.of(visitors), _Points.of(members)
+    rows, columns = np.arange(len(visitors)), np.arange(len(members))
+    v, m = np.concatenate([rows, linked.argmax(axis=0)]), np.concatenate([linked.argmax(axis=1), columns])
+    root = lowest_reachable(v[linked[v, m]], len(rows) + m[linked[v, m]], len(v))
+    v, m = np.nonzero(linked & (root[rows, None] != root[len(rows) :]))
+    root = lowest_reachable(root[v], root[len(rows) + m], len(root))[root]
+    ids, links = np.concatenate([guests.id, hosts.id]), np.concatenate([linked @ hosts.copies, guests.copies @ linked])
+    return pa.record_batch({"a": ids, "b": ids[root], "links": links}).filter(links > 0)
+
+
+def _blocks[Rows](rows: Rows, products_per_row: int) -> Iterator[Rows]:
     step = max(16, _BLOCK_PRODUCTS // products_per_row)
     return (rows[start : start + step] for start in range(0, len(rows), step))
 

@@ -32,8 +32,8 @@ def groups(spark, vectors, **options):
 def test_the_exact_search_equals_brute_force_with_a_hot_group_split_over_tasks(splitting_spark):
     draw = np.random.default_rng(1)
     plain = unit(draw.normal(size=(300, 8)))
-    hot = at_cosine(draw, np.tile(plain[0], (150, 1)), 0.97)
-    vectors = np.concatenate([plain, hot, np.tile(plain[1], (100, 1)), 3 * plain[:20]])
+    hot = [at_cosine(draw, np.tile(plain[0], (70, 1)), cosine) for cosine in (0.93, 0.97, 0.99)]
+    vectors = np.concatenate([plain, *hot, np.tile(plain[1], (100, 1)), 3 * plain[:20]])
     assert groups(splitting_spark, vectors, cells=12, sigmas=math.inf, max_cell_rows=25) == brute_force(vectors)
 
 
@@ -46,6 +46,12 @@ def test_the_default_search_finds_pairs_at_the_threshold_and_none_below_it(spark
     assert found.sum() / expected.sum() >= 0.995
 
 
+def test_a_huge_group_of_near_copies_is_counted_rather_than_compared(spark):
+    vector = "transform(sequence(1, 16), n -> n + xxhash64(id, n) % 1000 / 5000D) AS embedding"
+    found = embedding_groups(spark.range(300_000).selectExpr("id AS vec_id", vector))
+    assert found.groupBy("n_links", "component_id").count().collect() == [(299_999, 0, 300_000)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(odd * 2), (20, [1.0, 1.0]), (20, [1.0, 1.0]), (None, [1e300, 1e300]), (21, [1e-300, 1e-300])]
