@@ -31,6 +31,8 @@ _LOCATOR = ["file", "row_no"]
 # Rows are ordered by id, null last, and then by where they lie.
 _RANK = "struct(doc_id IS NULL AS unnamed, doc_id, file, row_no)"
 
+_MAX_NAMED_FILES = 10_000
+
 # The tables of a state folder: every change to the keyed state, and the digests that different texts share.
 _DIGESTS = "digests"
 _COLLISIONS = "digest_collisions"
@@ -141,10 +143,11 @@ class StreamingDeduplicator:
         return salted_lookup(rows, groups, ["text"]).drop("text")
 
     def _with_texts(self, located: DataFrame) -> DataFrame:
-        """Add the normalised texts that locators point to. Only the files that they name are read."""
-        located = stored(located)
-        files = [file for (file,) in located.select("file").distinct().collect()]
-        texts = self._documents().where(F.col("file").isin(files)).select(*_LOCATOR, "document.text")
+        """Add the normalised texts that locators point to. If they name few files, no other is opened."""
+        located, texts = stored(located), self._documents().select(*_LOCATOR, "document.text")
+        files = [file for (file,) in located.select("file").distinct().take(_MAX_NAMED_FILES + 1)]
+        if len(files) <= _MAX_NAMED_FILES:
+            texts = texts.where(F.col("file").isin(files))
         return lookup(texts, located, _LOCATOR, "inner").withColumn("text", normalised(whole_text()))
 
     def _documents(self) -> DataFrame:

@@ -106,7 +106,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5, examples_per_bal
         counts.flat[ballot] = count
     model = fit_label_model(counts)
 
-    draw = F.pmod(F.xxhash64("doc_id", "start"), _constants(counts)[F.col("ballot")].cast("long"))
+    draw = F.pmod(F.xxhash64("doc_id", "start", "features"), _constants(counts)[F.col("ballot")].cast("long"))
     examples = candidates.where(draw < examples_per_ballot).select("ballot", "features").distinct().toArrow()
     weights = _constants(_fit_classifier(examples, model.posterior.ravel()))
 
