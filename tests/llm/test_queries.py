@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from pagetide.llm import queries
+from pagetide.llm.__main__ import main
 from pagetide.llm.corpus import read_table, stored
 from tests.llm.samples import frame, in_any_order, odd_documents
 
@@ -36,6 +37,12 @@ def test_a_job_reports_on_every_document_or_none(spark, data_dir, tmp_path, job)
     assert job(spark, source_with(spark, tmp_path, frame(spark, []))).collect() == []
 
 
+def test_the_command_line_writes_a_report(spark, data_dir, output):
+    source = str(data_dir / "sf0.001")
+    main(["embedding_near_duplicates", source, output])
+    assert spark.read.parquet(output).count() == read_table(spark, source, "embeddings").count()
+
+
 def test_exact_duplicates_equal_their_sql(spark, data_dir):
     connection = duckdb.connect()
     connection.read_parquet(str(data_dir / "sf0.01" / "documents.parquet")).create_view("documents")
