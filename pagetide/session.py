@@ -23,6 +23,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the INT96 default, this type has statistics, so time filters can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Batches of long texts would otherwise take 64 MB each, several times over, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
 }
 
 _LAUNCH_SETTINGS = {
