@@ -75,16 +75,19 @@ class _Encoder:
         """The ids of all ``texts`` in a row, and where those of each start and the last end."""
         if not self._drops_white_space:
             encoded = self._encode_each(texts)
-            return encoded.values.to_numpy().astype(_ID), encoded.offsets.to_numpy().astype(np.int64)
+            return np.asarray(encoded.values, _ID), encoded.offsets.to_numpy().astype(np.int64)
         words = Words.of(texts)
-        entries = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
+        # The remembered words are looked up among those of the texts, since that needs the smaller hash table.
+        places = pc.index_in(self._words, words.vocabulary)
+        entries = np.full(len(words.vocabulary), -1, np.int32)
+        entries[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         new = words.vocabulary.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
         table = pa.concat_arrays([self._ids, self._encode_each(new)])
         if self._words.nbytes + new.nbytes + table.nbytes <= _MEMO_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new]), table
         encoded = table.take(entries[words.codes])
-        return encoded.values.to_numpy().astype(_ID), encoded.offsets.to_numpy()[words.offsets].astype(np.int64)
+        return np.asarray(encoded.values, _ID), encoded.offsets.to_numpy()[words.offsets].astype(np.int64)
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]

@@ -98,7 +98,8 @@ class Ftrl:
                 gradient = (_sigmoid(base_odds + weights @ values) - labels[number]) * values
                 squares[buckets] = grown = n + gradient**2
                 drift[buckets] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights
-        weights = self._weights(drift, squares)
+        weights, used = np.zeros(size, np.float32), np.flatnonzero((drift > self.l1) | (drift < -self.l1))
+        weights[used] = self._weights(drift[used], squares[used])
         weights[0] += base_odds
         return weights
 
@@ -156,9 +157,10 @@ def train(
         return ToxicityModel(features, np.array([0]), np.array([-np.inf]))
 
     def fit_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        vectors = list(features.of(shard["text"].combine_chunks()))
-        weights = learner.fit(vectors, shard["toxic"].to_numpy().astype(np.float32), 1 << features.bits)
+        vectors = [vector for texts in shard["text"].chunks for vector in features.of(texts)]
+        order = pc.sort_indices(shard, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+        is_toxic = shard["toxic"].to_numpy().astype(np.float32)
+        weights = learner.fit([vectors[row] for row in order], is_toxic[order], 1 << features.bits)
         buckets = np.flatnonzero(weights)
         return pa.table({"bucket": buckets, "weight": weights[buckets].astype(float) * len(shard)})
 
