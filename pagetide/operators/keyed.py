@@ -39,19 +39,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.selectExpr(*columns), list(keys), how)
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", salt_by: Sequence[str] = ()
+) -> DataFrame:
     """:func:`lookup` for narrow ``rows``, straight from storage, of which many may be copies of each other.
 
     Adaptive execution judges a partition by its compressed size, and copies compress to almost nothing. So
-    an extra pass finds the frequent keys. Their rows are salted by the task that reads them, and their row
-    of ``table`` is repeated for every salt. Small inputs skip this.
+    an extra pass finds the frequent keys. Their rows are salted by the task that reads them and by any
+    columns in ``salt_by``, and their row of ``table`` is repeated for every salt. Small inputs skip this.
     """
     conf = rows.sparkSession.conf
     if estimated_bytes(rows) < int(conf.get(MIN_SALTED_BYTES_SETTING, str(_MIN_SALTED_BYTES))):
         return lookup(rows, table, keys, how)
     key_hash, salts = F.xxhash64(*keys), int(conf.get("spark.sql.shuffle.partitions"))
     is_hot = key_hash.isin(rows.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0])
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salt = F.xxhash64(F.spark_partition_id(), *salt_by) if salt_by else F.spark_partition_id()
+    salted = rows.withColumn("_salt", F.when(is_hot, F.pmod(salt, salts).cast("int")).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
