@@ -32,7 +32,11 @@ ship_with_tasks(__name__)
 _PLACE = [*ROW_KEY, "line_no"]
 _LINES = "row_id long, row_hash long, line_no int, leaf long, tokens array<int>"
 _TEMPLATE = "template_id long, variables array<int>"
+_NUMBERS = pa.list_(pa.int32())
+_MATCH_TYPES = {"leaf": pa.int64(), "tokens": _NUMBERS, "template_id": pa.int64(), "variables": _NUMBERS}
 
+# Beyond its tokens, a line weighs about as much as this many more.
+_ROW_TOKENS = 16
 _MIN_CROWDED_TOKENS = 10_000
 _BLOCK_TOKENS = 500_000
 # A line needs this many tokens without digits for the others to be variable, so rows of numbers stay distinct.
@@ -72,12 +76,17 @@ class TemplateTree:
             yield pa.record_batch(lines).filter(counts > 0)
 
     def match_leaves(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For lines that are sorted by leaf, the places and templates of those that share theirs with another."""
-        for lines in _whole_leaves(batches):
+        """For lines that are sorted by ``bucket``, the places and templates of those that share theirs with another.
+
+        A bucket is a whole leaf, or else a line of a crowded one. Such a line is handed on with its tokens.
+        """
+        for block in _whole_buckets(batches):
+            yield _as_matches(block.filter(block["is_crowded"]))
+            lines = block.filter(pc.invert(block["is_crowded"]))
             if len(lines := lines.filter(_frequencies(lines["leaf"].to_numpy()) > 1)):
                 templates = self._templates(lines, _frequencies(_placed_tokens(lines)[2]))
                 matched = pa.record_batch({name: lines[name] for name in _PLACE} | templates)
-                yield matched.filter(_frequencies(templates["template_id"]) > 1)
+                yield _as_matches(matched.filter(_frequencies(templates["template_id"]) > 1))
 
     def match_counted(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The template of each distinct ``wording`` that comes with the ``support`` of its tokens."""
@@ -132,31 +141,34 @@ def drop_recurring_lines(
     if min_docs < 2:
         raise ValueError("min_docs must be at least 2")
     texts = texts_of(docs, *row_key("text"))
-    lines = texts.drop("doc_id").mapInArrow(tree.parse, _LINES)
-    leaves = stored(lines.groupBy("leaf").agg(F.sum(F.size("tokens")).alias("size")))
-    partitions = shuffle_partitions(docs.sparkSession)
-    half_a_task = leaves.selectExpr("coalesce(sum(size), 0)").first()[0] / partitions / 2
-    crowded = leaves.where(F.col("size") > min(max_leaf_tokens, max(half_a_task, _MIN_CROWDED_TOKENS)))
-    crowded = key_set(crowded, "leaf")
-
-    ordinary = lines.join(crowded, "leaf", "left_anti").repartition(partitions, "leaf").sortWithinPartitions("leaf")
-    matched = ordinary.mapInArrow(tree.match_leaves, f"row_id long, row_hash long, line_no int, {_TEMPLATE}")
-    if not crowded.isEmpty():
-        matched = matched.unionByName(_match_crowded(stored(lines.join(crowded, "leaf", "left_semi")), tree))
-    matched = stored(matched)
+    matched = _match(texts.drop("doc_id").mapInArrow(tree.parse, _LINES), tree, max_leaf_tokens)
 
     first = F.min(F.struct(*_PLACE, "variables")).alias("first")
     recurring = matched.groupBy("template_id", *ROW_KEY).agg(first).groupBy("template_id")
     recurring = recurring.agg(F.expr("count(*) AS n_docs"), F.expr("min(first) AS first"))
     recurring = recurring.where(f"n_docs >= {min_docs}")
-    dropped = salted_lookup(matched, recurring, ["template_id"], "inner")
+    dropped = salted_lookup(matched, recurring, ["template_id"], "inner", _PLACE)
     if keep_first:
         dropped = dropped.where("row_id != first.row_id OR row_hash != first.row_hash")
     return LineDedup(_without_lines(texts, dropped), _spelled_out(texts, recurring))
 
 
+def _match(lines: DataFrame, tree: TemplateTree, max_leaf_tokens: int) -> DataFrame:
+    """The place and template of every line that may share its template. ``lines`` are computed twice, not stored."""
+    leaves = stored(lines.groupBy("leaf").agg(F.sum(F.size("tokens") + _ROW_TOKENS).alias("size")))
+    partitions = shuffle_partitions(lines.sparkSession)
+    half_a_task = leaves.selectExpr("coalesce(sum(size), 0)").first()[0] / partitions / 2
+    crowded = leaves.where(F.col("size") > min(max_leaf_tokens, max(half_a_task, _MIN_CROWDED_TOKENS)))
+    flagged = lines.join(key_set(crowded, "leaf").withColumn("is_crowded", F.lit(True)), "leaf", "left")
+    bucket = F.when(F.col("is_crowded"), F.xxhash64(*_PLACE)).otherwise(F.col("leaf"))
+    dealt = flagged.fillna(False, ["is_crowded"]).withColumn("bucket", bucket).repartition(partitions, "bucket")
+    rows = stored(dealt.sortWithinPartitions("bucket").mapInArrow(tree.match_leaves, f"{_LINES}, {_TEMPLATE}"))
+    matched = rows.where("template_id IS NOT NULL").drop("leaf", "tokens")
+    return matched.unionByName(stored(_match_crowded(rows.where("leaf IS NOT NULL"), tree)))
+
+
 def _match_crowded(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    lines = lines.withColumn("wording", F.xxhash64("tokens"))
+    lines = lines.select(*_PLACE, "leaf", "tokens", F.xxhash64("tokens").alias("wording"))
     wordings = lines.groupBy("leaf", "wording", "tokens").count()
     tokens = wordings.selectExpr("leaf", "wording", "count", "posexplode(tokens) AS (place, token)")
     key = ["leaf", "place", "token"]
@@ -164,7 +176,7 @@ def _match_crowded(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     counted = supported.groupBy("leaf", "wording").agg(F.expr("sort_array(collect_list((place, token, support))) AS t"))
     counted = counted.selectExpr("leaf", "wording", "t.token AS tokens", "t.support AS support")
     templates = counted.mapInArrow(tree.match_counted, f"leaf long, wording long, {_TEMPLATE}")
-    return salted_lookup(lines, templates, ["leaf", "wording"], "inner").drop("leaf", "wording", "tokens")
+    return salted_lookup(lines, templates, ["leaf", "wording"], "inner", _PLACE).drop("leaf", "wording", "tokens")
 
 
 def _without_lines(texts: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -205,13 +217,20 @@ def _token_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch[run]
 
 
-def _whole_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut lines that are sorted by leaf into blocks that split no leaf."""
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut lines that are sorted by bucket into blocks that split no leaf, unless it is crowded."""
     held = []
     for block in _token_blocks(batches):
         lines = pa.concat_batches([*held, block])
-        leaves = lines["leaf"].to_numpy()
-        last_leaf = int(np.searchsorted(leaves, leaves[-1]))
-        yield lines[:last_leaf]
-        held = [lines[last_leaf:]]
+        buckets = lines["bucket"].to_numpy()
+        end = len(lines) if lines["is_crowded"][-1].as_py() else int(np.searchsorted(buckets, buckets[-1]))
+        yield lines[:end]
+        held = [lines[end:]]
     yield from held
+
+
+def _as_matches(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Lines with their tokens, or lines with their templates, in the columns of both."""
+    present = rows.schema.names
+    others = {name: rows[name] if name in present else pa.nulls(len(rows), kind) for name, kind in _MATCH_TYPES.items()}
+    return pa.record_batch({name: rows[name] for name in _PLACE} | others)
