@@ -6,20 +6,23 @@ pieces' probabilities. The forward recursion computes that sum in log space, for
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import sentencepiece
 
-from pagetide.llm.words import offsets_of, unroll
+from pagetide.llm.words import bounded_runs, offsets_of, unroll
 from pagetide.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # Zipf-Mandelbrot's shift, for vocabularies that rank their pieces instead of giving them probabilities.
 _RANK_SHIFT = 10
+# A lattice takes some hundred times its strings' bytes in memory.
+_LATTICE_BYTES = 128 << 10
+_PART_BYTES = 4 << 10
 
 
 class Vocabulary:
@@ -32,7 +35,7 @@ class Vocabulary:
 
     def __init__(self, scores: dict[bytes, float]):
         scores = dict.fromkeys((bytes([byte]) for byte in range(256)), min(scores.values())) | scores
-        self.pieces = list(scores)
+        self.pieces, self.longest_piece = list(scores), max(map(len, scores))
         self.log_probs = np.array(list(scores.values()))
         self.log_probs -= np.logaddexp.reduce(self.log_probs)
         # The node that edge i leads to has number i + 1, and an edge is keyed by its parent node and its byte.
@@ -70,47 +73,93 @@ class Vocabulary:
         return tuple(map(np.concatenate, zip(*found)))
 
 
-class Lattice:
-    """For some non-empty strings, a node between any two bytes and an arc for every piece that fits there."""
+def log_likelihoods(vocabulary: Vocabulary, log_probs: np.ndarray, strings: Sequence[bytes]) -> np.ndarray:
+    """The natural log of each non-empty string's probability, summed over all its segmentations."""
+    found, lengths = np.zeros(len(strings)), _lengths(strings)
+    for run in bounded_runs(lengths, _LATTICE_BYTES):
+        if lengths[run.start] > _LATTICE_BYTES:
+            found[run] = _windowed_likelihood(vocabulary, log_probs, strings[run.start])
+        else:
+            lattice = _Lattice(vocabulary, strings[run])
+            found[run] = lattice.forward(log_probs[lattice.pieces])[lattice.last_nodes]
+    return found
 
-    def __init__(self, vocabulary: Vocabulary, strings: pa.Array):
-        spellings = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        lengths = np.fromiter(map(len, spellings), np.int64, len(spellings))
-        owners, places = unroll(lengths)
-        data = np.frombuffer(b"".join(spellings), np.uint8)
-        starts, self._lengths, self._pieces = vocabulary.matches(data, lengths[owners] - places)
-        self._owners, self._places = owners[starts], places[starts]
-        self._tails = starts + self._owners
-        bounds = offsets_of(lengths + 1)
-        self._first_nodes, self._last_nodes = bounds[:-1], bounds[1:] - 1
 
-    def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
-        """The natural log of each string's probability, summed over all its segmentations."""
-        return self._forward(log_probs[self._pieces])[self._last_nodes]
+def _windowed_likelihood(vocabulary: Vocabulary, log_probs: np.ndarray, string: bytes) -> float:
+    """The same for a very long string, a window at a time. What its arcs add beyond it is carried into the next."""
+    carried = np.zeros(1)
+    for start in range(0, len(string), _LATTICE_BYTES):
+        lattice = _Lattice(vocabulary, [string[start : start + _LATTICE_BYTES + vocabulary.longest_piece]])
+        weights = np.where(lattice.places < _LATTICE_BYTES, log_probs[lattice.pieces], -np.inf)
+        reached = lattice.forward(weights, carried)
+        carried = reached[_LATTICE_BYTES:]
+    return reached[-1]
 
-    def expected_counts(self, log_probs: np.ndarray, times: np.ndarray) -> np.ndarray:
-        """How often each piece is expected to be used if the strings occur so many ``times``."""
-        weights, heads = log_probs[self._pieces], self._tails + self._lengths
-        forward = self._forward(weights)
-        backward = self._sweep(self._last_nodes, heads, self._tails, weights, self._last_nodes[self._owners] - heads)
-        shares = np.exp(forward[self._tails] + weights + backward[heads] - forward[self._last_nodes][self._owners])
-        return np.bincount(self._pieces, shares * times[self._owners], len(log_probs))
 
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
-        return self._sweep(self._first_nodes, self._tails, self._tails + self._lengths, weights, self._places)
+def expected_counts(
+    vocabulary: Vocabulary, log_probs: np.ndarray, strings: Sequence[bytes], times: np.ndarray
+) -> np.ndarray:
+    """How often each piece is expected to be used if the strings occur so many ``times``.
 
-    def _sweep(
-        self, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray, distances: np.ndarray
-    ) -> np.ndarray:
-        """For each node, the log of the summed weight of all paths from its string's origin.
+    A string of more than a few thousand bytes counts as several, which lets them be worked on side by side.
+    """
+    parts = [string[start : start + _PART_BYTES] for string in strings for start in range(0, len(string), _PART_BYTES)]
+    times, uses = np.repeat(times, -(-_lengths(strings) // _PART_BYTES)), np.zeros(len(log_probs))
+    for run in bounded_runs(_lengths(parts), _LATTICE_BYTES):
+        lattice = _Lattice(vocabulary, parts[run])
+        shares = lattice.arc_shares(log_probs[lattice.pieces])
+        uses += np.bincount(lattice.pieces, shares * times[run][lattice.owners], len(uses))
+    return uses
 
-        Arcs are taken by their source's distance from the origin. Those at one distance never share a target.
-        """
-        reached = np.full(self._last_nodes[-1] + 1, -np.inf)
-        reached[origins] = 0.0
-        order = np.argsort(distances.astype(np.min_scalar_type(distances.max())), kind="stable")
-        for start, stop in pairwise(offsets_of(np.bincount(distances)).tolist()):
-            arcs = order[start:stop]
-            nodes = targets[arcs]
-            reached[nodes] = np.logaddexp(reached[nodes], reached[sources[arcs]] + weights[arcs])
+
+def _lengths(strings: Sequence[bytes]) -> np.ndarray:
+    return np.fromiter(map(len, strings), np.int64, len(strings))
+
+
+class _Lattice:
+    """For some non-empty strings, a node between any two bytes and an arc for every piece that fits there.
+
+    Attributes:
+        owners, places, pieces: For each arc, the number of its string, where it starts in it, and its piece.
+        last_nodes: The node at which each string ends.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, strings: Sequence[bytes]):
+        lengths = _lengths(strings)
+        owners, places = unroll(lengths)
+        data = np.frombuffer(b"".join(strings), np.uint8)
+        starts, spans, self.pieces = vocabulary.matches(data, lengths[owners] - places)
+        self.owners, self.places = owners[starts], places[starts]
+        self._tails = starts + self.owners
+        self._heads = self._tails + spans
+        bounds = offsets_of(lengths + 1)
+        self._first_nodes, self.last_nodes = bounds[:-1], bounds[1:] - 1
+
+    def forward(self, weights: np.ndarray, carried: Sequence[float] = (0.0,)) -> np.ndarray:
+        """For each node, the log of the summed weight of all paths to it. The first nodes start at ``carried``."""
+        reached = self._only(self._first_nodes)
+        reached[: len(carried)] = carried
+        return _sweep(reached, self._tails, self._heads, weights, self.places)
+
+    def arc_shares(self, weights: np.ndarray) -> np.ndarray:
+        """For each arc, the share of its string's probability that passes through it."""
+        forward, ends = self.forward(weights), self.last_nodes[self.owners]
+        backward = _sweep(self._only(self.last_nodes), self._heads, self._tails, weights, ends - self._heads)
+        return np.exp(forward[self._tails] + weights + backward[self._heads] - forward[ends])
+
+    def _only(self, nodes: np.ndarray) -> np.ndarray:
+        reached = np.full(self.last_nodes[-1] + 1, -np.inf)
+        reached[nodes] = 0.0
         return reached
+
+
+def _sweep(
+    reached: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray, distances: np.ndarray
+) -> np.ndarray:
+    """Follow the arcs in the order of their sources' distances. Those at one distance never share a target."""
+    order = np.argsort(distances.astype(np.min_scalar_type(distances.max())), kind="stable")
+    for start, stop in pairwise(offsets_of(np.bincount(distances)).tolist()):
+        arcs = order[start:stop]
+        nodes = targets[arcs]
+        reached[nodes] = np.logaddexp(reached[nodes], reached[sources[arcs]] + weights[arcs])
+    return reached

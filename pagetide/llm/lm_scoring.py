@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.corpus import stored, texts_of
-from pagetide.llm.lattice import Lattice, Vocabulary
-from pagetide.llm.words import Words, offsets_of, text_chunks, text_runs
+from pagetide.llm.lattice import Vocabulary, expected_counts, log_likelihoods
+from pagetide.llm.words import Words, offsets_of, text_chunks
 from pagetide.operators.keyed import lookup
 from pagetide.session import ship_with_tasks
 
@@ -31,7 +31,6 @@ _END = "\n"
 _SUMS = ("n_known", "base_score", "score")
 
 _COUNTING_CHUNK_BYTES = 8 << 20
-_LATTICE_CHUNK_BYTES = 128 << 10
 _MAX_BROADCAST_TOKEN_BYTES = 32
 
 
@@ -39,7 +38,7 @@ def score_documents(
     docs: DataFrame,
     vocabulary: Vocabulary,
     held_out: Column | None = None,
-    rounds: int = 2,
+    iterations: int = 2,
     prior_pieces: float = 1_000.0,
     max_broadcast_tokens: int = 2_000_000,
 ) -> DataFrame:
@@ -53,8 +52,8 @@ def score_documents(
 
     Args:
         held_out: Whether nothing may be learnt from a row of ``docs``; null counts as no.
-        rounds: The pieces are never changed, but their probabilities are adapted to the training documents by this
-            many rounds of expectation-maximisation. With 0 the vocabulary's own scores are used.
+        iterations: The pieces are never changed, but their probabilities are adapted to the training documents by
+            this many steps of expectation-maximisation. With 0 the vocabulary's own scores are used.
         prior_pieces: How many observed pieces the vocabulary's scores are worth in that adaptation.
         max_broadcast_tokens: A short token is broadcast if it makes up one part in this many of all tokens, which
             at most this many can. The result does not depend on it.
@@ -66,8 +65,8 @@ def score_documents(
     all_tokens, train_tokens, train_types = counts.selectExpr(*totals).first()
 
     log_probs = vocabulary.log_probs
-    for _ in range(rounds):
-        expected = _expected_counts(counts.where("train_times > 0"), vocabulary, log_probs)
+    for _ in range(iterations):
+        expected = _piece_uses(counts.where("train_times > 0"), vocabulary, log_probs)
         smoothed = expected + prior_pieces * np.exp(vocabulary.log_probs)
         log_probs = np.log(smoothed / smoothed.sum())
 
@@ -116,20 +115,19 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"token": tokens.vocabulary, "times": times, "train_times": train_times})
 
 
-def _lattices(vocabulary: Vocabulary, tokens: pa.Array) -> Iterator[tuple[slice, Lattice]]:
-    """Lattices for runs of tokens. A word is spelled with the space that begins it."""
+def _spellings(tokens: pa.Array) -> list[bytes]:
+    """The bytes of each token. A word is spelled with the space that begins it."""
     spelled = pc.if_else(pc.equal(tokens, _END), tokens, pc.utf8_replace_slice(tokens, 0, 0, " "))
-    return ((run, Lattice(vocabulary, spelled[run])) for run in text_runs(spelled, _LATTICE_CHUNK_BYTES))
+    return spelled.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
-def _expected_counts(counts: DataFrame, vocabulary: Vocabulary, log_probs: np.ndarray) -> np.ndarray:
+def _piece_uses(counts: DataFrame, vocabulary: Vocabulary, log_probs: np.ndarray) -> np.ndarray:
     """How often each piece is used in the training tokens, in expectation over their segmentations."""
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(log_probs))
         for batch in batches:
-            for run, lattice in _lattices(vocabulary, batch["token"]):
-                uses += lattice.expected_counts(log_probs, batch["train_times"][run].to_numpy())
+            uses += expected_counts(vocabulary, log_probs, _spellings(batch["token"]), batch["train_times"].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
     totals = counts.mapInArrow(expect, "piece long, uses double").groupBy("piece").sum("uses").toArrow()
@@ -138,8 +136,7 @@ def _expected_counts(counts: DataFrame, vocabulary: Vocabulary, log_probs: np.nd
 
 def _log10_likelihood(vocabulary: Vocabulary, log_probs: np.ndarray, token: Column) -> Column:
     def likelihoods(tokens: pa.Array) -> pa.Array:
-        found = [lattice.log_likelihoods(log_probs) for _, lattice in _lattices(vocabulary, tokens)]
-        return pa.array(np.concatenate(found) / math.log(10))
+        return pa.array(log_likelihoods(vocabulary, log_probs, _spellings(tokens)) / math.log(10))
 
     return F.arrow_udf(likelihoods, "double")(token)
 

@@ -3,12 +3,12 @@ import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from pagetide.llm import lattice
 from pagetide.llm.corpus import tokenizer_path
-from pagetide.llm.lattice import Lattice, Vocabulary
+from pagetide.llm.lattice import Vocabulary
 from pagetide.llm.lm_scoring import score_documents
 from pagetide.llm.queries import SCORING_VOCABULARY
 from tests.llm.samples import ODD_ROWS, frame, odd_documents, prose, words_of
@@ -46,18 +46,21 @@ def base_columns(scored):
     return Counter((*row[:5], round(row.base_score, 4)) for row in scored)
 
 
-def test_the_recursions_equal_the_sum_over_all_segmentations():
+@pytest.mark.parametrize("lattice_bytes", [1, 2, 5, 1_000])
+def test_the_recursions_equal_the_sum_over_all_segmentations(monkeypatch, lattice_bytes):
+    monkeypatch.setattr(lattice, "_LATTICE_BYTES", lattice_bytes)
     strings, times = [" ababa", "b", "aé?b", "abab"], np.array([2, 1, 5, 3])
-    lattice, uses = Lattice(TINY, pa.array(strings)), np.zeros(len(TINY.pieces))
+    spelled, uses = [text.encode() for text in strings], np.zeros(len(TINY.pieces))
     for text, count in zip(strings, times):
         for pieces in segmentations(text.encode()):
             np.add.at(uses, pieces, count * math.exp(TINY.log_probs[pieces].sum()) / probability(text))
-    assert np.allclose(lattice.log_likelihoods(TINY.log_probs), np.log([probability(text) for text in strings]))
-    assert np.allclose(lattice.expected_counts(TINY.log_probs, times), uses)
+    assert np.allclose(lattice.log_likelihoods(TINY, TINY.log_probs, spelled), np.log(list(map(probability, strings))))
+    assert np.allclose(lattice.expected_counts(TINY, TINY.log_probs, spelled, times), uses)
 
 
 def test_a_score_is_the_marginal_probability_of_the_whole_text(spark):
-    found = score_documents(frame(spark, [(1, "AB\n aba"), (2, None), (3, "é b")]), TINY, rounds=0).orderBy("doc_id")
+    docs = frame(spark, [(1, "AB\n aba"), (2, None), (3, "é b")])
+    found = score_documents(docs, TINY, iterations=0).orderBy("doc_id")
     expected = [math.log10(probability(text)) for text in (" ab aba\n", "\n", " é b\n")]
     assert [row.score for row in found.collect()] == pytest.approx(expected)
 
@@ -67,7 +70,7 @@ def test_base_scores_do_not_depend_on_what_is_broadcast(splitting_spark, max_bro
     draw, known = random.Random(0), [*prose(0, 200).split(), "The", "the", "É", "é", "x" * 40]
     rows = [(n, " ".join(draw.choices(known, [1] * 200 + [40] * 5, k=n))) for n in range(40)]
     docs, held_out = frame(splitting_spark, rows), F.col("doc_id") % 4 == 1
-    found = score_documents(docs, TINY, held_out, rounds=0, max_broadcast_tokens=max_broadcast_tokens).collect()
+    found = score_documents(docs, TINY, held_out, iterations=0, max_broadcast_tokens=max_broadcast_tokens).collect()
     assert base_columns(found) == Counter(plain_base(rows, lambda doc_id: doc_id % 4 == 1))
 
 
@@ -75,8 +78,8 @@ def test_adapting_helps_on_held_out_text_and_learns_nothing_from_it(spark, vocab
     draw, known = random.Random(1), prose(1, 50).split()
     rows = [(n, " ".join(draw.choices(known, k=100))) for n in range(40)]
 
-    def held_out_score(rows, rounds):
-        scored = score_documents(frame(spark, rows), vocabulary, F.col("doc_id") < 1, rounds)
+    def held_out_score(rows, iterations):
+        scored = score_documents(frame(spark, rows), vocabulary, F.col("doc_id") < 1, iterations)
         return scored.where("doc_id = 0").first().score
 
     adapted = held_out_score(rows, 2)
