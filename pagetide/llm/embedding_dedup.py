@@ -50,7 +50,7 @@ def embedding_groups(
     cells: int | None = None,
     sigmas: float = 4.0,
     sample_per_cell: int = 64,
-    rounds: int = 4,
+    iterations: int = 4,
     max_cell_rows: int = 50_000,
 ) -> DataFrame:
     """Link the rows ``(vec_id, embedding)`` whose cosine, in double precision, is at least ``threshold``.
@@ -68,7 +68,7 @@ def embedding_groups(
             ``1 / sqrt(d)`` of its length, and the search covers this many times that. From ``sqrt(d)`` on, as with
             ``math.inf``, it provably loses no link. No setting yields a link below the threshold.
         sample_per_cell: The centroids are fitted on about this many vectors each. Every vector is indexed.
-        rounds: Passes of k-means over that sample.
+        iterations: Passes of k-means over that sample.
         max_cell_rows: A larger cell is split over several tasks, with the same result.
     """
     rows = _usable_vectors(vectors)
@@ -78,7 +78,7 @@ def embedding_groups(
     distinct = distinct.agg(*map(F.expr, ("first(vector) AS vector", "count(*) AS copies", "min(vec_id) AS first")))
     share = min(1.0, cells * sample_per_cell / max(size, 1))
     sample = distinct.where(f"pmod(digest_low, {1 << 40}) < {share * (1 << 40)}")
-    centroids = vectors.sparkSession.sparkContext.broadcast(_fit_centroids(sample, cells, width, threshold, rounds))
+    centroids = vectors.sparkSession.sparkContext.broadcast(_fit_centroids(sample, cells, width, threshold, iterations))
 
     reach = math.sqrt(max(2 - 2 * threshold, 0)) / 2 * min(1.0, sigmas / math.sqrt(width))
     core_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING
@@ -123,12 +123,12 @@ def _report(rows: DataFrame, points: DataFrame, found: DataFrame) -> DataFrame:
     return linked.selectExpr("*", "vec_id <=> component_id AS kept")
 
 
-def _fit_centroids(sample: DataFrame, cells: int, width: int, threshold: float, rounds: int) -> np.ndarray:
+def _fit_centroids(sample: DataFrame, cells: int, width: int, threshold: float, iterations: int) -> np.ndarray:
     """Spherical k-means: tasks sum up the directions nearest to each centroid, which moves to their sum's."""
     sample = in_tasks_of(Sized.of(sample.select("digest_high", "vector")), _SAMPLE_ROWS_PER_TASK)
     seeds = sample.orderBy("digest_high").limit(cells).toArrow()["vector"].combine_chunks()
     centroids = _unlinked(_directions(seeds, width), threshold) if len(seeds) else np.zeros((1, width))
-    for _ in range(rounds):
+    for _ in range(iterations):
         current = sample.sparkSession.sparkContext.broadcast(centroids)
         partials = sample.mapInArrow(partial(_sum_by_cell, current), "place long, value double")
         totals = partials.groupBy("place").agg(F.sum("value").alias("value")).toArrow()

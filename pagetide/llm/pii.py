@@ -37,12 +37,11 @@ _VOTES = list(itertools.product((-1, 0, 1), repeat=len(LABELERS)))
 
 # What is assumed before any data is seen, and how many candidates that assumption is worth.
 _PRIOR_RELIABILITY = (0.9, 0.8, 0.75)
-_PRIOR_PREVALENCE = 0.4
 _PRIOR_WEIGHT = 20
-# A labeler is taken to be better than chance and never certain. No kind counts as so rare that votes cannot
-# carry a candidate, or as so common that a candidate needs none.
-_RELIABILITY_RANGE = (0.7, 0.99)
-_PREVALENCE_RANGE = (0.35, 0.45)
+# A labeler is taken to be better than chance and never certain.
+_RELIABILITY_RANGE = (0.65, 0.99)
+# The probability of a candidate without votes. It is not learnt: in a clean corpus it would be too low for any votes.
+_PREVALENCE = 0.4
 
 _FEATURE_BUCKETS = 1 << 14
 _CONTEXT_CHARS = 40
@@ -120,24 +119,24 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5, examples_per_bal
     return PersonalData(documents, {kind.name: dict(zip(LABELERS, values)) for kind, values in by_kind})
 
 
-def fit_label_model(counts: np.ndarray, rounds: int = 200) -> LabelModel:
+def fit_label_model(counts: np.ndarray, iterations: int = 200) -> LabelModel:
     """Expectation-maximisation on the ``counts`` of each combination of votes, with one row per kind.
 
     Labelers are taken to err independently, and an abstention to say nothing.
     """
     votes = np.array(_VOTES)
     prior = np.array(_PRIOR_RELIABILITY)
-    reliability, prevalence = np.tile(prior, (len(counts), 1)), np.full((len(counts), 1), _PRIOR_PREVALENCE)
-    for _ in range(rounds):
-        posterior = _sigmoid(_logit(prevalence) + _logit(reliability) @ votes.T)
+    reliability = np.tile(prior, (len(counts), 1))
+    for _ in range(iterations):
+        posterior = _sigmoid(_logit(_PREVALENCE) + _logit(reliability) @ votes.T)
         personal = counts * posterior
         right = personal @ (votes > 0) + (counts - personal) @ (votes < 0)
-        reliability = _smoothed(right, counts @ (votes != 0), prior).clip(*_RELIABILITY_RANGE)
-        prevalence = _smoothed(personal.sum(1), counts.sum(1), _PRIOR_PREVALENCE).clip(*_PREVALENCE_RANGE)[:, None]
+        reliability = (right + _PRIOR_WEIGHT * prior) / (counts @ (votes != 0) + _PRIOR_WEIGHT)
+        reliability = reliability.clip(*_RELIABILITY_RANGE)
     return LabelModel(reliability, posterior)
 
 
-def _fit_classifier(examples: pa.Table, posterior: np.ndarray, l2: float = 2.0, rounds: int = 30) -> np.ndarray:
+def _fit_classifier(examples: pa.Table, posterior: np.ndarray, l2: float = 2.0, iterations: int = 30) -> np.ndarray:
     """Logistic regression on soft labels, by Newton steps on one column of features at a time.
 
     A ballot's own weight is drawn towards the label model's log-odds, and all others towards zero.
@@ -147,7 +146,7 @@ def _fit_classifier(examples: pa.Table, posterior: np.ndarray, l2: float = 2.0,
     if len(examples):
         features = pc.list_flatten(examples["features"]).to_numpy().reshape(len(examples), -1)
         labels = posterior[examples["ballot"].to_numpy()]
-        for _, column in itertools.product(range(rounds), features.T):
+        for _, column in itertools.product(range(iterations), features.T):
             gradient = np.bincount(column, _sigmoid(weights[features].sum(axis=1)) - labels, len(weights))
             uses = np.bincount(column, minlength=len(weights))
             weights -= (uses > 0) * (gradient + l2 * (weights - anchor)) / (uses / 4 + l2)
@@ -190,11 +189,7 @@ def _constants(values: np.ndarray) -> Column:
     return F.from_json(F.lit(json.dumps(values.ravel().tolist())), "array<double>")
 
 
-def _smoothed(part: np.ndarray, whole: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
-    return (part + _PRIOR_WEIGHT * prior) / (whole + _PRIOR_WEIGHT)
-
-
-def _logit(probability: np.ndarray) -> np.ndarray:
+def _logit(probability: np.ndarray | float) -> np.ndarray:
     return np.log(probability / (1 - probability))
 
 

@@ -39,7 +39,7 @@ def simhash(text: Column, shingle_words: int = 4) -> Column:
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
+    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
     hashes = map(xxhash.xxh64_intdigest, shingles, repeat(_SEED))
     votes, count = np.zeros(64, np.int64), 0
     while len(block := np.fromiter(islice(hashes, _SHINGLE_BLOCK), np.uint64)):

@@ -26,7 +26,7 @@ from pagetide.session import Sized, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
-# A text with more features than this has their values damped, so that sheer length does not add up to a verdict.
+# Beyond this many features a text's values are damped, so that sheer length does not add up to a high score.
 _USUAL_FEATURES = 300
 
 
