@@ -53,7 +53,13 @@ def test_odd_rows_and_labels(spark):
     assert in_any_order(row[:3] for row in kept.collect()) == in_any_order(ODD_ROWS)
 
 
-@pytest.mark.parametrize("labels", [[], [(1, 0), (2, None), (6, 0)], [(1, 0), (2, 0), (4, 1), (8, 0)]])
-def test_too_few_labels_reject_nothing(spark, labels):
+@pytest.mark.parametrize("labels", [[], [(4, 0)], [(1, 0), (2, None), (6, 0)]])
+def test_without_a_toxic_example_nothing_is_rejected(spark, labels):
     docs = odd_documents(spark)
     assert drop_toxic(docs, train(docs, frame(spark, labels, LABELS))).count() == len(ODD_ROWS)
+
+
+def test_texts_without_any_evidence_get_the_base_rate_of_few_labels(spark):
+    docs = frame(spark, [(n, prose(n, 6)) for n in range(10)] + [(10, None)])
+    model = train(docs, frame(spark, [(0, 1), (1, 0), (2, 0), (3, 0)], LABELS))
+    assert sorted(row.doc_id for row in drop_toxic(docs, model).collect()) == list(range(1, 11))
