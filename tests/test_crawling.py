@@ -215,6 +215,23 @@ def test_issues_that_arrive_between_turns_are_loaded_once(spark, source, output)
     assert values(stored(spark, output, HISTORY), "base_object_url") == [issue(number) for number in range(1, 6)]
 
 
+def test_an_endless_service_idles_until_an_issue_arrives(spark, source, output):
+    folder, seconds = source(api_tokens=[token(1)], api_replies=[reply(1)]), []
+
+    def clock(not_before):
+        seconds.append((not_before - to_micros(at(0))) / 1e6)
+        if seconds[-1] == 60:
+            source(issue_loading=[parent(1)])
+        if seconds[-1] > 100:
+            raise InterruptedError
+        return not_before
+
+    with pytest.raises(InterruptedError):
+        service.run_ingest_service(spark, folder, output, clock=clock, endless=True)
+    assert seconds == [0, 30, 60, 63.72, 90, 120]
+    assert values(stored(spark, output, PARENTS), "comment_state") == ["DONE"]
+
+
 def exhausting_client(url, headers):
     """The call for issue 1 uses up the last of its token's quota."""
     quota = {"X-RateLimit-Remaining": "0", "X-RateLimit-Reset": str(int(RESET.timestamp()))}
