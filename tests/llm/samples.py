@@ -1,8 +1,13 @@
 """Small corpora for the tests of the corpus operators. All texts are made up."""
 
+import os
 import random
 import re
 
+import pytest
+
+needs_vocabularies = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder")
+
 DOCUMENTS = "doc_id long, text string, source string"
 
 # Nulls in every column, empty, blank and very long texts, a very long word, repeated rows and repeated ids.

@@ -11,7 +11,9 @@ from pagetide.llm.corpus import tokenizer_path
 from pagetide.llm.lattice import Vocabulary
 from pagetide.llm.lm_scoring import score_documents
 from pagetide.llm.queries import SCORING_VOCABULARY
-from tests.llm.samples import ODD_ROWS, frame, odd_documents, prose, words_of
+from tests.llm.samples import ODD_ROWS, frame, needs_vocabularies, odd_documents, prose, words_of
+
+pytestmark = needs_vocabularies
 
 TINY = Vocabulary({b" ": -2.0, b"a": -1.0, b"b": -1.5, b"ab": -2.5, b" a": -3.0, b"aba": -2.0, "é".encode(): -6.0})
 

@@ -12,7 +12,9 @@ from pagetide.llm.corpus import tokenizer_path
 from pagetide.llm.packing import Capacity, pack, pack_documents
 from pagetide.llm.queries import PACKING_TOKENIZER
 from pagetide.llm.tokenizing import cut_pieces
-from tests.llm.samples import ODD_ROWS, frame, in_any_order, prose, with_clashing_columns
+from tests.llm.samples import ODD_ROWS, frame, in_any_order, needs_vocabularies, prose, with_clashing_columns
+
+pytestmark = needs_vocabularies
 
 TRICKY = ["It's  don't 'll", "e ́ é", "ΟΔΟΣ Σ İ", "a<|endoftext|>b <|ENDOFTEXT|>", "  \x85", "a " * 2_047]
 

@@ -8,7 +8,9 @@ import corpus_pipeline
 from pagetide.llm import queries
 from pagetide.llm.__main__ import main
 from pagetide.llm.corpus import read_table, stored
-from tests.llm.samples import frame, in_any_order, odd_documents
+from tests.llm.samples import frame, in_any_order, needs_vocabularies, odd_documents
+
+pytestmark = needs_vocabularies
 
 PER_DOCUMENT = {
     queries.line_templates: "doc_id n_lines n_dropped dropped_lines text",
