@@ -29,7 +29,7 @@ _ROWS_PER_TASK = 1_000_000
 # The running sum over a source is split among tasks from this many documents on.
 _MIN_SPAN_ROWS = 100
 # Newton's method ends when every source is this close to its target, as a share of it.
-_TOLERANCE = 1e-5
+_TOLERANCE = 1e-9
 _MAX_ITERATIONS = 200
 # Rates are summed up as whole multiples of this fraction of a copy, which is exact in any order.
 _UNIT = 1 << 24
@@ -52,9 +52,11 @@ def plan_mix(
 
     Returns per row ``doc_id``, ``size`` in words, ``source_size``, the source's ``target``, ``rate``, ``copies``,
     the words ``taken`` and the row key. Copies are the rate rounded down or up, such that a source misses its
-    target by at most about half its largest document. The result depends only on the rows and the ``seed``.
+    target by at most half its largest document and a ten-millionth of its size. The result depends only on the rows
+    and the ``seed``.
 
-    A null source is a source of its own. A document without words is never taken. Repeated rows count singly.
+    A null source is a source of its own. A document without words is never taken. Each of some repeated rows counts
+    as a document, and documents of equal size are chosen among by a hash.
 
     Args:
         weights: By source, where a missing one weighs nothing; or a cycle that is dealt to the sources in the order
