@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +11,12 @@ from pyspark.sql import functions as F
 from pagetide.operators import comments
 from pagetide.operators.pages import ok_attempts
 from pagetide.schemas import LOG
-from pagetide.session import in_parallel
 from pagetide.sources.store import Store
 from pagetide.sources.tables import Tables
 
 CURRENT_COMMENTS = "current_comments"
 COMMENT_VERSIONS = "comment_versions"
 
-_MERGED_FILES = "merged_log_files"
-
 
 def upsert_comments(spark: SparkSession, source: str, output: str | None = None, *, increments: int = 2) -> DataFrame:
     """Keep ``current_comments`` up to date with the log, and return one row per comment, as it was last seen.
@@ -30,30 +26,24 @@ def upsert_comments(spark: SparkSession, source: str, output: str | None = None,
     the comments that it changes. If the log has been rewritten, say to mask secrets, the table is built anew.
     """
     store = Store(spark, source, output)
-    files, noted = store.tables.files(LOG), store.tables.noted_files(_MERGED_FILES)
-    is_rebuild = not noted <= files
-    merged_days = {} if is_rebuild else store.tables.version.notes.get("merged_days", {})
+    store.start_over_if_rewritten(CURRENT_COMMENTS, store.tables.files(LOG))
+    merged_days = store.tables.version.notes["merged_days"] if store.tables.has(CURRENT_COMMENTS) else {}
     due = sorted(_day_checksums(store.tables.log).items() - merged_days.items())
-    is_current = files == noted and store.tables.has(CURRENT_COMMENTS)
-    for days in list(batched(due, math.ceil(len(due) / increments) or 1)) or ([] if is_current else [()]):
-        with store.step("merge-comments") as step:
-            if is_rebuild:
-                step.forget(CURRENT_COMMENTS, _MERGED_FILES)
-                is_rebuild, noted = False, set()
-            log = step.tables.log_on([day for day, _ in days]) if days else step.tables.log.limit(0)
-            changed = comments.changed_comments(step.tables_so_far().get(CURRENT_COMMENTS), log)
-            in_parallel(
-                spark,
-                partial(step.revise, CURRENT_COMMENTS, changed),
-                partial(step.note_files, _MERGED_FILES, files - noted),
-            )
-            step.notes["merged_days"] = merged_days = merged_days | dict(days)
-            noted = files
+    for days in map(dict, batched(due, math.ceil(len(due) / increments) or 1)):
+        _merge(store, store.tables.log_on(days), merged_days := merged_days | days)
+    if not store.tables.has(CURRENT_COMMENTS):
+        _merge(store, store.tables.log.limit(0), {})
     return store.tables.latest(CURRENT_COMMENTS, comments.COMMENT_KEY).select(
         *comments.COMMENT_KEY, "user_id", "created_at", "updated_at", "body", "first_seen", "last_seen"
     )
 
 
+def _merge(store: Store, log: DataFrame, merged_days: dict[str, int]) -> None:
+    with store.step("merge-comments") as step:
+        step.revise(CURRENT_COMMENTS, comments.changed_comments(step.tables.get(CURRENT_COMMENTS), log))
+        step.notes["merged_days"] = merged_days
+
+
 def _day_checksums(log: DataFrame) -> dict[str, int]:
     """One number per day that changes when a successful call is added or closed again. Reads no body."""
     days = ok_attempts(log).groupBy(F.expr("CAST(to_date(begin_timestamp) AS string)"))

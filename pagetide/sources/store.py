@@ -98,6 +98,24 @@ class Store:
         steps = self.tables.version.steps
         return max(steps, key=steps.get, default=None)
 
+    def start_over_if_rewritten(self, table: str, files: set[str]) -> None:
+        """Note the source ``files`` from which a job is about to add to its ``table``.
+
+        If one that was noted earlier is gone, the source has been rewritten. The table is then dropped and a new
+        run begins, so that the job builds it from the source as it is now.
+        """
+        noted = self.tables.noted_files(f"{table}_files")
+        if files != noted:
+            with self.step(f"{table}-files") as step:
+                if not noted <= files:
+                    step.forget(table, f"{table}_files")
+                    step.notes[f"{table}_run"], noted = f"{table}-{uuid.uuid4().hex[:12]}", set()
+                step.note_files(f"{table}_files", files - noted)
+
+    def run_of(self, table: str) -> str:
+        """A name for the work on a table, which changes whenever that starts over."""
+        return self.tables.version.notes.get(f"{table}_run", table)
+
     def discard_superseded(self, keep_steps: int) -> None:
         """Delete what this very object wrote, unless one of the last ``keep_steps`` steps still lists it.
 

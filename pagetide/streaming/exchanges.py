@@ -20,7 +20,7 @@ from pagetide.schemas import LOG, RESULTS, columns_of
 from pagetide.session import Sized, checkpoint, in_parallel, spread
 from pagetide.settings import DEFAULTS, Settings
 from pagetide.sources.store import BY_DAY, Step, Store
-from pagetide.streaming.runner import FILES_PER_BATCH, read_stream, run_stream, start_over_if_rewritten
+from pagetide.streaming.runner import FILES_PER_BATCH, read_stream, run_stream
 
 FINISHED_CALLS = "finished_calls"
 UNPAIRED_HALVES = "unpaired_halves"
@@ -111,7 +111,7 @@ def stream_retry_state(
     It is sorted by request, and a batch reads only the ranges that it touches.
     """
     store = Store(spark, source, output)
-    start_over_if_rewritten(store, RETRY_DECISIONS, LOG)
+    store.start_over_if_rewritten(RETRY_DECISIONS, store.source.files(LOG))
     attempts = (
         read_stream(store, LOG, files_per_batch)
         .where(responses.is_finished())

@@ -17,7 +17,7 @@ from pagetide.operators.tokens import quota_readings
 from pagetide.schemas import LOG, QUEUE
 from pagetide.settings import DEFAULTS, Settings
 from pagetide.sources.store import Store
-from pagetide.streaming.runner import FILES_PER_BATCH, keep_current, read_stream, start_over_if_rewritten
+from pagetide.streaming.runner import FILES_PER_BATCH, keep_current, read_stream
 
 DUE_TICKS = "due_ticks"
 FAILURE_WINDOWS = "failure_windows"
@@ -35,7 +35,7 @@ def stream_due_windows(
 ) -> DataFrame:
     """Count the requests whose slot lies within half a tick of each tick, and how many can be claimed."""
     store = Store(spark, source, output)
-    start_over_if_rewritten(store, DUE_TICKS, QUEUE)
+    store.start_over_if_rewritten(DUE_TICKS, store.source.files(QUEUE))
     tick, half_tick = f"{settings.tick_ms} milliseconds", f"{settings.tick_ms * 500} microseconds"
     ticks = (
         _allow(read_stream(store, QUEUE, files_per_batch), "execute_at", lateness)
@@ -60,7 +60,7 @@ def stream_failure_alerts(
 ) -> DataFrame:
     """Count faults and throttling in sliding windows, and raise ``alert`` where the API seems to be down."""
     store = Store(spark, source, output)
-    start_over_if_rewritten(store, FAILURE_WINDOWS, LOG)
+    store.start_over_if_rewritten(FAILURE_WINDOWS, store.source.files(LOG))
     alert = (F.col("attempts") >= min_attempts) & (F.col("faults") >= F.col("attempts") * fault_share)
     windows = (
         _allow(read_stream(store, LOG, files_per_batch), "end_timestamp", lateness)
@@ -80,7 +80,7 @@ def stream_token_quota(
 ) -> DataFrame:
     """Keep each token's latest reported quota current. A late response never overwrites a newer one."""
     store = Store(spark, source, output)
-    start_over_if_rewritten(store, TOKEN_QUOTAS, LOG)
+    store.start_over_if_rewritten(TOKEN_QUOTAS, store.source.files(LOG))
     quotas = (
         quota_readings(read_stream(store, LOG, files_per_batch).where(responses.is_finished()))
         .where("remaining IS NOT NULL")

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 import re
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -42,7 +41,7 @@ def read_stream(store: Store, table: str, files_per_batch: int) -> DataFrame:
     """The files of a source table as a stream.
 
     If the table is rewritten, all its rows arrive again. A stream must take no harm from that, or else call
-    :func:`start_over_if_rewritten` first.
+    :meth:`Store.start_over_if_rewritten` first.
     """
     paths = store.source.paths(table)
     if not paths:
@@ -63,22 +62,6 @@ def _escape_pattern(path: str) -> str:
     return re.sub(r"[]\[{},*?\\]", r"\\\g<0>", path)
 
 
-def start_over_if_rewritten(store: Store, name: str, table: str) -> None:
-    """Note which files of a source table the stream ``name`` is about to read.
-
-    If one that it read earlier is gone, the table has been rewritten. The stream's own table is then dropped, and
-    it starts from a new checkpoint, so that its figures are those of the table as it is now.
-    """
-    files, noted = store.source.files(table), store.tables.noted_files(f"{name}_files")
-    if files != noted:
-        with store.step(f"{name}-files") as step:
-            if not noted <= files:
-                step.forget(name, f"{name}_files")
-                step.notes[f"{name}_run"] = f"{name}-{uuid.uuid4().hex[:12]}"
-                noted = set()
-            step.note_files(f"{name}_files", files - noted)
-
-
 def run_stream(store: Store, name: str, rows: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
     """Hand each micro-batch of ``rows`` to ``handle`` inside a step of its own, until the input is used up.
 
@@ -86,7 +69,7 @@ def run_stream(store: Store, name: str, rows: DataFrame, handle: BatchHandler, m
     which is then only read through, for the sake of the stream's own state. A stream without any input gets
     one empty batch, so that its tables exist.
     """
-    run = store.tables.version.notes.get(f"{name}_run", name)
+    run = store.run_of(name)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if store.last_key(run) == batch_id:
