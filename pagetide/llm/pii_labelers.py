@@ -120,8 +120,10 @@ def _known_mailbox(found: str) -> int:
 
 def _known_name(found: str) -> int:
     first, *_, last = found.lower().split()
-    known = (first in _GIVEN_NAMES or re.match(_TITLE, found) is not None) + (last in _SURNAMES)
-    return 1 if first in _GIVEN_NAMES else known - 1
+    has_title, has_surname = re.match(_TITLE, found), last in _SURNAMES
+    if first in _GIVEN_NAMES or (has_title and has_surname):
+        return 1
+    return 0 if has_title or has_surname else -1
 
 
 def _known_street(found: str) -> int:
