@@ -91,7 +91,7 @@ def embedding_groups(
 
 def _find_links(points: DataFrame, threshold: float, max_members: int) -> DataFrame:
     """Rows that each tie a point ``a`` to a point ``b`` of its group, and count some of the rows it ``links`` with."""
-    payload = ["id", "copies", "vector", "home", "in_core", "visits"]
+    payload = ["id", "copies", "vector", "size(vector) AS length", "home", "in_core", "visits"]
     members = points.selectExpr("home AS cell", *payload)
     visitors = points.selectExpr("explode(visits) AS cell", *payload).withColumn("visits", F.array().cast("array<int>"))
     compared = search_cells(members, visitors, partial(_compare, threshold), "a long, b long, links long", max_members)
@@ -181,21 +181,31 @@ class _Points(NamedTuple):
 
     @classmethod
     def of(cls, rows: pa.RecordBatch) -> _Points:
-        rows = rows.append_column("length", pc.list_value_length(rows["vector"]))
         return cls(*(rows[name].to_numpy(zero_copy_only=False) for name in cls._fields))
 
 
 def _compare(threshold: float, members: pa.RecordBatch, visitors: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Multiply the visitors of a cell with its members, a block at a time, and sum up the links of each block."""
-    lengths = np.unique(_Points.of(members).length)
-    directions = _directions(members["vector"], lengths[-1])
+    """Multiply the visitors of a cell with its members, a block at a time. Gives one row per point with links.
+
+    A visitor is tied to the first member that it links with, and all the members that it links with are joined.
+    """
+    hosts = _Points.of(members)
+    directions, members = _directions(members["vector"], hosts.length.max()), members.drop_columns("vector")
+    host_links, root = np.zeros(len(members), np.int64), np.arange(len(members))
     for batch in visitors:
-        for block in _blocks(batch.filter(np.isin(_Points.of(batch).length, lengths)), max(directions.shape)):
-            close = _directions(block["vector"], lengths[-1]) @ directions.T >= threshold
-            rows, columns = close.any(axis=1), close.any(axis=0)
-            if rows.any():
-                guests, hosts = block.filter(rows), members.filter(columns)
-                yield _summed_up(close[rows][:, columns] & _counts_here(guests, hosts), guests, hosts)
+        for block in _blocks(batch.filter(np.isin(_Points.of(batch).length, hosts.length)), max(directions.shape)):
+            close = _directions(block["vector"], directions.shape[1]) @ directions.T >= threshold
+            rows, columns = close.any(axis=1), np.flatnonzero(close.any(axis=0))
+            if not rows.any():
+                continue
+            linked = close[rows][:, columns] & _counts_here(block.filter(rows), members.take(columns))
+            guests, first = _Points.of(block.filter(rows)), columns[linked.argmax(axis=1)]
+            guest, host = np.nonzero(linked & (root[first, None] != root[columns]))
+            root = lowest_reachable(root[first[guest]], root[columns[host]], len(root))[root]
+            host_links[columns] += guests.copies @ linked
+            links = linked @ hosts.copies[columns]
+            yield pa.record_batch({"a": guests.id, "b": hosts.id[first], "links": links}).filter(links > 0)
+    yield pa.record_batch({"a": hosts.id, "b": hosts.id[root], "links": host_links}).filter(host_links > 0)
 
 
 def _counts_here(visitors: pa.RecordBatch, members: pa.RecordBatch) -> np.ndarray:
@@ -211,18 +221,6 @@ def _counts_here(visitors: pa.RecordBatch, members: pa.RecordBatch) -> np.ndarra
     return is_first & ~counts_there[origin_of_guest] & (guests.length[:, None] == hosts.length)
 
 
-def _summed_up(linked: np.ndarray, visitors: pa.RecordBatch, members: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per linked point. Most groups are joined by each point's first link, which leaves few others to try."""
-    guests, hosts = _Points.of(visitors), _Points.of(members)
-    rows, columns = np.arange(len(visitors)), np.arange(len(members))
-    v, m = np.concatenate([rows, linked.argmax(axis=0)]), np.concatenate([linked.argmax(axis=1), columns])
-    root = lowest_reachable(v[linked[v, m]], len(rows) + m[linked[v, m]], len(v))
-    v, m = np.nonzero(linked & (root[rows, None] != root[len(rows) :]))
-    root = lowest_reachable(root[v], root[len(rows) + m], len(root))[root]
-    ids, links = np.concatenate([guests.id, hosts.id]), np.concatenate([linked @ hosts.copies, guests.copies @ linked])
-    return pa.record_batch({"a": ids, "b": ids[root], "links": links}).filter(links > 0)
-
-
 def _blocks[Rows](rows: Rows, products_per_row: int) -> Iterator[Rows]:
     step = max(16, _BLOCK_PRODUCTS // products_per_row)
     return (rows[start : start + step] for start in range(0, len(rows), step))

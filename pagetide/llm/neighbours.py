@@ -27,6 +27,7 @@ ship_with_tasks(__name__)
 MAX_CELLS = 1 << 17
 
 _LINKS_PER_TASK = 400_000
+_HELD_LINKS = 1_000_000
 
 CellSearch = Callable[[pa.RecordBatch, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -67,11 +68,29 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.Rec
             yield keys[start].tolist(), batch[start:stop]
 
 
-def spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join the same groups of ids as the links ``(a, b)``, and are fewer than the ids."""
-    codes, ids = pd.factorize(np.concatenate([a, b]))
+def spanning_forest(links: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Reduce arrays of links, each with a row of ids per end, to about one link per id that join the same groups.
+
+    Links are gathered and reduced again and again. They are handed on only when the forest itself grows too large.
+    """
+    held, size = [], 0
+    for more in links:
+        held.append(more)
+        size += more.shape[1]
+        if size >= _HELD_LINKS:
+            held = [_forest_of(held)]
+            size = held[0].shape[1]
+            if size >= _HELD_LINKS / 2:
+                size = 0
+                yield held.pop()
+    if size:
+        yield _forest_of(held)
+
+
+def _forest_of(links: list[np.ndarray]) -> np.ndarray:
+    codes, ids = pd.factorize(np.hstack(links).ravel())
     leaders = ids[lowest_reachable(*codes.reshape(2, -1), len(ids))]
-    return ids[ids != leaders], leaders[ids != leaders]
+    return np.stack([ids, leaders])[:, ids != leaders]
 
 
 def with_groups(points: DataFrame, links: Sized) -> DataFrame:

@@ -120,7 +120,13 @@ def _route(top: VantageTree, slack: int, batches: Iterator[pa.RecordBatch]) -> I
 def _search_shard(
     masks: Sequence[int], max_distance: int, spanning: bool, members: pa.RecordBatch, visitors: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    points = _fingerprints(members)
+    pairs = _close_pairs(masks, max_distance, _fingerprints(members), visitors)
+    return (pa.record_batch({"a": a, "b": b}) for a, b in (spanning_forest(pairs) if spanning else pairs))
+
+
+def _close_pairs(
+    masks: Sequence[int], max_distance: int, points: np.ndarray, visitors: Iterator[pa.RecordBatch]
+) -> Iterator[np.ndarray]:
     tree = VantageTree(points, masks)
     leaf_of_point = tree.descend(points, 0)[1]
     points = points[np.argsort(leaf_of_point)]
@@ -140,5 +146,5 @@ def _search_shard(
             row, column = np.divmod(hits, _LEAF_POINTS)
             a, b = queries[query[row]].view(np.int64), windows[starts[row], column].view(np.int64)
             is_new = (starts[row] + column < bounds[leaf[row] + 1]) & (~at_home[query[row]] | (a < b))
-            links = spanning_forest(a[is_new], b[is_new]) if spanning else (a[is_new], b[is_new])
-            yield pa.record_batch(list(links), names=["a", "b"])
+            if is_new.any():
+                yield np.stack([a[is_new], b[is_new]])

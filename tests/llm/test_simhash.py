@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from pagetide.llm import neighbours
 from pagetide.llm.simhash import drop_near_duplicates, simhash_groups
 from pagetide.llm.vantage import VantageTree, hamming_links
 from pagetide.session import Sized
@@ -36,6 +37,15 @@ def test_the_tree_finds_every_close_pair_exactly_once(spark, max_distance, shard
     assert sorted(map(sorted, found)) == sorted(sorted((ids[a], ids[b])) for a, b in zip(*np.nonzero(close)))
 
 
+@pytest.mark.parametrize(("held_links", "most_links"), [(50, 30_000), (5_000, 1_023)])
+def test_a_dense_group_is_reported_as_a_forest(monkeypatch, held_links, most_links):
+    monkeypatch.setattr(neighbours, "_HELD_LINKS", held_links)
+    pairs = [(a, b) for a, b in combinations(range(1_024), 2) if (a ^ b).bit_count() == 2]
+    forest = np.hstack(list(neighbours.spanning_forest(iter(np.array_split(np.array(pairs).T, 300, axis=1)))))
+    assert smallest_reachable(range(1_024), forest.T) == smallest_reachable(range(1_024), pairs)
+    assert forest.shape[1] <= most_links
+
+
 def test_bounds_that_add_up_prune_nearly_all_of_a_deep_tree():
     points = np.random.default_rng(0).integers(0, 2**64, 500_000, np.uint64)
     tree = VantageTree(points, [0b111 << 3 * level for level in range(16)])
