@@ -35,6 +35,8 @@ _LAUNCH_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of each column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops run the same plans again and again, and one turn alone generates more classes than the usual hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _MIN_SPREAD_BYTES = 1 << 20
