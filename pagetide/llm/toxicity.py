@@ -4,6 +4,9 @@ The features of a text are its words, its pairs of neighbouring words, and its s
 out between them. Each feature has a learning rate of its own, so a rare insult is learnt from a few examples,
 and the L1 term holds all weights at exactly zero until their evidence adds up. The model is the few that remain.
 
+While it is learnt, a feature is scaled by how one-sided its examples are (Wang and Manning, 2012). The blame for a
+toxic text so falls on its few telling words, instead of being spread over hundreds of harmless ones.
+
 Tasks train side by side, each on a shard of the examples, and their weights are averaged.
 """
 
@@ -28,6 +31,10 @@ ship_with_tasks(__name__)
 
 # Beyond this many features a text's values are damped, so that sheer length does not add up to a high score.
 _USUAL_FEATURES = 300
+# Each label is taken to hold at least this share of all features, even in a shard that lacks it.
+_MIN_SHARE = 1e-4
+# From this distance in log-odds on, a feature's scale is not shrunk.
+_TELLING_LOG_ODDS = 2
 
 
 @dataclass(frozen=True)
@@ -75,13 +82,19 @@ class Features:
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The settings of the learner. A feature's learning rate is ``alpha / (beta + root of its squared gradients)``."""
+    """The settings of the learner. A feature's learning rate is ``alpha / (beta + root of its squared gradients)``.
+
+    Attributes:
+        prior_examples: A feature's scale is estimated as if it had been in this many more, wholly average, examples;
+            but in no more than the root of the number of real ones, which would otherwise be drowned out.
+    """
 
     alpha: float = 2.0
     beta: float = 0.4
-    l1: float = 3.0
+    l1: float = 1.0
     l2: float = 0.05
     epochs: int = 4
+    prior_examples: float = 10.0
 
     def fit(self, examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int) -> np.ndarray:
         """The ``size`` weights after some passes over the examples of one task.
@@ -89,20 +102,36 @@ class Ftrl:
         The intercept starts at the odds of the labels, so a text without any evidence gets their base rate.
         """
         base_odds = np.float32(math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)))
+        scales = self._scales(examples, labels, size)
         drift, squares, shuffler = np.zeros(size, np.float32), np.zeros(size, np.float32), np.random.default_rng(0)
         for _ in range(self.epochs):
             for number in shuffler.permutation(len(examples)):
                 buckets, values = examples[number]
-                z, n = drift[buckets], squares[buckets]
+                values, z, n = values * scales[buckets], drift[buckets], squares[buckets]
                 weights = self._weights(z, n)
                 gradient = (_sigmoid(base_odds + weights @ values) - labels[number]) * values
                 squares[buckets] = grown = n + gradient**2
                 drift[buckets] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights
         weights, used = np.zeros(size, np.float32), np.flatnonzero((drift > self.l1) | (drift < -self.l1))
-        weights[used] = self._weights(drift[used], squares[used])
+        weights[used] = self._weights(drift[used], squares[used]) * scales[used]
         weights[0] += base_odds
         return weights
 
+    def _scales(self, examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, size: int) -> np.ndarray:
+        """How far each feature's smoothed log-odds of being in a toxic text lie from those of all features.
+
+        A small distance is mostly chance, and is shrunk in proportion to itself.
+        """
+        clean, toxic = np.zeros((2, size), np.float32)
+        for (buckets, _), label in zip(examples, labels):
+            (toxic if label else clean)[buckets] += 1
+        share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
+        share, prior = share.clip(_MIN_SHARE, 1 - _MIN_SHARE), min(self.prior_examples, math.sqrt(len(labels)))
+        scales = np.abs(np.log((toxic / share + prior) / (clean / (1 - share) + prior)))
+        scales *= np.minimum(scales / _TELLING_LOG_ODDS, 1)
+        scales[0] = 1
+        return scales
+
     def _weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return (np.clip(z, -self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 

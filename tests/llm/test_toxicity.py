@@ -1,5 +1,6 @@
 """The rude texts here are made up for the tests."""
 
+import math
 import random
 
 import pytest
@@ -41,6 +42,17 @@ def test_pairs_and_skip_grams_tell_apart_what_words_cannot(spark, toxic, harmles
     assert held_out_accuracy(spark, corpus([toxic], [harmless]), features=Features(pair_value=1))[0] >= 0.99
 
 
+def test_rare_insults_are_learnt_among_many_harmless_words(spark):
+    draw, harmless, insults = random.Random(1), prose(1, 3_000).split(), prose(2, 30).split()
+    rows = [(n, " ".join(draw.choices(harmless, k=200) + draw.choices(insults, k=n % 4 == 0))) for n in range(1_200)]
+    assert held_out_accuracy(spark, rows)[0] >= 0.9
+
+
+def test_only_toxic_examples_give_finite_weights(spark):
+    model = train(frame(spark, corpus(INSULTS)), frame(spark, [(n, 1) for n in range(0, 1_200, 4)], LABELS))
+    assert all(map(math.isfinite, model.weights))
+
+
 def test_odd_rows_and_labels(spark):
     rude = [(100, "You NITWIT."), (None, f"{' '.join(FILLER[:20] * 5_000)} dolt, oaf")]
     labels = [*((n, int(n % 4 == 0)) for n in range(1_200)), (0, 0), (1, None), (None, 1), (5_000, 1)]
