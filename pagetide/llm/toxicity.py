@@ -35,6 +35,7 @@ _USUAL_FEATURES = 300
 _MIN_SHARE = 1e-4
 # From this distance in log-odds on, a feature's scale is not shrunk.
 _TELLING_LOG_ODDS = 2
+_BLOCK_BUCKETS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -122,13 +123,15 @@ class Ftrl:
 
         A small distance is mostly chance, and is shrunk in proportion to itself.
         """
-        clean, toxic = np.zeros((2, size), np.float32)
+        counts = np.zeros((2, size), np.float32)
         for (buckets, _), label in zip(examples, labels):
-            (toxic if label else clean)[buckets] += 1
-        share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
-        share, prior = share.clip(_MIN_SHARE, 1 - _MIN_SHARE), min(self.prior_examples, math.sqrt(len(labels)))
-        scales = np.abs(np.log((toxic / share + prior) / (clean / (1 - share) + prior)))
-        scales *= np.minimum(scales / _TELLING_LOG_ODDS, 1)
+            counts[int(label)][buckets] += 1
+        share = ((counts[1].sum() + 1) / (counts.sum() + 2)).clip(_MIN_SHARE, 1 - _MIN_SHARE)
+        scales, prior = np.empty(size, np.float32), min(self.prior_examples, math.sqrt(len(labels)))
+        for start in range(0, size, _BLOCK_BUCKETS):
+            clean, toxic = counts[:, start : start + _BLOCK_BUCKETS]
+            distances = np.abs(np.log((toxic / share + prior) / (clean / (1 - share) + prior)))
+            scales[start : start + _BLOCK_BUCKETS] = distances * np.minimum(distances / _TELLING_LOG_ODDS, 1)
         scales[0] = 1
         return scales
 
