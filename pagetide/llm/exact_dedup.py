@@ -21,13 +21,13 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from pagetide.llm.corpus import doc_id, stored, whole_text
+from pagetide.llm.locators import LOCATOR, locator
 from pagetide.operators.keyed import lookup, present_in, salted_lookup
 from pagetide.session import new_run_folder
 from pagetide.sources.files import Folder
 from pagetide.sources.store import Step, Store
 from pagetide.streaming.runner import FILES_PER_BATCH, run_stream, stream_files
 
-_LOCATOR = ["file", "row_no"]
 # Rows are ordered by id, null last, and then by where they lie.
 _RANK = "struct(doc_id IS NULL AS unnamed, doc_id, file, row_no)"
 
@@ -83,7 +83,7 @@ class StreamingDeduplicator:
         sightings = arrivals.select(
             self._digest(F.col("text")).alias("digest"),
             "doc_id",
-            *_LOCATOR,
+            *LOCATOR,
             F.lit(self._store.tables.version.number).alias("ingest_no"),
         )
         writer = sightings.writeStream.format("parquet").trigger(availableNow=True)
@@ -118,12 +118,12 @@ class StreamingDeduplicator:
             by_bytes = self._group_by_bytes(present_in(sightings, collisions, ["digest"]))
             decided = decided.join(collisions, "digest", "left_anti").unionByName(by_bytes)
         is_kept = "file = keeper.file AND row_no = keeper.row_no AS kept"
-        return decided.selectExpr("doc_id", "keeper.doc_id AS keep_id", "group_size", is_kept, "digest", *_LOCATOR)
+        return decided.selectExpr("doc_id", "keeper.doc_id AS keep_id", "group_size", is_kept, "digest", *LOCATOR)
 
     def kept_documents(self) -> DataFrame:
         """The kept rows, unchanged and with all their columns."""
-        kept = self.decisions().where("kept").select(*_LOCATOR)
-        return self._documents().join(kept, _LOCATOR, "left_semi").select("document.*")
+        kept = self.decisions().where("kept").select(*LOCATOR)
+        return self._documents().join(kept, LOCATOR, "left_semi").select("document.*")
 
     def _check_hits(self, step: Step, changed: DataFrame) -> None:
         """Record the changed state, and compare the bytes of each new copy with those of its digest's original."""
@@ -132,7 +132,7 @@ class StreamingDeduplicator:
         up_to = step.notes[_CHECKED] = changed.selectExpr(f"coalesce(max(last_ingest_no), {after})").first()[0]
         hit = changed.where("group_size > 1")
         new = self._sightings(self._spark.read).where(f"ingest_no > {after} AND ingest_no <= {up_to}")
-        copies = salted_lookup(new, hit.select("digest"), ["digest"], "left_semi").select("digest", *_LOCATOR)
+        copies = salted_lookup(new, hit.select("digest"), ["digest"], "left_semi").select("digest", *LOCATOR)
         originals = hit.where(f"original.ingest_no <= {after}").select("digest", "original.file", "original.row_no")
         texts = self._with_texts(copies.unionByName(originals)).select("digest", "text").distinct()
         step.append(_COLLISIONS, texts.groupBy("digest").count().where("count > 1").select("digest"))
@@ -144,11 +144,11 @@ class StreamingDeduplicator:
 
     def _with_texts(self, located: DataFrame) -> DataFrame:
         """Add the normalised texts that locators point to. If they name few files, no other is opened."""
-        located, texts = stored(located), self._documents().select(*_LOCATOR, "document.text")
+        located, texts = stored(located), self._documents().select(*LOCATOR, "document.text")
         files = [file for (file,) in located.select("file").distinct().take(_MAX_NAMED_FILES + 1)]
         if len(files) <= _MAX_NAMED_FILES:
             texts = texts.where(F.col("file").isin(files))
-        return lookup(texts, located, _LOCATOR, "inner").withColumn("text", normalised(whole_text()))
+        return lookup(texts, located, LOCATOR, "inner").withColumn("text", normalised(whole_text()))
 
     def _documents(self) -> DataFrame:
         return _located(self._spark.read.schema(self._schema).option("recursiveFileLookup", "true").parquet(self._path))
@@ -160,9 +160,8 @@ class StreamingDeduplicator:
 
 def _located(scan: DataFrame) -> DataFrame:
     """The rows of a parquet scan with their locators and normalised texts."""
-    origin = scan.metadataColumn("_metadata")
-    locator = (origin["file_path"].alias("file"), origin["row_index"].alias("row_no"))
-    return scan.select(doc_id(), normalised(whole_text()).alias("text"), *locator, F.struct("*").alias("document"))
+    text, document = normalised(whole_text()).alias("text"), F.struct("*").alias("document")
+    return scan.select(doc_id(), text, *locator(scan), document)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

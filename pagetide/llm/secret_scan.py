@@ -16,15 +16,16 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pagetide.llm.corpus import doc_id, stored, texts_of, whole_text
+from pagetide.llm.locators import has_locators, locator, rows_at
 from pagetide.llm.spans import in_order
 from pagetide.llm.words import text_chunks
 from pagetide.operators.keyed import salted_lookup
-from pagetide.session import new_run_folder, ship_with_tasks
+from pagetide.session import new_run_folder, ship_with_tasks, spread
 from pagetide.sources.store import Store
 from pagetide.sources.tables import empty
 
@@ -106,19 +107,17 @@ class BlobLedger:
         rules. Findings of rules that are not given now are left out. A null text is the empty blob, which has none.
         The ledger changes in one commit, so a scan that is stopped leaves it as it was.
         """
-        blob = F.unhex(F.sha2(whole_text(), 256)).alias("blob")
         place = [F.struct(*path).alias("path")] if path else []
-        addresses = stored(versions.select(doc_id(), blob, *place))
+        addresses = stored(versions.select(doc_id(), _blob(), *place, _holder(versions)))
         wanted = F.lit([rule.version for rule in rules]).cast("array<long>")
 
-        # One holder of each unseen blob supplies its text. Its id is part of the key, so copies do not pile up.
-        blobs = addresses.groupBy("blob").agg(F.min(F.xxhash64("doc_id")).alias("holder"))
+        # One holder of each unseen blob supplies its text. Its copies are never handed on.
+        blobs = addresses.groupBy("blob").agg(F.min("holder").alias("holder"))
         blobs = blobs.join(self._known("rules"), "blob", "left")
         due = F.coalesce(F.array_except(wanted, "rules"), wanted)
         unseen = stored(blobs.withColumn("rules", due).where("size(rules) > 0"))
         if not unseen.isEmpty():
-            texts = texts_of(versions).select("text", blob, F.xxhash64("doc_id").alias("holder"))
-            texts = texts.join(unseen, ["holder", "blob"]).select("blob", "rules", "text")
+            texts = _texts_of_holders(versions, unseen)
             with self._store.step("scan") as step:
                 scanned = texts.mapInArrow(partial(_scan_blobs, rules), from_arrow_schema(_ENTRY))
                 step.append(_LEDGER, scanned.distinct())
@@ -126,6 +125,7 @@ class BlobLedger:
         current = F.filter("findings", lambda finding: F.array_contains(wanted, finding["rule"]))
         spans = F.transform(current, lambda finding: finding.dropFields("rule"))
         found = self._known("findings").select("blob", in_order(spans, [rule.kind for rule in rules]).alias("spans"))
+        addresses = addresses.drop("holder")
         located = salted_lookup(addresses, found, ["blob"]).select(*addresses.columns, "spans")
         return located.withColumns({"blob": F.lower(F.hex("blob")), "spans": F.coalesce("spans", F.array())})
 
@@ -135,6 +135,27 @@ class BlobLedger:
         return entries.groupBy("blob").agg(F.flatten(F.collect_list(column)).alias(column))
 
 
+def _blob() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256)).alias("blob")
+
+
+def _holder(versions: DataFrame) -> Column:
+    """What leads back to a row: its locator if it has one, else its id."""
+    return (F.struct(*locator(versions)) if has_locators(versions) else F.xxhash64(doc_id())).alias("holder")
+
+
+def _texts_of_holders(versions: DataFrame, unseen: DataFrame) -> DataFrame:
+    """The ``unseen`` blobs with their due ``rules`` and their ``text``.
+
+    A parquet table is read in place. Other rows are joined, since storing them would leave a copy of their secrets.
+    """
+    if has_locators(versions):
+        texts = rows_at(versions.select(whole_text(), *locator(versions)), unseen.select("holder.*", "rules"))
+        return spread(texts.select("rules", "text"), versions).select(_blob(), "rules", "text")
+    texts = texts_of(versions).select("text", _blob(), _holder(versions))
+    return texts.join(unseen, ["holder", "blob"]).select("blob", "rules", "text")
+
+
 def _scan_blobs(rules: Sequence[Rule], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     by_version = {rule.version: rule for rule in rules}
     for chunk in text_chunks(batches):
