@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -24,3 +24,6 @@ class LiveTransport(Pacer, Transport):
     def send(self, calls: DataFrame, now: datetime, settings: Settings) -> DataFrame:
         schema = StructType([*calls.select(*CALL_COLUMNS).schema, *StructType.fromDDL(ANSWER_SCHEMA)])
         return self.run(calls, partial(attempt, self.client), schema, now, settings)
+
+    def more_patient(self) -> LiveTransport:
+        return self if self.patience_ms is None else replace(self, patience_ms=2 * self.patience_ms)

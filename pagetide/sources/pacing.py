@@ -70,7 +70,8 @@ class Pacer:
         tasks: How many tasks share the tokens; by default one per core of the cluster.
         threads: How many calls a task has in flight at most.
         patience_ms: Once back-offs and an exhausted quota would cost a token more than this in a batch, its
-            remaining calls are deferred to a later one. With ``None`` it waits however long it takes.
+            remaining calls are deferred to a later one. Each call that is not throttled makes up for one spacing of
+            that cost, so a long batch outlasts occasional back-offs. With ``None`` it waits however long it takes.
     """
 
     clock: Clock = wall_clock
@@ -141,6 +142,8 @@ class _Lane:
         end = clock(begin)
         self.free_at = max(begin + self.limits.spacing, end)
         backed_off = end + self.limits.backoff if answer["resp_status"] in THROTTLING_STATUSES else 0
+        if not backed_off:
+            self.lost = max(0, self.lost - self.limits.spacing)
         self.blocked_until = max(self.free_at, backed_off, min(_quota_reset(answer["resp_headers"]), end + HOUR_MICROS))
         return answer | {"begin_timestamp": begin, "end_timestamp": end, "blocked_until": self.blocked_until}
 

@@ -25,6 +25,7 @@ from pagetide.sources.live import LiveTransport
 from pagetide.sources.pacing import Pacer, jumping_clock
 from pagetide.sources.paged_api import PagedApi
 from pagetide.sources.recorded import RecordedTransport
+from pagetide.sources.tables import Tables
 from tests.rows import (
     NOW,
     at,
@@ -110,6 +111,19 @@ def test_a_token_that_backs_off_holds_up_no_other_in_its_task(spark, source):
     assert max(later - earlier for earlier, later in pairwise(healthy)) < timedelta(seconds=2)
 
 
+@pytest.mark.parametrize(("size", "throttled_every", "batches"), [(200, 20, 1), (15, 1, 2)])
+def test_back_offs_do_not_cut_a_long_queue_into_many_batches(spark, source, output, size, throttled_every, batches):
+    def client(url, headers):
+        return Response(200 if int(url.split("/")[-2]) % throttled_every else 429, {}, "[]")
+
+    folder = source(api_tokens=[token(1)], object_queue=[request(number) for number in range(size)])
+    calls = fetching.fetch_live_api(spark, folder, output, now=NOW, transport=offline(client))
+    assert values(calls, "request_id") == list(range(size))
+    for (earlier, status), (later, _) in pairwise(values(calls, "begin_timestamp", "resp_status")):
+        assert later - earlier >= timedelta(milliseconds=7_000 if status == 429 else 720)
+    assert len(Tables.open(spark, output).version.parts[LOG]) == batches
+
+
 def test_a_stop_during_the_calls_leaves_open_rows_that_can_be_closed(spark, source, output, stopping_at):
     folder = source(api_tokens=[token(1)], object_queue=[request(1), request(2)])
     with stopping_at(2):
