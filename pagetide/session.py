@@ -41,6 +41,7 @@ _LAUNCH_SETTINGS = {
 
 _MIN_SPREAD_BYTES = 1 << 20
 _MAX_SPREAD_BYTES = 1 << 30
+_MAX_GATHERED_BYTES = 1 << 18
 
 
 def build_session(
@@ -91,6 +92,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def set_aside(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Like :func:`checkpoint`, but as parquet, for rows that a loop derives from those of its last pass.
+
+    A checkpoint inherits the size estimate of its plan, and a join multiplies those of its sides. In a loop the
+    number of digits of that estimate doubles with each pass, until it fills the heap. Files have their true size.
+    """
+    path = path or new_run_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return gathered(rows.sparkSession.read.schema(rows.schema).parquet(path))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``, which for a plain scan comes from its files."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -109,6 +121,11 @@ def spread(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores) if 0 < len(stored.inputFiles()) < cores / 2 else rows
 
 
+def gathered(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """``rows`` in one partition if their files, or those of ``stored``, are tiny: then they need no shuffles."""
+    return rows.coalesce(1) if estimated_bytes(rows if stored is None else stored) <= _MAX_GATHERED_BYTES else rows
+
+
 class Sized(NamedTuple):
     """Rows that are cheap to read again, and how many they are."""
 

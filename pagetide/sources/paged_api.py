@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import reduce
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -15,10 +14,10 @@ from pagetide.functions.params import FIRST_PAGE, MAX_PAGE, bare_cursor
 from pagetide.functions.times import from_micros, instant
 from pagetide.functions.urls import parent_url, request_url
 from pagetide.operators.exchange import end_of_first_hold, fetch_pages, follow_ups, in_slots, next_calls
-from pagetide.operators.ordered import Spans
+from pagetide.operators.ordered import accumulate, row_number
 from pagetide.operators.planning import deal_in_turn
 from pagetide.operators.tokens import enabled_tokens, latest_holds, rank_tokens, usable_tokens
-from pagetide.session import Sized, checkpoint
+from pagetide.session import Sized, new_run_folder, set_aside
 from pagetide.settings import DEFAULTS, SNAPSHOT_TIME, Settings
 from pagetide.sources.transport import Transport
 
@@ -58,22 +57,24 @@ class PagedApi:
     def read(self, parents: DataFrame, now: datetime = SNAPSHOT_TIME) -> DataFrame:
         """Call every page of each distinct ``base_object_url`` once, up to its first short or failed one.
 
-        ``verdict`` is ``more``, ``last`` or ``failed``. The calls are made and checkpointed here, in waves of up
-        to an hour's quota per token, so using the result never repeats one.
+        ``verdict`` is ``more``, ``last`` or ``failed``. The calls are made and stored here, in waves of one page per
+        parent, so using the result never repeats one.
         """
-        wanted, holds, waves = Sized.of(self._first_calls(parents, now)), None, []
+        spark, holds, waves = parents.sparkSession, None, []
+        wanted = Sized.stored(set_aside(self._first_calls(parents, now)))
         while True:
-            waves.append(made := self._call(wanted, holds, now))
-            if not (wanted := Sized.of(self._still_wanted(wanted.rows, made))).size:
+            waves.append(new_run_folder(spark))
+            made = set_aside(self._call(wanted, holds, now), waves[-1])
+            if not (wanted := Sized.stored(set_aside(self._still_wanted(wanted.rows, made)))).size:
                 break
             if "blocked_until" in made.columns:
-                holds = checkpoint(latest_holds(holds, made))
+                holds = set_aside(latest_holds(holds, made))
             last_end = made.selectExpr("unix_micros(max(end_timestamp))").first()[0]
             now = end_of_first_hold(wanted.rows, holds, now) if last_end is None else from_micros(last_end)
 
         verdict = "CASE WHEN record_count >= per_page THEN 'more' WHEN record_count >= 0 THEN 'last' ELSE 'failed' END"
         added = {"parent_url": parent_url("url", self.settings.url_suffix), "verdict": F.expr(verdict)}
-        return reduce(DataFrame.union, waves).withColumns(added).to(self.schema)
+        return spark.read.schema(made.schema).parquet(*waves).withColumns(added).to(self.schema)
 
     def _first_calls(self, parents: DataFrame, now: datetime) -> DataFrame:
         urls = parents.select(request_url("base_object_url", self.settings.url_suffix).alias("url")).distinct()
@@ -89,11 +90,11 @@ class PagedApi:
         return next_calls(urls.withColumns({**asked, "retry_count": F.lit(0), "execute_at": instant(now)}))
 
     def _call(self, wanted: Sized, holds: DataFrame | None, now: datetime) -> DataFrame:
-        turns = Spans(wanted.rows, ["token_id"], ["url"], wanted.size).first(self.settings.hourly_quota, "turn")
+        turns = accumulate(wanted.rows, ["token_id"], ["url"], wanted.size, turn=row_number())
         calls = in_slots(turns, now, self.settings).withColumn("log_id", F.col("request_id"))
         made = fetch_pages(calls, self.tokens, holds, self.transport, now, self.settings)
         made = made.withColumn("resp_text", F.when(F.lit(self.bodies), F.col("resp_text")))
-        return checkpoint(made.drop("resp_headers", "error"))
+        return made.drop("resp_headers", "error")
 
     def _still_wanted(self, wanted: DataFrame, made: DataFrame) -> DataFrame:
         without_retries = replace(self.settings, max_failures=1)
