@@ -1,5 +1,6 @@
 """Jobs that run through many calls: crawls and the service, with stops in between."""
 
+import random
 from dataclasses import replace
 from datetime import timedelta
 from itertools import groupby, pairwise
@@ -9,12 +10,14 @@ import pytest
 
 from pagetide import Settings
 from pagetide.functions.times import to_micros
+from pagetide.operators.exchange import next_calls
 from pagetide.plans import crawling, fetching, planning, service
-from pagetide.schemas import HISTORY, LOG, PARENTS, QUEUE
+from pagetide.schemas import HISTORY, LOG, PARENTS, QUEUE, REPLIES
 from pagetide.session import ship_with_tasks
 from pagetide.sources.http_calls import Response
 from pagetide.sources.live import LiveTransport
 from pagetide.sources.pacing import jumping_clock
+from pagetide.sources.recorded import RecordedTransport
 from tests.rows import (
     at,
     bag,
@@ -183,6 +186,37 @@ def test_the_service_works_everything_off_however_long_its_turns_take(spark, fol
     assert times_written(output, PARENTS) == times_written(output, QUEUE) == 1
 
 
+def test_hours_of_inherited_slots_take_one_turn_and_keep_their_times(spark, source, output):
+    class InOneBatch(RecordedTransport):
+        def send(self, calls, now, settings):
+            assert calls.count() == 300
+            return super().send(calls, now, settings)
+
+    slots = [at(60_000 * number) for number in range(300)]
+    queue = [request(number, execute_at=slot) for number, slot in enumerate(slots)]
+    folder = source(api_tokens=[token(1)], object_queue=queue, api_replies=[reply(number) for number in range(300)])
+    report = service.run_ingest_service(spark, folder, output, transport=InOneBatch(stored(spark, folder, REPLIES)))
+    assert values(report, "attempts", "pages", "queued") == [(1, 1, 0)] * 300
+    assert values(stored(spark, output, LOG), "begin_timestamp") == slots
+
+
+def test_all_recorded_replies_are_read_again_only_for_new_urls(spark, source):
+    # The bodies are made up for the test, and random so that their file is not tiny.
+    bodies = [random.Random(number).randbytes(20_000).hex() for number in range(20)]
+    replies = [reply(number, body=body) for number, body in enumerate(bodies)]
+    folder = source(object_queue=[request(number) for number in range(21)], api_replies=replies)
+    transport = RecordedTransport(stored(spark, folder, REPLIES))
+    calls = next_calls(stored(spark, folder, QUEUE)).selectExpr("*", "request_id AS log_id")
+
+    def files_read(first, last):
+        answered = transport.send(calls.where(f"request_id BETWEEN {first} AND {last}"), at(0), SMALL)
+        assert values(answered, "request_id", "resp_text") == list(enumerate([*bodies, None]))[first : last + 1]
+        assert not any(REPLIES in file for file in answered.inputFiles())
+        return set(answered.inputFiles())
+
+    assert files_read(0, 9) == files_read(2, 7) != files_read(3, 3) != files_read(3, 20)
+
+
 def test_the_service_claims_and_logs_before_it_calls_and_survives_stops(spark, folder, output, stopping_at):
     with stopping_at(5):
         service.run_ingest_service(spark, folder, output, settings=SMALL)
