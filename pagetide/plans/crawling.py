@@ -12,7 +12,7 @@ from abc import ABC, abstractmethod
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.records import BODY, CREATED_AT, USER_ID
@@ -136,7 +136,7 @@ class Crawl(ABC):
 
     def begin(self, step: Step, requests: DataFrame) -> None:
         """Store the requests, which are numbered from 1 within each token in the column ``turn``."""
-        in_waves = requests.withColumn("wave", F.expr(f"(turn - 1) DIV {self._settings.hourly_quota}")).drop("turn")
+        in_waves = requests.withColumn("wave", self._starting_wave()).drop("turn")
         stored = step.replace(self.requests, in_waves.sortWithinPartitions("wave"))
         step.notes[self.requests] = {"last_wave": stored.selectExpr("coalesce(max(wave), 0)").first()[0], "carried": 0}
 
@@ -155,6 +155,10 @@ class Crawl(ABC):
                 now = end_of_first_hold(deferred, store.tables.get(TOKEN_HOLDS), now)
         return store.tables.read(self.calls)
 
+    def _starting_wave(self) -> Column:
+        """The wave, from 0, in which a request starts, by its ``turn``."""
+        return F.expr(f"(turn - 1) DIV {self._settings.hourly_quota}")
+
     def _wanted_calls(self, tables: Tables) -> Sized | None:
         """The calls of the next wave, with about their number, unless the crawl is over."""
         wave, progress = len(tables.paths(self.calls)), tables.version.notes[self.requests]

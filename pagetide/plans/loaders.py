@@ -14,7 +14,7 @@ from dataclasses import replace
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.params import is_object, paging
@@ -22,13 +22,14 @@ from pagetide.operators import context_loader
 from pagetide.operators.context_loader import Answer, Context, ContextLoader
 from pagetide.operators.exchange import BAD_BODY, with_usable_token
 from pagetide.operators.loader import Loader, Row, run_loader
+from pagetide.operators.tokens import tokens_for
 from pagetide.plans.calls import TOKEN_HOLDS, finish_calls, opened_calls
 from pagetide.plans.crawling import Crawl, in_slot_order
 from pagetide.schemas import MAX_ERROR_CHARS, REPLIES, UNPROCESSED
 from pagetide.session import Sized, checkpoint, ship_with_tasks
 from pagetide.settings import DEFAULTS, SNAPSHOT_TIME, Settings
 from pagetide.sources.pacing import Pacer
-from pagetide.sources.recorded import with_replies
+from pagetide.sources.recorded import Recording, with_replies
 from pagetide.sources.store import Step, Store
 from pagetide.sources.tables import Tables
 
@@ -160,10 +161,11 @@ def _requests_with_replies(tables: Tables) -> DataFrame:
 
 def replay_loader(replies: DataFrame) -> ContextLoader:
     """A loader that answers from recorded replies and follows full pages. Its cursor numbers the page's call."""
+    recording = Recording(replies)
 
     def enrich(calls: DataFrame) -> DataFrame:
         asked = calls.withColumns({"calls_so_far": F.col("attempt"), "attempt": F.col("cursor").cast("int")})
-        return with_replies(asked, replies).withColumn("attempt", F.col("calls_so_far"))
+        return recording.answer(asked).withColumn("attempt", F.col("calls_so_far"))
 
     return ContextLoader(first=_resumed_context, load=_recorded_answer, after=_follow_full_page, enrich=enrich)
 
@@ -223,11 +225,17 @@ class _LoaderCrawl(Crawl):
         super().__init__(store, name, settings)
         self._loader, self._pacer = loader, pacer
 
+    def _starting_wave(self) -> Column:
+        """Unpaced calls do not take hours, so each wave starts twice as many requests as the one before."""
+        hour = super()._starting_wave()
+        return hour if self._pacer else F.floor(F.log2(hour + 1))
+
     def _first_calls(self, requests: DataFrame) -> DataFrame:
         return checkpoint(context_loader.first_calls(requests, self._loader))
 
     def _make_calls(self, step: Step, now: datetime) -> Sized:
-        calls, tokens, holds = opened_calls(step.tables), step.tables.tokens, step.tables.get(TOKEN_HOLDS)
+        calls, holds = opened_calls(step.tables), step.tables.get(TOKEN_HOLDS)
+        tokens = tokens_for(calls, step.tables.tokens)
         answered = context_loader.load_calls(calls, tokens, holds, self._loader, self._pacer, now, self._settings)
         return finish_calls(step, answered, context_loader.LOADER_COLUMNS)
 
