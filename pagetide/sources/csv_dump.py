@@ -3,29 +3,46 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pagetide.functions.headers import AUTHORIZATION, SECRET_MASK
 from pagetide.schemas import LOG, SCHEMAS, columns_of
+from pagetide.session import new_run_folder, set_aside
+from pagetide.sources.files import Folder
+
+# Spark gives a CSV file with multi-line records to one task, so larger files than this are cut first.
+MAX_FILE_BYTES = 128 << 20
 
 # What is logged before a call is made, so that no true record can lack it.
 _REQUIRED = ("id", "guid", "request_id", "token_id", "url", "begin_timestamp")
 
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
+# A quote opens a field only as its first character, so a stray one has no effect on later records.
+_REST_OF_QUOTED_FIELD = r'(?:[^"]++|"")*+"[^,]*+'
+_FIELD = rf'(?:"{_REST_OF_QUOTED_FIELD}|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_REST_OF_RECORD = rf"\A{_REST_OF_QUOTED_FIELD}(?:,{_FIELD})*+\z"
+
 
-def read_log_dump(spark: SparkSession, path: str) -> DataFrame:
+def read_log_dump(spark: SparkSession, path: str, pieces: str | None = None) -> DataFrame:
     """The log's columns, a ``defect`` for records that do not fit them, and a malformed one's ``raw_record``.
 
     The files are UTF-8 with a header line and line feeds between records. Quotes are doubled inside quoted
     fields, which may span lines. An empty field is null unless it is quoted.
 
-    Since a line break does not end a record, a file cannot be split: dump a large log into many files.
+    Each file is read by one task. ``pieces``, from :func:`cut_large_files`, take the place of the large ones.
     """
     schema = StructType([*SCHEMAS[LOG], StructField("raw_record", StringType())])
-    records = spark.read.csv(
-        path,
+    read = partial(
+        spark.read.csv,
         schema=schema,
         header=True,
         enforceSchema=False,
@@ -38,9 +55,88 @@ def read_log_dump(spark: SparkSession, path: str) -> DataFrame:
         nullValue=uuid.uuid4().hex,
         columnNameOfCorruptRecord="raw_record",
     )
+    records = read(path)
+    if pieces:
+        records = records.where(~_needs_cutting()).select(*schema.names).union(read(pieces))
     lacks_field = " OR ".join(f"{name} IS NULL" for name in _REQUIRED)
     defect = f"CASE WHEN raw_record IS NOT NULL THEN 'malformed' WHEN {lacks_field} THEN 'missing_field' END"
     masked = F.regexp_replace("raw_record", rf'(?i){AUTHORIZATION}"*\s*:\s*"*[^"]*', SECRET_MASK)
     # The fields of a malformed record may have slipped, credential and all, into the wrong columns.
     fields = [F.expr(f"IF(raw_record IS NULL, {name}, NULL) AS {name}") for name in columns_of(LOG)]
     return records.select(*fields, F.expr(defect).alias("defect"), masked.alias("raw_record"))
+
+
+@contextmanager
+def cut_large_files(spark: SparkSession, path: str) -> Iterator[str | None]:
+    """A folder with the dump's large files in pieces of whole records, or ``None`` if it has no large file.
+
+    A piece is about one of the blocks into which Spark splits plain text. Compressed files are left whole.
+    The pieces still hold the dump's credentials, so they are removed when the ``with`` statement ends.
+    """
+    text = spark.read.text(path, lineSep="\n").where(_needs_cutting())
+    if text.isEmpty():
+        yield None
+        return
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+        # Whether the line ends within quotes, if it starts outside of them and if it starts within them.
+        (~F.col("value").rlike(_WHOLE_RECORD)).alias("opens"),
+        (~F.col("value").rlike(_REST_OF_RECORD)).alias("stays_open"),
+    )
+    scratch = Folder(spark, new_run_folder(spark))
+    try:
+        # A second scan would have other blocks if the cluster had grown or shrunk in between.
+        _write_pieces(set_aside(lines, f"{scratch.path}/lines"), f"{scratch.path}/pieces")
+        yield f"{scratch.path}/pieces"
+    finally:
+        scratch.delete("lines")
+        scratch.delete("pieces")
+
+
+def _needs_cutting() -> Column:
+    """A condition on files, which Spark applies to its listing, before it opens any."""
+    return (F.col("_metadata.file_size") > MAX_FILE_BYTES) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+
+
+def _write_pieces(lines: DataFrame, path: str) -> None:
+    """Cut before the first record that starts in each block, and write each piece as a file with a header line."""
+    spark, cuts, continued, piece, quoted = lines.sparkSession, [], [], -1, False
+    for block in _blocks(lines).orderBy("file", "block").collect():
+        is_first = not cuts or block.file != cuts[-1]["file"]
+        if is_first:
+            piece, quoted = piece + 1, False
+        cut_after = block.last_line if is_first else block.first_end if quoted else -1
+        cuts.append({"file": block.file, "block": block.block, "piece": piece, "cut_after": cut_after})
+        if cut_after < block.last_line:
+            piece += 1
+            continued.append(piece)
+        quoted = (quoted if block.settled is None else block.settled) != block.flipped
+
+    headers = spark.createDataFrame(pa.table({"piece": pa.array(continued, pa.int32())}))
+    headers = headers.select("piece", F.lit(-1), F.lit(-1), F.lit(",".join(columns_of(LOG))))
+    placed = lines.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(cuts))), ["file", "block"])
+    placed = placed.selectExpr("int(piece + int(line > cut_after)) AS piece", "block", "line", "value").union(headers)
+    ordered = placed.repartitionById(piece + 1, "piece").sortWithinPartitions("block", "line")
+    ordered.select("value").write.option("maxRecordsPerFile", 0).text(path, lineSep="\n")
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """One row per block, from which follows where its records end once it is known whether it starts within quotes.
+
+    ``first_end`` is the last of its lines that a record from the block before would take. Most lines end within
+    or outside of quotes however they start: ``settled`` tells which for the last such line, if there is one.
+    ``flipped`` tells whether the lines after it turn that round.
+    """
+    blocks = lines.groupBy("file", "block").agg(
+        F.expr("max(line) AS last_line"),
+        F.expr("coalesce(min(line) FILTER (WHERE NOT stays_open), max(line)) AS first_end"),
+        F.expr("max(line) FILTER (WHERE opens AND stays_open) AS last_open"),
+        F.expr("max(line) FILTER (WHERE opens = stays_open) AS last_settled"),
+        F.expr("collect_list(line) FILTER (WHERE opens AND NOT stays_open) AS flips"),
+    )
+    settled = "IF(last_settled IS NULL, NULL, last_settled <=> last_open) AS settled"
+    flipped = "size(filter(flips, line -> line > coalesce(last_settled, -1))) % 2 = 1 AS flipped"
+    return blocks.selectExpr("file", "block", "last_line", "first_end", settled, flipped)
