@@ -20,16 +20,20 @@ MERGED_ARRIVALS = "merged_arrivals"
 _INTAKE_FILES = "intake_files"
 
 
-def take_in_issues(store: Store) -> bool:
-    """Merge the files that have arrived since the last intake into the parents, and tell whether there were any.
+def files_taken_in(tables: Tables) -> set[str]:
+    """The files that all intakes so far have merged."""
+    return tables.noted_files(_INTAKE_FILES)
+
+
+def take_in_issues(store: Store, taken: set[str]) -> set[str]:
+    """Merge the files that have arrived besides those already ``taken`` into the parents, and return their names.
 
     The parents are not rewritten: new issues are appended, and new states are noted beside them.
     """
     upstream = Tables(store.spark, Version(sources=store.tables.version.sources))
-    taken = store.tables.noted_files(_INTAKE_FILES)
     new = {name: upstream.files(name) - taken for name in (PARENTS, ARRIVALS)}
     if not any(new.values()):
-        return False
+        return set()
     listed, arrived = (read_parts(store.spark, SCHEMAS[name], list(map(unquote, new[name]))) for name in new)
     with store.step("take-in-issues") as step:
         # Until a job rewrites the parents, they are read from the source, with all the files that it has gained.
@@ -40,7 +44,7 @@ def take_in_issues(store: Store) -> bool:
         if new[ARRIVALS]:
             _merge(step, arrived)
         step.note_files(_INTAKE_FILES, new[PARENTS] | new[ARRIVALS])
-    return True
+    return new[PARENTS] | new[ARRIVALS]
 
 
 def _merge(step: Step, arrived: DataFrame) -> None:

@@ -53,6 +53,23 @@ def output(tmp_path):
     return str(tmp_path / "state")
 
 
+@pytest.fixture
+def reads(spark, monkeypatch):
+    """The input files of every action that has brought rows or a count to the driver, rather than written a table."""
+    frames, found = type(spark.range(0)), []
+
+    def noting(action):
+        def run(rows):
+            found.append(rows.inputFiles())
+            return action(rows)
+
+        return run
+
+    for name in ("collect", "count", "toArrow"):
+        monkeypatch.setattr(frames, name, noting(getattr(frames, name)))
+    return found
+
+
 class Stopped(Exception):
     """Stands for the process being killed."""
 
