Keep unique documents out of the shuffles of exact_duplicates

Symptom: exact_duplicates shuffled 1.45 times its input, though most documents have no copy.
Evidence: On 0.51 GB it wrote and read 736 MB of shuffle. 566 MB carried all 256,410 texts to a join that kept 32,468, and 39 MB carried groups, nearly all of one document.
Fix: Pick the texts of repeated digests out of the scan by broadcast locators, at most 500,000 at a time and in portions of files as they grow, and look up only groups with copies. Full bytes are still compared on every hit.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 388 -> 406 s, shuffle 0.20 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1212 -> 1031 s, shuffle 9.33 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 13.90 -> 14.73 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 151 -> 110 MB; with hot keys, at 0.6 GB of input CPU 384 -> 338 s, shuffle 0.11 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -8,11 +8,13 @@ expires, so a copy is recognised however late it comes. Texts never enter the st
 the locators lead back to the stored texts and their full bytes are compared; should they differ, the rows of that
 digest are grouped by their bytes from then on.
 
+Only the texts of hits are shuffled: they are picked out of the scan by their locators, a bounded portion at a time.
 Each task reduces its own copies before any shuffle, so a text that fills much of the corpus costs a row per task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -32,6 +34,8 @@ from pagetide.streaming.runner import FILES_PER_BATCH, run_stream, stream_files
 _RANK = "struct(doc_id IS NULL AS unnamed, doc_id, file, row_no)"
 
 _MAX_NAMED_FILES = 10_000
+# No more locators than this are broadcast at once, as hashes of eight bytes.
+_MAX_BROADCAST_LOCATORS = 500_000
 
 # The tables of a state folder: every change to the keyed state, and the digests that different texts share.
 _DIGESTS = "digests"
@@ -111,9 +115,12 @@ class StreamingDeduplicator:
         """
         tables = self._store.tables
         sightings = self._sightings(self._spark.read).where(f"ingest_no <= {tables.version.notes.get(_CHECKED, 0)}")
-        groups = tables.read(_DIGESTS).groupBy("digest")
+        # Groups only grow, so a digest without such a row belongs to one document, which is its own keeper.
+        groups = tables.read(_DIGESTS).where("group_size > 1").groupBy("digest")
         groups = groups.agg(F.min("keeper").alias("keeper"), F.max("group_size").alias("group_size"))
-        decided = salted_lookup(sightings, groups, ["digest"])
+        decided = salted_lookup(sightings, groups, ["digest"]).withColumns(
+            {"keeper": F.expr(f"coalesce(keeper, {_RANK})"), "group_size": F.expr("coalesce(group_size, 1)")}
+        )
         if not (collisions := tables.read(_COLLISIONS)).isEmpty():
             by_bytes = self._group_by_bytes(present_in(sightings, collisions, ["digest"]))
             decided = decided.join(collisions, "digest", "left_anti").unionByName(by_bytes)
@@ -132,10 +139,11 @@ class StreamingDeduplicator:
         up_to = step.notes[_CHECKED] = changed.selectExpr(f"coalesce(max(last_ingest_no), {after})").first()[0]
         hit = changed.where("group_size > 1")
         new = self._sightings(self._spark.read).where(f"ingest_no > {after} AND ingest_no <= {up_to}")
-        copies = salted_lookup(new, hit.select("digest"), ["digest"], "left_semi").select("digest", *LOCATOR)
-        originals = hit.where(f"original.ingest_no <= {after}").select("digest", "original.file", "original.row_no")
-        texts = self._with_texts(copies.unionByName(originals)).select("digest", "text").distinct()
-        step.append(_COLLISIONS, texts.groupBy("digest").count().where("count > 1").select("digest"))
+        copies = salted_lookup(new, hit.select("digest"), ["digest"], "left_semi").select(*LOCATOR)
+        originals = hit.where(f"original.ingest_no <= {after}").select("original.file", "original.row_no")
+        texts = self._texts_at(stored(copies.unionByName(originals))).select("text").distinct()
+        digests = texts.groupBy(self._digest(F.col("text")).alias("digest")).count()
+        step.append(_COLLISIONS, digests.where("count > 1").select("digest"))
 
     def _group_by_bytes(self, sightings: DataFrame) -> DataFrame:
         rows = stored(self._with_texts(sightings))
@@ -143,12 +151,17 @@ class StreamingDeduplicator:
         return salted_lookup(rows, groups, ["text"]).drop("text")
 
     def _with_texts(self, located: DataFrame) -> DataFrame:
-        """Add the normalised texts that locators point to. If they name few files, no other is opened."""
-        located, texts = stored(located), self._documents().select(*LOCATOR, "document.text")
-        files = [file for (file,) in located.select("file").distinct().take(_MAX_NAMED_FILES + 1)]
-        if len(files) <= _MAX_NAMED_FILES:
-            texts = texts.where(F.col("file").isin(files))
-        return lookup(texts, located, LOCATOR, "inner").withColumn("text", normalised(whole_text()))
+        """Add the normalised texts that locators point to."""
+        located = stored(located)
+        return lookup(self._texts_at(located), located, LOCATOR, "inner")
+
+    def _texts_at(self, located: DataFrame) -> DataFrame:
+        """The normalised texts that :func:`_pick` finds for any number of stored locators, each with its own."""
+        texts = self._documents().select(*LOCATOR, "document.text")
+        # Files are dealt to the portions by a hash, so these are planned to be half full.
+        portions = math.ceil(2 * located.count() / _MAX_BROADCAST_LOCATORS)
+        picked = _pick_in_portions(texts, located, portions) if portions > 1 else _pick(texts, located)
+        return picked.withColumn("text", normalised(whole_text()))
 
     def _documents(self) -> DataFrame:
         return _located(self._spark.read.schema(self._schema).option("recursiveFileLookup", "true").parquet(self._path))
@@ -164,6 +177,33 @@ def _located(scan: DataFrame) -> DataFrame:
     return scan.select(doc_id(), text, *locator(scan), document)
 
 
+def _pick(rows: DataFrame, located: DataFrame) -> DataFrame:
+    """The rows of a scan that stored locators point to, and very rarely another whose locator has the same hash.
+
+    If they name few files, no other is opened. The rows are shuffled only if the locators are too many to broadcast.
+    """
+    files = located.groupBy("file").count().take(_MAX_NAMED_FILES + 1)
+    if len(files) <= _MAX_NAMED_FILES:
+        rows, size = rows.where(F.col("file").isin([file for file, _ in files])), sum(count for _, count in files)
+    else:
+        size = located.count()
+    key = F.xxhash64(*LOCATOR).alias("key")
+    keys = F.broadcast(located.select(key)) if size <= _MAX_BROADCAST_LOCATORS else located.select(key)
+    return lookup(rows.select("*", key), keys, ["key"], "left_semi").drop("key")
+
+
+def _pick_in_portions(rows: DataFrame, located: DataFrame, portions: int) -> DataFrame:
+    """:func:`_pick` for one portion of the files after another, so that each file is still read only once."""
+    spark, folder = rows.sparkSession, new_run_folder(rows.sparkSession)
+    portion = F.pmod(F.xxhash64("file"), portions)
+    located.select(*LOCATOR, portion.alias("portion")).write.partitionBy("portion").parquet(f"{folder}/locators")
+    dealt = spark.read.parquet(f"{folder}/locators")
+    for (number,) in dealt.select("portion").distinct().collect():
+        picked = _pick(rows.where(portion == number), dealt.where(F.col("portion") == number))
+        picked.write.mode("append").parquet(f"{folder}/picked")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/picked")
+
+
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """Exactly one row of ``docs`` per text; see :meth:`StreamingDeduplicator.decisions` for which.
 

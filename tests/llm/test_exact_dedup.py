@@ -4,7 +4,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from pagetide.llm import exact_dedup
 from pagetide.llm.exact_dedup import StreamingDeduplicator, drop_exact_duplicates, normalised, sha256
+from pagetide.sources.store import Step
 from tests.llm.samples import ODD_ROWS, frame, in_any_order, odd_documents
 
 FIRST = [(10, "a b"), (11, "a\t\n b"), (12, " a b"), (13, "c d"), (14, None), (15, "A b")]
@@ -57,6 +59,45 @@ def test_a_stopped_run_is_finished_by_the_next(spark, arrive, output, stopping_a
     assert decided(StreamingDeduplicator(spark, arrive(LATER), output).ingest()) == expected(FIRST + LATER)
 
 
+def test_texts_are_picked_out_of_the_scan_before_they_are_shuffled(splitting_spark, arrive, output, monkeypatch):
+    plans, append = {}, Step.append
+
+    def noting_plan(step, name, rows):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        return append(step, name, rows)
+
+    monkeypatch.setattr(Step, "append", noting_plan)
+    stream = StreamingDeduplicator(splitting_spark, arrive(FIRST), output).ingest()
+    assert decided(stream) == expected(FIRST)
+    assert re.findall(r"\w+Join", plans["digest_collisions"]) == ["BroadcastHashJoin"]
+    assert re.search(r"group_size#\d+L > 1", stream.decisions()._jdf.queryExecution().optimizedPlan().toString())
+
+
+def test_many_hits_are_broadcast_in_bounded_portions(spark, tmp_path, output, monkeypatch):
+    sizes, broadcast, folder = [], F.broadcast, str(tmp_path / "docs")
+
+    def noting_size(rows):
+        sizes.append(rows.count())
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", noting_size)
+    monkeypatch.setattr(exact_dedup, "_MAX_BROADCAST_LOCATORS", 40)
+    rows = [(number, "one" if number else "two") for number in range(71)]
+    frame(spark, rows[:30]).write.option("maxRecordsPerFile", 1).parquet(folder)
+    frame(spark, rows[30:]).coalesce(1).write.mode("append").parquet(folder)
+    assert decided(StreamingDeduplicator(spark, folder, output, digest=length_as_digest).ingest()) == expected(rows)
+    assert 0 < max(sizes) <= 40
+
+
+def test_null_and_repeated_ids_and_texts_are_decided(spark, arrive, output):
+    rows = [(None, "alone"), (None, "a"), (1, "a"), (1, "b"), (2, "c"), (2, "c"), (3, None), (4, "")]
+    decisions = StreamingDeduplicator(spark, arrive(rows), output).ingest().decisions()
+    assert in_any_order(row[:4] for row in decisions.collect()) == in_any_order(
+        [(None, None, 1, True), (None, 1, 2, False), (1, 1, 2, True), (1, 1, 1, True)]
+        + [(2, 2, 2, True), (2, 2, 2, False), (3, 3, 2, True), (4, 3, 2, False)]
+    )
+
+
 def test_only_ascii_white_space_is_normalised(spark):
     texts = ["a b", " a  b ", "a \t\n\x0b\x0c\rb", "\na \x1c\x85b\n", ""]
     found = frame(spark, enumerate(texts)).select(normalised(F.col("text"))).collect()
